@@ -49,7 +49,8 @@ def publication(entry):
 
 def articles(entries):
     for entry in entries:
-        article = entry | publication(entry) | {"title": plain(entry["title"]), "summary": plain(entry["summary"])[:2000]}
+        cleaned = {"title": plain(entry["title"]), "summary": plain(entry["summary"])[:2000]}
+        article = entry | publication(entry) | cleaned
         if article["title"] and article["link"]:
             identity = "|".join(only(article, ["link", "title"]).values())
             yield article | {"article_id": hashlib.new("sha1", identity.encode()).hexdigest()}
@@ -69,7 +70,8 @@ def scorer(lexicon):
                 before = [kinds.get(other) for other in tokens[max(0, place - 3) : place]]
                 shouted = words[place].isupper() and any(map(str.islower, text))
                 extra = 0.733 * shouted + 0.293 * (before.count("booster") - before.count("dampener"))
-                worth = (valences[token] + math.copysign(1, valences[token]) * extra) * (-0.74) ** before.count("negator")
+                worth = valences[token] + (extra if valences[token] > 0 else -extra)
+                worth *= (-0.74) ** before.count("negator")
                 total += worth * (1.5 if "but" in tokens[:place] else 0.5 if "but" in tokens else 1)
         total += math.copysign(0.292 * min(text.count("!"), 4), total) * (abs(total) > 1e-9)
         compound = round(total / math.sqrt(total**2 + 15), 4)

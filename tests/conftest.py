@@ -1,6 +1,8 @@
 """The session and the input tables that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 from tickertone.runtime import SESSION_SETTINGS
+from tickertone.sources.files import Folder
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.warehouse import Warehouse
 
@@ -71,3 +74,23 @@ def zone(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Make a job die after a number of table writes: the next one puts its files on disk but never takes effect."""
+
+    @contextmanager
+    def stopping(finished_writes):
+        writes, create_text = count(), Folder.create_text
+
+        def create_or_stop(folder, name, text):
+            if next(writes) >= finished_writes:
+                raise OSError("made-up stop")
+            create_text(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+            patch.setattr(Folder, "create_text", create_or_stop)
+            yield
+
+    return stopping

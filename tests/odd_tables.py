@@ -149,7 +149,8 @@ class Dice(random.Random):
 
     def response(self, body):
         damaged = [(500, body), (None, None), (200, None), (200, body[: len(body) * 2 // 3]), (200, f"{body} and more")]
-        return dict(zip(("status", "body"), self.choice([(200, body)] * 18 + [(304, body), (200, "<html/>"), *damaged])))
+        status, body = self.choice([(200, body)] * 18 + [(304, body), (200, "<html/>"), *damaged])
+        return {"status": status, "body": body}
 
     def rss(self):
         names = {"title": "title", "link": "link", "summary": "description", "published": "pubDate"}

@@ -52,7 +52,8 @@ def test_silver_merge(spark, odd_tables, source):
 
 
 def test_gold_restatement(spark, odd_tables):
-    before, after = odd_tables.stated("fct_coin_daily"), odd_tables.stated("fct_coin_daily", **loaded_bronze(odd_tables))
+    before = odd_tables.stated("fct_coin_daily")
+    after = odd_tables.stated("fct_coin_daily", **loaded_bronze(odd_tables))
     compared = brute.changes(before, after, ["coin_id", "market_date"])
     expected = [row for row in compared if row["change_type"] != "unchanged"]
     assert_same_rows(layers.gold_restatement(spark, odd_tables.folder), expected)

@@ -10,6 +10,9 @@ QUERIES = {
     "coin_universe": extraction.coin_universe,
     "top_coins": extraction.top_coins,
     "post_records": text.post_records,
+    "market_sightings": layers.market_typed,
+    "article_sightings": layers.news_typed,
+    "post_sightings": layers.posts_typed,
     "silver_coin_market_snapshots": layers.silver_coin_market_snapshots,
     "silver_news_articles": layers.silver_news_articles,
     "silver_reddit_posts": layers.silver_reddit_posts,
@@ -32,7 +35,7 @@ QUERIES = {
     "source_freshness": quality.source_freshness,
     "snapshot_gaps": quality.snapshot_gaps,
     "coin_name_history": quality.coin_name_history,
-    "sentiment_vs_next_move": studies.sentiment_vs_next_move,
+    "shared_tickers": quality.shared_tickers,
     "coin_day_returns": studies.coin_day_returns,
     "rolling_coin_metrics": studies.rolling_coin_metrics,
     "attention_spikes": studies.attention_spikes,
@@ -44,6 +47,7 @@ QUERIES = {
     "post_engagement_growth": community.post_engagement_growth,
     "coin_co_mentions": community.coin_co_mentions,
     "story_clusters": community.story_clusters,
+    "daily_stories": community.daily_stories,
 }
 
 

@@ -45,8 +45,8 @@ def test_coin_tagging(spark, tables):
 
 
 def test_sentiment_score(spark, tables):
-    score = brute.scorer(tables["sentiment_lexicon"])
-    expected = [{"post_id": post["id"], "title": post["title"]} | score(post["title"]) for post in tables["forum_posts"]]
+    score, posts = brute.scorer(tables["sentiment_lexicon"]), tables["forum_posts"]
+    expected = [{"post_id": post["id"], "title": post["title"]} | score(post["title"]) for post in posts]
     assert_same_rows(text.sentiment_score(spark, tables.folder), expected)
 
 

@@ -1,4 +1,6 @@
-"""Shorthand for lists of columns."""
+"""Helpers for writing column expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +9,11 @@ from pyspark.sql import functions as F
 def named(**expressions: str) -> list[Column]:
     """One column per keyword: the SQL expression, under the keyword's name."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row.
+
+    A helper column doesn't ensure that: Spark may inline it into a lambda, which then computes it per element.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -7,6 +7,7 @@ a text field that holds another kind of value keeps that value's JSON text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertone.functions.columns import let
 from tickertone.schemas import Fields, ddl
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,7 +21,7 @@ def parse_value(text: Column, kind: str) -> Column:
     """
     enclosed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
     values = F.from_json(enclosed, f"`values` array<{kind}>", _STRICT_SYNTAX)["values"]
-    return F.get(F.flatten(F.filter(F.array(values), lambda parsed: F.size(parsed) == 1)), 0)
+    return let(values, lambda parsed: F.when(F.size(parsed) == 1, F.get(parsed, 0)))
 
 
 def wire_type(fields: Fields) -> str:

@@ -68,9 +68,9 @@ def parse_instant(text: Column) -> Column:
 
     A bare cast would also accept ``12:30`` or ``2026`` and complete them from the session's clock and zone.
     """
-    has_date = F.substring(text, 11, 1) == "T"
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    return F.when(has_date & has_zone, text.try_cast("timestamp"))
+    has_date = F.startswith(F.substring(text, 11, 1), F.lit("T"))
+    has_zone = F.endswith(text, F.lit("Z")) | F.contains(F.lit("+-"), F.substring(text, -6, 1))
+    return F.when(has_date & has_zone, F.try_to_timestamp(text))
 
 
 def parse_feed_date(text: Column) -> Column:
@@ -115,9 +115,13 @@ def run_id_at(moment: datetime) -> str:
 
 
 def run_start_text(run_id: Column) -> Column:
-    """The UTC second that a run id spells, as ISO-8601 text; null if it spells none."""
-    text = F.when(run_id.rlike(_RUN_ID), F.regexp_replace(run_id, _RUN_ID, "$1-$2-$3T$4:$5:$6+00:00"))
-    return F.when(text.try_cast("timestamp").isNotNull(), text)
+    """A valid run id rewritten as ISO-8601 text."""
+    return F.regexp_replace(run_id, _RUN_ID, "$1-$2-$3T$4:$5:$6+00:00")
+
+
+def run_start(run_id: Column) -> Column:
+    """The instant that a run id spells; null if it spells none."""
+    return F.when(run_id.rlike(_RUN_ID), F.try_to_timestamp(run_start_text(run_id)))
 
 
 def _calendar_text(epoch_second: Column) -> Column:

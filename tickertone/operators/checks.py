@@ -96,8 +96,8 @@ class Relationship(ColumnCheck):
     parent_column: str
 
     def violations(self, table: DataFrame, parent: DataFrame) -> DataFrame:
-        # De-duplicating first keeps a parent with many copies of one key from skewing the join.
-        parent_keys = parent.select(self.parent_column).distinct().toDF("_parent_key")
+        # The hint gives this side a shuffle of its own, which Spark needs in order to split a hot child key.
+        parent_keys = parent.select(self.parent_column).distinct().toDF("_parent_key").hint("rebalance")
         children = table.where(F.isnotnull(self.column))
         return children.join(parent_keys, F.expr(f"`{self.column}` = _parent_key"), "left_anti")
 

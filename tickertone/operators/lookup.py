@@ -30,14 +30,13 @@ class Dictionary:
     def __init__(self, entries: DataFrame):
         self._entries = entries
 
-    def attach(self, frame: DataFrame, keys: Column) -> tuple[DataFrame, Finder]:
-        """Prepare ``frame`` for looking up the elements of its array ``keys``.
+    def with_column(self, frame: DataFrame, name: str, keys: Column, build: Callable[[Finder], Column]) -> DataFrame:
+        """Set column ``name`` to the expression that ``build`` makes from a finder.
 
-        Returns the same rows, possibly with added helper columns, and a function that turns an element into
-        its value, or into null if the dictionary lacks it.
+        The finder turns any element of the row's array ``keys`` into its value, or into null if there is none.
         """
         if self._inlined is not None:
-            return frame, self._inlined
+            return frame.withColumn(name, build(self._inlined))
         rows = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
         hits = (
             rows.select("_row", F.explode(F.array_distinct(keys)).alias("key"))
@@ -45,7 +44,8 @@ class Dictionary:
             .groupBy("_row")
             .agg(F.expr("map_from_entries(collect_list(struct(key, value))) AS _hits"))
         )
-        return rows.join(hits, "_row", "left"), lambda key: F.try_element_at("_hits", key)
+        column = build(lambda key: F.try_element_at("_hits", key))
+        return rows.join(hits, "_row", "left").withColumn(name, column).drop("_row", "_hits")
 
     @cached_property
     def _join_side(self) -> DataFrame:

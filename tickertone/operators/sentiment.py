@@ -7,8 +7,9 @@ Text" (ICWSM 2014). They run as Spark array expressions over the whole text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.columns import let
 from tickertone.functions.text import has_text
-from tickertone.operators.lookup import Dictionary
+from tickertone.operators.lookup import Dictionary, Finder
 
 LABELS = ("positive", "neutral", "negative")
 
@@ -29,20 +30,24 @@ _WORD = r"[^\p{IsWhite_Space}\p{Punct}](?:\P{IsWhite_Space}*[^\p{IsWhite_Space}\
 
 
 def _preceding(field: str) -> str:
-    return " + ".join(f"coalesce(get(_entries, i - {back}).{field}, 0)" for back in range(1, MODIFIER_REACH + 1))
-
-
-# What the i-th word adds to the sum. Capitals only stand out in a text that also has lower-case letters.
-_IN_CAPITALS = r"get(_words, i) NOT RLIKE r'\p{Ll}' AND get(_words, i) RLIKE r'\p{Lu}'"
-_WORTH = f"""
-    (entry.valence + sign(entry.valence) * (
-        if(_has_lower_case AND {_IN_CAPITALS}, {CAPITALS_BOOST}D, 0D) + {DEGREE_BOOST}D * ({_preceding("degree")})
-    ))
-    * power({NEGATION_FACTOR}D, {_preceding("negations")})
-    * CASE WHEN _contrast_at IN (-1, i) THEN 1D WHEN i < _contrast_at THEN {BEFORE_CONTRAST}D ELSE {AFTER_CONTRAST}D END
+    return " + ".join(f"coalesce(get(read.entries, i - {back}).{field}, 0)" for back in range(1, MODIFIER_REACH + 1))
+
+
+# The rules, over a text as _read() sees it. Capitals only stand out in a text that has lower-case letters too.
+_SHOUTED = r"read.has_lower_case AND read.words[i] NOT RLIKE r'\p{Ll}' AND read.words[i] RLIKE r'\p{Lu}'"
+_INTENSITY = f"if({_SHOUTED}, {CAPITALS_BOOST}D, 0D) + {DEGREE_BOOST}D * ({_preceding('degree')})"
+_NEGATION = f"power({NEGATION_FACTOR}D, {_preceding('negations')})"
+_CONTRAST = f"if(read.but_at IN (-1, i), 1D, if(i < read.but_at, {BEFORE_CONTRAST}D, {AFTER_CONTRAST}D))"
+_WORTH = f"(entry.valence + sign(entry.valence) * ({_INTENSITY})) * {_NEGATION} * {_CONTRAST}"
+_EMPHASIS = f"{EXCLAMATION_BOOST}D * least(read.exclamations, {MAX_EXCLAMATIONS})"
+_TOTAL = f"""
+    aggregate(
+        transform(read.entries, (entry, i) -> if(entry.valence != 0, {_WORTH}, 0D)),
+        0D,
+        (total, worth) -> total + worth,
+        total -> if(abs(total) <= 1e-9, 0D, total + sign(total) * {_EMPHASIS}))
 """
-_SUM = f"aggregate(transform(_entries, (entry, i) -> if(entry.valence != 0, {_WORTH}, 0D)), 0D, (a, b) -> a + b)"
-_EMPHASIS = f"{EXCLAMATION_BOOST}D * least(octet_length(_text) - octet_length(replace(_text, '!')), {MAX_EXCLAMATIONS})"
+_COMPOUND = f"transform(transform(array(_read), read -> {_TOTAL}), s -> round(s / sqrt(s * s + {NORMALISER}), 4))[0]"
 
 
 class Lexicon(Dictionary):
@@ -75,21 +80,27 @@ def sentiment_label(compound: Column) -> Column:
 
 def with_sentiment(frame: DataFrame, text: Column, lexicon: Lexicon) -> DataFrame:
     """Set ``sentiment_compound`` (-1 to 1, four places) and ``sentiment_label``; null for null or blank text."""
-    kept = [f"`{name}`" for name in frame.columns if name not in ("sentiment_compound", "sentiment_label")]
-    lowered = F.transform(words(F.col("_text")), F.lower)
-    frame, find = lexicon.attach(frame.withColumn("_text", F.when(has_text(text), text)), lowered)
     return (
-        frame.withColumn("_words", words(F.col("_text")))
-        .withColumn("_lowered", F.transform("_words", F.lower))
-        .withColumns(
-            {
-                "_entries": F.transform("_lowered", find),
-                "_contrast_at": F.expr("array_position(_lowered, 'but') - 1"),
-                "_has_lower_case": F.expr(r"_text RLIKE r'\p{Ll}'"),
-            }
-        )
-        .withColumn("_sum", F.expr(_SUM))
-        .withColumn("_sum", F.expr(f"if(abs(_sum) <= 1e-9, 0D, _sum + sign(_sum) * {_EMPHASIS})"))
-        .selectExpr(*kept, f"round(_sum / sqrt(_sum * _sum + {NORMALISER}), 4) AS sentiment_compound")
+        lexicon.with_column(frame, "_read", F.transform(words(text), F.lower), lambda find: _read(text, find))
+        .withColumn("sentiment_compound", F.expr(_COMPOUND))
         .withColumn("sentiment_label", sentiment_label(F.col("sentiment_compound")))
+        .drop("_read")
     )
+
+
+def _read(text: Column, find: Finder) -> Column:
+    """All that the rules need to know of a text; null if it is blank."""
+
+    def describe(spelled: Column, lowered: Column) -> Column:
+        return F.struct(
+            spelled.alias("words"),
+            F.transform(lowered, find).alias("entries"),
+            (F.array_position(lowered, "but") - 1).alias("but_at"),
+            text.rlike(r"\p{Ll}").alias("has_lower_case"),
+            (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))).alias("exclamations"),
+        )
+
+    def with_lowered(spelled: Column) -> Column:
+        return let(F.transform(spelled, F.lower), lambda lowered: describe(spelled, lowered))
+
+    return F.when(has_text(text), let(words(text), with_lowered))

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.columns import named
+from tickertone.functions.columns import let, named
 from tickertone.functions.text import BOUNDARY, fold_case, mark_boundaries, whole_word_pattern
 from tickertone.operators.joins import with_group_totals
-from tickertone.operators.lookup import Dictionary
+from tickertone.operators.lookup import Dictionary, Finder
 from tickertone.runtime import materialize
 
 SEARCHABLE = "coin_id != '' AND name != '' AND symbol != ''"
@@ -39,12 +39,8 @@ def search_terms(coin: Column, rule: TickerRule) -> Column:
     """What to look for, as an array, given a struct of ``coin_id``, ``name`` and ``symbol``."""
 
     def term(phrase: Column, any_case: bool) -> Column:
-        pattern = whole_word_pattern(phrase)
-        return F.named_struct(
-            F.lit("coin_id"), coin["coin_id"],
-            F.lit("pattern"), fold_case(pattern) if any_case else pattern,
-            F.lit("any_case"), F.lit(any_case),
-        )
+        pattern = fold_case(whole_word_pattern(phrase)) if any_case else whole_word_pattern(phrase)
+        return F.struct(coin["coin_id"].alias("coin_id"), pattern.alias("pattern"), F.lit(any_case).alias("any_case"))
 
     symbol = coin["symbol"]
     name, ticker = term(coin["name"], True), term(symbol if rule.any_case else F.upper(symbol), rule.any_case)
@@ -74,25 +70,28 @@ class CoinIndex(Dictionary):
 
 def with_mentions(frame: DataFrame, text: Column, coins: CoinIndex) -> DataFrame:
     """Add ``coin_ids``: the distinct coins of the index that the text mentions. Null text gives null."""
-    columns = frame.columns
-    frame, find = coins.attach(frame, _pieces(fold_case(mark_boundaries(text))))
-    return _match(frame, columns, text, lambda folded: F.flatten(F.array_compact(F.transform(_pieces(folded), find))))
+
+    def from_index(find: Finder) -> Column:
+        return _mentions(text, lambda folded: F.flatten(F.array_compact(F.transform(_pieces(folded), find))))
+
+    return coins.with_column(frame, "coin_ids", _pieces(fold_case(mark_boundaries(text))), from_index)
 
 
-def with_listed_mentions(frame: DataFrame, text: Column, terms: str) -> DataFrame:
-    """Like :func:`with_mentions`, for rows that bring their own short array of :func:`search_terms`."""
-    return _match(frame, [name for name in frame.columns if name != terms], text, lambda _: F.col(terms))
+def mentions_among(text: Column, terms: Column) -> Column:
+    """The distinct coins that the text mentions, for rows that bring their own array of :func:`search_terms`."""
+    return _mentions(text, lambda _: terms)
 
 
 def _pieces(marked: Column) -> Column:
     return F.array_distinct(F.split(marked, BOUNDARY))
 
 
-def _match(frame: DataFrame, columns: list[str], text: Column, candidates: Callable[[Column], Column]) -> DataFrame:
-    found = "filter(_terms, term -> contains(if(term.any_case, _folded, _marked), term.pattern))"
-    return (
-        frame.withColumn("_marked", mark_boundaries(text))
-        .withColumn("_folded", fold_case(F.col("_marked")))
-        .withColumn("_terms", candidates(F.col("_folded")))
-        .selectExpr(*(f"`{name}`" for name in columns), f"array_distinct({found}.coin_id) AS coin_ids")
-    )
+def _mentions(text: Column, candidates: Callable[[Column], Column]) -> Column:
+    def found(marked: Column, folded: Column) -> Column:
+        def occurs(term: Column) -> Column:
+            return F.contains(F.when(term["any_case"], folded).otherwise(marked), term["pattern"])
+
+        return F.filter(candidates(folded), occurs)
+
+    terms = let(mark_boundaries(text), lambda marked: let(fold_case(marked), lambda folded: found(marked, folded)))
+    return F.array_distinct(terms["coin_id"])

@@ -12,7 +12,7 @@ from tickertone.operators.sentiment import Lexicon
 from tickertone.plans import gold
 from tickertone.plans.bronze import load_bronze, refresh_bronze
 from tickertone.plans.extract import Extraction, StoredResponses, extract
-from tickertone.plans.quality import quality_report
+from tickertone.plans.quality import log_failed_checks, quality_report
 from tickertone.plans.silver import SILVER
 from tickertone.runtime import run_together
 from tickertone.schemas import SOURCES, select_sources
@@ -157,10 +157,8 @@ def gated_build(warehouse: Warehouse, with_posts: bool = True, now: datetime | N
             return
         if INPUTS[name]:
             rebuild_table(warehouse, name, with_posts, now)
-        failed = quality_report(warehouse.read, [name]).where("failures > 0").collect()
-        for check in failed:
-            log.warning("%s: %s(%s) has %d failure(s)", *check)
-        outcomes[name] = GateOutcome("failed" if failed else "passed", warehouse.read(name).count(), len(failed))
+        failed = log_failed_checks(quality_report(warehouse.read, [name]))
+        outcomes[name] = GateOutcome("failed" if failed else "passed", warehouse.read(name).count(), failed)
 
     def build_source(source: str) -> None:
         for name in _CHAINS[source]:
@@ -173,7 +171,7 @@ def gated_build(warehouse: Warehouse, with_posts: bool = True, now: datetime | N
 
 def refresh(
     responses: StoredResponses,
-    lexicon: Lexicon,
+    lexicon: Lexicon | None,
     zone: LandingZone,
     warehouse: Warehouse,
     sources: Iterable[str] = SOURCES,

@@ -16,11 +16,12 @@ from tickertone.functions.columns import named
 from tickertone.operators.frames import literal_frame, stack
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.operators.sentiment import Lexicon, with_sentiment
-from tickertone.operators.tagging import with_listed_mentions
+from tickertone.operators.tagging import mentions_among
 from tickertone.plans.articles import article_records, per_coin, scored_text, tagged_text
 from tickertone.plans.posts import post_records
 from tickertone.runtime import materialize, run_together
 from tickertone.schemas import ARTICLE_RECORD, POST_RECORD, SOURCES, select_sources
+from tickertone.sources.broken_feeds import entries_with_recovery
 from tickertone.sources.feeds import feed_documents, feed_entries
 from tickertone.sources.landing import LandingZone, run_of_delivery
 from tickertone.sources.listings import DEFAULT_MAX_PAGES, listing_posts, search_pages
@@ -32,13 +33,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StoredResponses:
-    """The response tables of any number of runs. Those of a source that is switched off may be left out."""
+    """The response tables of any number of runs, and how to read them.
+
+    The table of a source that is switched off may be left out. ``forum_site`` is put before each post's
+    permalink, and with ``recover_feeds`` a broken feed document yields the entries that are still readable.
+    """
 
     markets: DataFrame
     feeds: DataFrame | None = None
     listings: DataFrame | None = None
     forum_site: str = ""
     max_pages: int = DEFAULT_MAX_PAGES
+    recover_feeds: bool = False
 
 
 def usable_runs(market_payloads: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def news_rows(entries: DataFrame, runs: DataFrame, lexicon: Lexicon) -> DataFram
     """Feed entries as article records, one per coin of the entry's own run that it mentions."""
     scored = with_sentiment(article_records(entries), scored_text(), lexicon)
     with_terms = scored.join(broadcast_if_small(run_search_terms(runs)), "run_id")
-    tagged = per_coin(with_listed_mentions(with_terms, tagged_text(), "terms"))
+    tagged = per_coin(with_terms.withColumn("coin_ids", mentions_among(tagged_text(), F.col("terms"))))
     return tagged.selectExpr(*ARTICLE_RECORD, "run_id AS _run_id")
 
 
@@ -68,9 +74,10 @@ def source_rows(source: str, responses: StoredResponses, runs: DataFrame, lexico
     payloads = responses.feeds if source == "news" else responses.listings
     if payloads is None or lexicon is None:
         raise ValueError(f"extracting {source} needs its responses and a lexicon")
-    payloads = payloads.join(runs.select("run_id"), "run_id", "left_semi")
+    payloads = payloads.join(broadcast_if_small(runs.select("run_id")), "run_id", "left_semi")
     if source == "news":
-        return news_rows(feed_entries(feed_documents(payloads)), runs, lexicon)
+        read_entries = entries_with_recovery if responses.recover_feeds else feed_entries
+        return news_rows(read_entries(feed_documents(payloads)), runs, lexicon)
     return post_rows(listing_posts(search_pages(payloads, responses.max_pages)), responses.forum_site, lexicon)
 
 

@@ -4,6 +4,7 @@ Silver has one row per article or post and coin, so plain counts are distinct co
 be pre-aggregated, which keeps a much-discussed coin from overloading a task.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -42,51 +43,69 @@ def _latest_per_coin(candidates: DataFrame, recency: str) -> DataFrame:
     )
 
 
-def _per_coin_day(rows: DataFrame, time: str, **measures: str) -> DataFrame:
-    return rows.groupBy("coin_id", utc_day(F.col(time)).alias("market_date")).agg(*named(**measures))
+@dataclass(frozen=True)
+class _Rollup:
+    """One source's daily measures, as SQL aggregates over the ``values`` of its silver rows."""
+
+    time_column: str
+    values: tuple[str, ...]
+    measures: dict[str, str]
+
+    def rows(self, silver: DataFrame) -> DataFrame:
+        dated = silver.withColumn("market_date", utc_day(F.col(self.time_column)))
+        return dated.selectExpr(*COIN_DAY_KEY, *self.values)
+
+    def __call__(self, silver: DataFrame) -> DataFrame:
+        return self.rows(silver).groupBy(*COIN_DAY_KEY).agg(*named(**self.measures))
+
+
+_PRICES = _Rollup(
+    "last_updated_at",
+    values=("true AS is_snapshot", "last_updated_at", "price_usd", "market_cap_usd", "volume_24h_usd"),
+    measures={
+        "close_price_usd": "max_by(price_usd, last_updated_at)",
+        "min_observed_price_usd": "min(price_usd)",
+        "max_observed_price_usd": "max(price_usd)",
+        "market_cap_usd": "max_by(market_cap_usd, last_updated_at)",
+        "volume_24h_usd": "max_by(volume_24h_usd, last_updated_at)",
+        "price_snapshots": "count(is_snapshot)",
+    },
+)
+_NEWS = _Rollup(
+    "event_at",
+    values=("true AS is_article", "sentiment_compound AS article_sentiment", "sentiment_label AS article_label"),
+    measures={
+        "news_articles": "count(is_article)",
+        "news_sentiment_avg": "avg(article_sentiment)",
+        "news_positive": "count_if(article_label = 'positive')",
+        "news_negative": "count_if(article_label = 'negative')",
+    },
+)
+_POSTS = _Rollup(
+    "created_at",
+    values=("true AS is_post", "score", "num_comments", "sentiment_compound AS post_sentiment"),
+    measures={
+        "reddit_posts": "count(is_post)",
+        "reddit_score": "sum(score)",
+        "reddit_comments": "sum(num_comments)",
+        "reddit_sentiment_avg": "avg(post_sentiment)",
+    },
+)
 
 
 def daily_prices(snapshots: DataFrame) -> DataFrame:
     """Each coin's daily close, range, size and volume. Closing values are the last snapshot's, even if null."""
-    return _per_coin_day(
-        snapshots,
-        "last_updated_at",
-        close_price_usd="max_by(price_usd, last_updated_at)",
-        min_observed_price_usd="min(price_usd)",
-        max_observed_price_usd="max(price_usd)",
-        market_cap_usd="max_by(market_cap_usd, last_updated_at)",
-        volume_24h_usd="max_by(volume_24h_usd, last_updated_at)",
-        price_snapshots="count(*)",
-    )
-
+    return _PRICES(snapshots)
 
-def daily_news(articles: DataFrame) -> DataFrame:
-    """Each coin's number of articles and their sentiment per day. Untagged articles are left out."""
-    return daily_news_with_untagged(articles.where("coin_id IS NOT NULL"))
 
-
-def daily_news_with_untagged(articles: DataFrame) -> DataFrame:
-    """:func:`daily_news`, with the untagged articles under a null ``coin_id``."""
-    return _per_coin_day(
-        articles,
-        "event_at",
-        news_articles="count(*)",
-        news_sentiment_avg="avg(sentiment_compound)",
-        news_positive="count_if(sentiment_label = 'positive')",
-        news_negative="count_if(sentiment_label = 'negative')",
-    )
+def daily_news(articles: DataFrame, with_untagged: bool = False) -> DataFrame:
+    """Each coin's number of articles and their sentiment per day. If wanted, untagged ones go under a null coin."""
+    return _NEWS(articles if with_untagged else articles.where("coin_id IS NOT NULL"))
 
 
 def daily_posts(posts: DataFrame) -> DataFrame:
     """Each coin's posts, votes, comments and sentiment, credited to the day on which a post was created."""
-    return _per_coin_day(
-        posts,
-        "created_at",
-        reddit_posts="count(*)",
-        reddit_score="sum(score)",
-        reddit_comments="sum(num_comments)",
-        reddit_sentiment_avg="avg(sentiment_compound)",
-    )
+    return _POSTS(posts)
 
 
 def coin_days(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | None = None) -> DataFrame:
@@ -96,11 +115,12 @@ def coin_days(snapshots: DataFrame, articles: DataFrame, posts: DataFrame | None
     which the checks then report. Without ``posts`` the forum columns stay, empty.
     """
     posts = empty_frame(snapshots.sparkSession, POST) if posts is None else posts
-    dated = {name: f"max({name}) FILTER (WHERE market_date IS NOT NULL)" for name in MEASURES}
+    measures = _PRICES.measures | _NEWS.measures | _POSTS.measures
+    dated = {name: f"if(market_date IS NULL, NULL, {measure})" for name, measure in measures.items()}
     filled = {name: f"coalesce({value}, 0)" if MEASURES[name] == "bigint" else value for name, value in dated.items()}
-    # Each source has at most one row per coin and day, so one grouping does the work of three outer joins.
-    rollups = stack([daily_prices(snapshots), daily_news(articles), daily_posts(posts)])
-    return rollups.groupBy(*COIN_DAY_KEY).agg(*named(**filled))
+    # One grouping of the stacked rows does the work of three rollups and the outer joins between them.
+    rows = stack([_PRICES.rows(snapshots), _NEWS.rows(articles), _POSTS.rows(posts)]).where("coin_id IS NOT NULL")
+    return rows.groupBy(*COIN_DAY_KEY).agg(*named(**filled))
 
 
 def with_price_change(days: DataFrame) -> DataFrame:
@@ -109,14 +129,14 @@ def with_price_change(days: DataFrame) -> DataFrame:
     return days.withColumn("price_change_pct_1d", F.expr(f"try_divide(close_price_usd, {previous_close}) - 1"))
 
 
+def with_coin_names(days: DataFrame, coins: DataFrame) -> DataFrame:
+    """Set each day's ``symbol`` and ``name`` to the coin's current ones; to null if the dimension lacks the coin."""
+    return days.drop("symbol", "name").join(coins.selectExpr("coin_id", "symbol", "name"), "coin_id", "left")
+
+
 def coin_daily_fact(days: DataFrame, coins: DataFrame, now: datetime | None = None) -> DataFrame:
-    """:func:`coin_days` with the price change and the coin's current name. Coins that ``coins`` lacks stay."""
-    return (
-        with_price_change(days)
-        .join(coins.selectExpr("coin_id", "symbol", "name"), "coin_id", "left")
-        .selectExpr(*COIN_DAY)
-        .withColumn("_built_at", clock(now))
-    )
+    """The daily coin fact: :func:`coin_days` with the price change, the coin's name and the time of the build."""
+    return with_coin_names(with_price_change(days), coins).selectExpr(*COIN_DAY).withColumn("_built_at", clock(now))
 
 
 def distinct_articles(articles: DataFrame) -> DataFrame:

@@ -4,22 +4,25 @@ Each table records the versions of its inputs. An update works out from those wh
 right after any number of loads, and after a stop between any two writes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.columns import named
 from tickertone.functions.times import clock
 from tickertone.operators.changes import apply_changes, compare
+from tickertone.operators.frames import empty_frame, stack
+from tickertone.operators.joins import broadcast_if_small
 from tickertone.plans import gold
 from tickertone.plans.bronze import load_bronze
 from tickertone.plans.build import active_sources, check_warehouse, inputs_of, rebuild_table
 from tickertone.plans.silver import SILVER
-from tickertone.runtime import run_together
+from tickertone.runtime import materialize, run_together
 from tickertone.schemas import COIN_DAY, COIN_DAY_KEY
 from tickertone.sources.landing import LandingZone
-from tickertone.sources.table import Table
+from tickertone.sources.table import UNDATED, Table
 from tickertone.sources.warehouse import (
     ARTICLES,
     BRONZE_TABLES,
@@ -56,12 +59,12 @@ def silver_changes(source: str, before: Table, after: Table) -> DataFrame:
 def update_rollup(warehouse: Warehouse, name: str, silver_name: str, roll_up: Callable[[DataFrame], DataFrame]) -> None:
     """Recompute the weeks of a per-day table in which its silver table has changed."""
     table, silver = warehouse.table(name), warehouse.table(silver_name)
-    if weeks := silver.weeks_changed_since(table.built_from.get(silver_name, 0)):
+    if weeks := _stale_weeks(table, {silver_name: silver}):
         table.write(roll_up(silver.read(weeks)), replacing=weeks, built_from={silver_name: silver.version})
 
 
 def update_coins(warehouse: Warehouse) -> None:
-    """Fold the changed weeks of the snapshots into the coin dimension."""
+    """Fold the newly written snapshots into the coin dimension."""
     coins, snapshots = warehouse.table(COINS), warehouse.table(SNAPSHOTS)
     seen = coins.built_from.get(SNAPSHOTS, 0)
     if snapshots.replaced_since(seen):
@@ -74,21 +77,21 @@ def update_coins(warehouse: Warehouse) -> None:
 def restate_coin_days(warehouse: Warehouse, with_posts: bool = True, now: datetime | None = None) -> DataFrame:
     """Bring the daily coin fact up to date, and publish and return exactly the rows that changed.
 
-    Silver is read only for the weeks in which it changed. The other days keep their stored measures, but still
-    take up a new name, or a corrected close in the row before them.
+    Measures are recomputed only for the weeks in which silver changed. A day in another week can still take up
+    a new name, or a corrected close in the row before it.
     """
     fact = warehouse.table(COIN_DAYS)
     inputs = {name: warehouse.table(name) for name in inputs_of(COIN_DAYS, with_posts)}
-    silver = {name: table for name, table in inputs.items() if name != COINS}
-    if fact.built_from.keys() == inputs.keys():
-        weeks = set().union(*(table.weeks_changed_since(fact.built_from[name]) for name, table in silver.items()))
-    else:
-        weeks = fact.weeks.union(*(table.weeks for table in silver.values()))
-
-    recomputed = gold.coin_days(*(table.read(weeks) for table in silver.values()))
-    days = recomputed.unionByName(fact.read(fact.weeks - weeks).selectExpr(*COIN_DAY_KEY, *gold.MEASURES))
-    current = gold.coin_daily_fact(days, inputs[COINS].read()).selectExpr(*COIN_DAY)
-    compared = compare(fact.read(), current, list(COIN_DAY_KEY), _AVERAGE_TOLERANCES)
+    coins, silver = inputs[COINS].read(), {name: table for name, table in inputs.items() if name != COINS}
+    weeks = _stale_weeks(fact, silver)
+
+    exposed = _exposed_days(fact, weeks, coins)
+    days = stack([gold.coin_days(*(table.read(weeks) for table in silver.values())), exposed])
+    old, new = (
+        rows.where("context_only IS NOT TRUE").selectExpr(*COIN_DAY)
+        for rows in (stack([fact.read(weeks), exposed]), gold.with_coin_names(gold.with_price_change(days), coins))
+    )
+    compared = compare(old, new, list(COIN_DAY_KEY), _AVERAGE_TOLERANCES)
     changes = warehouse.store(COIN_DAY_CHANGES, compared.where("change_type != 'unchanged'"))
     apply_coin_day_changes(fact, changes, now, built_from={name: table.version for name, table in inputs.items()})
     return changes
@@ -124,3 +127,34 @@ def update(zone: LandingZone, warehouse: Warehouse, with_posts: bool = True, now
     """The incremental form of a full build, with the same tables as its result. Returns the check report."""
     update_tables(zone, warehouse, with_posts, now)
     return check_warehouse(warehouse, with_posts)
+
+
+def _stale_weeks(table: Table, silver: Mapping[str, Table]) -> set[str]:
+    """The weeks in which the silver tables changed since ``table`` was derived from them; all, if it wasn't."""
+    if table.built_from.keys() - {COINS} != silver.keys():
+        return table.weeks.union(*(source.weeks for source in silver.values()))
+    return set().union(*(source.weeks_changed_since(table.built_from[name]) for name, source in silver.items()))
+
+
+def _exposed_days(fact: Table, stale_weeks: set[str], coins: DataFrame) -> DataFrame:
+    """The stored days outside the stale weeks that a restatement has to look at. Only these are shuffled.
+
+    They are all days of a renamed coin, and every other coin's first and last day in each run of such weeks.
+    The last one is ``context_only``: it can't change, but holds the previous close of the day after it.
+    """
+    quiet_weeks = fact.weeks - stale_weeks
+    if not quiet_weeks:
+        return empty_frame(fact.spark, COIN_DAY | {"context_only": "boolean"})
+    names = broadcast_if_small(coins.selectExpr("coin_id", "symbol AS new_symbol", "name AS new_name"))
+    quiet = fact.read(quiet_weeks).join(names, "coin_id", "left")
+    same_name, day = "symbol <=> new_symbol AND name <=> new_name", f"struct({', '.join(COIN_DAY)})"
+    mondays = F.lit(sorted(stale_weeks - {UNDATED})).cast("array<date>")
+    stale_weeks_before = F.size(F.filter(mondays, lambda monday: monday < F.col("market_date")))
+    edges = (
+        quiet.where(f"{same_name} AND market_date IS NOT NULL")
+        .groupBy("coin_id", stale_weeks_before)
+        .agg(*named(ends=f"array_distinct(array(min_by({day}, market_date), max_by({day}, market_date)))"))
+        .selectExpr("posexplode(ends) AS (place, day)")
+        .selectExpr("day.*", "place > 0 AS context_only")
+    )
+    return materialize(stack([edges, quiet.where(f"NOT ({same_name})").selectExpr(*COIN_DAY)]))

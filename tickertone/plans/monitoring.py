@@ -11,6 +11,7 @@ from tickertone.functions.json_records import parse_value, whole_number
 from tickertone.functions.text import has_text
 from tickertone.functions.times import HOUR, hours_between, parse_instant, utc_day
 from tickertone.operators.frames import stack
+from tickertone.operators.joins import with_group_totals
 from tickertone.operators.timelines import gaps, stretches
 from tickertone.plans.silver import SILVER
 from tickertone.runtime import materialize
@@ -28,8 +29,9 @@ def unseen_files(lines: DataFrame, bronze: Mapping[str, DataFrame]) -> DataFrame
     A file is ``late`` if a run after its own has already been loaded.
     """
     landed = (
-        lines.groupBy("file_path")
-        .agg(*named(file_modified_at="max(file_modified_at)"), F.count_if(has_text(F.col("line_text"))).alias("records"))
+        lines.withColumn("is_record", has_text(F.col("line_text")))
+        .groupBy("file_path")
+        .agg(*named(file_modified_at="max(file_modified_at)", records="count_if(is_record)"))
         .withColumn("source_name", F.regexp_extract("file_path", "^([^/]*)/", 1))
         .where(F.col("source_name").isin(list(bronze)))
     )
@@ -151,3 +153,16 @@ def coin_name_history(snapshots: DataFrame) -> DataFrame:
     return stretches(usable, "coin_id", "last_updated_at", ["symbol", "name"]).selectExpr(
         "coin_id", "int(stretch_no) AS version_no", "symbol", "name", "valid_from", "valid_to", "row_count AS snapshots"
     )
+
+
+def shared_tickers(coins: DataFrame) -> DataFrame:
+    """The coins of the dimension that share their ticker, and so each get the others' articles and posts.
+
+    ``likely_coin_id`` is the largest of them by market cap, which a bare ticker most likely means.
+    """
+    totals = named(
+        coins_sharing="count(*)",
+        likely_coin_id="min_by(coin_id, struct(-coalesce(latest_market_cap_usd, 0), coin_id))",
+    )
+    listed = coins.where("symbol != ''").selectExpr("symbol", "coin_id", "name", "latest_market_cap_usd")
+    return with_group_totals(listed, ["symbol"], totals, spread_by="coin_id").where("coins_sharing > 1")

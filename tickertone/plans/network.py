@@ -1,8 +1,10 @@
 """What belongs together: coins that share documents, and articles that tell the same story."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
+from tickertone.functions.times import utc_day
 from tickertone.operators.components import connected_components
 from tickertone.operators.cooccurrence import pair_totals
 from tickertone.operators.frames import stack
@@ -70,3 +72,18 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     return with_group_totals(materialize(members), ["component"], story, spread_by="article_id").selectExpr(
         "article_id", "story_id", "story_articles", "story_started_at"
     )
+
+
+def daily_stories(articles: DataFrame, stories: DataFrame) -> DataFrame:
+    """Each coin's news per day counted in stories, so that ten reprints weigh no more than one report.
+
+    A story counts on the day of its first article about the coin, with the mean sentiment of those articles.
+    """
+    return (
+        articles.where("coin_id IS NOT NULL")
+        .join(stories.select("article_id", "story_id"), "article_id")
+        .groupBy("coin_id", "story_id")
+        .agg(*named(broke_at="min(event_at)", articles="count(*)", sentiment="avg(sentiment_compound)"))
+        .groupBy("coin_id", utc_day(F.col("broke_at")).alias("market_date"))
+        .agg(*named(stories="count(*)", story_articles="sum(articles)", story_sentiment_avg="avg(sentiment)"))
+    )

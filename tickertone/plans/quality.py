@@ -1,5 +1,6 @@
 """The warehouse's declared checks, and a quarantine for the silver rows that fail them."""
 
+import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ from tickertone.sources.warehouse import (
     Warehouse,
 )
 
+log = logging.getLogger(__name__)
+
 MAX_PLAUSIBLE_PRICE = 10_000_000
 
 CHECKS: dict[str, list[Check]] = {
@@ -74,6 +77,14 @@ def quality_report(read: Callable[[str], DataFrame], tables: Iterable[str] = CHE
     return count_failures({name: CHECKS[name] for name in tables}, read)
 
 
+def log_failed_checks(report: DataFrame) -> int:
+    """Log a warning for each check of a report that has failures, and return their number."""
+    failed = report.where("failures > 0").collect()
+    for check in failed:
+        log.warning("%s: %s(%s) has %d failure(s)", *check)
+    return len(failed)
+
+
 def with_failed_columns(table_name: str, rows: DataFrame) -> DataFrame:
     """Add ``failed_columns`` to a silver table's rows. Beyond its declared checks, a row must have its time."""
     _, time_column = LAYOUTS[table_name]

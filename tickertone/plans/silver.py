@@ -88,6 +88,9 @@ class SilverRule:
         Of the stored rows, only keys and times are scanned. A week is rewritten only if it holds a row that a
         new one may replace; all other new rows are appended.
         """
+        if not table.weeks:
+            table.write(self.build(new_bronze), replacing=(), built_from=built_from)
+            return
         arrivals = materialize(self.build(new_bronze))
         # Where the time is part of the key, a stored rival can only be in the arrival's own week.
         stored = table.read(table.weeks_of(arrivals) if table.time_column in self.keys else None)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.plans import audience, network
 from tickertone.queries.workspace import Workspace
+from tickertone.runtime import materialize
 from tickertone.sources.dataset import read_input
 
 
@@ -44,3 +45,9 @@ def coin_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retitled and reprinted articles grouped into stories."""
     return network.story_clusters(Workspace(spark, data_dir).articles)
+
+
+def daily_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's daily news volume and sentiment with every story counted once, however often it is reprinted."""
+    articles = materialize(Workspace(spark, data_dir).articles.drop("summary"))
+    return network.daily_stories(articles, network.story_clusters(articles))

@@ -42,6 +42,16 @@ def listing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_posts(listings.search_pages(read_input(spark, data_dir, "listing_payloads")))
 
 
+def news_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of :func:`extract_news`: the article records of every stored run, with nothing landed."""
+    return _source_rows(Workspace(spark, data_dir), "news")
+
+
+def post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of :func:`extract_posts`: the post records of every stored run, with nothing landed."""
+    return _source_rows(Workspace(spark, data_dir), "posts")
+
+
 def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market response, feed and coin search that extraction has to skip, with the reason."""
     return extract.fetch_failures(Workspace(spark, data_dir).responses())
@@ -74,13 +84,18 @@ def landing_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def export(source: str) -> DataFrame:
         space.zone.write_runs(source, space.bronze(source))
-        batch = named(source_name=f"'{source}'", run_id="_run_id", landing_path="_source_file", ingested_at="_ingested_at")
-        return space.zone.read(source).groupBy(*batch).agg(*named(records="count(*)"))
+        batch = named(run_id="_run_id", landing_path="_source_file", ingested_at="_ingested_at")
+        return space.zone.read(source).groupBy(*batch).agg(*named(source_name=f"'{source}'", records="count(*)"))
 
     batches = stack(run_together(spark, export, SOURCES).values())
     return batches.selectExpr("source_name", "run_id", "landing_path", "records", "ingested_at")
 
 
+def _source_rows(space: Workspace, source: str) -> DataFrame:
+    responses = space.responses()
+    return extract.source_rows(source, responses, extract.usable_runs(responses.markets), space.lexicon)
+
+
 def _extract_source(space: Workspace, source: str) -> DataFrame:
     extraction = extract.extract(space.responses(), space.lexicon, space.zone, [source])
     extraction.raise_errors()

@@ -9,6 +9,21 @@ from tickertone.queries.workspace import Workspace
 from tickertone.sources.warehouse import ARTICLES, COIN_DAYS, COINS, FEED_DAYS, POSTS, SNAPSHOTS
 
 
+def market_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed quote that has a coin and a price, in silver's types, before repeats are removed."""
+    return SILVER["markets"].sightings(Workspace(spark, data_dir).bronze("markets"))
+
+
+def news_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of an article, in silver's types and with its event time, before repeats are removed."""
+    return SILVER["news"].sightings(Workspace(spark, data_dir).bronze("news"))
+
+
+def posts_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of a post for a coin, in silver's types, before repeats are removed."""
+    return SILVER["posts"].sightings(Workspace(spark, data_dir).bronze("posts"))
+
+
 def silver_coin_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed market table: one row per coin and update time, at its latest ingest."""
     space = Workspace(spark, data_dir)

@@ -97,3 +97,8 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's names and tickers with their periods of validity."""
     return monitoring.coin_name_history(Workspace(spark, data_dir).snapshots)
+
+
+def shared_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coins whose mentions are ambiguous because another coin has the same ticker."""
+    return monitoring.shared_tickers(Workspace(spark, data_dir).coins)

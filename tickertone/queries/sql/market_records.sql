@@ -1,6 +1,7 @@
 -- One record per coin object in each usable market response. A value's JSON text casts only if it is a number.
 SELECT coin ->> 'id' AS coin_id, coin ->> 'symbol' AS symbol, coin ->> 'name' AS name,
-       try_cast(regexp_extract((coin -> 'market_cap_rank')::VARCHAR, '^(-?\d+)(\.0+)?$', 1) AS BIGINT) AS market_cap_rank,
+       try_cast(regexp_extract((coin -> 'market_cap_rank')::VARCHAR, '^(-?\d+)(\.0+)?$', 1) AS BIGINT)
+           AS market_cap_rank,
        try_cast((coin -> 'current_price')::VARCHAR AS DOUBLE) AS current_price,
        try_cast((coin -> 'market_cap')::VARCHAR AS DOUBLE) AS market_cap,
        try_cast((coin -> 'total_volume')::VARCHAR AS DOUBLE) AS total_volume,

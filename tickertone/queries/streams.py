@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import run_start_text
+from tickertone.functions.times import run_start
 from tickertone.operators.frames import stack
 from tickertone.queries.workspace import Workspace
 from tickertone.runtime import run_together
@@ -47,7 +47,7 @@ def stream_extract_news(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     replay(
         {"feeds": space.read("feed_payloads")},
-        run_start_text(F.col("run_id")).cast("timestamp"),
+        run_start(F.col("run_id")),
         lambda streams, checkpoint: ingest.stream_news_rows(
             streams["feeds"], space.read("market_payloads"), space.lexicon, space.warehouse, checkpoint
         ),

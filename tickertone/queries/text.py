@@ -44,7 +44,7 @@ def news_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     first_sightings = articles.backfill_articles(space.read("news_entries"), space.bronze("markets"), space.lexicon)
     stored = space.warehouse.store("backfilled_articles", first_sightings)
-    return space.warehouse.store("backfilled_daily_news", gold.daily_news_with_untagged(stored))
+    return space.warehouse.store("backfilled_daily_news", gold.daily_news(stored, with_untagged=True))
 
 
 def news_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """What the jobs need from the Spark session: shared scratch space, checkpoints and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +25,9 @@ SESSION_SETTINGS = {
 }
 """What the command line starts its session with. Results don't depend on any of it."""
 
+_defaults_lock = threading.Lock()
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -58,3 +64,23 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, give a tuning setting this value unless the user has set one. Blocks may overlap."""
+    key = (spark, name)
+    with _defaults_lock:
+        applies = key in _defaults_in_use or spark.conf.get(name, None) is None
+        if applies:
+            _defaults_in_use[key] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            if applies:
+                _defaults_in_use[key] -= 1
+                if not _defaults_in_use[key]:
+                    del _defaults_in_use[key]
+                    spark.conf.unset(name)

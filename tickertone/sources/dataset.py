@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
+from tickertone.sources.files import Folder
 from tickertone.sources.warehouse import BRONZE_TABLES
 
 INPUT_TABLES: dict[str, schemas.Fields] = {
@@ -22,6 +23,10 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    return Folder(spark, input_path(folder, name)).exists("")
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the :data:`INPUT_TABLES`, read with its fixed schema."""
     return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(input_path(folder, name))

@@ -17,7 +17,8 @@ class Folder:
     """A folder on a Hadoop file system. Methods take and return paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
 
@@ -33,7 +34,12 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a Hadoop glob pattern."""
         statuses = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in statuses or ())
+        if not statuses:
+            return []
+        # The paths cross from the JVM as one string, "{first,second}", instead of in several calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
 
     def move(self, name: str, target: str) -> None:
         """Rename a file or folder into an existing folder. Raises ``FileExistsError`` rather than replace anything."""

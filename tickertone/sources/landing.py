@@ -7,7 +7,8 @@ files, so a large run is spread over many tasks. A single ``.json`` file in its
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.json_records import parse_value, typed_fields, wire_type
 from tickertone.functions.text import has_text
-from tickertone.functions.times import run_id_at, run_start_text
+from tickertone.functions.times import run_id_at, run_start, run_start_text
 from tickertone.operators.frames import empty_frame
+from tickertone.runtime import default_setting
 from tickertone.schemas import FILE_LINEAGE, LANDED, RECORDS, SOURCES
 from tickertone.sources.files import Folder, literal_path
 
@@ -51,9 +53,9 @@ def stamp(records: DataFrame, now: datetime | None = None) -> DataFrame:
 
     Records whose run id spells no UTC second belong to no run and are left out.
     """
-    started = run_start_text(F.col("_run_id"))
-    ingested_at = started if now is None else F.lit(now.astimezone(UTC).isoformat())
-    return records.where(started.isNotNull()).withColumn("_ingested_at", ingested_at)
+    run_id = F.col("_run_id")
+    ingested_at = run_start_text(run_id) if now is None else F.lit(now.astimezone(UTC).isoformat())
+    return records.where(F.isnotnull(run_start(run_id))).withColumn("_ingested_at", ingested_at)
 
 
 class LandingZone:
@@ -82,12 +84,14 @@ class LandingZone:
 
     def lines(self, source: str, deliveries: Sequence[str] | None = None) -> DataFrame:
         """The non-blank lines of all or some deliveries as ``line_text``, with their file lineage."""
-        if deliveries is None:
-            deliveries = [source] if self._folder.exists(source) else []
+        deliveries = self.deliveries(source) if deliveries is None else deliveries
         if not deliveries:
             return empty_frame(self.spark, {"line_text": "string"} | FILE_LINEAGE)
         paths = [literal_path(self._folder / delivery) for delivery in deliveries]
-        return _non_blank_lines(self.spark.read.text(paths, recursiveFileLookup=True))
+        # Spark would otherwise list the deliveries with one task each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return _non_blank_lines(self.spark.read.text(paths, recursiveFileLookup=True))
 
     def write_run(self, source: str, records: DataFrame, now: datetime | None = None) -> str | None:
         """Land ``records`` as a new run that starts ``now``. Returns its path, or None if there are no records."""
@@ -101,7 +105,7 @@ class LandingZone:
         Each run appears whole or not at all. If any of them has landed before, none is written.
         """
         stamped = stamp(records.selectExpr(*RECORDS[source], "_run_id", "_run_id AS run"), now)
-        with self._folder.staging() as staging:
+        with self._staged_write() as staging:
             writer = stamped.hint("rebalance", "run").write.partitionBy("run")
             writer.json(self._folder / f"{staging}/runs", ignoreNullFields=False, compression="none")
             staged = {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{staging}/runs/run=*")}
@@ -123,7 +127,7 @@ class LandingZone:
             .hint("rebalance", "file")
             .sortWithinPartitions("file", "line_no")
         )
-        with self._folder.staging() as staging:
+        with self._staged_write() as staging:
             files.drop("line_no").write.partitionBy("file").text(self._folder / f"{staging}/files", compression="none")
             parts = defaultdict(list)
             for part in self._folder.glob(f"{staging}/files/file=*/part-*"):
@@ -136,6 +140,13 @@ class LandingZone:
                 moves[held[0] if len(held) == 1 else folder] = delivery
             self._publish(moves)
 
+    @contextmanager
+    def _staged_write(self) -> Iterator[str]:
+        """A delivery costs by the file more than by the byte, so small ones are kept from piling up in one task."""
+        with default_setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32KB"):
+            with self._folder.staging() as staging:
+                yield staging
+
     def _publish(self, moves: dict[str, str]) -> None:
         for day_folder in {posixpath.dirname(delivery) for delivery in moves.values()}:
             self._folder.make(day_folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.columns import named
+from tickertone.functions.columns import let, named
 from tickertone.functions.json_records import parse_objects, parse_value, typed_fields, wire_type
 from tickertone.operators.ranking import keep_first
 from tickertone.schemas import RAW_POST
@@ -12,6 +12,7 @@ from tickertone.sources.responses import ANSWERED, failure_reason
 DEFAULT_MAX_PAGES = 3
 
 _SEARCH = ["run_id", "coin_id"]
+_PAGE = "struct<data: struct<after: string, children: {children}>>"
 _CHILD = f"struct<data: {wire_type(RAW_POST)}>"
 
 
@@ -27,7 +28,7 @@ def search_pages(payloads: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Dat
         f"first(struct(subreddit, status, body)) FILTER (WHERE page_no = {number})"
         for number in range(1, max_pages + 1)
     )
-    last_page = "if(reason IS NOT NULL OR coalesce(page.after, '') = '', struct(page_no, reason), NULL)"
+    last_page = "if(reason IS NOT NULL OR coalesce(page.data.after, '') = '', struct(page_no, reason), NULL)"
     return (
         payloads.groupBy(*_SEARCH)
         .agg(*named(slots=f"array({slots})"))
@@ -44,7 +45,7 @@ def search_pages(payloads: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Dat
             "status",
             "reason",
             "last_page.reason IS NOT NULL AS search_failed",
-            "page.children",
+            "page.data.children",
         )
     )
 
@@ -62,12 +63,14 @@ def listing_posts(pages: DataFrame) -> DataFrame:
 
 
 def _parse_page(body: Column) -> Column:
-    """A page's cursor and children; null unless the body is a well-formed JSON object."""
-    outline = F.array_compact(F.array(parse_value(body, "struct<data: struct<after: string, children: string>>")))
-    pages = F.transform(
-        outline,
-        lambda page: F.struct(
-            page["data"]["after"].alias("after"), parse_objects(page["data"]["children"], _CHILD).alias("children")
-        ),
-    )
-    return F.get(pages, 0)
+    """A page as ``data.after`` and ``data.children``; null unless the body is a well-formed JSON object."""
+
+    def child_by_child(outline: Column) -> Column:
+        children = parse_objects(outline["data"]["children"], _CHILD).alias("children")
+        data = F.struct(outline["data"]["after"].alias("after"), children)
+        return F.when(F.isnotnull(outline), F.struct(data.alias("data")))
+
+    # One child that is no object spoils the typed parse of its siblings. Only such pages are read again.
+    reread = let(parse_value(body, _PAGE.format(children="string")), child_by_child)
+    page = parse_value(body, _PAGE.format(children=f"array<{_CHILD}>"))
+    return let(page, lambda typed: F.when(F.isnotnull(typed["data"]["children"]), typed).otherwise(reread))
