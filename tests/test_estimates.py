@@ -15,14 +15,6 @@ from tickertone.operators.sentiment import LABELS, Lexicon
 from tickertone.queries import community, learning
 from tickertone.schemas import LABELLED_HEADLINE, LEXICON_ENTRY
 
-EXACT_REACH = """
-    SELECT coin_id, date_trunc('week', created_at)::DATE AS week_start, count(*) AS sightings,
-           count(DISTINCT post_id) AS posts, count(DISTINCT nullif(author, '[deleted]')) AS authors
-    FROM (SELECT *, try_cast(created_utc AS TIMESTAMPTZ) AS created_at FROM raw_posts)
-    WHERE post_id IS NOT NULL AND coin_id IS NOT NULL AND created_at IS NOT NULL
-    GROUP BY GROUPING SETS ((coin_id, week_start), (week_start))
-"""
-
 
 @pytest.fixture
 def sample(request, open_tables):
@@ -36,7 +28,7 @@ def roc_area(scores, outcomes):
 
 
 def test_weekly_reach(spark, tables):
-    exact = {tuple(row.values())[:2]: row for row in tables.run(EXACT_REACH)}
+    exact = {tuple(row.values())[:2]: row for row in tables.stated("weekly_reach")}
     estimates = tuples_of(community.approx_weekly_reach(spark, tables.folder))
     assert len(estimates) == len(exact)
     for coin_id, week, sightings, *distinct in estimates:

@@ -21,7 +21,7 @@ def noon(day):
 
 
 def quote(day, price, coin_id="arvo", name="Arvo"):
-    return {"coin_id": coin_id, "name": name, "current_price": price, "last_updated": noon(day)}
+    return {"coin_id": coin_id, "name": name, "current_price": price, "last_updated": noon(day), "_source_file": "a"}
 
 
 def land(zone, source, day, records):

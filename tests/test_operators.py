@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, tuples_of
 from tickertone.functions.columns import named
+from tickertone.functions.times import HOUR
 from tickertone.operators import checks
 from tickertone.operators.changes import apply_changes, compare
 from tickertone.operators.components import connected_components
@@ -43,8 +44,8 @@ def test_as_of_join(spark, series):
     def latest(key, moment):
         return max((at for other, at, _ in series if other == key and moment - tolerance < at <= moment), default=None)
 
-    event_frame = frame(spark, {"key": "string", "moment": "timestamp"}, events)
-    joined = as_of_join(event_frame, frame(spark, SERIES, series), "key", "moment", "at", offsets, tolerance)
+    frames = frame(spark, {"key": "string", "moment": "timestamp"}, events), frame(spark, SERIES, series)
+    joined = as_of_join(*frames, "key", "moment", "at", offsets, tolerance, slice_length=HOUR)
     expected = [(key, at, *(at and latest(key, at + offset) for offset in offsets.values())) for key, at in events]
     assert Counter(tuples_of(joined.selectExpr("key", "moment", "now.at AS now", "later.at"))) == Counter(expected)
 
@@ -55,7 +56,7 @@ def test_stretches_continue_across_slices(spark, series):
         runs = [list(run) for _, run in groupby((row for row in series if row[0] == key), lambda row: row[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, no, run[0][2], run[0][1], end, len(run)) for no, (run, end) in enumerate(zip(runs, ends), 1)]
-    assert sorted(tuples_of(stretches(frame(spark, SERIES, series), "key", "at", ["value"]))) == expected
+    assert sorted(tuples_of(stretches(frame(spark, SERIES, series), "key", "at", ["value"], HOUR))) == expected
 
 
 def test_gaps_must_be_longer_than_the_limit(spark, series):

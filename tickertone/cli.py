@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.sentiment import Lexicon
-from tickertone.plans import build, extract, incremental, studies
+from tickertone.plans import build, extract, incremental, monitoring, studies
 from tickertone.plans.bronze import load_bronze
 from tickertone.plans.quality import log_failed_checks
 from tickertone.runtime import SESSION_SETTINGS, run_together
@@ -16,7 +16,7 @@ from tickertone.schemas import SOURCES
 from tickertone.sources.dataset import has_input, read_input
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.listings import DEFAULT_MAX_PAGES
-from tickertone.sources.warehouse import COIN_DAYS, Warehouse
+from tickertone.sources.warehouse import COIN_DAYS, LANDING_FAULTS, Warehouse
 from tickertone.streaming.ingest import stream_bronze
 
 _OPTIONS = {
@@ -30,6 +30,7 @@ _OPTIONS = {
     "--recover-feeds": {"action": "store_true", "help": "keep the readable entries of broken feed documents"},
     "--without-posts": {"action": "store_false", "dest": "with_posts", "help": "switch the forum off"},
     "--full-refresh": {"action": "store_true", "help": "replay bronze from the whole landing zone"},
+    "--incremental": {"action": "store_true", "help": "update the tables instead of rebuilding them"},
     "--every": {"help": "keep running and look for files this often, such as '10 minutes'"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
@@ -65,7 +66,8 @@ def _update(spark: SparkSession, args: Namespace) -> bool:
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Extract, then build from whatever has landed. This is the job to schedule."""
-    extraction, report = build.refresh(*_inputs(spark, args), *_stores(spark, args), args.sources)
+    build_step = incremental.update if args.incremental else build.build
+    extraction, report = build.refresh(*_inputs(spark, args), *_stores(spark, args), args.sources, build_step)
     return all([_sources_succeeded(extraction), _checks_passed(report)])
 
 
@@ -79,6 +81,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _faults(spark: SparkSession, args: Namespace) -> bool:
+    """Store the landing zone's broken and drifting lines in the warehouse, and print the commonest faults."""
+    zone, warehouse = _stores(spark, args)
+    faults = warehouse.store(LANDING_FAULTS, monitoring.landing_faults(zone.archive()))
+    faults.groupBy("fault", "field_name").count().orderBy("count", ascending=False).show(args.rows, truncate=False)
+    return faults.isEmpty()
+
+
 def _report(spark: SparkSession, args: Namespace) -> bool:
     """Print each coin's latest news sentiment next to its following price move."""
     studies.sentiment_vs_next_move(Warehouse(spark, args.warehouse).read(COIN_DAYS)).show(args.rows, truncate=False)
@@ -97,8 +107,9 @@ _COMMANDS = {
     "build": (_build, (*_BUILD_OPTIONS, "--full-refresh")),
     "gated-build": (_gated_build, _BUILD_OPTIONS),
     "update": (_update, _BUILD_OPTIONS),
-    "refresh": (_refresh, (*_EXTRACT_OPTIONS, "--warehouse")),
+    "refresh": (_refresh, (*_EXTRACT_OPTIONS, "--warehouse", "--incremental")),
     "ingest": (_ingest, ("--landing", "--warehouse", "--checkpoints", "--sources", "--every")),
+    "faults": (_faults, ("--landing", "--warehouse", "--rows")),
     "report": (_report, ("--warehouse", "--rows")),
     "sql": (_sql, ("--warehouse", "--rows", "statement")),
 }

@@ -12,7 +12,8 @@ BOUNDARY = "\x01"
 
 _TAG = r"<[^>]+>"
 _WORD = r"[\p{L}\p{N}_]+"
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_SPACE_RUN = rf"(?! (?!{_SPACE})){_SPACE}+"  # Any run but a single plain space, which needs no replacing.
 
 
 def has_text(text: Column) -> Column:
@@ -28,7 +29,7 @@ def plain_text(markup: Column) -> Column:
     """
     untagged = F.regexp_replace(markup, _TAG, " ")
     decoded = _decode_entities(F.when(markup.contains("&"), untagged))
-    return F.trim(F.regexp_replace(F.coalesce(decoded, untagged, F.lit("")), _SPACE, " "))
+    return F.trim(F.regexp_replace(F.coalesce(decoded, untagged, F.lit("")), _SPACE_RUN, " "))
 
 
 def fold_case(text: Column) -> Column:

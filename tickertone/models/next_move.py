@@ -51,7 +51,7 @@ def predict(days: DataFrame, model: LogisticRegressionModel | None) -> DataFrame
     if model is None:
         return days.withColumn("up_probability", F.lit(0.5))
     scored = model.transform(_with_features(days))
-    return scored.select(*days.columns, vector_to_array("probability")[1].alias("up_probability"))
+    return scored.select(*days.columns, F.round(vector_to_array("probability")[1], 6).alias("up_probability"))
 
 
 def held_out_quality(predictions: DataFrame) -> DataFrame:

@@ -12,14 +12,13 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Store ``frame``, measure it, and mark it for broadcast only if it is within the limit.
+    """Measure ``frame``, and mark it for broadcast only if it is within the limit. It is computed twice.
 
-    Anything larger is marked for a sort-merge join, whose oversized partitions Spark splits at run time.
+    Anything larger is stored and marked for a sort-merge join, whose oversized partitions Spark splits at run time.
     """
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    stored = materialize(frame)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return stored.hint("broadcast" if size <= limit else "merge")
+    size = frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return frame.hint("broadcast") if size <= limit else materialize(frame).hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Operators over each key's rows in time order: as-of lookups, unbroken stretches and gaps.
 
 A window over a whole key would put a busy key's entire history into one task. These operators cut time into
-slices instead. The rows of a slice are handled together, and only one summary row per slice goes through a
-window over the key, which the calendar bounds.
+slices instead. Each slice of a key is handled by itself, and learns of the others through one row apiece.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
-from tickertone.functions.times import HOUR, micros, time_slice
+from tickertone.functions.times import DAY, micros, time_slice
 from tickertone.operators.frames import stack
+from tickertone.runtime import materialize
 
 
 def as_of_join(
@@ -24,91 +25,96 @@ def as_of_join(
     series_time: str,
     offsets: Mapping[str, timedelta],
     tolerance: timedelta,
-    slice_length: timedelta = HOUR,
+    slice_length: timedelta = DAY,
 ) -> DataFrame:
     """For each name in ``offsets``, add the key's latest ``series`` row up to the event's time plus that offset.
 
     The row comes as a struct, or as null if there is none younger than ``tolerance``. Every event stays. Only
-    distinct event times are looked up, so many events at one instant cost no more than one.
+    distinct moments are looked up, so many events at one instant cost no more than one.
     """
-    values = ", ".join([series_time, *(name for name in series.columns if name not in (key, series_time))])
-    shifted = ", ".join(
-        f"struct(timestamp_micros(unix_micros({series_time}) - {micros(offset)}) AS {event_time}, '{name}' AS _side)"
-        for name, offset in offsets.items()
-    )
-    # Moving a series row back by an offset makes it the latest row at the event's own time.
-    observations = series.selectExpr(key, f"struct({values}) AS _row", f"inline(array({shifted}))").selectExpr(
-        key, event_time, *(f"if(_side = '{name}', _row, NULL) AS {name}" for name in offsets)
-    )
-    moments = events.select(key, event_time).distinct().withColumn("_is_event", F.lit(True))
-    timeline = (
-        stack([observations, moments])
-        .where(f"{key} IS NOT NULL AND {event_time} IS NOT NULL")
-        .withColumn("_slice", time_slice(F.col(event_time), slice_length))
-    )
+    moments = {
+        name: f"timestamp_micros(unix_micros({event_time}) + {micros(offset)})" for name, offset in offsets.items()
+    }
+    values = [name for name in series.columns if name != key]
+    in_slice = time_slice(F.col("_at"), slice_length)
+    asked = events.selectExpr(key, f"explode(array({', '.join(moments.values())})) AS _at", "true AS _asked").distinct()
+    observed = series.selectExpr("*", f"{series_time} AS _at").withColumn("_slice", in_slice)
 
-    earlier_slices = f"PARTITION BY {key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried_in = (
-        timeline.groupBy(key, "_slice")
-        .agg(*named(**{name: f"max({name})" for name in offsets}))
-        .selectExpr(key, "_slice", *(f"max({name}) OVER ({earlier_slices}) AS {name}" for name in offsets))
+    # A slice's last row is copied into the following slices in which it can still be the answer.
+    reach = f"explode(sequence(_slice + 1, _slice + {max(1, math.ceil(tolerance / slice_length))})) AS _slice"
+    carried = (
+        observed.groupBy(key, "_slice")
+        .agg(*named(**{name: f"max_by({name}, _at)" for name in ("_at", *values)}))
+        .selectExpr(key, "_at", *values, reach)
     )
-    so_far = f"PARTITION BY {key}, _slice ORDER BY {event_time} NULLS FIRST"
-    recent = {
-        name: f"unix_micros({event_time}) - unix_micros({name}.{series_time}) < {micros(tolerance - offset)}"
-        for name, offset in offsets.items()
-    }
+    so_far = f"PARTITION BY {key}, _slice ORDER BY _at, _asked NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    latest = f"last(if(_asked, NULL, struct({', '.join(values)})), true) OVER ({so_far})"
     found = (
-        stack([timeline, carried_in])
-        .selectExpr(key, event_time, "_is_event", *(f"max({name}) OVER ({so_far}) AS {name}" for name in offsets))
-        .where("_is_event")
-        .selectExpr(key, event_time, *(f"if({recent[name]}, {name}, NULL) AS {name}" for name in offsets))
+        stack([observed, carried, asked.withColumn("_slice", in_slice)])
+        .selectExpr(key, "_at", "_asked", f"{latest} AS _row")
+        .where(f"_asked AND unix_micros(_at) - unix_micros(_row.{series_time}) < {micros(tolerance)}")
+        .drop("_asked")
     )
-    return events.join(found, [key, event_time], "left")
+    for name, moment in moments.items():
+        matched = events.withColumn("_at", F.expr(moment)).join(found, [key, "_at"], "left")
+        events = matched.withColumnRenamed("_row", name).drop("_at")
+    return events
 
 
-def stretches(
-    rows: DataFrame, key: str, time: str, values: Sequence[str], slice_length: timedelta = HOUR
-) -> DataFrame:
+def stretches(rows: DataFrame, key: str, time: str, values: Sequence[str], slice_length: timedelta = DAY) -> DataFrame:
     """One row per unbroken stretch of a key's rows with equal ``values``. Times must be non-null and unique per key.
 
     ``stretch_no`` counts from 1. A stretch lasts from ``valid_from`` until the next one begins at ``valid_to``,
     which is null for the last, and holds ``row_count`` rows.
     """
+    # Within each slice, a stretch is first reduced to the row that it starts with there.
     in_slice = f"OVER (PARTITION BY {key}, _slice ORDER BY {time})"
-    numbered = (
+    pieces = materialize(
         rows.select(key, time, F.struct(*values).alias("_state"), time_slice(F.col(time), slice_length).alias("_slice"))
-        .selectExpr("*", f"_state != lag(_state) {in_slice} AS _changed", f"lead({time}) {in_slice} AS _next")
-        .withColumn("_changes", F.expr(f"count_if(_changed) {in_slice}"))
+        .selectExpr(
+            "*",
+            f"NOT _state <=> lag(_state) {in_slice} AS _starts",
+            f"count(*) OVER (PARTITION BY {key}, _slice) - row_number() {in_slice} + 1 AS _remaining",
+        )
+        .where("_starts")
+        .selectExpr(
+            key,
+            "_slice",
+            "_state",
+            time,
+            f"row_number() {in_slice} - 1 AS _piece",
+            f"lead({time}) {in_slice} AS _end",
+            f"_remaining - lead(_remaining, 1, 0) {in_slice} AS _rows",
+        )
     )
 
     across_slices = f"OVER (PARTITION BY {key} ORDER BY _slice)"
     slices = (
-        numbered.groupBy(key, "_slice")
+        pieces.groupBy(key, "_slice")
         .agg(
             *named(
                 _start=f"min({time})",
-                _first=f"min_by(_state, {time})",
-                _last=f"max_by(_state, {time})",
-                _inner_changes="max(_changes)",
+                _first="min_by(_state, _piece)",
+                _last="max_by(_state, _piece)",
+                _changes="max(_piece)",
             )
         )
         .withColumn("_opens_stretch", F.expr(f"int(NOT _first <=> lag(_last) {across_slices})"))
         .selectExpr(
             key,
             "_slice",
-            f"sum(_opens_stretch + _inner_changes) {across_slices} - _inner_changes AS _first_stretch",
+            f"sum(_opens_stretch + _changes) {across_slices} - _changes AS _first_stretch",
             f"lead(_start) {across_slices} AS _next_slice_start",
         )
     )
     return (
-        numbered.join(slices, [key, "_slice"])
-        .groupBy(key, *named(stretch_no="_first_stretch + _changes"), *(f"_state.{name}" for name in values))
+        pieces.join(slices, [key, "_slice"])
+        .groupBy(key, *named(stretch_no="_first_stretch + _piece"), *(f"_state.{name}" for name in values))
         .agg(
             *named(
                 valid_from=f"min({time})",
-                valid_to=f"max_by(coalesce(_next, _next_slice_start), {time})",
-                row_count="count(*)",
+                valid_to=f"max_by(coalesce(_end, _next_slice_start), {time})",
+                row_count="sum(_rows)",
             )
         )
     )

@@ -1,7 +1,7 @@
 """Full builds: from the landing zone through bronze, silver and gold to the check report."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -175,6 +175,7 @@ def refresh(
     zone: LandingZone,
     warehouse: Warehouse,
     sources: Iterable[str] = SOURCES,
+    build_step: Callable[[LandingZone, Warehouse, bool], DataFrame] = build,
 ) -> tuple[Extraction, DataFrame]:
     """The job for a scheduler: extract every stored run, then build from whatever has landed.
 
@@ -182,4 +183,4 @@ def refresh(
     """
     sources = select_sources(sources)
     extraction = extract(responses, lexicon, zone, sources, warehouse)
-    return extraction, build(zone, warehouse, with_posts="posts" in sources)
+    return extraction, build_step(zone, warehouse, "posts" in sources)

@@ -1,4 +1,4 @@
-"""Incremental updates: bring stored tables up to date at the cost of what is new, not of the whole history.
+"""Incremental updates: bring stored tables up to date by recomputing only the weeks that new rows touch.
 
 Each table records the versions of its inputs. An update works out from those what it hasn't seen, so it is
 right after any number of loads, and after a stop between any two writes.

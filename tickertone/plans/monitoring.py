@@ -67,13 +67,13 @@ def _faults(fields: Fields) -> Column:
         return F.transform(names, lambda name: F.named_struct(F.lit("field_name"), name, F.lit("fault"), F.lit(fault)))
 
     def mistyped(name: Column, value: Column) -> Column:
-        expected, text = F.try_element_at(kinds, name), F.to_json(value)
+        expected = F.try_element_at(kinds, name)
         fits = (
-            F.when(expected == "string", text.startswith('"'))
-            .when(expected == "double", text.rlike(r"^[-\d]"))
-            .when(expected == "bigint", whole_number(value).isNotNull())
+            F.when(expected == "string", F.schema_of_variant(value) == "STRING")
+            .when(expected == "double", F.to_json(value).rlike(r"^[-\d]"))
+            .when(expected == "bigint", F.isnotnull(whole_number(value)))
         )
-        return ~fits & (text != "null")
+        return F.isnotnull(value) & ~F.is_variant_null(value) & ~fits
 
     kinds = F.str_to_map(F.lit(",".join(f"{name}:{kind}" for name, kind in fields.items())))
     present = F.map_keys("record")

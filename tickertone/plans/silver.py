@@ -85,26 +85,34 @@ class SilverRule:
     def merge(self, table: Table, new_bronze: DataFrame, built_from: dict[str, int] | None = None) -> None:
         """Upsert new bronze rows into the stored table. Repeating a merge changes nothing.
 
-        Of the stored rows, only keys and times are scanned. A week is rewritten only if it holds a row that a
-        new one may replace; all other new rows are appended.
+        Only the weeks in which a stored row may be replaced are rewritten. Other new rows are appended.
         """
+        arrivals = self.sightings(new_bronze)
         if not table.weeks:
-            table.write(self.build(new_bronze), replacing=(), built_from=built_from)
-            return
-        arrivals = materialize(self.build(new_bronze))
-        # Where the time is part of the key, a stored rival can only be in the arrival's own week.
-        stored = table.read(table.weeks_of(arrivals) if table.time_column in self.keys else None)
+            contested = set()
+        elif table.time_column in self.keys:
+            # The key fixes the week, so a rival can only be stored in the arrival's own.
+            contested = table.weeks_of(arrivals)
+        else:
+            arrivals, contested = self._contenders(table, materialize(self.deduplicate(arrivals)))
+        rows = self.deduplicate(table.read(contested).unionByName(arrivals))
+        table.write(rows, replacing=contested, built_from=built_from)
+
+    def _contenders(self, table: Table, arrivals: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The arrivals that are new or may beat their stored rival, and the weeks of those rivals.
+
+        Of the stored table, only keys and times are scanned.
+        """
         arrived_keys = broadcast_if_small(arrivals.select(*self.keys))
-        rivals = join_null_safe(stored, arrived_keys, self.keys, "left_semi").select(
+        rivals = join_null_safe(table.read(), arrived_keys, self.keys, "left_semi").select(
             *self.keys, F.expr("ingested_at AS _rival_ingested_at"), table.week.alias("_rival_week")
         )
         # Inside an array, a null time compares as the earliest.
         may_win = f"array(ingested_at) {'>=' if self.latest_wins else '<='} array(_rival_ingested_at)"
         matched = join_null_safe(arrivals, rivals, self.keys, "left")
         contenders = materialize(matched.where(f"_rival_week IS NULL OR {may_win}"))
-        contested = {week for (week,) in contenders.select("_rival_week").dropna().distinct().collect()}
-        rows = table.read(contested).unionByName(contenders.selectExpr(*table.fields))
-        table.write(self.deduplicate(rows), replacing=contested, built_from=built_from)
+        weeks = {week for (week,) in contenders.select("_rival_week").dropna().distinct().collect()}
+        return contenders.selectExpr(*table.fields), weeks
 
 
 SILVER = {

@@ -9,7 +9,7 @@ from tickertone.plans.silver import SILVER
 from tickertone.queries.workspace import Workspace
 from tickertone.runtime import run_together
 from tickertone.sources.dataset import read_input
-from tickertone.sources.warehouse import ARTICLES, COINS, POSTS, SNAPSHOTS
+from tickertone.sources.warehouse import ARTICLES, COINS, LANDING_FAULTS, POSTS, SNAPSHOTS
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def landing_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landing zone's broken and drifting lines verbatim, and list their faults."""
     space = Workspace(spark, data_dir)
     faults = monitoring.landing_faults(space.read("landing_lines"))
-    return space.warehouse.store("landing_faults", faults).drop("line_text")
+    return space.warehouse.store(LANDING_FAULTS, faults).drop("line_text")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

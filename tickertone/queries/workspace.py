@@ -20,11 +20,17 @@ FORUM_SITE = "https://forum.example"
 
 
 class Workspace:
-    """The input tables in ``data_dir``. Derived tables are lazy; a query stores only those that it has to."""
+    """The input tables in ``data_dir``, with an empty landing zone and warehouse in the cluster's shared folder.
+
+    Derived tables are lazy, and nothing is written until a query stores one.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.folder = scratch_folder(spark, "query")
+        self.zone = LandingZone(spark, f"{self.folder}/landing")
+        self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
 
     def read(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
@@ -71,19 +77,6 @@ class Workspace:
     def returns(self) -> DataFrame:
         return studies.coin_day_returns(self.coin_days)
 
-    @cached_property
-    def folder(self) -> str:
-        """A new folder in the cluster's shared space."""
-        return scratch_folder(self.spark, "query")
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/warehouse")
-
-    @cached_property
-    def zone(self) -> LandingZone:
-        return LandingZone(self.spark, f"{self.folder}/landing")
-
     def with_history(self, sources: Iterable[str] = SOURCES) -> "Workspace":
         """Start the warehouse's bronze tables from the raw input tables, without copying them."""
         for source in sources:

@@ -25,7 +25,7 @@ SESSION_SETTINGS = {
 }
 """What the command line starts its session with. Results don't depend on any of it."""
 
-_defaults_lock = threading.Lock()
+_session_lock = threading.Lock()
 _defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
 
 
@@ -35,13 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset; that one gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tickertone-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _session_lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="tickertone-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -70,7 +71,7 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Within the block, give a tuning setting this value unless the user has set one. Blocks may overlap."""
     key = (spark, name)
-    with _defaults_lock:
+    with _session_lock:
         applies = key in _defaults_in_use or spark.conf.get(name, None) is None
         if applies:
             _defaults_in_use[key] += 1
@@ -78,7 +79,7 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     try:
         yield
     finally:
-        with _defaults_lock:
+        with _session_lock:
             if applies:
                 _defaults_in_use[key] -= 1
                 if not _defaults_in_use[key]:

@@ -151,6 +151,15 @@ FEED_DAY: Fields = {
     "neutral_articles": "bigint",
     "negative_articles": "bigint",
 }
+
+# Reports.
+LINE_FAULT: Fields = {
+    "file_path": "string",
+    "line_no": "bigint",
+    "field_name": "string",
+    "fault": "string",
+    "line_text": "string",
+}
 CHECK_RESULT: Fields = {
     "table_name": "string",
     "check_name": "string",

@@ -15,12 +15,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.columns import named
 from tickertone.functions.json_records import parse_value, typed_fields, wire_type
 from tickertone.functions.text import has_text
 from tickertone.functions.times import run_id_at, run_start, run_start_text
 from tickertone.operators.frames import empty_frame
-from tickertone.runtime import default_setting
-from tickertone.schemas import FILE_LINEAGE, LANDED, RECORDS, SOURCES
+from tickertone.operators.joins import broadcast_if_small
+from tickertone.runtime import default_setting, materialize
+from tickertone.schemas import FILE_LINEAGE, LANDED, LANDING_LINE, RECORDS, SOURCES
 from tickertone.sources.files import Folder, literal_path
 
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
@@ -37,6 +39,11 @@ _DELIVERY_OF_LINE = """
            substring_index(_metadata.file_path, '/', -3)),
         '+', '%2B'))
 """
+_LINE = (
+    "value AS line_text",
+    f"{_DELIVERY_OF_LINE} AS _source_file",
+    "_metadata.file_modification_time AS _file_modified_at",
+)
 
 
 class RunAlreadyLanded(FileExistsError):
@@ -87,11 +94,25 @@ class LandingZone:
         deliveries = self.deliveries(source) if deliveries is None else deliveries
         if not deliveries:
             return empty_frame(self.spark, {"line_text": "string"} | FILE_LINEAGE)
-        paths = [literal_path(self._folder / delivery) for delivery in deliveries]
-        # Spark would otherwise list the deliveries with one task each.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return _non_blank_lines(self.spark.read.text(paths, recursiveFileLookup=True))
+        return _non_blank_lines(self._text(deliveries))
+
+    def archive(self) -> DataFrame:
+        """Every line in the zone, blank ones too, numbered within its delivery: what :meth:`restore` takes."""
+        deliveries = [delivery for source in SOURCES for delivery in self.deliveries(source)]
+        if not deliveries:
+            return empty_frame(self.spark, LANDING_LINE)
+        # A task numbers the lines of the block that it reads; only the blocks' sizes go through a window.
+        place = ("struct(_metadata.file_name, _metadata.file_block_start) AS block", "monotonically_increasing_id() id")
+        lines = materialize(self._text(deliveries).selectExpr(*_LINE, *place))
+        earlier_lines = "sum(lines) OVER (PARTITION BY _source_file ORDER BY block) - lines"
+        blocks = (
+            lines.groupBy("_source_file", "block")
+            .agg(*named(lines="count(*)", first_id="min(id)", modified="max(_file_modified_at)"))
+            .withColumn("offset", F.expr(f"{earlier_lines} - first_id + 1"))
+            .withColumn("modified", F.expr("max(modified) OVER (PARTITION BY _source_file)"))
+        )
+        numbered = lines.join(broadcast_if_small(blocks), ["_source_file", "block"])
+        return numbered.selectExpr("_source_file", "modified", "id + offset", "line_text").toDF(*LANDING_LINE)
 
     def write_run(self, source: str, records: DataFrame, now: datetime | None = None) -> str | None:
         """Land ``records`` as a new run that starts ``now``. Returns its path, or None if there are no records."""
@@ -140,6 +161,13 @@ class LandingZone:
                 moves[held[0] if len(held) == 1 else folder] = delivery
             self._publish(moves)
 
+    def _text(self, deliveries: Sequence[str]) -> DataFrame:
+        paths = [literal_path(self._folder / delivery) for delivery in deliveries]
+        # Spark would otherwise list the deliveries with one task each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return self.spark.read.text(paths, recursiveFileLookup=True)
+
     @contextmanager
     def _staged_write(self) -> Iterator[str]:
         """A delivery costs by the file more than by the byte, so small ones are kept from piling up in one task."""
@@ -160,11 +188,7 @@ def _delivery_path(source: str, run_id: str, now: datetime | None) -> str:
 
 
 def _non_blank_lines(files: DataFrame) -> DataFrame:
-    return files.where(has_text(F.col("value"))).selectExpr(
-        "value AS line_text",
-        f"{_DELIVERY_OF_LINE} AS _source_file",
-        "_metadata.file_modification_time AS _file_modified_at",
-    )
+    return files.where(has_text(F.col("value"))).selectExpr(*_LINE)
 
 
 def _records(lines: DataFrame, source: str) -> DataFrame:

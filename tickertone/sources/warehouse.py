@@ -19,6 +19,7 @@ COIN_DAY_CHANGES = "fct_coin_daily_changes"
 DAILY_PRICES = "daily_prices"
 DAILY_POSTS = "daily_posts"
 EXTRACTED_NEWS = "extracted_news"
+LANDING_FAULTS = "landing_faults"
 QUALITY_REPORT = "quality_report"
 
 # Each table's columns, and the time column by whose week it is stored.
@@ -34,6 +35,7 @@ LAYOUTS: dict[str, tuple[schemas.Fields, str | None]] = {
     DAILY_PRICES: (schemas.COIN_DAY_KEY | schemas.PRICE_MEASURES, "market_date"),
     DAILY_POSTS: (schemas.COIN_DAY_KEY | schemas.POST_MEASURES, "market_date"),
     EXTRACTED_NEWS: (schemas.LANDED["news"], None),
+    LANDING_FAULTS: (schemas.LINE_FAULT, None),
     QUALITY_REPORT: (schemas.CHECK_RESULT, None),
 }
 

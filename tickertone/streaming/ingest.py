@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.operators.sentiment import Lexicon
 from tickertone.plans.extract import news_rows, usable_runs
+from tickertone.runtime import materialize
 from tickertone.sources.feeds import feed_documents, feed_entries
 from tickertone.sources.landing import LandingZone, stamp
 from tickertone.sources.warehouse import EXTRACTED_NEWS, Warehouse
@@ -24,7 +25,7 @@ def stream_bronze(
     def append_unseen(batch: DataFrame) -> None:
         table = warehouse.bronze(source)
         if table.exists:
-            loaded = broadcast_if_small(table.read().select("_source_file").distinct())
+            loaded = broadcast_if_small(materialize(table.read().select("_source_file").distinct()))
             batch = batch.join(loaded, "_source_file", "left_anti")
         table.append(batch.withColumn("_loaded_at", F.current_timestamp()))
 
@@ -48,8 +49,8 @@ def stream_news_rows(
     def append_articles(batch: DataFrame) -> None:
         table = warehouse.table(EXTRACTED_NEWS)
         if table.exists:
-            extracted = broadcast_if_small(table.read().selectExpr("_run_id AS run_id", "feed").distinct())
-            batch = batch.join(extracted, ["run_id", "feed"], "left_anti")
+            extracted = materialize(table.read().selectExpr("_run_id AS run_id", "feed").distinct())
+            batch = batch.join(broadcast_if_small(extracted), ["run_id", "feed"], "left_anti")
         table.append(stamp(news_rows(feed_entries(feed_documents(batch)), runs, lexicon)))
 
     return for_each_batch(feed_payloads, append_articles, checkpoint, interval)
