@@ -16,12 +16,17 @@ def empty_frame(spark: SparkSession, fields: Fields) -> DataFrame:
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], fields: Fields) -> DataFrame:
-    """Rows that the caller already holds, such as file names or a job's summary, as a DataFrame."""
+    """Rows that the caller already holds, such as a job's summary, as a DataFrame."""
     if not rows:
         return empty_frame(spark, fields)
     return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names=list(fields)), ddl(fields))
 
 
+def string_frame(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A list of strings, such as a folder's file names, as a DataFrame of one column."""
+    return literal_frame(spark, [(value,) for value in values], {name: "string"})
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included. Columns are matched by name; one that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

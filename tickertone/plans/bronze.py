@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
 from tickertone.functions.times import clock
-from tickertone.operators.frames import literal_frame, stack
+from tickertone.operators.frames import stack, string_frame
 from tickertone.schemas import RECORD_ID, SOURCES
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.table import Table
@@ -31,7 +31,7 @@ def unseen_deliveries(zone: LandingZone, table: Table, source: str) -> list[str]
         return landed
     # The lower bound lets Parquet skip the history that has already left the landing zone.
     loaded = table.read().select("_source_file").where(F.col("_source_file") >= landed[0]).distinct()
-    listing = literal_frame(zone.spark, [(path,) for path in landed], {"_source_file": "string"})
+    listing = string_frame(zone.spark, "_source_file", landed)
     return sorted(path for (path,) in listing.join(loaded, "_source_file", "left_anti").collect())
 
 

@@ -5,7 +5,7 @@ A run's market response decides which coins it follows, so a run without a usabl
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
-from tickertone.operators.frames import literal_frame, stack
+from tickertone.operators.frames import stack
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.operators.sentiment import Lexicon, with_sentiment
 from tickertone.operators.tagging import mentions_among
 from tickertone.plans.articles import article_records, per_coin, scored_text, tagged_text
+from tickertone.plans.deliveries import Deliveries
 from tickertone.plans.posts import post_records
 from tickertone.runtime import materialize, run_together
 from tickertone.schemas import ARTICLE_RECORD, POST_RECORD, SOURCES, select_sources
 from tickertone.sources.broken_feeds import entries_with_recovery
 from tickertone.sources.feeds import feed_documents, feed_entries
-from tickertone.sources.landing import LandingZone, run_of_delivery
+from tickertone.sources.landing import LandingZone
 from tickertone.sources.listings import DEFAULT_MAX_PAGES, listing_posts, search_pages
 from tickertone.sources.markets import market_records, market_responses, run_search_terms
 from tickertone.sources.warehouse import Warehouse
@@ -83,27 +84,27 @@ def source_rows(source: str, responses: StoredResponses, runs: DataFrame, lexico
 
 def fetch_failures(responses: StoredResponses) -> DataFrame:
     """Every market response, feed and coin search that extraction has to skip, with the reason."""
-    requests = [market_responses(responses.markets).selectExpr("*", "'markets' source_name", "'markets' request_name")]
+
+    def failures(requests: DataFrame, source: str, request_name: str, page_no: str = "int(NULL)") -> DataFrame:
+        request = named(source_name=f"'{source}'", run_id="run_id", request_name=request_name, page_no=page_no)
+        return requests.where("reason IS NOT NULL").select(*request, "status", "reason")
+
+    found = [failures(market_responses(responses.markets), "markets", "'markets'")]
     if responses.feeds is not None:
-        requests.append(feed_documents(responses.feeds).selectExpr("*", "'news' source_name", "feed request_name"))
-    requests = [frame.withColumn("page_no", F.expr("int(NULL)")) for frame in requests]
+        found.append(failures(feed_documents(responses.feeds), "news", "feed"))
     if responses.listings is not None:
-        pages = search_pages(responses.listings, responses.max_pages)
-        requests.append(pages.selectExpr("*", "'posts' source_name", "coin_id request_name"))
-    columns = ("source_name", "run_id", "request_name", "page_no", "status", "reason")
-    return stack(frame.selectExpr(*columns) for frame in requests).where("reason IS NOT NULL")
+        found.append(failures(search_pages(responses.listings, responses.max_pages), "posts", "coin_id", "page_no"))
+    return stack(found)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Extraction:
     """What :func:`extract` did. ``errors`` holds the exception of each source whose job broke down."""
 
     responses: StoredResponses
     runs: DataFrame
-    zone: LandingZone
-    warehouse: Warehouse | None
-    sources: tuple[str, ...]
-    errors: dict[str, Exception] = field(default_factory=dict)
+    deliveries: dict[str, Deliveries]
+    errors: dict[str, Exception]
 
     @cached_property
     def failed_runs(self) -> dict[str, int]:
@@ -131,8 +132,11 @@ class Extraction:
         market response) or ``skipped`` (source switched off).
         """
         outcomes = materialize(self._outcomes())
-        landed = {path for (path,) in outcomes.select("landing_path").where("outcome = 'landed'").collect()}
-        sizes = stack(self._delivery_sizes(source, landed) for source in SOURCES)
+        landed = outcomes.where("outcome = 'landed'").select("source_name", "landing_path").collect()
+        sizes = stack(
+            delivered.sizes({path for name, path in landed if name == source})
+            for source, delivered in self.deliveries.items()
+        )
         return outcomes.join(sizes, "landing_path", "left").selectExpr(
             "run_id",
             "source_name",
@@ -142,15 +146,6 @@ class Extraction:
             "int(count_if(outcome IN ('aborted', 'failed')) OVER (PARTITION BY run_id)) AS run_failures",
         )
 
-    def delivered(self, source: str) -> DataFrame:
-        """``run_id`` and ``landing_path`` of the source's runs that are in the landing zone or already in bronze."""
-        paths = [(path,) for path in self.zone.deliveries(source)]
-        files = literal_frame(self.zone.spark, paths, {"_source_file": "string"})
-        if self.warehouse is not None:
-            files = files.unionByName(self.warehouse.bronze(source).read().select("_source_file").distinct())
-        run_id = run_of_delivery(F.col("_source_file")).alias("run_id")
-        return files.select(run_id, *named(source_name=f"'{source}'", landing_path="_source_file"))
-
     def _outcomes(self) -> DataFrame:
         tables = (self.responses.markets, self.responses.feeds, self.responses.listings)
         stored = [table.selectExpr("run_id", "false AS usable") for table in tables if table is not None]
@@ -158,14 +153,14 @@ class Extraction:
         asked = runs.withColumn("source_name", F.explode(F.lit(list(SOURCES))))
         source = F.col("source_name")
         outcome = (
-            F.when(~source.isin(list(self.sources)), "skipped")
+            F.when(~source.isin(list(self.deliveries)), "skipped")
             .when(F.expr("NOT usable"), "aborted")
             .when(F.isnotnull("landing_path"), "landed")
             .when(source.isin("news", *self.errors), "failed")
             .otherwise("empty")
         )
         return (
-            stack([asked, *map(self.delivered, SOURCES)])
+            stack([asked, *(delivered.runs() for delivered in self.deliveries.values())])
             .groupBy("run_id", "source_name")
             .agg(*named(usable="bool_or(usable)", landing_path="min(landing_path)"))
             .where("usable IS NOT NULL")
@@ -173,16 +168,6 @@ class Extraction:
             .withColumn("landing_path", F.expr("if(outcome = 'landed', landing_path, NULL)"))
         )
 
-    def _delivery_sizes(self, source: str, wanted: set[str]) -> DataFrame:
-        in_zone = [path for path in self.zone.deliveries(source) if path in wanted]
-        rows = self.zone.lines(source, in_zone).select("_source_file")
-        expired = [(path,) for path in wanted.difference(in_zone) if path.startswith(f"{source}/")]
-        if expired:
-            paths = literal_frame(self.zone.spark, expired, {"_source_file": "string"})
-            loaded = self.warehouse.bronze(source).read().select("_source_file")
-            rows = rows.unionByName(loaded.join(broadcast_if_small(paths), "_source_file", "left_semi"))
-        return rows.groupBy(*named(landing_path="_source_file")).agg(*named(records="count(*)"))
-
 
 def extract(
     responses: StoredResponses,
@@ -199,17 +184,18 @@ def extract(
     are stamped with ``now``, or else with the start of their run.
     """
     sources = select_sources(sources)
-    extraction = Extraction(responses, usable_runs(responses.markets), zone, warehouse, sources)
+    runs, errors = usable_runs(responses.markets), {}
+    deliveries = run_together(zone.spark, lambda source: Deliveries(source, zone, warehouse), sources)
 
     def land(source: str) -> None:
         try:
-            pending = extraction.runs.join(extraction.delivered(source), "run_id", "left_anti")
+            pending = runs.join(deliveries[source].runs(), "run_id", "left_anti")
             landed = zone.write_runs(source, source_rows(source, responses, pending, lexicon), now)
         except Exception as error:
             log.exception("%s could not be extracted", source)
-            extraction.errors[source] = error
+            errors[source] = error
         else:
             log.info("%s: %d new run(s) in the landing zone", source, len(landed))
 
     run_together(zone.spark, land, sources)
-    return extraction
+    return Extraction(responses, runs, deliveries, errors)

@@ -1,5 +1,6 @@
 """Watching the data flow: what hasn't been loaded, what is broken, what was dropped and what has gone quiet."""
 
+import json
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
@@ -15,10 +16,12 @@ from tickertone.operators.joins import with_group_totals
 from tickertone.operators.timelines import gaps, stretches
 from tickertone.plans.silver import SILVER
 from tickertone.runtime import materialize
-from tickertone.schemas import LANDED, Fields
+from tickertone.schemas import LANDED
 
 RUN_INTERVAL = timedelta(hours=6)
 
+_SOURCE_OF_FILE = "left(file_path, instr(file_path, '/') - 1)"
+
 # What each source is expected to keep delivering.
 _SUBJECTS = {"markets": "coin_id", "news": "feed", "posts": "coin_id"}
 
@@ -32,12 +35,11 @@ def unseen_files(lines: DataFrame, bronze: Mapping[str, DataFrame]) -> DataFrame
         lines.withColumn("is_record", has_text(F.col("line_text")))
         .groupBy("file_path")
         .agg(*named(file_modified_at="max(file_modified_at)", records="count_if(is_record)"))
-        .withColumn("source_name", F.regexp_extract("file_path", "^([^/]*)/", 1))
+        .withColumn("source_name", F.expr(_SOURCE_OF_FILE))
         .where(F.col("source_name").isin(list(bronze)))
     )
-    loaded = stack(
-        rows.selectExpr(f"'{source}' AS source_name", "_source_file AS file_path") for source, rows in bronze.items()
-    ).distinct()
+    files = (rows.selectExpr(f"'{source}' source_name", "_source_file file_path") for source, rows in bronze.items())
+    loaded = materialize(stack(files).distinct())
     latest = loaded.groupBy("source_name").agg(*named(latest_loaded="max(file_path)"))
     return (
         landed.join(loaded, ["source_name", "file_path"], "left_anti")
@@ -53,35 +55,34 @@ def landing_faults(lines: DataFrame) -> DataFrame:
 
     A line is ``malformed``, or has a ``missing_field``, an ``unknown_field`` or a field of the ``wrong_type``.
     """
-    return stack(
-        lines.where(f"startswith(file_path, '{source}/')")
-        .where(has_text(F.col("line_text")))
+    all_fields = F.from_json(F.lit(json.dumps(LANDED)), "map<string, map<string, string>>")
+    return (
+        lines.withColumn("expected", F.try_element_at(all_fields, F.expr(_SOURCE_OF_FILE)))
+        .where(F.isnotnull("expected") & has_text(F.col("line_text")))
         .withColumn("record", parse_value(F.col("line_text"), "map<string, variant>"))
-        .select("file_path", "line_no", F.inline(_faults(fields)), "line_text")
-        for source, fields in LANDED.items()
+        .select("file_path", "line_no", F.inline(_faults(F.col("record"), F.col("expected"))), "line_text")
     )
 
 
-def _faults(fields: Fields) -> Column:
+def _faults(record: Column, expected: Column) -> Column:
+    """A parsed line's faults, given the map from its expected fields to their types."""
+
     def listed(names: Column, fault: str) -> Column:
-        return F.transform(names, lambda name: F.named_struct(F.lit("field_name"), name, F.lit("fault"), F.lit(fault)))
+        return F.transform(names, lambda name: F.struct(name.alias("field_name"), F.lit(fault).alias("fault")))
 
-    def mistyped(name: Column, value: Column) -> Column:
-        expected = F.try_element_at(kinds, name)
+    def mistyped(field: Column) -> Column:
+        kind, value = F.try_element_at(expected, field["key"]), field["value"]
         fits = (
-            F.when(expected == "string", F.schema_of_variant(value) == "STRING")
-            .when(expected == "double", F.to_json(value).rlike(r"^[-\d]"))
-            .when(expected == "bigint", F.isnotnull(whole_number(value)))
+            F.when(kind == "string", F.schema_of_variant(value) == "STRING")
+            .when(kind == "double", F.to_json(value).rlike(r"^[-\d]"))
+            .when(kind == "bigint", F.isnotnull(whole_number(value)))
         )
         return F.isnotnull(value) & ~F.is_variant_null(value) & ~fits
 
-    kinds = F.str_to_map(F.lit(",".join(f"{name}:{kind}" for name, kind in fields.items())))
-    present = F.map_keys("record")
-    wrong = F.filter(F.map_entries("record"), lambda field: mistyped(field["key"], field["value"]))["key"]
     drift = F.concat(
-        listed(F.array_except(F.map_keys(kinds), present), "missing_field"),
-        listed(F.array_except(present, F.map_keys(kinds)), "unknown_field"),
-        listed(F.array_distinct(wrong), "wrong_type"),
+        listed(F.array_except(F.map_keys(expected), F.map_keys(record)), "missing_field"),
+        listed(F.array_except(F.map_keys(record), F.map_keys(expected)), "unknown_field"),
+        listed(F.array_distinct(F.filter(F.map_entries(record), mistyped)["key"]), "wrong_type"),
     )
     return F.coalesce(drift, listed(F.expr("array(string(NULL))"), "malformed"))
 

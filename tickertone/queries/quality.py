@@ -7,7 +7,7 @@ from tickertone.operators.sentiment import LABELS
 from tickertone.plans import build, monitoring, quality
 from tickertone.plans.silver import SILVER
 from tickertone.queries.workspace import Workspace
-from tickertone.runtime import run_together
+from tickertone.runtime import materialize, run_together
 from tickertone.sources.dataset import read_input
 from tickertone.sources.warehouse import ARTICLES, COINS, LANDING_FAULTS, POSTS, SNAPSHOTS
 
@@ -101,4 +101,4 @@ def coin_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins whose mentions are ambiguous because another coin has the same ticker."""
-    return monitoring.shared_tickers(Workspace(spark, data_dir).coins)
+    return monitoring.shared_tickers(materialize(Workspace(spark, data_dir).coins))

@@ -211,6 +211,8 @@ def ddl(fields: Fields) -> str:
 def select_sources(names: Iterable[str]) -> tuple[str, ...]:
     """The named sources in their usual order. An unknown name is refused."""
     wanted = set(names)
+    if not wanted:
+        raise ValueError("name at least one source")
     for name in sorted(wanted):
         if name not in SOURCES:
             raise ValueError(f"{name!r} is not a source; choose from {', '.join(SOURCES)}")
