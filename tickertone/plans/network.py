@@ -18,7 +18,8 @@ _SHARED = ("shared_articles", "shared_posts")
 def coin_sets(articles: DataFrame, posts: DataFrame) -> DataFrame:
     """Each distinct set of ``coins`` that documents mention, with the number of such articles and posts.
 
-    Only ids are read and repeats don't matter, so bronze rows serve as well as silver ones.
+    Only ids are read and repeats don't matter, so bronze rows serve as well as silver ones. Copies of a document
+    collapse before the shuffle, and a set stays small: it is about the square root of the pairs that it yields.
     """
     return (
         stack([articles.select("article_id", "coin_id").dropna(), posts.select("post_id", "coin_id").dropna()])

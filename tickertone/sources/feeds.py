@@ -31,7 +31,7 @@ def feed_entries(documents: DataFrame) -> DataFrame:
 def parse_entries(document: Column) -> Column:
     """The entries of an RSS or Atom document as an array of structs; null for any other or malformed text.
 
-    This uses Python's XML parser, because ``from_xml`` neither checks the root element nor reads to the end.
+    Python's XML parser is used because it checks the whole document and, unlike ``from_xml``, names the root.
     """
     entry_list = pa.list_(pa.struct([(name, pa.string()) for name in FEED_ENTRY]))
 
