@@ -32,7 +32,7 @@ def test_whole_values_are_salvaged_and_cut_ones_are_not(spark):
         spark,
         sound=f"<rss><channel>{ITEM}</channel></rss>",
         cut=f"<rss><channel>{ITEM}<item><title>Second</title><link>https://news.exa",
-        cut_early=f"<rss><channel>{ITEM}<item><title><![CDATA[Sec",
+        cut_early=f"<rss><channel>{ITEM}<item></item><item><title><![CDATA[Sec",
         stray="<rss><channel><item><title>R&D < 5 &amp;&nbsp;\x01<![CDATA[&amp;]]></title><link>?a=1&b=2</link></item>",
         atom='<feed><title>A & B</title><entry><link rel="self" href="x"/><link m:x="1" href="?a&b"/></entry></feed>',
         page="<html><item><title>Please sign in</title></item>",
@@ -42,6 +42,7 @@ def test_whole_values_are_salvaged_and_cut_ones_are_not(spark):
         ("cut", 1, "First", "https://news.example/1"),
         ("cut", 2, "Second", None),
         ("cut_early", 1, "First", "https://news.example/1"),
+        ("cut_early", 2, None, None),
         ("stray", 1, "R&D < 5 &&nbsp; &amp;", "?a=1&b=2"),
     ]
 

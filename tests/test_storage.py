@@ -80,8 +80,12 @@ def test_a_large_file_is_restored_in_parts_under_its_own_name(spark, zone, tmp_p
 
 
 def test_archiving_a_restored_zone_gives_the_archive_back(spark, zone):
-    paths = ["news/2026-09-27/news_20260927T100000Z.json", "posts/2026-09-27/made up+name%.json"]
-    lines = frame(spark, LANDING_LINE, [(path, NOW, no, "é" * (no % 7)) for path in paths for no in range(1, 400)])
+    files = [
+        ("news/2026-09-27/news_20260927T100000Z.json", NOW.replace(microsecond=123_000)),
+        ("news/2026-09-27/news_20260927T160000Z.json", NOW.replace(microsecond=123_456)),
+        ("posts/2026-09-27/made up+name%.json", NOW),
+    ]
+    lines = frame(spark, LANDING_LINE, [(*file, no, "é" * (no % 7)) for file in files for no in range(1, 400)])
     zone.restore(lines)
     with default_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         assert_same_rows(zone.archive(), lines)

@@ -41,9 +41,13 @@ def typed_fields(record: str, fields: Fields) -> list[Column]:
 def parse_objects(text: Column, kind: str) -> Column:
     """A JSON array as structs of type ``kind``, with null for each element that is no object.
 
-    Null if the text is not a well-formed array. Only arrays with such stray elements are parsed twice.
+    Null if the text is not a well-formed array. Only arrays with such stray elements are parsed more than once.
     """
-    one_by_one = F.transform(parse_value(text, "array<variant>"), lambda item: parse_value(F.to_json(item), kind))
+
+    def if_object(element_text: Column, element: Column) -> Column:
+        return F.when(F.schema_of_variant(element).startswith("OBJECT"), parse_value(element_text, kind))
+
+    one_by_one = F.zip_with(parse_value(text, "array<string>"), parse_value(text, "array<variant>"), if_object)
     return F.coalesce(parse_value(text, f"array<{kind}>"), one_by_one)
 
 

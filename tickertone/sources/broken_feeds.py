@@ -7,7 +7,6 @@ elements that matter are repaired one by one, and the mended document goes throu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.schemas import FEED_ENTRY
 from tickertone.sources.feeds import feed_entries, parse_entries
 
 _ATTRIBUTES = r"(?:\s[^<>]*?)?"
@@ -30,10 +29,9 @@ def recovered_entries(documents: DataFrame) -> DataFrame:
 
 
 def entries_with_recovery(documents: DataFrame) -> DataFrame:
-    """The entries of sound documents together with those that broken ones still yield, if they hold any value."""
+    """The entries of sound documents together with those that broken ones still yield."""
     salvaged = parse_entries(F.when(F.expr("reason = 'unreadable'"), _mended(F.col("body"))))
-    entries = feed_entries(documents.withColumn("entries", F.coalesce("entries", salvaged)))
-    return entries.dropna(how="all", subset=list(FEED_ENTRY))
+    return feed_entries(documents.withColumn("entries", F.coalesce("entries", salvaged)))
 
 
 def _mended(body: Column) -> Column:
@@ -46,8 +44,10 @@ def _mended(body: Column) -> Column:
 
 
 def _mended_entry(fragment: Column) -> Column:
+    """Null for an entry that was cut off before its first whole element."""
     elements = F.transform(F.regexp_extract_all(fragment, F.lit(_ELEMENT), 0), _mended_element)
-    return F.format_string("<%1$s>%2$s</%1$s>", F.regexp_extract(fragment, r"\w+", 0), F.array_join(elements, ""))
+    entry = F.format_string("<%1$s>%2$s</%1$s>", F.regexp_extract(fragment, r"\w+", 0), F.array_join(elements, ""))
+    return F.when(fragment.rlike(_ELEMENT) | fragment.rlike(r"</(item|entry)\s*>\z"), entry)
 
 
 def _mended_element(element: Column) -> Column:

@@ -39,7 +39,8 @@ class Folder:
         # The paths cross from the JVM as one string, "{first,second}", instead of in several calls each.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
+        root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listed[1:-1]}".split(f",{root}/")[1:])
 
     def move(self, name: str, target: str) -> None:
         """Rename a file or folder into an existing folder. Raises ``FileExistsError`` rather than replace anything."""

@@ -39,11 +39,13 @@ _DELIVERY_OF_LINE = """
            substring_index(_metadata.file_path, '/', -3)),
         '+', '%2B'))
 """
-_LINE = (
-    "value AS line_text",
-    f"{_DELIVERY_OF_LINE} AS _source_file",
-    "_metadata.file_modification_time AS _file_modified_at",
-)
+# A restored part carries its time in its name, after an "@".
+_MODIFIED_AT = """
+    if(startswith(_metadata.file_name, 'part-') AND contains(_metadata.file_name, '@'),
+       timestamp_micros(try_cast(substring_index(_metadata.file_name, '@', -1) AS bigint)),
+       _metadata.file_modification_time)
+"""
+_LINE = ("value AS line_text", f"{_DELIVERY_OF_LINE} AS _source_file", f"{_MODIFIED_AT} AS _file_modified_at")
 
 
 class RunAlreadyLanded(FileExistsError):
@@ -140,11 +142,12 @@ class LandingZone:
     def restore(self, lines: DataFrame) -> None:
         """Lay an archive of landing lines out as the files they came from, with their modification times.
 
-        A file that is too large for one task comes back as a folder of parts under the file's name.
+        A file comes back as a folder of parts under its own name if it is too large for one task, or if its time
+        is finer than the milliseconds that a file system reports.
         """
         files = (
             lines.where(F.col("file_path").rlike(_DELIVERY_PATH))
-            .selectExpr("concat(unix_millis(file_modified_at), '@', file_path) AS file", "line_no", "line_text")
+            .selectExpr("concat(unix_micros(file_modified_at), '@', file_path) AS file", "line_no", "line_text")
             .hint("rebalance", "file")
             .sortWithinPartitions("file", "line_no")
         )
@@ -156,11 +159,18 @@ class LandingZone:
             moves = {}
             for folder, held in parts.items():
                 modified, _, delivery = unquote(folder.partition("=")[2]).partition("@")
-                for part in held:
-                    self._folder.set_modified(part, int(modified))
-                moves[held[0] if len(held) == 1 else folder] = delivery
+                moves[self._dated(folder, held, int(modified))] = delivery
             self._publish(moves)
 
+    def _dated(self, folder: str, parts: list[str], epoch_micros: int) -> str:
+        """Give a staged file's parts their modification time. Returns what to publish: the one part, or the folder."""
+        if len(parts) == 1 and epoch_micros >= 0 and epoch_micros % 1000 == 0:
+            self._folder.set_modified(parts[0], epoch_micros // 1000)
+            return parts[0]
+        for part in parts:
+            self._folder.move(part, f"{part}@{epoch_micros}")
+        return folder
+
     def _text(self, deliveries: Sequence[str]) -> DataFrame:
         paths = [literal_path(self._folder / delivery) for delivery in deliveries]
         # Spark would otherwise list the deliveries with one task each.
