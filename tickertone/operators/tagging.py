@@ -89,7 +89,9 @@ def _pieces(marked: Column) -> Column:
 def _mentions(text: Column, candidates: Callable[[Column], Column]) -> Column:
     def found(marked: Column, folded: Column) -> Column:
         def occurs(term: Column) -> Column:
-            return F.contains(F.when(term["any_case"], folded).otherwise(marked), term["pattern"])
+            searched, pattern = F.when(term["any_case"], folded).otherwise(marked), term["pattern"]
+            # A search that begins with a boundary stops at every word. Most terms are ruled out faster without it.
+            return F.contains(searched, F.substr(pattern, F.lit(2))) & F.contains(searched, pattern)
 
         return F.filter(candidates(folded), occurs)
 
