@@ -70,12 +70,12 @@ def test_a_failed_check_stops_only_what_depends_on_it(spark, warehouse):
     assert tuples_of(warehouse.read(COIN_DAYS), "close_price_usd") == [(10.0,)]
 
 
-def test_a_merge_rewrites_only_the_weeks_of_replaced_rows(spark, warehouse):
+def test_a_merge_rewrites_only_the_periods_of_replaced_rows(spark, warehouse):
     def merge(*sightings):
         rows = [{"article_id": article_id, "_ingested_at": noon(day)} for article_id, day in sightings]
         table = warehouse.table(ARTICLES)
         SILVER["news"].merge(table, bronze_frame(spark, "news", rows))
-        return table.weeks_changed_since(table.version - 1)
+        return table.periods_changed_since(table.version - 1)
 
     merge(("kept", 6), ("moved", 13))
     assert merge(("kept", 27), ("new", 27)) == {"2026-01-26"}
@@ -85,7 +85,7 @@ def test_a_merge_rewrites_only_the_weeks_of_replaced_rows(spark, warehouse):
     assert stored == [("kept", 6), ("moved", 1), ("new", 27)]
 
 
-def test_a_restatement_reaches_beyond_the_changed_weeks_even_after_a_stop(zone, warehouse, stop_after):
+def test_a_restatement_reaches_beyond_the_changed_periods_even_after_a_stop(zone, warehouse, stop_after):
     history = [quote(day, price) for day, price in {1: 5.0, 2: 10.0, 13: 20.0, 20: 30.0, 21: 60.0}.items()]
     land(zone, "markets", 1, [*history, quote(1, 1.0, "elan", "Old"), quote(2, 2.0, "elan", "Old")])
     land(zone, "posts", 1, [{"post_id": "p", "coin_id": "arvo", "created_utc": noon(14)}])
@@ -126,3 +126,16 @@ def test_the_command_line_goes_from_responses_to_answers(spark, odd_tables, tmp_
     stored = Warehouse(spark, warehouse[1])
     expected = odd_tables.stated(FEED_DAYS, raw_news=rows_of(stored.bronze("news").read()))
     assert_same_rows(stored.read(FEED_DAYS), expected)
+
+
+def test_the_exit_status_tells_whether_all_is_sound(zone, warehouse, tmp_path, capsys):
+    stores = ["--landing", str(tmp_path / "landing zone"), "--warehouse", warehouse.root]
+    land(zone, "markets", 1, [quote(1, -1.0)])
+    assert cli.main(["faults", *stores]) == 0
+    (tmp_path / "landing zone/markets/2026-02-01/markets_20260201T060000Z.json").write_text("made-up broken line")
+    assert cli.main(["faults", *stores]) == 1
+    assert cli.main(["ingest", *stores, "--checkpoints", str(tmp_path / "checkpoints")]) == 0
+    assert cli.main(["gated-build", *stores, "--without-posts"]) == 1
+    assert cli.main(["sql", *stores[2:], "--output", str(tmp_path / "export"), "SELECT * FROM raw_markets"]) == 0
+    assert zone.spark.read.parquet(str(tmp_path / "export")).count() == 2
+    assert "malformed" in capsys.readouterr().out

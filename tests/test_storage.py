@@ -26,18 +26,29 @@ def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("[!.]*") if path.is_file()}
 
 
-def test_weeks_are_replaced_alone(spark, tmp_path):
+def test_periods_are_replaced_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path / "odd [name]"), DAILY, "day")
     table.replace(frame(spark, DAILY, [(date(2026, 1, 4), 1), (date(2026, 1, 5), 2), (None, 3)]))
     table.write(frame(spark, DAILY, [(date(2026, 1, 11), 4)]), replacing={"2026-01-05", UNDATED})
 
     reopened = Table(spark, str(tmp_path / "odd [name]"), DAILY, "day")
     assert sorted(tuples_of(reopened.read(), "value")) == [(1,), (4,)]
-    assert reopened.weeks_changed_since(1) == {"2026-01-05", UNDATED}
+    assert reopened.periods_changed_since(1) == {"2026-01-05", UNDATED}
     assert tuples_of(reopened.read_added_since(1), "value") == [(4,)]
     assert len(reopened.unused_folders()) == 2
 
 
+def test_only_a_full_replacement_changes_the_length_of_periods(spark, tmp_path):
+    rows = frame(spark, DAILY, [(date(1969, 12, 31), 1), (date(1970, 1, 1), 2)])
+    Table(spark, str(tmp_path), DAILY, "day").replace(rows)
+    daily = Table(spark, str(tmp_path), DAILY, "day", period_days=1)
+    assert daily.periods == {"1969-12-29"}
+    with pytest.raises(ValueError, match="periods of 7 days"):
+        daily.append(rows)
+    daily.replace(daily.read())
+    assert daily.periods == {"1969-12-31", "1970-01-01"}
+
+
 def test_a_failed_or_overtaken_write_changes_nothing(spark, tmp_path):
     first, second = (Table(spark, str(tmp_path), DAILY) for _ in range(2))
     first.replace(frame(spark, DAILY, [(None, 1)]))

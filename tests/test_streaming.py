@@ -2,14 +2,17 @@
 
 import json
 import os
+import random
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
+
 from tests.odd_tables import LEXICON
-from tests.support import frame, tuples_of
+from tests.support import arrow_table, assert_same_rows, frame, tuples_of
 from tickertone.operators.sentiment import Lexicon
 from tickertone.plans.bronze import load_bronze
 from tickertone.schemas import ARTICLE_RECORD, BRONZE, FEED_RESPONSE, LEXICON_ENTRY, MARKET_RESPONSE, SOURCES
-from tickertone.sources.warehouse import COIN_DAYS, DAILY_POSTS, EXTRACTED_NEWS
+from tickertone.sources.warehouse import COIN_DAYS, COINS, DAILY_POSTS, EXTRACTED_NEWS, Warehouse
 from tickertone.streaming.batches import parquet_stream
 from tickertone.streaming.ingest import stream_bronze, stream_news_rows
 from tickertone.streaming.tables import stream_coin_days, stream_rollup
@@ -44,6 +47,22 @@ def test_a_newer_sighting_moves_its_post_even_if_the_batch_is_interrupted(spark,
     assert catch_up() == [(date(2026, 1, 20), 7)]
 
 
+def test_small_batches_in_random_order_end_at_the_full_build(spark, odd_tables, tmp_path):
+    """After the bulk, each batch brings a few rows, so that most stored days lie between the changed ones."""
+    warehouse, streams = Warehouse(spark, str(tmp_path / "warehouse"), period_days=1), {}
+    for source in SOURCES:
+        streams[source] = parquet_stream(spark, str(tmp_path / source), BRONZE[source], files_per_batch=1)
+        rows = odd_tables[f"raw_{source}"]
+        random.Random(5).shuffle(rows)
+        for number, batch in enumerate([rows[12:], rows[6:12], rows[:6]], 1):
+            pq.write_table(arrow_table(BRONZE[source], batch), tmp_path / source / f"{number}.parquet")
+            os.utime(tmp_path / source / f"{number}.parquet", (number, number))
+    stream_coin_days(streams, warehouse, str(tmp_path / "checkpoint")).awaitTermination()
+    assert warehouse.table(COIN_DAYS).version == 3
+    for name in (COINS, COIN_DAYS):
+        assert_same_rows(warehouse.read(name).drop("_built_at"), odd_tables.stated(name))
+
+
 def test_silent_sources_hold_nothing_up(spark, warehouse, tmp_path):
     inboxes = {source: Inbox(spark, tmp_path / source, BRONZE[source]) for source in SOURCES}
     inboxes["news"].deliver({"article_id": "a", "coin_id": "arvo", "published_at": "2026-01-10T00:00:00Z"})

@@ -16,6 +16,7 @@ from tickertone.schemas import SOURCES
 from tickertone.sources.dataset import has_input, read_input
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.listings import DEFAULT_MAX_PAGES
+from tickertone.sources.table import DEFAULT_PERIOD_DAYS
 from tickertone.sources.warehouse import COIN_DAYS, LANDING_FAULTS, Warehouse
 from tickertone.streaming.ingest import stream_bronze
 
@@ -31,12 +32,14 @@ _OPTIONS = {
     "--without-posts": {"action": "store_false", "dest": "with_posts", "help": "switch the forum off"},
     "--full-refresh": {"action": "store_true", "help": "replay bronze from the whole landing zone"},
     "--incremental": {"action": "store_true", "help": "update the tables instead of rebuilding them"},
+    "--period-days": {"type": int, "help": f"days in each stored period of a table (default: {DEFAULT_PERIOD_DAYS})"},
     "--every": {"help": "keep running and look for files this often, such as '10 minutes'"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
+    "--output": {"help": "write the result to this new folder as plain Parquet, for other tools to read"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
 }
 _EXTRACT_OPTIONS = ("--inputs", "--landing", "--sources", "--forum-site", "--max-pages", "--recover-feeds")
-_BUILD_OPTIONS = ("--landing", "--warehouse", "--without-posts")
+_BUILD_OPTIONS = ("--landing", "--warehouse", "--period-days", "--without-posts")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> bool:
@@ -96,9 +99,13 @@ def _report(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> bool:
-    """Print the result of a SQL query over the warehouse."""
+    """Print or export the result of a SQL query over the warehouse."""
     Warehouse(spark, args.warehouse).register_views()
-    spark.sql(args.statement).show(args.rows, truncate=False)
+    result = spark.sql(args.statement)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
     return True
 
 
@@ -107,11 +114,11 @@ _COMMANDS = {
     "build": (_build, (*_BUILD_OPTIONS, "--full-refresh")),
     "gated-build": (_gated_build, _BUILD_OPTIONS),
     "update": (_update, _BUILD_OPTIONS),
-    "refresh": (_refresh, (*_EXTRACT_OPTIONS, "--warehouse", "--incremental")),
+    "refresh": (_refresh, (*_EXTRACT_OPTIONS, "--warehouse", "--period-days", "--incremental")),
     "ingest": (_ingest, ("--landing", "--warehouse", "--checkpoints", "--sources", "--every")),
     "faults": (_faults, ("--landing", "--warehouse", "--rows")),
     "report": (_report, ("--warehouse", "--rows")),
-    "sql": (_sql, ("--warehouse", "--rows", "statement")),
+    "sql": (_sql, ("--warehouse", "--rows", "--output", "statement")),
 }
 
 
@@ -120,7 +127,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, period_days=DEFAULT_PERIOD_DAYS)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
@@ -132,7 +139,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _stores(spark: SparkSession, args: Namespace) -> tuple[LandingZone, Warehouse]:
-    return LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
+    return LandingZone(spark, args.landing), Warehouse(spark, args.warehouse, args.period_days)
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> tuple[extract.StoredResponses, Lexicon | None]:

@@ -1,4 +1,4 @@
-"""Incremental updates: bring stored tables up to date by recomputing only the weeks that new rows touch.
+"""Incremental updates: bring stored tables up to date by recomputing only the periods that new rows touch.
 
 Each table records the versions of its inputs. An update works out from those what it hasn't seen, so it is
 right after any number of loads, and after a stop between any two writes.
@@ -50,17 +50,17 @@ def update_silver(warehouse: Warehouse, source: str) -> None:
 
 
 def silver_changes(source: str, before: Table, after: Table) -> DataFrame:
-    """All rows of a silver table with their ``change_type`` since an earlier version. Only changed weeks are joined."""
-    weeks = after.weeks_changed_since(before.version)
-    untouched = after.read(after.weeks - weeks).withColumn("change_type", F.lit("unchanged"))
-    return compare(before.read(weeks), after.read(weeks), SILVER[source].keys).unionByName(untouched)
+    """All rows of a silver table with their ``change_type`` since an earlier version of it."""
+    periods = after.periods_changed_since(before.version)
+    untouched = after.read(after.periods - periods).withColumn("change_type", F.lit("unchanged"))
+    return compare(before.read(periods), after.read(periods), SILVER[source].keys).unionByName(untouched)
 
 
 def update_rollup(warehouse: Warehouse, name: str, silver_name: str, roll_up: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute the weeks of a per-day table in which its silver table has changed."""
+    """Recompute the periods of a per-day table in which its silver table has changed."""
     table, silver = warehouse.table(name), warehouse.table(silver_name)
-    if weeks := _stale_weeks(table, {silver_name: silver}):
-        table.write(roll_up(silver.read(weeks)), replacing=weeks, built_from={silver_name: silver.version})
+    if periods := _stale_periods(table, {silver_name: silver}):
+        table.write(roll_up(silver.read(periods)), replacing=periods, built_from={silver_name: silver.version})
 
 
 def update_coins(warehouse: Warehouse) -> None:
@@ -77,19 +77,19 @@ def update_coins(warehouse: Warehouse) -> None:
 def restate_coin_days(warehouse: Warehouse, with_posts: bool = True, now: datetime | None = None) -> DataFrame:
     """Bring the daily coin fact up to date, and publish and return exactly the rows that changed.
 
-    Measures are recomputed only for the weeks in which silver changed. A day in another week can still take up
+    Measures are recomputed only for the periods in which silver changed. A day in another period can still take up
     a new name, or a corrected close in the row before it.
     """
     fact = warehouse.table(COIN_DAYS)
     inputs = {name: warehouse.table(name) for name in inputs_of(COIN_DAYS, with_posts)}
     coins, silver = inputs[COINS].read(), {name: table for name, table in inputs.items() if name != COINS}
-    weeks = _stale_weeks(fact, silver)
+    periods = _stale_periods(fact, silver)
 
-    exposed = _exposed_days(fact, weeks, coins)
-    days = stack([gold.coin_days(*(table.read(weeks) for table in silver.values())), exposed])
+    exposed = _exposed_days(fact, periods, coins)
+    days = stack([gold.coin_days(*(table.read(periods) for table in silver.values())), exposed])
     old, new = (
         rows.where("context_only IS NOT TRUE").selectExpr(*COIN_DAY)
-        for rows in (stack([fact.read(weeks), exposed]), gold.with_coin_names(gold.with_price_change(days), coins))
+        for rows in (stack([fact.read(periods), exposed]), gold.with_coin_names(gold.with_price_change(days), coins))
     )
     compared = compare(old, new, list(COIN_DAY_KEY), _AVERAGE_TOLERANCES)
     changes = warehouse.store(COIN_DAY_CHANGES, compared.where("change_type != 'unchanged'"))
@@ -100,10 +100,10 @@ def restate_coin_days(warehouse: Warehouse, with_posts: bool = True, now: dateti
 def apply_coin_day_changes(
     fact: Table, changes: DataFrame, now: datetime | None = None, built_from: dict[str, int] | None = None
 ) -> None:
-    """Apply published changes to a copy of the daily fact, rewriting only their weeks. Doing so twice is harmless."""
-    weeks = fact.weeks_of(changes)
-    rows = apply_changes(fact.read(weeks), changes.withColumn("_built_at", clock(now)), list(COIN_DAY_KEY))
-    fact.write(rows, replacing=weeks, built_from=built_from)
+    """Apply published changes to a copy of the daily fact, rewriting only their periods. Doing so twice is harmless."""
+    periods = fact.periods_of(changes)
+    rows = apply_changes(fact.read(periods), changes.withColumn("_built_at", clock(now)), list(COIN_DAY_KEY))
+    fact.write(rows, replacing=periods, built_from=built_from)
 
 
 def update_tables(
@@ -129,30 +129,30 @@ def update(zone: LandingZone, warehouse: Warehouse, with_posts: bool = True, now
     return check_warehouse(warehouse, with_posts)
 
 
-def _stale_weeks(table: Table, silver: Mapping[str, Table]) -> set[str]:
-    """The weeks in which the silver tables changed since ``table`` was derived from them; all, if it wasn't."""
+def _stale_periods(table: Table, silver: Mapping[str, Table]) -> set[str]:
+    """The periods in which the silver tables changed since ``table`` was derived from them; all, if it wasn't."""
     if table.built_from.keys() - {COINS} != silver.keys():
-        return table.weeks.union(*(source.weeks for source in silver.values()))
-    return set().union(*(source.weeks_changed_since(table.built_from[name]) for name, source in silver.items()))
+        return table.periods.union(*(source.periods for source in silver.values()))
+    return set().union(*(source.periods_changed_since(table.built_from[name]) for name, source in silver.items()))
 
 
-def _exposed_days(fact: Table, stale_weeks: set[str], coins: DataFrame) -> DataFrame:
-    """The stored days outside the stale weeks that a restatement has to look at. Only these are shuffled.
+def _exposed_days(fact: Table, stale_periods: set[str], coins: DataFrame) -> DataFrame:
+    """The stored days outside the stale periods that a restatement has to look at. Only these are shuffled.
 
-    They are all days of a renamed coin, and every other coin's first and last day in each run of such weeks.
+    They are all days of a renamed coin, and every other coin's first and last day in each run of such periods.
     The last one is ``context_only``: it can't change, but holds the previous close of the day after it.
     """
-    quiet_weeks = fact.weeks - stale_weeks
-    if not quiet_weeks:
+    quiet_periods = fact.periods - stale_periods
+    if not quiet_periods:
         return empty_frame(fact.spark, COIN_DAY | {"context_only": "boolean"})
     names = broadcast_if_small(coins.selectExpr("coin_id", "symbol AS new_symbol", "name AS new_name"))
-    quiet = fact.read(quiet_weeks).join(names, "coin_id", "left")
+    quiet = fact.read(quiet_periods).join(names, "coin_id", "left")
     same_name, day = "symbol <=> new_symbol AND name <=> new_name", f"struct({', '.join(COIN_DAY)})"
-    mondays = F.lit(sorted(stale_weeks - {UNDATED})).cast("array<date>")
-    stale_weeks_before = F.size(F.filter(mondays, lambda monday: monday < F.col("market_date")))
+    starts = F.lit(sorted(stale_periods - {UNDATED})).cast("array<date>")
+    stale_periods_before = F.size(F.filter(starts, lambda start: start < F.col("market_date")))
     edges = (
         quiet.where(f"{same_name} AND market_date IS NOT NULL")
-        .groupBy("coin_id", stale_weeks_before)
+        .groupBy("coin_id", stale_periods_before)
         .agg(*named(ends=f"array_distinct(array(min_by({day}, market_date), max_by({day}, market_date)))"))
         .selectExpr("posexplode(ends) AS (place, day)")
         .selectExpr("day.*", "place > 0 AS context_only")

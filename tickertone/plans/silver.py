@@ -85,34 +85,34 @@ class SilverRule:
     def merge(self, table: Table, new_bronze: DataFrame, built_from: dict[str, int] | None = None) -> None:
         """Upsert new bronze rows into the stored table. Repeating a merge changes nothing.
 
-        Only the weeks in which a stored row may be replaced are rewritten. Other new rows are appended.
+        Only the periods in which a stored row may be replaced are rewritten. Other new rows are appended.
         """
         arrivals = self.sightings(new_bronze)
-        if not table.weeks:
+        if not table.periods:
             contested = set()
         elif table.time_column in self.keys:
-            # The key fixes the week, so a rival can only be stored in the arrival's own.
-            contested = table.weeks_of(arrivals)
+            # The key fixes the period, so a rival can only be stored in the arrival's own.
+            contested = table.periods_of(arrivals)
         else:
             arrivals, contested = self._contenders(table, materialize(self.deduplicate(arrivals)))
         rows = self.deduplicate(table.read(contested).unionByName(arrivals))
         table.write(rows, replacing=contested, built_from=built_from)
 
     def _contenders(self, table: Table, arrivals: DataFrame) -> tuple[DataFrame, set[str]]:
-        """The arrivals that are new or may beat their stored rival, and the weeks of those rivals.
+        """The arrivals that are new or may beat their stored rival, and the periods of those rivals.
 
         Of the stored table, only keys and times are scanned.
         """
         arrived_keys = broadcast_if_small(arrivals.select(*self.keys))
         rivals = join_null_safe(table.read(), arrived_keys, self.keys, "left_semi").select(
-            *self.keys, F.expr("ingested_at AS _rival_ingested_at"), table.week.alias("_rival_week")
+            *self.keys, F.expr("ingested_at AS _rival_ingested_at"), table.period.alias("_rival_period")
         )
         # Inside an array, a null time compares as the earliest.
         may_win = f"array(ingested_at) {'>=' if self.latest_wins else '<='} array(_rival_ingested_at)"
         matched = join_null_safe(arrivals, rivals, self.keys, "left")
-        contenders = materialize(matched.where(f"_rival_week IS NULL OR {may_win}"))
-        weeks = {week for (week,) in contenders.select("_rival_week").dropna().distinct().collect()}
-        return contenders.selectExpr(*table.fields), weeks
+        contenders = materialize(matched.where(f"_rival_period IS NULL OR {may_win}"))
+        periods = {period for (period,) in contenders.select("_rival_period").dropna().distinct().collect()}
+        return contenders.selectExpr(*table.fields), periods
 
 
 SILVER = {

@@ -8,6 +8,7 @@ that stops at any point leaves the table as it was, and a job may read the table
 import json
 import uuid
 from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,12 @@ from tickertone.operators.frames import empty_frame
 from tickertone.schemas import Fields, ddl
 from tickertone.sources.files import Folder, literal_path
 
+DEFAULT_PERIOD_DAYS = 7
+
 UNDATED = "undated"
-"""The week of rows without a time, and of all rows in a table without a time column."""
+"""The period of rows without a time, and of all rows in a table without a time column."""
+
+_A_MONDAY = date(1970, 1, 5)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -28,13 +33,25 @@ class ConcurrentWriteError(RuntimeError):
 class Table:
     """The table at ``path`` as it was when opened, plus the writes made through this object.
 
-    With a ``time_column`` the rows are stored by UTC week, so that single weeks can be read and replaced.
+    With a ``time_column`` the rows are stored in periods of ``period_days`` UTC days, which can be read and
+    replaced one by one. Shorter periods make merges cheaper and files smaller. Only a full replacement can
+    change their length.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Fields, time_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fields: Fields,
+        time_column: str | None = None,
+        period_days: int = DEFAULT_PERIOD_DAYS,
+    ):
+        if period_days < 1:
+            raise ValueError("a period lasts at least one day")
         self.spark = spark
         self.fields = fields
         self.time_column = time_column
+        self.period_days = period_days
         self._folder = Folder(spark, path)
         versions = self._folder.glob("_versions/*.json")
         self.version = int(versions[-1].removeprefix("_versions/").removesuffix(".json")) if versions else 0
@@ -45,9 +62,9 @@ class Table:
         return self.version > 0
 
     @property
-    def weeks(self) -> set[str]:
-        """The weeks that hold rows, each named by its Monday."""
-        return set(self._state["weeks"])
+    def periods(self) -> set[str]:
+        """The periods that hold rows, each named by its first day."""
+        return set(self._state["periods"])
 
     @property
     def built_from(self) -> dict[str, int]:
@@ -55,28 +72,31 @@ class Table:
         return self._state["built_from"]
 
     @property
-    def week(self) -> Column:
-        """The week that a row of this table is stored under."""
+    def period(self) -> Column:
+        """The period that a row of this table is stored under. Periods of seven days begin on Mondays."""
         time = F.col(self.time_column)
         day = time if self.fields[self.time_column] == "date" else utc_day(time)
-        return F.coalesce(F.trunc(day, "week").cast("string"), F.lit(UNDATED))
+        days_into_period = F.pmod(F.datediff(day, F.lit(_A_MONDAY)), F.lit(self.period_days))
+        return F.coalesce(F.date_sub(day, days_into_period).cast("string"), F.lit(UNDATED))
 
-    def weeks_of(self, rows: DataFrame) -> set[str]:
-        """The weeks that the given rows belong to. Their number is bounded by the calendar."""
-        return {week for (week,) in rows.select(self.week).distinct().collect()}
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that the given rows belong to. Their number is bounded by the calendar."""
+        return {period for (period,) in rows.select(self.period).distinct().collect()}
 
-    def weeks_changed_since(self, version: int) -> set[str]:
-        """The weeks that were written to, or emptied, after the given version."""
-        before, now = self._read_version(version)["weeks"], self._state["weeks"]
-        return {week for week in before.keys() | now.keys() if before.get(week) != now.get(week)}
+    def periods_changed_since(self, version: int) -> set[str]:
+        """The periods that were written to, or emptied, after the given version."""
+        before, now = self._read_version(version)["periods"], self._state["periods"]
+        return {period for period in before.keys() | now.keys() if before.get(period) != now.get(period)}
 
     def replaced_since(self, version: int) -> bool:
         """Whether the table was replaced in full after the given version, so that rows may have vanished."""
         return self._state["replaced_at"] > version
 
-    def read(self, weeks: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given weeks. A table that was never written has none."""
-        return self._scan(_folders(self._state, weeks))
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given periods. A table that was never written has none."""
+        if periods is not None:
+            self._require_same_periods()
+        return self._scan(_folders(self._state, periods))
 
     def read_added_since(self, version: int) -> DataFrame:
         """The current rows that were written after the given version."""
@@ -86,28 +106,34 @@ class Table:
         self.write(rows, replacing=())
 
     def replace(self, rows: DataFrame, built_from: Mapping[str, int] | None = None) -> None:
-        weeks = {week: [folder] for week, folder in self._write_files(rows).items()}
-        self._commit(weeks=weeks, built_from=dict(built_from or {}), replaced_at=self.version + 1)
+        periods = {period: [folder] for period, folder in self._write_files(rows).items()}
+        self._commit(periods=periods, built_from=dict(built_from or {}), replaced_at=self.version + 1)
 
     def write(self, rows: DataFrame, replacing: Collection[str], built_from: Mapping[str, int] | None = None) -> None:
-        """In one step, drop the weeks in ``replacing`` and add ``rows`` to whichever weeks they belong to."""
-        weeks = {week: held for week, held in self._state["weeks"].items() if week not in replacing}
-        for week, folder in self._write_files(rows).items():
-            weeks[week] = [*weeks.get(week, []), folder]
-        self._commit(weeks=weeks, built_from=dict(built_from or self.built_from))
+        """In one step, drop the periods in ``replacing`` and add ``rows`` to whichever periods they belong to."""
+        self._require_same_periods()
+        periods = {period: held for period, held in self._state["periods"].items() if period not in replacing}
+        for period, folder in self._write_files(rows).items():
+            periods[period] = [*periods.get(period, []), folder]
+        self._commit(periods=periods, built_from=dict(built_from or self.built_from))
 
     def start_from(self, parquet_path: str) -> None:
         """Create the table from existing Parquet data, which stays where it is and is never changed."""
         if self.exists or self.time_column:
             raise ValueError("only a new table without a time column can start from existing files")
-        self._commit(weeks={UNDATED: [Folder(self.spark, parquet_path).path]}, replaced_at=1)
+        self._commit(periods={UNDATED: [Folder(self.spark, parquet_path).path]}, replaced_at=1)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may expire while no job is running."""
         used = _folders(self._state)
-        written = self._folder.glob("data/*/_week=*" if self.time_column else "data/*")
+        written = self._folder.glob("data/*/_period=*" if self.time_column else "data/*")
         return [self._folder / folder for folder in written if folder not in used]
 
+    def _require_same_periods(self) -> None:
+        stored = self._state.get("period_days", self.period_days)
+        if self.time_column and stored != self.period_days:
+            raise ValueError(f"{self._folder.path} has periods of {stored} days; rebuild it to change them")
+
     def _scan(self, folders: set[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.fields)
@@ -119,18 +145,18 @@ class Table:
         if not self.time_column:
             rows.write.parquet(self._folder / target)
             return {UNDATED: target}
-        # Rebalancing splits a large week over many tasks and gathers small ones into few files.
-        by_week = rows.withColumn("_week", self.week).hint("rebalance", "_week")
-        by_week.write.partitionBy("_week").parquet(self._folder / target)
-        return {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{target}/_week=*")}
+        # Rebalancing splits a large period over many tasks and gathers small ones into few files.
+        by_period = rows.withColumn("_period", self.period).hint("rebalance", "_period")
+        by_period.write.partitionBy("_period").parquet(self._folder / target)
+        return {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{target}/_period=*")}
 
     def _read_version(self, version: int) -> dict:
         if version == 0:
-            return {"weeks": {}, "built_from": {}, "replaced_at": 0}
+            return {"periods": {}, "built_from": {}, "replaced_at": 0}
         return json.loads(self._folder.read_text(_version_file(version)))
 
     def _commit(self, **changes) -> None:
-        state = self._state | changes
+        state = self._state | changes | {"period_days": self.period_days}
         try:
             self._folder.create_text(_version_file(self.version + 1), json.dumps(state, indent=1))
         except FileExistsError as error:
@@ -142,5 +168,6 @@ def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
-def _folders(state: dict, weeks: Collection[str] | None = None) -> set[str]:
-    return {folder for week, held in state["weeks"].items() if weeks is None or week in weeks for folder in held}
+def _folders(state: dict, periods: Collection[str] | None = None) -> set[str]:
+    wanted = (held for period, held in state["periods"].items() if periods is None or period in periods)
+    return {folder for held in wanted for folder in held}

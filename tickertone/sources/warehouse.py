@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
-from tickertone.sources.table import Table
+from tickertone.sources.table import DEFAULT_PERIOD_DAYS, Table
 
 BRONZE_TABLES = {source: f"raw_{source}" for source in schemas.SOURCES}
 
@@ -22,7 +22,7 @@ EXTRACTED_NEWS = "extracted_news"
 LANDING_FAULTS = "landing_faults"
 QUALITY_REPORT = "quality_report"
 
-# Each table's columns, and the time column by whose week it is stored.
+# Each table's columns, and the time column by whose period it is stored.
 LAYOUTS: dict[str, tuple[schemas.Fields, str | None]] = {
     **{name: (schemas.BRONZE[source], None) for source, name in BRONZE_TABLES.items()},
     SNAPSHOTS: (schemas.SNAPSHOT, "last_updated_at"),
@@ -41,15 +41,16 @@ LAYOUTS: dict[str, tuple[schemas.Fields, str | None]] = {
 
 
 class Warehouse:
-    """The tables under ``root``."""
+    """The tables under ``root``. Those with a time column are stored in periods of ``period_days``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, period_days: int = DEFAULT_PERIOD_DAYS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.period_days = period_days
 
     def table(self, name: str) -> Table:
         """Open one of the tables in :data:`LAYOUTS` at its current version."""
-        return Table(self.spark, f"{self.root}/{name}", *LAYOUTS[name])
+        return Table(self.spark, f"{self.root}/{name}", *LAYOUTS[name], self.period_days)
 
     def bronze(self, source: str) -> Table:
         return self.table(BRONZE_TABLES[source])
@@ -59,8 +60,7 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, or a job's result of any other name, with ``rows`` and return the stored rows."""
-        fields, time_column = LAYOUTS.get(name) or (dict(rows.dtypes), None)
-        table = Table(self.spark, f"{self.root}/{name}", fields, time_column)
+        table = self.table(name) if name in LAYOUTS else Table(self.spark, f"{self.root}/{name}", dict(rows.dtypes))
         table.replace(rows)
         return table.read()
 

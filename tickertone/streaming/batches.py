@@ -15,11 +15,15 @@ from tickertone.sources.files import Folder, literal_path
 from tickertone.sources.landing import EVERY_FILE
 
 
-def parquet_stream(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
-    """The Parquet files that appear anywhere under ``path``, which is created if need be, as a stream."""
+def parquet_stream(spark: SparkSession, path: str, fields: Fields, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere under ``path``, which is created if need be, as a stream.
+
+    With ``files_per_batch``, a backlog is worked off in several batches instead of one.
+    """
     folder = Folder(spark, path)
     folder.make("")
-    return spark.readStream.schema(ddl(fields)).options(**EVERY_FILE).parquet(literal_path(folder.path))
+    options = EVERY_FILE | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    return spark.readStream.schema(ddl(fields)).options(**options).parquet(literal_path(folder.path))
 
 
 def for_each_batch(
