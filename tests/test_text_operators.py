@@ -13,6 +13,7 @@ from tickertone.operators.sentiment import Lexicon, with_sentiment
 from tickertone.operators.tagging import NEWS_TICKERS, CoinIndex, with_mentions
 from tickertone.runtime import default_setting
 from tickertone.schemas import LEXICON_ENTRY
+from tickertone.sources.starter_lexicon import starter_lexicon
 
 COIN = {"coin_id": "string", "name": "string", "symbol": "string"}
 
@@ -52,6 +53,14 @@ def test_each_rule_moves_the_sum_as_described(spark, either_way):
     assert ("Exchange" in plan_of(scored)) == (either_way == "joined")
 
 
+def test_the_starter_lexicon_reads_plain_headlines(spark):
+    tones = {"Arvo soars": "positive", "Rebound isn't very strong": "negative", "Vote due on Friday": "neutral"}
+    tokens = tuples_of(starter_lexicon(spark), "token")
+    assert len(set(tokens)) == len(tokens)
+    scored = with_sentiment(texts(spark, tones), F.col("text"), Lexicon(starter_lexicon(spark)))
+    assert dict(tuples_of(scored, "text", "sentiment_label")) == tones
+
+
 def test_mentions_are_whole_words(spark, either_way):
     coins = [
         ("arvo", "Arvo", "arv"),

@@ -16,6 +16,7 @@ from tickertone.schemas import SOURCES
 from tickertone.sources.dataset import has_input, read_input
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.listings import DEFAULT_MAX_PAGES
+from tickertone.sources.starter_lexicon import starter_lexicon
 from tickertone.sources.table import DEFAULT_PERIOD_DAYS
 from tickertone.sources.warehouse import COIN_DAYS, LANDING_FAULTS, Warehouse
 from tickertone.streaming.ingest import stream_bronze
@@ -29,6 +30,7 @@ _OPTIONS = {
     "--forum-site": {"default": "", "help": "address to put before each post's permalink"},
     "--max-pages": {"type": int, "default": DEFAULT_MAX_PAGES, "help": "pages to read of each forum search"},
     "--recover-feeds": {"action": "store_true", "help": "keep the readable entries of broken feed documents"},
+    "--starter-lexicon": {"action": "store_true", "help": "score with the built-in word list, not a lexicon table"},
     "--without-posts": {"action": "store_false", "dest": "with_posts", "help": "switch the forum off"},
     "--full-refresh": {"action": "store_true", "help": "replay bronze from the whole landing zone"},
     "--incremental": {"action": "store_true", "help": "update the tables instead of rebuilding them"},
@@ -38,7 +40,8 @@ _OPTIONS = {
     "--output": {"help": "write the result to this new folder as plain Parquet, for other tools to read"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
 }
-_EXTRACT_OPTIONS = ("--inputs", "--landing", "--sources", "--forum-site", "--max-pages", "--recover-feeds")
+_READING_OPTIONS = ("--forum-site", "--max-pages", "--recover-feeds", "--starter-lexicon")
+_EXTRACT_OPTIONS = ("--inputs", "--landing", "--sources", *_READING_OPTIONS)
 _BUILD_OPTIONS = ("--landing", "--warehouse", "--period-days", "--without-posts")
 
 
@@ -156,7 +159,7 @@ def _inputs(spark: SparkSession, args: Namespace) -> tuple[extract.StoredRespons
         max_pages=args.max_pages,
         recover_feeds=args.recover_feeds,
     )
-    words = if_present("sentiment_lexicon")
+    words = starter_lexicon(spark) if args.starter_lexicon else if_present("sentiment_lexicon")
     return responses, None if words is None else Lexicon(words)
 
 
