@@ -10,7 +10,8 @@ from pyspark.sql.types import StringType
 BOUNDARY = "\x01"
 """Put at every word boundary by :func:`mark_boundaries`."""
 
-_TAG = r"<[^>]+>"
+# Anchored where the last tag ended, so that a text full of unclosed "<" is searched once, not once for each.
+_TEXT_THEN_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
 _WORD = r"[\p{L}\p{N}_]+"
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _SPACE_RUN = rf"(?! (?!{_SPACE})){_SPACE}+"  # Any run but a single plain space, which needs no replacing.
@@ -27,7 +28,7 @@ def plain_text(markup: Column) -> Column:
     Tags turn into spaces before entities are decoded, so an escaped ``&lt;b&gt;`` survives as ``<b>``.
     Only values that hold an ampersand are handed to Python, which has the HTML5 entity table.
     """
-    untagged = F.regexp_replace(markup, _TAG, " ")
+    untagged = F.regexp_replace(markup, _TEXT_THEN_TAG, "$1 ")
     decoded = _decode_entities(F.when(markup.contains("&"), untagged))
     return F.trim(F.regexp_replace(F.coalesce(decoded, untagged, F.lit("")), _SPACE_RUN, " "))
 

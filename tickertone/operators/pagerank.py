@@ -11,6 +11,7 @@ from tickertone.runtime import materialize
 
 _STEPS_PER_CHECKPOINT = 8
 _MAX_STEPS = 2_000
+_HUB_DEGREE = 1_000_000
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -24,7 +25,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -
     totals = named(degree="count(*)", strength="sum(weight)")
     arcs = materialize(with_group_totals(materialize(arcs), ["node"], totals, spread_by="target"))
     nodes = materialize(arcs.select("node", "degree", "strength").distinct())
-    node_count, total_strength = nodes.selectExpr("count(*)", "sum(strength)").first()
+    node_count, total_strength, top_degree = nodes.selectExpr("count(*)", "sum(strength)", "max(degree)").first()
     if node_count == 0:
         return nodes.selectExpr("*", "double(NULL) AS rank")
 
@@ -36,8 +37,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -
     guess = f"{teleport}D + {damping}D * strength / {total_strength}"
     state = nodes.selectExpr("node", f"{guess} AS latest", f"{guess} AS previous")
     for step, momentum in zip(range(1, _MAX_STEPS + 1), _chebyshev_weights(damping)):
+        if top_degree > _HUB_DEGREE:
+            # Spark splits a hub's routes over several tasks only if this side has a shuffle of its own.
+            state = state.hint("rebalance")
         state = (
-            routes.join(state, "node")
+            routes.join(state.hint("shuffle_hash"), "node")
             .groupBy("target")
             .agg(
                 *named(
