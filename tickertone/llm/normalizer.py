@@ -15,6 +15,9 @@ _SPACE_AS_SUFFIX = 24
 _CHARACTER_MAP, _ADD_DUMMY_SPACE, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _VARINT, _FIXED_64, _BYTES, _FIXED_32 = 0, 1, 2, 5
 
+Rules = dict[int, tuple[int, bytes]]
+"""Where a rule ends in a text and what it writes, by where it starts."""
+
 
 def without_normalization(model: bytes) -> bytes:
     """The model with an empty character map and all space handling off. In a protocol buffer, later fields win."""
@@ -36,12 +39,12 @@ class CharacterMap:
         self._values = units & 0x7FFFFFFF
         self._replacements = compiled[trie_end:]
 
-    def longest_matches(self, data: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """The end and the replacement of the longest rule at each position where one starts.
+    def longest_matches(self, data: np.ndarray) -> Rules:
+        """The longest rule at each position where one starts.
 
         The trie is walked from all positions at once, one byte per step.
         """
-        matches: dict[int, tuple[int, bytes]] = {}
+        matches: Rules = {}
         if not len(self._labels):
             return matches
         starts, nodes, length = np.arange(len(data)), np.full(len(data), self._offsets[0]), 0
@@ -83,40 +86,46 @@ class Normalizer:
 
         All bytes of a character, and all bytes that a rule wrote, have the offset at which their source began.
         """
-        data, origin = self._mapped(source)
+        rules, first = self._rules(source), 0
+        while self._squeezes and (rule := rules.get(first, (first + 1, source[first : first + 1])))[1] == b" ":
+            first = rule[0]
+        if first == len(source):
+            return b"", np.array([first])
+        data, origin = _mapped(source, rules)
         if self._squeezes:
             data, origin = _squeezed(data, origin)
-        if not len(data):
-            return b"", np.array([len(source)])
+        if self._adds_space and not self._adds_it_last:
+            data, origin = np.append(np.uint8(SPACE), data), np.append(first, origin)
+
         text = data.tobytes().replace(b" ", self._space)
         origin = np.append(np.repeat(origin, 1 + (data == SPACE) * (len(self._space) - 1)), len(source))
-        if self._squeezes:
-            end = len(text)
-            while text.endswith(self._space, 0, end):
-                end -= len(self._space)
-            text, origin = text[:end], origin[: end + 1]
-        if not self._adds_space:
-            return text, origin
-        if self._adds_it_last:
-            return text + self._space, np.append(origin, [origin[-1]] * len(self._space))
-        return self._space + text, np.append([origin[0]] * len(self._space), origin)
-
-    def _mapped(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """From left to right, apply the longest rule that fits. The model's own symbols stay as they are."""
-        data = np.frombuffer(source, np.uint8)
-        origin = np.arange(len(data))
-        if not source.isascii():
-            origin = np.maximum.accumulate(origin * ((data & 0xC0) != 0x80))
-        matches = self._map.longest_matches(data)
+        end = len(text)
+        while self._squeezes and text.endswith(self._space, 0, end):
+            end -= len(self._space)
+        if self._adds_space and self._adds_it_last:
+            return text[:end] + self._space, np.append(origin[: end + 1], [origin[end]] * len(self._space))
+        return text[:end], origin[: end + 1]
+
+    def _rules(self, source: bytes) -> Rules:
+        """The rule to apply at each position. The model's own symbols stay as they are."""
+        rules = self._map.longest_matches(np.frombuffer(source, np.uint8))
         if self._symbols:
-            matches |= {found.start(): (found.end(1), found[1]) for found in self._symbols.finditer(source)}
-        parts, origins, done = [], [], 0
-        for start, (end, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += [source[done:start], replacement]
-                origins += [origin[done:start], np.full(len(replacement), start)]
-                done = end
-        return np.frombuffer(b"".join([*parts, source[done:]]), np.uint8), np.concatenate([*origins, origin[done:]])
+            rules |= {found.start(): (found.end(1), found[1]) for found in self._symbols.finditer(source)}
+        return rules
+
+
+def _mapped(source: bytes, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+    """Apply rules from left to right, each from where the last one ended. Returns the bytes and their origins."""
+    origin = np.arange(len(source))
+    if not source.isascii():
+        origin = np.maximum.accumulate(origin * ((np.frombuffer(source, np.uint8) & 0xC0) != 0x80))
+    parts, origins, done = [], [], 0
+    for start, (end, replacement) in sorted(rules.items()):
+        if start >= done:
+            parts += [source[done:start], replacement]
+            origins += [origin[done:start], np.full(len(replacement), start)]
+            done = end
+    return np.frombuffer(b"".join([*parts, source[done:]]), np.uint8), np.concatenate([*origins, origin[done:]])
 
 
 def _squeezed(data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
