@@ -1,58 +1,179 @@
 """Reading JSON text into typed records: strict about syntax, forgiving about fields.
 
 A missing, null or mistyped field is null and costs the record nothing else. Unknown fields are dropped, and
-a text field that holds another kind of value keeps that value's JSON text.
+a text field that holds another kind of value keeps that value's JSON text, with numbers spelled as they were.
+
+Spark's parser reads every text whose fields all have their expected kind. It would respell or lose values in the
+others, so only those are handed to Python.
 """
 
-from pyspark.sql import Column
+import json
+import sys
+import uuid
+from collections.abc import Iterator
+from decimal import Context
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import let
-from tickertone.schemas import Fields, ddl
+from tickertone.schemas import Fields
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The exact reader runs inside tasks. Sending it by value spares executors from installing this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Shape = str | list | dict
+"""``"string"``, ``"bigint"`` or ``"double"``; ``[shape]`` for an array; or a dict of shapes for an object."""
 
-def parse_value(text: Column, kind: str) -> Column:
-    """``text`` as a value of the Spark type ``kind``; null unless it is exactly one well-formed value of that shape.
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is read as the sole element of
-    an enclosing array.
-    """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
-    values = F.from_json(enclosed, f"`values` array<{kind}>", _STRICT_SYNTAX)["values"]
-    return let(values, lambda parsed: F.when(F.size(parsed) == 1, F.get(parsed, 0)))
+# How a value starts if Spark reads it exactly as the kind that it should be.
+_USUAL_START = {"string": '"', "bigint": r"-?\d{1,18}\s*[,}]", "double": r"[-\d]", list: r"\[", dict: r"\{"}
+_ESCAPED_NAME_CHARACTER = r"\\u00(?:3\d|[4-7])"
 
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
-def wire_type(fields: Fields) -> str:
-    """The struct type to parse a record with before :func:`typed_fields` is applied.
 
-    Whole numbers are left as variants at first, because Spark's parser would refuse ``12.0`` for a bigint.
-    """
-    return f"struct<{ddl({name: 'variant' if kind == 'bigint' else kind for name, kind in fields.items()})}>"
+class _Number(str):
+    """A JSON number, as it was spelled."""
 
 
-def typed_fields(record: str, fields: Fields) -> list[Column]:
-    """The fields of the :func:`wire_type` struct in column ``record``, as columns of their final types."""
-    columns = {name: F.expr(f"{record}.`{name}`") for name in fields}
-    return [whole_number(value).alias(name) if fields[name] == "bigint" else value for name, value in columns.items()]
+class _Object(tuple):
+    """A JSON object, as its pairs of name and value."""
 
 
-def parse_objects(text: Column, kind: str) -> Column:
-    """A JSON array as structs of type ``kind``, with null for each element that is no object.
+def with_json(frame: DataFrame, name: str, text: Column, shape: list | dict) -> DataFrame:
+    """Set column ``name`` to ``text`` read as ``shape``; null unless it is exactly one well-formed array or object."""
 
-    Null if the text is not a well-formed array. Only arrays with such stray elements are parsed more than once.
-    """
+    @F.arrow_udf(spark_type(shape))
+    def read_unusual_json(texts: pa.Array) -> pa.Array:
+        values = pa.array([_shaped(_parsed(text), shape) for text in texts.drop_null().to_pylist()], _arrow_type(shape))
+        present = texts.is_valid().to_numpy(zero_copy_only=False)
+        return values.take(pa.array(present.cumsum() - 1, mask=~present))
 
-    def if_object(element_text: Column, element: Column) -> Column:
-        return F.when(F.schema_of_variant(element).startswith("OBJECT"), parse_value(element_text, kind))
+    # Without this mark, a later filter on the result would be pushed down and read every text twice.
+    unusual = read_unusual_json.asNondeterministic()(F.when(F.isnull(name), text))
+    return frame.withColumn(name, read_usual_json(text, shape)).withColumn(name, F.coalesce(name, unusual))
 
-    one_by_one = F.zip_with(parse_value(text, "array<string>"), parse_value(text, "array<variant>"), if_object)
-    return F.coalesce(parse_value(text, f"array<{kind}>"), one_by_one)
 
+def read_usual_json(text: Column, shape: list | dict) -> Column:
+    """``text`` as ``shape`` if it is well-formed and each known field has its kind or is null; otherwise null.
 
-def whole_number(value: Column) -> Column:
-    """A variant that holds a JSON number without a fraction, as a bigint; null for anything else."""
-    text = F.to_json(value)
-    number = text.try_cast("double")
-    return F.coalesce(text.try_cast("bigint"), F.when(number == F.rint(number), number.try_cast("bigint")))
+    ``from_json`` ignores whatever follows the first value. The text is therefore put into an array, before a value
+    that no input can know, and counts only if that value comes out as the second and last element.
+    """
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(_seal(shape))}]}}"))
+    parsed = F.from_json(sealed, f"{_SEAL} array<{spark_type(shape)}>, fault string", _STRICT_SYNTAX)
+
+    def unsealed(found: Column) -> Column:
+        values = found[_SEAL]
+        whole = F.isnull(found["fault"]) & (F.size(values) == 2) & (_seal_in(F.get(values, 1), shape) == _SEAL)
+        return F.when(whole, F.get(values, 0))
+
+    names: dict[str, list[str]] = {}
+    for name, start in _usual_starts(shape):
+        names.setdefault(start, []).append(name)
+    mistyped = "|".join(rf'(?:{"|".join(own)})"\s*+:\s*+(?!null|{start})' for start, own in names.items())
+    unusual = text.rlike(rf'"(?=\w++"\s*+:)(?:{mistyped})') | text.contains("\\u00") & text.rlike(_ESCAPED_NAME_CHARACTER)
+    return F.when(~unusual, let(parsed, unsealed))
+
+
+def field_faults(text: str, fields: Fields) -> list[tuple[str | None, str]]:
+    """The field and the fault for each way in which a line departs from a record of ``fields``."""
+    parsed = _parsed(text)
+    if not isinstance(parsed, _Object):
+        return [(None, "malformed")]
+    record = dict(parsed)
+
+    def fits(value, kind: str) -> bool:
+        return value is None or (type(value) is str if kind == "string" else _shaped(value, kind) is not None)
+
+    return [
+        *((name, "missing_field") for name in fields if name not in record),
+        *((_shaped(name, "string"), "unknown_field") for name in record if name not in fields),
+        *((name, "wrong_type") for name, kind in fields.items() if not fits(record.get(name), kind)),
+    ]
+
+
+def spark_type(shape: Shape) -> str:
+    if isinstance(shape, dict):
+        return "struct<" + ", ".join(f"`{name}`: {spark_type(inner)}" for name, inner in shape.items()) + ">"
+    return f"array<{spark_type(shape[0])}>" if isinstance(shape, list) else shape
+
+
+def _arrow_type(shape: Shape) -> pa.DataType:
+    if isinstance(shape, dict):
+        return pa.struct([(name, _arrow_type(inner)) for name, inner in shape.items()])
+    return pa.list_(_arrow_type(shape[0])) if isinstance(shape, list) else _ARROW_TYPES[shape]
+
+
+def _usual_starts(shape: Shape) -> Iterator[tuple[str, str]]:
+    if isinstance(shape, list):
+        yield from _usual_starts(shape[0])
+    elif isinstance(shape, dict):
+        for name, inner in shape.items():
+            yield name, _USUAL_START[inner if isinstance(inner, str) else type(inner)]
+            yield from _usual_starts(inner)
+
+
+def _sealed_field(shape: dict) -> str:
+    return next(name for name, inner in shape.items() if inner not in ("bigint", "double"))
+
+
+def _seal(shape: Shape):
+    """A value of this shape whose first text field holds the seal."""
+    if isinstance(shape, dict):
+        return {_sealed_field(shape): _seal(shape[_sealed_field(shape)])}
+    return [_seal(shape[0])] if isinstance(shape, list) else _SEAL
+
+
+def _seal_in(value: Column, shape: Shape) -> Column:
+    if isinstance(shape, dict):
+        return _seal_in(value[_sealed_field(shape)], shape[_sealed_field(shape)])
+    return _seal_in(F.get(value, 0), shape[0]) if isinstance(shape, list) else value
+
+
+def _parsed(text: str):
+    """None if the text isn't JSON. That includes the NaN and Infinity that Python would allow."""
+    try:
+        return json.loads(text, object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _shaped(value, shape: Shape):
+    if isinstance(shape, dict):
+        members = dict(value) if isinstance(value, _Object) else None
+        return None if members is None else {name: _shaped(members.get(name), inner) for name, inner in shape.items()}
+    if isinstance(shape, list):
+        return [_shaped(element, shape[0]) for element in value] if isinstance(value, list) else None
+    if shape == "string" and value is not None:
+        # Half of a surrogate pair has no UTF-8 form and becomes a question mark, as it does in Spark.
+        return (value if isinstance(value, str) else _json_text(value)).encode(errors="replace").decode()
+    if not isinstance(value, _Number):
+        return None
+    if shape == "double":
+        return float(value)
+    number = Context(prec=len(value), traps=[]).create_decimal(value)
+    return int(number) if -(2**63) <= number < 2**63 and number == int(number) else None
+
+
+def _json_text(value) -> str:
+    """The value without spaces between its tokens. It may be nested deeper than Python can recurse."""
+    written, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, _Object):
+            inner = [part for name, member in value for part in (b",", name, b":", member)]
+            pending += reversed([b"{", *inner[1:], b"}"])
+        elif isinstance(value, list):
+            inner = [part for element in value for part in (b",", element)]
+            pending += reversed([b"[", *inner[1:], b"]"])
+        elif isinstance(value, bytes):
+            written.append(value.decode())
+        else:
+            written.append(value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False))
+    return "".join(written)

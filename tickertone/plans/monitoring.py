@@ -1,14 +1,14 @@
 """Watching the data flow: what hasn't been loaded, what is broken, what was dropped and what has gone quiet."""
 
-import json
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
-from tickertone.functions.json_records import parse_value, whole_number
+from tickertone.functions.json_records import field_faults, read_usual_json
 from tickertone.functions.text import has_text
 from tickertone.functions.times import HOUR, hours_between, parse_instant, utc_day
 from tickertone.operators.frames import stack
@@ -55,36 +55,19 @@ def landing_faults(lines: DataFrame) -> DataFrame:
 
     A line is ``malformed``, or has a ``missing_field``, an ``unknown_field`` or a field of the ``wrong_type``.
     """
-    all_fields = F.from_json(F.lit(json.dumps(LANDED)), "map<string, map<string, string>>")
-    return (
-        lines.withColumn("expected", F.try_element_at(all_fields, F.expr(_SOURCE_OF_FILE)))
-        .where(F.isnotnull("expected") & has_text(F.col("line_text")))
-        .withColumn("record", parse_value(F.col("line_text"), "map<string, variant>"))
-        .select("file_path", "line_no", F.inline(_faults(F.col("record"), F.col("expected"))), "line_text")
-    )
-
+    source, text = F.expr(_SOURCE_OF_FILE), F.col("line_text")
 
-def _faults(record: Column, expected: Column) -> Column:
-    """A parsed line's faults, given the map from its expected fields to their types."""
+    def sound(name: str) -> Column:
+        complete = F.array_sort(F.json_object_keys(text)) == F.lit(sorted(LANDED[name]))
+        return F.when(source == name, F.isnotnull(read_usual_json(text, LANDED[name])) & complete)
 
-    def listed(names: Column, fault: str) -> Column:
-        return F.transform(names, lambda name: F.struct(name.alias("field_name"), F.lit(fault).alias("fault")))
+    @F.arrow_udf("array<struct<field_name: string, fault: string>>")
+    def line_faults(sources: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [field_faults(line, LANDED[name]) for name, line in zip(sources.to_pylist(), texts.to_pylist())]
+        return pa.array(found, pa.list_(pa.struct([("field_name", pa.string()), ("fault", pa.string())])))
 
-    def mistyped(field: Column) -> Column:
-        kind, value = F.try_element_at(expected, field["key"]), field["value"]
-        fits = (
-            F.when(kind == "string", F.schema_of_variant(value) == "STRING")
-            .when(kind == "double", F.to_json(value).rlike(r"^[-\d]"))
-            .when(kind == "bigint", F.isnotnull(whole_number(value)))
-        )
-        return F.isnotnull(value) & ~F.is_variant_null(value) & ~fits
-
-    drift = F.concat(
-        listed(F.array_except(F.map_keys(expected), F.map_keys(record)), "missing_field"),
-        listed(F.array_except(F.map_keys(record), F.map_keys(expected)), "unknown_field"),
-        listed(F.array_distinct(F.filter(F.map_entries(record), mistyped)["key"]), "wrong_type"),
-    )
-    return F.coalesce(drift, listed(F.expr("array(string(NULL))"), "malformed"))
+    suspects = lines.where(has_text(text) & ~F.coalesce(*map(sound, LANDED)))
+    return suspects.select("file_path", "line_no", F.inline(line_faults(source, text)), "line_text")
 
 
 def layer_reconciliation(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
-from tickertone.functions.json_records import parse_value, typed_fields, wire_type
+from tickertone.functions.json_records import with_json
 from tickertone.functions.text import has_text
 from tickertone.functions.times import run_id_at, run_start, run_start_text
 from tickertone.operators.frames import empty_frame
@@ -202,5 +202,4 @@ def _non_blank_lines(files: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, source: str) -> DataFrame:
-    parsed = lines.withColumn("record", parse_value(F.col("line_text"), wire_type(LANDED[source])))
-    return parsed.select(*typed_fields("record", LANDED[source]), *FILE_LINEAGE)
+    return with_json(lines, "record", F.col("line_text"), LANDED[source]).select("record.*", *FILE_LINEAGE)

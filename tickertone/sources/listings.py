@@ -1,10 +1,10 @@
 """Forum search responses: for each run and coin, pages of posts chained by an ``after`` cursor."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.columns import let, named
-from tickertone.functions.json_records import parse_objects, parse_value, typed_fields, wire_type
+from tickertone.functions.columns import named
+from tickertone.functions.json_records import with_json
 from tickertone.operators.ranking import keep_first
 from tickertone.schemas import RAW_POST
 from tickertone.sources.responses import ANSWERED, failure_reason
@@ -12,29 +12,29 @@ from tickertone.sources.responses import ANSWERED, failure_reason
 DEFAULT_MAX_PAGES = 3
 
 _SEARCH = ["run_id", "coin_id"]
-_PAGE = "struct<data: struct<after: string, children: {children}>>"
-_CHILD = f"struct<data: {wire_type(RAW_POST)}>"
+_PAGE = {"data": {"after": "string", "children": [{"data": RAW_POST}]}}
 
 
 def search_pages(payloads: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """The pages that each search has to read: from the first up to one that fails or has no cursor.
 
-    ``reason`` says why a page is unusable, and ``search_failed`` is set on all pages of its search. A search
-    is gathered into one slot per page, so copies of a response collapse before the only shuffle.
+    ``reason`` says why a page is unusable, and ``search_failed`` is set on all pages of its search. Bodies
+    are parsed where they are read and gathered into one slot per page, so copies collapse before the only shuffle.
     """
     if max_pages < 1:
         raise ValueError("a search reads at least one page")
     slots = ", ".join(
-        f"first(struct(subreddit, status, body)) FILTER (WHERE page_no = {number})"
+        f"first(struct(subreddit, status, page)) FILTER (WHERE page_no = {number})"
         for number in range(1, max_pages + 1)
     )
     last_page = "if(reason IS NOT NULL OR coalesce(page.data.after, '') = '', struct(page_no, reason), NULL)"
+    body = F.when(F.expr(f"{ANSWERED} AND page_no <= {max_pages}"), F.col("body"))
     return (
-        payloads.groupBy(*_SEARCH)
+        with_json(payloads, "page", body, _PAGE)
+        .groupBy(*_SEARCH)
         .agg(*named(slots=f"array({slots})"))
         .selectExpr(*_SEARCH, "posexplode(slots) AS (slot, response)")
         .selectExpr(*_SEARCH, "slot + 1 AS page_no", "response IS NULL AS absent", "response.*")
-        .withColumn("page", F.when(F.expr(ANSWERED), _parse_page(F.col("body"))))
         .withColumn("reason", F.expr(f"if(absent, 'missing_page', {failure_reason('page')})"))
         .withColumn("last_page", F.expr(f"min({last_page}) OVER (PARTITION BY run_id, coin_id)"))
         .where("last_page IS NULL OR page_no <= last_page.page_no")
@@ -56,21 +56,7 @@ def listing_posts(pages: DataFrame) -> DataFrame:
         pages.where("NOT search_failed")
         .selectExpr(*_SEARCH, "subreddit", "page_no", "posexplode(children.data) AS (place, post)")
         .where("post.id != ''")
-        .select(*_SEARCH, "subreddit", "page_no", *named(child_no="place + 1"), *typed_fields("post", RAW_POST))
+        .selectExpr(*_SEARCH, "subreddit", "page_no", "place + 1 AS child_no", "post.*")
         .withColumnRenamed("id", "post_id")
     )
     return keep_first(posts, [*_SEARCH, "post_id"], [F.asc("page_no"), F.asc("child_no")])
-
-
-def _parse_page(body: Column) -> Column:
-    """A page as ``data.after`` and ``data.children``; null unless the body is a well-formed JSON object."""
-
-    def child_by_child(outline: Column) -> Column:
-        children = parse_objects(outline["data"]["children"], _CHILD).alias("children")
-        data = F.struct(outline["data"]["after"].alias("after"), children)
-        return F.when(F.isnotnull(outline), F.struct(data.alias("data")))
-
-    # One child that is no object spoils the typed parse of its siblings. Only such pages are read again.
-    reread = let(parse_value(body, _PAGE.format(children="string")), child_by_child)
-    page = parse_value(body, _PAGE.format(children=f"array<{_CHILD}>"))
-    return let(page, lambda typed: F.when(F.isnotnull(typed["data"]["children"]), typed).otherwise(reread))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
-from tickertone.functions.json_records import parse_objects, typed_fields, wire_type
+from tickertone.functions.json_records import with_json
 from tickertone.operators.ranking import top_k
 from tickertone.operators.tagging import NEWS_TICKERS, SEARCHABLE, search_terms
 from tickertone.schemas import MARKET_RECORD
-from tickertone.sources.responses import ANSWERED, failure_reason
+from tickertone.sources.responses import ANSWERED, failure_reason, without_copies
 
 DEFAULT_COIN_LIMIT = 30
 MAX_COIN_LIMIT = 250
@@ -18,15 +18,15 @@ _QUOTE = {name: kind for name, kind in MARKET_RECORD.items() if name != "coin_id
 
 def market_responses(payloads: DataFrame) -> DataFrame:
     """One row per run: ``status``, the parsed ``coins``, and the ``reason`` if the response is unusable."""
-    coins = F.when(F.expr(ANSWERED), parse_objects(F.col("body"), wire_type({"id": "string"} | _QUOTE)))
-    parsed = payloads.dropDuplicates(["run_id"]).withColumn("coins", coins)
+    body = F.when(F.expr(ANSWERED), F.col("body"))
+    parsed = with_json(without_copies(payloads, ["run_id"]), "coins", body, [{"id": "string"} | _QUOTE])
     return parsed.selectExpr("run_id", "status", "coins", f"{failure_reason('coins')} AS reason")
 
 
 def market_records(responses: DataFrame) -> DataFrame:
     """One twelve-field record, with its ``_run_id``, per coin listed in :func:`market_responses`."""
     listed = responses.selectExpr("run_id AS _run_id", "explode_outer(coins) AS coin").where("coin IS NOT NULL")
-    return listed.select(*named(coin_id="coin.id"), *typed_fields("coin", _QUOTE), "_run_id")
+    return listed.select("coin.*", "_run_id").withColumnRenamed("id", "coin_id")
 
 
 def coin_universe(records: DataFrame) -> DataFrame:

@@ -1,5 +1,11 @@
 """What all stored HTTP responses have in common."""
 
+from pyspark.sql import DataFrame
+
+from tickertone.operators.frames import literal_frame
+
+MAX_LISTED_COPIES = 100_000
+
 ANSWERED = "status < 400"
 """The request got an answer, and not an error."""
 
@@ -11,3 +17,19 @@ def failure_reason(content: str) -> str:
              WHEN NOT {ANSWERED} THEN 'http_error'
              WHEN {content} IS NULL THEN 'unreadable' END
     """
+
+
+def without_copies(payloads: DataFrame, request: list[str]) -> DataFrame:
+    """One row per value of the text columns ``request``.
+
+    The requests that were stored twice are found from those columns alone, and only their bodies are shuffled. If
+    there are too many to list, all bodies are.
+    """
+    copied = payloads.groupBy(*request).count().where("count > 1").drop("count").take(MAX_LISTED_COPIES + 1)
+    if not copied:
+        return payloads
+    if len(copied) > MAX_LISTED_COPIES:
+        return payloads.dropDuplicates(request)
+    listed = literal_frame(payloads.sparkSession, copied, dict.fromkeys(request, "string")).hint("broadcast")
+    single, repeated = (payloads.join(listed, request, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(repeated.dropDuplicates(request))
