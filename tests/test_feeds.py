@@ -27,6 +27,38 @@ def test_only_well_formed_feeds_are_read(spark):
     assert found == [("declared", 1, "É"), ("namespaced", 1, "First"), ("namespaced", 2, None)]
 
 
+def test_a_default_namespace_may_start_at_any_level(spark):
+    parsed = documents(
+        spark,
+        channel=f'<rss><channel xmlns="urn:made-up">{ITEM}</channel></rss>',
+        entry='<feed xmlns:m="urn:m"><entry xmlns="urn:made-up"><m:title>No</m:title><title>Yes</title></entry></feed>',
+        prefixed='<a:feed xmlns:a="urn:made-up"><a:entry><a:title>Own</a:title></a:entry></a:feed>',
+    )
+    assert dict(tuples_of(feed_entries(parsed), "feed", "title")) == {"channel": "First", "entry": "Yes", "prefixed": "Own"}
+
+
+def test_damage_costs_no_more_than_the_element_that_it_is_in(spark):
+    parsed = documents(
+        spark,
+        hopeless=f"<rss><channel><item><title <<link></item>{ITEM}</channel></rss>",
+        illegal=f"<rss><channel><item><title>A&#11;B&#{'9' * 5000};&#x43;</title></item>{ITEM}</channel></rss>",
+        nested="<feed>&<entry><source><title>Outlet</title></source><title>Real</title></entry>"
+        "<entry><link href='x'/><source><title>Outlet</title>",
+        quoted="<rss>&<item><!-- <title>No</title> --><br><title><![CDATA[</item>]]></title></item>",
+        unquoted="<feed><entry><title>T</title><link href=https://news.example/2 /></entry></feed>",
+    )
+    assert sorted(tuples_of(recovered_entries(parsed), "feed", "entry_no", "title", "link")) == [
+        ("hopeless", 1, None, None),
+        ("hopeless", 2, "First", "https://news.example/1"),
+        ("illegal", 1, "ABC", None),
+        ("illegal", 2, "First", "https://news.example/1"),
+        ("nested", 1, "Real", None),
+        ("nested", 2, None, "x"),
+        ("quoted", 1, "</item>", None),
+        ("unquoted", 1, "T", "https://news.example/2"),
+    ]
+
+
 def test_whole_values_are_salvaged_and_cut_ones_are_not(spark):
     parsed = documents(
         spark,

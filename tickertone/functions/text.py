@@ -1,6 +1,8 @@
 """Cleaning text and preparing it for whole-word search."""
 
 import html
+import re
+import sys
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -54,9 +56,17 @@ def whole_word_pattern(phrase: Column) -> Column:
 
 
 def _decode_entities(text: Column) -> Column:
+    def shortened(reference: re.Match) -> str:
+        """The same reference with few enough digits for Python to convert them."""
+        digits = reference[1].lstrip("0")
+        return f"&#0{digits if len(digits) < 8 else sys.maxunicode + 1}"
+
+    def decode(value: str) -> str:
+        return html.unescape(re.sub("&#([0-9]{8,})", shortened, value))
+
     @F.arrow_udf(StringType())
     def decode_entities(values: pa.Array) -> pa.Array:
-        return pa.array([value and html.unescape(value) for value in values.to_pylist()], values.type)
+        return pa.array([value and decode(value) for value in values.to_pylist()], values.type)
 
     # Without this mark, a later filter on the result would be pushed down and decode every value twice.
     return decode_entities.asNondeterministic()(text)

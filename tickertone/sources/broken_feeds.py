@@ -1,26 +1,36 @@
 """Salvaging entries from feed documents that are cut off or not well-formed.
 
-One stray ampersand makes an XML parser refuse a whole document. Here each entry is cut out by pattern, the
-elements that matter are repaired one by one, and the mended document goes through the usual strict parser.
+One stray ampersand makes an XML parser refuse a whole document. Here the text is only cut into tags and what lies
+between them, and each entry is read by itself, so damage costs no more than the element that it is in.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+import sys
+from collections.abc import Iterator
+from xml.etree.ElementTree import Element, SubElement
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.sources.feeds import feed_entries, parse_entries
+from tickertone.sources.feeds import ENTRY_NAMES, entries_of, entry_fields, feed_entries
 
-_ATTRIBUTES = r"(?:\s[^<>]*?)?"
-_CDATA = r"<!\[CDATA\[.*?\]\]>"
+# The helpers below run inside tasks. Sending them by value spares executors from installing this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# An entry ends at its end tag, or failing that at the next entry or at the end of the text.
-_ENTRY = rf"(?s)<(item|entry){_ATTRIBUTES}>.*?(?:</\1\s*>|(?=<\1[\s>])|\z)"
-# An element is taken only if it is whole, so a value that the cut went through is never passed off as complete.
-_ELEMENT = rf"(?s)<(title|link|description|pubDate|summary|published|updated){_ATTRIBUTES}(?:/>|>.*?</\1\s*>)"
-_ELEMENT_PARTS = r"(?s)\A(<[^>]*>)(.*?)(</[^<>]*>)?\z"
+# A section that is never closed ends, as plain text, where the next one of its kind begins.
+_TOKEN = re.compile(
+    r"<!\[CDATA\[(?P<literal>(?:(?!<!\[CDATA\[).)*?)\]\]>|<!--(?:(?!<!--).)*?-->|<\?[^<>]*>"
+    r"""|<(?P<closes>/?)(?P<name>[^\W\d][\w.:-]*+)(?P<rest>(?:"[^<"]*"|'[^<']*'|[^<>])*+)>"""
+    r"|(?P<text>[^<]+|<)",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""\s([\w.:-]++)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
+_REFERENCE = re.compile(r"&(?:(amp|lt|gt|quot|apos)|#([0-9]+)|#x([0-9a-fA-F]+));")
+_ILLEGAL_CHARACTER = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ud800-\udfff\ufffe\uffff]")
 
-_BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#\d+|#x\p{XDigit}+);)"
-_CONTROL_CHARACTER = r"[\x00-\x08\x0b\x0c\x0e-\x1f]"
-_PREFIXED_ATTRIBUTE = r"""\s[\w.-]+:[\w.-]+\s*=\s*(?:"[^"]*"|'[^']*')"""
+# The entities that XML itself defines.
+_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 
 
 def recovered_entries(documents: DataFrame) -> DataFrame:
@@ -30,34 +40,61 @@ def recovered_entries(documents: DataFrame) -> DataFrame:
 
 def entries_with_recovery(documents: DataFrame) -> DataFrame:
     """The entries of sound documents together with those that broken ones still yield."""
-    salvaged = parse_entries(F.when(F.expr("reason = 'unreadable'"), _mended(F.col("body"))))
+    salvaged = entries_of(F.when(F.expr("reason = 'unreadable'"), F.col("body")), _salvage)
     return feed_entries(documents.withColumn("entries", F.coalesce("entries", salvaged)))
 
 
-def _mended(body: Column) -> Column:
-    root = F.regexp_extract(body, r"<(rss|feed)[\s>]", 1)
-    fragments = F.regexp_extract_all(F.regexp_replace(body, _CONTROL_CHARACTER, " "), F.lit(_ENTRY), 0)
-    entries = F.array_join(F.transform(fragments, _mended_entry), "")
-    return F.when(root == "rss", F.format_string("<rss><channel>%s</channel></rss>", entries)).when(
-        root == "feed", F.format_string("<feed>%s</feed>", entries)
-    )
-
-
-def _mended_entry(fragment: Column) -> Column:
-    """Null for an entry that was cut off before its first whole element."""
-    elements = F.transform(F.regexp_extract_all(fragment, F.lit(_ELEMENT), 0), _mended_element)
-    entry = F.format_string("<%1$s>%2$s</%1$s>", F.regexp_extract(fragment, r"\w+", 0), F.array_join(elements, ""))
-    return F.when(fragment.rlike(_ELEMENT) | fragment.rlike(r"</(item|entry)\s*>\z"), entry)
-
-
-def _mended_element(element: Column) -> Column:
-    start_tag, content, end_tag = (F.regexp_extract(element, _ELEMENT_PARTS, group) for group in (1, 2, 3))
-    pieces = F.regexp_extract_all(content, F.lit(rf"(?s){_CDATA}|<|[^<]+"), 0)
-    escaped = F.transform(pieces, lambda piece: F.when(piece.startswith("<!["), piece).otherwise(_escaped(piece)))
-    start_tag = F.regexp_replace(F.regexp_replace(start_tag, _PREFIXED_ATTRIBUTE, ""), _BARE_AMPERSAND, "&amp;")
-    return F.concat(start_tag, F.array_join(escaped, ""), end_tag)
-
-
-def _escaped(text: Column) -> Column:
-    text = F.regexp_replace(text, _BARE_AMPERSAND, "&amp;")
-    return F.regexp_replace(F.regexp_replace(text, "<", "&lt;"), ">", "&gt;")
+def _salvage(document: str) -> list[dict] | None:
+    tokens = list(_TOKEN.finditer(re.sub(r"\r\n?", "\n", document)))
+    root = next((token["name"] for token in tokens if token["name"] in ENTRY_NAMES), None)
+    return root and [entry_fields(root, entry) for entry in _entries(tokens, ENTRY_NAMES[root])]
+
+
+def _entries(tokens: list[re.Match], name: str) -> Iterator[Element]:
+    """An entry ends at its end tag, or failing that at the next entry or at the end of the text.
+
+    One that breaks off before its first whole element is left out.
+    """
+    marks = [place for place, token in enumerate(tokens) if token["name"] == name]
+    for start, end in zip(marks, [*marks[1:], len(tokens)]):
+        if tokens[start]["rest"].endswith("/"):
+            yield Element(name)
+        elif not tokens[start]["closes"]:
+            closed = end < len(tokens) and bool(tokens[end]["closes"])
+            entry = _with_children(Element(name), tokens[start + 1 : end], closed)
+            if closed or len(entry):
+                yield entry
+
+
+def _with_children(entry: Element, tokens: list[re.Match], closed: bool) -> Element:
+    """Add the direct children that are whole. A value that a cut went through is never passed off as complete."""
+    ends, next_end = {}, {}
+    for place, token in reversed(list(enumerate(tokens))):
+        if token["closes"]:
+            next_end[token["name"]] = place
+        elif token["name"]:
+            ends[place] = place if token["rest"].endswith("/") else next_end.get(token["name"])
+    done = 0
+    for start, end in sorted(ends.items()):
+        if start >= done and end is not None:
+            found = _ATTRIBUTE.findall(tokens[start]["rest"].removesuffix("/"))
+            child = SubElement(entry, tokens[start]["name"], {key: _decoded("".join(value)) for key, *value in found})
+            text = "".join(token["literal"] or _decoded(token["text"] or "") for token in tokens[start:end])
+            child.text, done = _ILLEGAL_CHARACTER.sub(" ", text), end
+        elif start >= done and not closed:
+            break
+    return entry
+
+
+def _decoded(text: str) -> str:
+    """Decode XML's own references. One to a character that XML forbids is dropped, and any other ``&`` stays."""
+
+    def character(reference: re.Match) -> str:
+        entity, decimal, hexadecimal = reference.groups()
+        if entity:
+            return _ENTITIES[entity]
+        digits = (decimal or hexadecimal).lstrip("0")
+        code = int(digits, 10 if decimal else 16) if 0 < len(digits) < 8 else 0
+        return _ILLEGAL_CHARACTER.sub("", chr(code)) if code <= sys.maxunicode else ""
+
+    return _REFERENCE.sub(character, text)

@@ -1,7 +1,9 @@
 """Feed responses: RSS and Atom documents, one per run and feed."""
 
 import sys
-from xml.etree import ElementTree
+from collections.abc import Callable
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -9,16 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.schemas import FEED_ENTRY, ddl
-from tickertone.sources.responses import ANSWERED, failure_reason
+from tickertone.sources.responses import ANSWERED, failure_reason, without_copies
 
 # The XML helpers below run inside tasks. Sending them by value spares executors from installing this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ENTRY_NAMES = {"rss": "item", "feed": "entry"}
+"""What an entry is called, by the name of the document's root."""
+
 
 def feed_documents(payloads: DataFrame) -> DataFrame:
     """One row per run and feed: the response, its ``entries``, and the ``reason`` if it is unusable."""
-    entries = parse_entries(F.when(F.expr(ANSWERED), F.col("body")))
-    parsed = payloads.dropDuplicates(["run_id", "feed"]).withColumn("entries", entries)
+    entries = entries_of(F.when(F.expr(ANSWERED), F.col("body")), _sound_entries)
+    parsed = without_copies(payloads, ["run_id", "feed"]).withColumn("entries", entries)
     return parsed.withColumn("reason", F.expr(failure_reason("entries")))
 
 
@@ -28,46 +33,64 @@ def feed_entries(documents: DataFrame) -> DataFrame:
     return flat.selectExpr("run_id", "feed", "place + 1 AS entry_no", "entry.*")
 
 
-def parse_entries(document: Column) -> Column:
-    """The entries of an RSS or Atom document as an array of structs; null for any other or malformed text.
-
-    Python's XML parser is used because it checks the whole document and, unlike ``from_xml``, names the root.
-    """
+def entries_of(document: Column, read: Callable[[str], list[dict] | None]) -> Column:
+    """What ``read`` finds in each document, as an array of entry structs."""
     entry_list = pa.list_(pa.struct([(name, pa.string()) for name in FEED_ENTRY]))
 
     @F.arrow_udf(f"array<struct<{ddl(FEED_ENTRY)}>>")
     def parse_feed_xml(documents: pa.Array) -> pa.Array:
-        return pa.array([_entries(document.as_py() or "") for document in documents], entry_list)
+        return pa.array([read(document.as_py()) if document.is_valid else None for document in documents], entry_list)
 
     # Without this mark, a later filter on the result would be pushed down and parse every document twice.
     return parse_feed_xml.asNondeterministic()(document)
 
 
-def _entries(document: str) -> list[dict] | None:
-    try:
-        root = ElementTree.fromstring(document)
-    except ElementTree.ParseError:
-        return None
-    namespace, _, root_name = root.tag.lstrip("{").rpartition("}")
-    own = {"": namespace}
+def entry_fields(root_name: str, entry: Element) -> dict:
+    """The raw values of an RSS item or an Atom entry, from its direct children."""
 
-    def text(entry: ElementTree.Element, name: str) -> str | None:
-        child = entry.find(name, own)
+    def text(name: str) -> str | None:
+        child = entry.find(name)
         return None if child is None else _trimmed("".join(child.itertext()))
 
-    def page_link(entry: ElementTree.Element) -> str | None:
-        links = (link for link in entry.iterfind("link", own) if link.get("rel", "alternate") == "alternate")
-        return next((_trimmed(link.get("href", "")) for link in links), None)
-
     if root_name == "rss":
         elements = {"title": "title", "link": "link", "summary": "description", "published": "pubDate"}
-        items = root.iterfind("channel/item", own)
-        return [{field: text(item, name) for field, name in elements.items()} for item in items]
-    if root_name == "feed":
-        fields = ("title", "summary", "published", "updated")
-        entries = root.iterfind("entry", own)
-        return [{"link": page_link(entry)} | {field: text(entry, field) for field in fields} for entry in entries]
-    return None
+        return {field: text(name) for field, name in elements.items()}
+    links = (link for link in entry.findall("link") if link.get("rel", "alternate") == "alternate")
+    page_link = next((_trimmed(link.get("href", "")) for link in links), None)
+    return {"link": page_link} | {field: text(field) for field in ("title", "summary", "published", "updated")}
+
+
+def _sound_entries(document: str) -> list[dict] | None:
+    """None unless the document is well-formed RSS or Atom.
+
+    Python's XML parser is used because it checks the whole document and, unlike ``from_xml``, names the root.
+    """
+    try:
+        root = _tree(document)
+    except expat.ExpatError:
+        return None
+    if root.tag not in ENTRY_NAMES:
+        return None
+    parents = root.findall("channel") if root.tag == "rss" else [root]
+    return [entry_fields(root.tag, entry) for parent in parents for entry in parent.findall(ENTRY_NAMES[root.tag])]
+
+
+def _tree(document: str) -> Element:
+    """Elements go by their plain name in any default namespace. A prefix, unless it is the root's, sets them apart."""
+    parser, builder, root_prefix = expat.ParserCreate(namespace_separator="\x01"), TreeBuilder(), None
+
+    def start(name: str, attributes: dict) -> None:
+        nonlocal root_prefix
+        local, *prefix = name.split("\x01")[1:] or [name]
+        root_prefix = prefix if root_prefix is None else root_prefix
+        builder.start(local if prefix in ([], root_prefix) else name, attributes)
+
+    parser.namespace_prefixes = parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, builder.end, builder.data
+    # Returning false refuses a document that refers to an outside file.
+    parser.ExternalEntityRefHandler = lambda *_: False
+    parser.Parse(document, True)
+    return builder.close()
 
 
 def _trimmed(value: str) -> str | None:
