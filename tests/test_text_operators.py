@@ -1,4 +1,4 @@
-"""Scoring and tagging on hand-made sentences, with small dictionaries and with ones that count as too large."""
+"""Scoring and tagging on hand-made sentences, with short and very long lists of coins."""
 
 import math
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import LEXICON
 from tests.support import frame, plan_of, tuples_of
+from tickertone.operators import lookup
 from tickertone.operators.joins import BROADCAST_LIMIT_SETTING
-from tickertone.operators.lookup import INLINE_LIMIT_SETTING
 from tickertone.operators.sentiment import Lexicon, with_sentiment
-from tickertone.operators.tagging import NEWS_TICKERS, CoinIndex, with_mentions
+from tickertone.operators.tagging import NEWS_TICKERS, CoinIndex, mentions_among, search_terms, with_mentions
 from tickertone.runtime import default_setting
 from tickertone.schemas import LEXICON_ENTRY
 from tickertone.sources.starter_lexicon import starter_lexicon
@@ -18,18 +18,11 @@ from tickertone.sources.starter_lexicon import starter_lexicon
 COIN = {"coin_id": "string", "name": "string", "symbol": "string"}
 
 
-@pytest.fixture(params=["inlined", "joined"])
-def either_way(request, spark):
-    limit = str(2**20 if request.param == "inlined" else 0)
-    with default_setting(spark, INLINE_LIMIT_SETTING, limit), default_setting(spark, BROADCAST_LIMIT_SETTING, limit):
-        yield request.param
-
-
 def texts(spark, values):
     return frame(spark, {"text": "string"}, [(value,) for value in values]).coalesce(2)
 
 
-def test_each_rule_moves_the_sum_as_described(spark, either_way):
+def test_each_rule_moves_the_sum_as_described(spark):
     sums = {
         "good": 1.9,
         "the market": 0,
@@ -50,7 +43,7 @@ def test_each_rule_moves_the_sum_as_described(spark, either_way):
     expected = {text: round(total / math.sqrt(total**2 + 15), 4) for text, total in sums.items()}
     assert dict(tuples_of(scored, "text", "sentiment_compound")) == expected | {None: None, "  ": None}
     assert scored.columns == ["text", "sentiment_compound", "sentiment_label"]
-    assert ("Exchange" in plan_of(scored)) == (either_way == "joined")
+    assert "Exchange" not in plan_of(scored)
 
 
 def test_the_starter_lexicon_reads_plain_headlines(spark):
@@ -61,7 +54,7 @@ def test_the_starter_lexicon_reads_plain_headlines(spark):
     assert dict(tuples_of(scored, "text", "sentiment_label")) == tones
 
 
-def test_mentions_are_whole_words(spark, either_way):
+def test_mentions_are_whole_words(spark):
     coins = [
         ("arvo", "Arvo", "arv"),
         ("cash", "Arvo Cash", "arvc"),
@@ -83,16 +76,30 @@ def test_mentions_are_whole_words(spark, either_way):
         "Arvo\x01 \x01Cash": {"arvo"},
         "word " * 20_000 + "Lantern": {"lantern"},
     }
-    tagged = with_mentions(texts(spark, cases), F.col("text"), CoinIndex(frame(spark, COIN, coins), NEWS_TICKERS))
-    assert {text: sorted(found) for text, found in tuples_of(tagged)} == {text: sorted(cases[text]) for text in cases}
-
-
-def test_thousands_of_coins_may_share_a_word_or_a_ticker(spark):
-    coins = [(f"c{number}", f"Wrapped Coin{number} Network", "same" if number % 3 else "own") for number in range(3000)]
-    index = CoinIndex(frame(spark, COIN, coins), NEWS_TICKERS)
-    found = dict(tuples_of(with_mentions(texts(spark, ["wrapped coin7 network", "OWN"]), F.col("text"), index)))
-    assert found["wrapped coin7 network"] == ["c7"]
-    assert len(found["OWN"]) == 1000
+    listed = frame(spark, COIN, coins)
+    terms = listed.where("name != ''").select(F.flatten(F.collect_list(search_terms(F.struct("*"), NEWS_TICKERS))))
+    by_index = with_mentions(texts(spark, cases), F.col("text"), CoinIndex(listed, NEWS_TICKERS))
+    by_own_terms = texts(spark, cases).withColumn("terms", terms.scalar())
+    for tagged in (by_index, by_own_terms.select("text", mentions_among(F.col("text"), F.col("terms")))):
+        assert {text: sorted(ids) for text, ids in tuples_of(tagged)} == {text: sorted(cases[text]) for text in cases}
+
+
+def test_very_many_coins_may_share_a_word_or_a_ticker_and_texts_still_stay_in_place(spark, tmp_path):
+    names = ("concat('c', id)", "concat('Wrapped Coin', id, ' Network')", "if(id % 100 = 0, 'own', 'same')")
+    index = CoinIndex(spark.range(100_000).selectExpr(*names).toDF(*COIN), NEWS_TICKERS)
+    texts(spark, ["wrapped coin7 network", "OWN", None]).write.parquet(str(tmp_path / "texts"))
+    tagged = with_mentions(spark.read.parquet(str(tmp_path / "texts")), F.col("text"), index)
+    found = dict(tuples_of(tagged))
+    assert (found["wrapped coin7 network"], len(found["OWN"]), found[None]) == (["c7"], 1000, None)
+    assert [plan_of(tagged).count(step) for step in ("FileScan", "ExistingRDD", "Exchange")] == [1, 0, 0]
+
+
+def test_lists_beyond_their_size_checks_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_ENTRIES", 3)
+    with pytest.raises(ValueError, match="word list"):
+        with_sentiment(texts(spark, []), F.col("text"), Lexicon(frame(spark, LEXICON_ENTRY, LEXICON)))
+    with default_setting(spark, BROADCAST_LIMIT_SETTING, "10"), pytest.raises(ValueError, match="list of coins"):
+        CoinIndex(frame(spark, COIN, [("arvo", "Arvo", "arv")]), NEWS_TICKERS)
 
 
 def test_empty_dictionaries_find_nothing(spark):

@@ -11,14 +11,19 @@ BROADCAST_LIMIT_SETTING = "spark.tickertone.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored frame, measured as JSON text, is within the broadcast limit."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure ``frame``, and mark it for broadcast only if it is within the limit. It is computed twice.
+    """Compute and store ``frame`` once, and mark it for broadcast only if it is within the limit.
 
-    Anything larger is stored and marked for a sort-merge join, whose oversized partitions Spark splits at run time.
+    Anything larger is marked for a sort-merge join, whose oversized partitions Spark splits at run time.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return frame.hint("broadcast") if size <= limit else materialize(frame).hint("merge")
+    stored = materialize(frame)
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

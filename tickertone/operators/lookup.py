@@ -1,73 +1,44 @@
-"""Looking the words of each row's text up in a table, while the row stays whole."""
+"""Looking the words of each row's text up in a word list, while the row stays where it is."""
 
 import json
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.joins import broadcast_if_small
-from tickertone.runtime import materialize
-
-INLINE_LIMIT_SETTING = "spark.tickertone.maxInlineBytes"
-DEFAULT_INLINE_LIMIT = 2 * 1024 * 1024
-
-# Together these bound what is fetched in order to find out whether a dictionary can be inlined.
-_MAX_INLINE_ENTRIES = 20_000
-_MAX_INLINE_ENTRY_BYTES = 4_096
-
-Finder = Callable[[Column], Column]
+# Together these bound what is fetched. A word list doesn't grow with the data, and a language's is far smaller.
+MAX_ENTRIES = 250_000
+MAX_ENTRY_BYTES = 512
 
 
 class Dictionary:
-    """A table of a unique string ``key`` and a struct or array ``value``, for use inside array functions.
+    """A table of a unique string ``key`` and a struct ``value``, for use inside array functions.
 
-    A small dictionary travels inside the plan as a constant hash table, so using it needs no shuffle. One that
-    fails the size check is joined to the exploded words instead. Both ways give the same values.
+    It travels inside the plan as a constant hash table, so using it needs no shuffle. A table that fails the size
+    check raises ``ValueError`` when it is first used.
     """
 
     def __init__(self, entries: DataFrame):
         self._entries = entries
 
-    def with_column(self, frame: DataFrame, name: str, keys: Column, build: Callable[[Finder], Column]) -> DataFrame:
-        """Set column ``name`` to the expression that ``build`` makes from a finder.
-
-        The finder turns any element of the row's array ``keys`` into its value, or into null if there is none.
-        """
-        if self._inlined is not None:
-            return frame.withColumn(name, build(self._inlined))
-        rows = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
-        hits = (
-            rows.select("_row", F.explode(F.array_distinct(keys)).alias("key"))
-            .join(self._join_side, "key")
-            .groupBy("_row")
-            .agg(F.expr("map_from_entries(collect_list(struct(key, value))) AS _hits"))
-        )
-        column = build(lambda key: F.try_element_at("_hits", key))
-        return rows.join(hits, "_row", "left").withColumn(name, column).drop("_row", "_hits")
-
-    @cached_property
-    def _join_side(self) -> DataFrame:
-        return broadcast_if_small(self._entries)
+    def find(self, key: Column) -> Column:
+        """The key's value, or null if it has none."""
+        table, buckets = self._table
+        return F.try_element_at(F.get(table, F.pmod(F.hash(key), F.lit(buckets))), key)
 
     @cached_property
-    def _inlined(self) -> Finder | None:
-        limit = int(self._entries.sparkSession.conf.get(INLINE_LIMIT_SETTING, str(DEFAULT_INLINE_LIMIT)))
+    def _table(self) -> tuple[Column, int]:
         entries = (
             self._entries.selectExpr("hash(key) AS code", "to_json(map(key, value)) AS entry")
-            .selectExpr("code", f"if(octet_length(entry) <= {_MAX_INLINE_ENTRY_BYTES}, entry, NULL)")
-            .take(_MAX_INLINE_ENTRIES + 1)
+            .selectExpr("code", f"if(octet_length(entry) <= {MAX_ENTRY_BYTES}, entry, NULL)")
+            .take(MAX_ENTRIES + 1)
         )
-        if len(entries) > _MAX_INLINE_ENTRIES or any(entry is None for _, entry in entries):
-            return None
+        if len(entries) > MAX_ENTRIES or any(entry is None for _, entry in entries):
+            raise ValueError(f"a word list may have {MAX_ENTRIES} entries of {MAX_ENTRY_BYTES} bytes each")
 
         # Spark searches a map from its start, so the entries are dealt into many maps of about two each.
         buckets: list[dict] = [{} for _ in range(len(entries) // 2 + 1)]
         for code, entry in entries:
             buckets[code % len(buckets)].update(json.loads(entry))
-        text = json.dumps(buckets, separators=(",", ":"))
-        if len(text) > limit:
-            return None
-        table = F.from_json(F.lit(text), f"array<map<string, {self._entries.schema['value'].dataType.simpleString()}>>")
-        return lambda key: F.try_element_at(F.get(table, F.pmod(F.hash(key), F.lit(len(buckets)))), key)
+        kind = f"array<map<string, {self._entries.schema['value'].dataType.simpleString()}>>"
+        return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), kind), len(buckets)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.columns import let
 from tickertone.functions.text import has_text
-from tickertone.operators.lookup import Dictionary, Finder
+from tickertone.operators.lookup import Dictionary
 
 LABELS = ("positive", "neutral", "negative")
 
@@ -81,20 +81,20 @@ def sentiment_label(compound: Column) -> Column:
 def with_sentiment(frame: DataFrame, text: Column, lexicon: Lexicon) -> DataFrame:
     """Set ``sentiment_compound`` (-1 to 1, four places) and ``sentiment_label``; null for null or blank text."""
     return (
-        lexicon.with_column(frame, "_read", F.transform(words(text), F.lower), lambda find: _read(text, find))
+        frame.withColumn("_read", _read(text, lexicon))
         .withColumn("sentiment_compound", F.expr(_COMPOUND))
         .withColumn("sentiment_label", sentiment_label(F.col("sentiment_compound")))
         .drop("_read")
     )
 
 
-def _read(text: Column, find: Finder) -> Column:
+def _read(text: Column, lexicon: Lexicon) -> Column:
     """All that the rules need to know of a text; null if it is blank."""
 
     def describe(spelled: Column, lowered: Column) -> Column:
         return F.struct(
             spelled.alias("words"),
-            F.transform(lowered, find).alias("entries"),
+            F.transform(lowered, lexicon.find).alias("entries"),
             (F.array_position(lowered, "but") - 1).alias("but_at"),
             text.rlike(r"\p{Ll}").alias("has_lower_case"),
             (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))).alias("exclamations"),

@@ -4,16 +4,17 @@ A mention is literal text with a word boundary at each end. Texts and search ter
 marked once, which turns every test into a plain substring search: no pattern is compiled per coin.
 """
 
-from collections.abc import Callable
+import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.columns import let, named
+from tickertone.functions.columns import let
 from tickertone.functions.text import BOUNDARY, fold_case, mark_boundaries, whole_word_pattern
-from tickertone.operators.joins import with_group_totals
-from tickertone.operators.lookup import Dictionary, Finder
+from tickertone.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast
 from tickertone.runtime import materialize
 
 SEARCHABLE = "coin_id != '' AND name != '' AND symbol != ''"
@@ -40,60 +41,77 @@ def search_terms(coin: Column, rule: TickerRule) -> Column:
 
     def term(phrase: Column, any_case: bool) -> Column:
         pattern = fold_case(whole_word_pattern(phrase)) if any_case else whole_word_pattern(phrase)
-        return F.struct(coin["coin_id"].alias("coin_id"), pattern.alias("pattern"), F.lit(any_case).alias("any_case"))
+        first_piece = F.split_part(fold_case(pattern), F.lit(BOUNDARY), F.lit(2))
+        values = {"coin_id": coin["coin_id"], "pattern": pattern, "any_case": F.lit(any_case), "piece": first_piece}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
 
     symbol = coin["symbol"]
     name, ticker = term(coin["name"], True), term(symbol if rule.any_case else F.upper(symbol), rule.any_case)
     return F.when(F.length(symbol) >= rule.min_length, F.array(name, ticker)).otherwise(F.array(name))
 
 
-class CoinIndex(Dictionary):
-    """The search terms of any number of coins, each filed under its rarest word.
+class CoinIndex:
+    """The search terms of all coins, each filed under its rarest word, sent once to every executor.
 
     A text is then tested only against terms that share a word with it. Taking the rarest word keeps common
-    parts of names, such as "Wrapped" or "Network", from pulling in thousands of terms.
+    parts of names, such as "Wrapped" or "Network", from pulling in thousands of terms. The broadcast limit allows
+    about a million coins by default; a longer list raises ``ValueError``.
     """
 
     def __init__(self, coins: DataFrame, rule: TickerRule):
         distinct = materialize(coins.where(SEARCHABLE).select("coin_id", "name", "symbol").distinct())
-        pieces = distinct.select(F.explode(search_terms(F.struct("*"), rule)).alias("term")).select(
-            "term", F.explode(F.array_remove(_pieces(fold_case(F.col("term.pattern"))), "")).alias("piece")
-        )
-        super().__init__(
-            with_group_totals(pieces, ["piece"], named(uses="count(*)"), spread_by="term")
-            .groupBy("term")
-            .agg(*named(key=r"min(struct(piece NOT RLIKE r'[\p{L}\p{N}]', uses, -length(piece), piece)).piece"))
-            .groupBy("key")
-            .agg(*named(value="collect_list(term)"))
-        )
+        if not fits_broadcast(distinct):
+            raise ValueError(f"the list of coins is larger than {BROADCAST_LIMIT_SETTING} allows")
+        terms = distinct.select(F.inline(search_terms(F.struct("*"), rule))).drop("piece").toArrow()
+        coin_ids = defaultdict(list)
+        for coin_id, pattern, any_case in zip(*terms.to_pydict().values()):
+            coin_ids[pattern, any_case].append(coin_id)
+
+        uses = Counter(piece for pattern, _ in coin_ids for piece in pattern.split(BOUNDARY))
+        by_word: dict[bool, dict[str, list]] = {False: {}, True: {}}
+        for (pattern, any_case), ids in coin_ids.items():
+            rarest = min(pattern.split(BOUNDARY)[1:-1], key=lambda piece: (not re.match(r"\w", piece), uses[piece]))
+            by_word[any_case].setdefault(rarest, []).append((pattern, ids))
+        self.exact_and_folded = coins.sparkSession.sparkContext.broadcast((by_word[False], by_word[True]))
 
 
 def with_mentions(frame: DataFrame, text: Column, coins: CoinIndex) -> DataFrame:
-    """Add ``coin_ids``: the distinct coins of the index that the text mentions. Null text gives null."""
+    """Add ``coin_ids``: the distinct coins of the index that the text mentions. Null text gives null.
 
-    def from_index(find: Finder) -> Column:
-        return _mentions(text, lambda folded: F.flatten(F.array_compact(F.transform(_pieces(folded), find))))
+    Texts are searched where they are read, however many coins there are.
+    """
+    indexes = coins.exact_and_folded
 
-    return coins.with_column(frame, "coin_ids", _pieces(fold_case(mark_boundaries(text))), from_index)
+    def mentioned(*spellings: str) -> list[str]:
+        found = set()
+        for searched, index in zip(spellings, indexes.value):
+            for word in index.keys() & searched.split(BOUNDARY) if index else ():
+                found.update(*(ids for pattern, ids in index[word] if pattern in searched))
+        return sorted(found)
 
+    @F.arrow_udf("array<string>")
+    def find_coins(texts: pa.Array) -> pa.Array:
+        pairs = zip(*(spellings.to_pylist() for spellings in texts.flatten()))
+        return pa.array([None if pair[0] is None else mentioned(*pair) for pair in pairs], pa.list_(pa.string()))
 
-def mentions_among(text: Column, terms: Column) -> Column:
-    """The distinct coins that the text mentions, for rows that bring their own array of :func:`search_terms`."""
-    return _mentions(text, lambda _: terms)
+    spellings = let(mark_boundaries(text), lambda exact: F.struct(exact.alias("exact"), fold_case(exact).alias("folded")))
+    # Without this mark, a later filter on the result would be pushed down and search every text twice.
+    return frame.withColumn("coin_ids", find_coins.asNondeterministic()(spellings))
 
 
-def _pieces(marked: Column) -> Column:
-    return F.array_distinct(F.split(marked, BOUNDARY))
+def mentions_among(text: Column, terms: Column) -> Column:
+    """The distinct coins that the text mentions, for rows that bring their own array of :func:`search_terms`.
 
+    The text is searched only for the terms whose first word it holds.
+    """
 
-def _mentions(text: Column, candidates: Callable[[Column], Column]) -> Column:
     def found(marked: Column, folded: Column) -> Column:
-        def occurs(term: Column) -> Column:
-            searched, pattern = F.when(term["any_case"], folded).otherwise(marked), term["pattern"]
-            # A search that begins with a boundary stops at every word. Most terms are ruled out faster without it.
-            return F.contains(searched, F.substr(pattern, F.lit(2))) & F.contains(searched, pattern)
+        def occurs(term: Column, shared: Column) -> Column:
+            searched = F.when(term["any_case"], folded).otherwise(marked)
+            return F.array_contains(shared, term["piece"]) & F.contains(searched, term["pattern"])
 
-        return F.filter(candidates(folded), occurs)
+        pieces = F.array_intersect(F.split(folded, BOUNDARY), terms["piece"])
+        return let(pieces, lambda shared: F.filter(terms, lambda term: occurs(term, shared)))
 
-    terms = let(mark_boundaries(text), lambda marked: let(fold_case(marked), lambda folded: found(marked, folded)))
-    return F.array_distinct(terms["coin_id"])
+    hits = let(mark_boundaries(text), lambda marked: let(fold_case(marked), lambda folded: found(marked, folded)))
+    return F.array_distinct(hits["coin_id"])
