@@ -11,8 +11,9 @@ from tickertone.runtime import materialize
 
 REGULARISATION = 0.02
 LARGEST_MOVE = 0.2
+MAX_ITERATIONS = 1_000
 
-_SCORE_PLACES = 4
+_SCORE_BANDS = 10_000
 
 
 def _clipped(name: str, bound: float) -> str:
@@ -42,7 +43,10 @@ def train(days: DataFrame, path: str) -> LogisticRegressionModel | None:
     examples = _with_features(days.where("NOT held_out")).selectExpr("features", "double(went_up) AS label")
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
         return None
-    LogisticRegression(regParam=REGULARISATION).fit(examples).save(path)
+    fitted = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(examples)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the next-move model did not converge in {MAX_ITERATIONS} iterations")
+    fitted.save(path)
     return LogisticRegressionModel.load(path)
 
 
@@ -57,7 +61,7 @@ def predict(days: DataFrame, model: LogisticRegressionModel | None) -> DataFrame
 def held_out_quality(predictions: DataFrame) -> DataFrame:
     """Area under the ROC curve for the model and for ranking by summed sentiment, and the model's squared error.
 
-    Scores are tallied to four places, so that the ranking passes over a bounded histogram, not over the days.
+    The area is exact. Days are ranked within narrow bands of scores, and only the bands are ranked in one task.
     """
     sentiment = "tanh(coalesce(news_sentiment_avg, 0) + coalesce(reddit_sentiment_avg, 0))"
     error = "power(up_probability - int(went_up), 2)"
@@ -65,14 +69,17 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
     return (
         predictions.where("held_out")
         .selectExpr("went_up", rankings)
-        .groupBy("ranking", *named(score=f"round(score, {_SCORE_PLACES})"))
+        .groupBy("ranking", "score", *named(band=f"floor(score * {_SCORE_BANDS})"))
         .agg(*named(ups="double(count_if(went_up))", downs="double(count_if(NOT went_up))", error="sum(error)"))
-        .withColumn("outranked", F.expr("sum(downs) OVER (PARTITION BY ranking ORDER BY score) - downs / 2"))
+        .withColumn("outranked", F.expr("sum(downs) OVER (PARTITION BY ranking, band ORDER BY score) - downs / 2"))
+        .groupBy("ranking", "band")
+        .agg(*named(wins="sum(ups * outranked)", ups="sum(ups)", downs="sum(downs)", error="sum(error)"))
+        .withColumn("outranked", F.expr("sum(downs) OVER (PARTITION BY ranking ORDER BY band) - downs"))
         .groupBy("ranking")
         .agg(
             *named(
                 days="bigint(sum(ups + downs))",
-                roc_area="try_divide(sum(ups * outranked), sum(ups) * sum(downs))",
+                roc_area="try_divide(sum(wins + ups * outranked), sum(ups) * sum(downs))",
                 mean_squared_error="sum(error) / sum(ups + downs)",
             )
         )
