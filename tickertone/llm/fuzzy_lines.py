@@ -22,6 +22,9 @@ TILE_SIDE = 500
 # Normalised lines count as equal if their SimHash and a 64-bit hash of their word sequence both are.
 _VARIANT = ["fingerprint", "digest"]
 
+# The votes of a shorter line can't overflow 16-bit counters, which are faster and give the same fingerprint.
+_LONG_LINE_BYTES = 2**14
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -91,7 +94,7 @@ def repeated_lines(
 
         firsts = variants.where("copies > 1").select(*_VARIANT, F.col("line").alias("first"))
         copies = HotKeys.among(variants, _VARIANT, "copies").join(occurrences, firsts, _VARIANT, ["line"])
-        suspects = keep(_with_spelling(_near_another(variants, match), texts))
+        suspects = keep(_with_spelling(_near_another(variants, match, keep), texts))
         near_copies = _later_variants(suspects, match, keep)
         return store(copies.where("line != first").select("line").union(near_copies).select("line.*"))
 
@@ -102,18 +105,27 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     Each distinct word votes on the bits of its XXH64 with its length as weight. Counting repeats, or short words in
     full, would let the most common words of a language give all long lines the same fingerprint.
     """
+    split = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    long = F.octet_length("text") >= _LONG_LINE_BYTES
+    usual_lines = texts.select("doc_id", "text_hash", split).where(~long)
+    long_lines = texts.where(long).select("doc_id", "text_hash", split).where(long)
+    return _simhashed(usual_lines, counter_bits=16).union(_simhashed(long_lines, counter_bits=32))
+
+
+def _simhashed(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """Tally the 64 bits in counters that lie side by side in a few sums, and take all majorities of a sum at once."""
     place = ["doc_id", "text_hash", "line_no"]
-    lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     worded = lines.select(*place, _words(F.col("text")).alias("words")).withColumn("digest", F.xxhash64("words"))
     features = worded.select(*place, "digest", F.explode(F.array_distinct("words")).alias("word"))
-    votes = features.selectExpr(*place, "digest", "xxhash64(word) AS hash", "octet_length(word) AS weight")
-
-    # One sum tallies two bits, in its lower and its upper half. No line is long enough to overflow a half.
-    halves = (1 << 32) + 1
-    tallies = [F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {halves}) * weight) AS t{bit}") for bit in range(32)]
-    bits = [f"t{bit} & {(1 << 32) - 1}" for bit in range(32)] + [f"shiftright(t{bit}, 32)" for bit in range(32)]
-    majority = " | ".join(f"shiftleft(bigint(({tally}) > half), {bit})" for bit, tally in enumerate(bits))
-    counted = votes.groupBy(*place, "digest").agg(F.expr("sum(weight) DIV 2 AS half"), *tallies)
+    votes = features.selectExpr(*place, "digest", "xxhash64(word) AS hash", "coalesce(octet_length(word), 0) AS weight")
+
+    bits, ones = range(counter_bits), sum(1 << first for first in range(0, 64, counter_bits))
+    tallies = [F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {ones}) * weight) AS t{bit}") for bit in bits]
+    # With this bias added, a counter reaches its flag bit exactly if it holds more than half of the weight.
+    flag = counter_bits - 2
+    bias = F.expr(f"({(1 << flag) - 1} - sum(weight) DIV 2) * {ones} AS bias")
+    majority = " | ".join(f"shiftleft(shiftright(t{bit} + bias, {flag}) & {ones}, {bit})" for bit in bits)
+    counted = votes.groupBy(*place, "digest").agg(bias, *tallies)
     return counted.select(F.struct(*place).alias("line"), F.expr(majority).alias("fingerprint"), "digest")
 
 
@@ -125,33 +137,38 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _in_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """One row per line and choice of blocks, with a ``key`` for the line's bits in those blocks."""
-    signed = [mask - (mask >> 63 << 64) for mask in match.masks()]
-    keys = ", ".join(f"xxhash64({choice}, fingerprint & {mask}L)" for choice, mask in enumerate(signed))
-    return lines.selectExpr("*", f"explode(array({keys})) AS key")
+def _with_masks(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """One row per line and choice of blocks, whose bits are in ``mask``."""
+    signed = ", ".join(f"{mask - (mask >> 63 << 64)}L" for mask in match.masks())
+    return lines.selectExpr("*", f"explode(array({signed})) AS mask")
 
 
-def _close(match: LineMatch) -> str:
-    return f"bit_count(fingerprint ^ other_fingerprint) <= {match.max_bits}"
+def _key(side: str = "") -> str:
+    return f"xxhash64({side}mask, {side}fingerprint & {side}mask)"
+
+
+def _in_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
+    return _with_masks(lines, match).withColumn("key", F.expr(_key())).drop("mask")
 
 
 def _as_other(frame: DataFrame, *shared: str) -> DataFrame:
     return frame.toDF(*(name if name in shared else f"other_{name}" for name in frame.columns))
 
 
-def _near_another(variants: DataFrame, match: LineMatch) -> DataFrame:
+def _near_another(variants: DataFrame, match: LineMatch, keep: Keep) -> DataFrame:
     """The variants that may have a link, so that only their words need to be fetched.
 
     The semi join stops at a line's first partner. The members of the fullest buckets all go on without that test.
     """
-    members = _in_buckets(variants.select(*_VARIANT), match)
-    fullest = members.freqItems(["key"], support=0.001).first()[0]
-    crowded = F.expr(f"key IN ({', '.join(f'{key}L' for key in fullest)})" if fullest else "false")
+    members = _with_masks(variants.select("fingerprint"), match)
+    fullest = members.selectExpr(f"{_key()} AS key").freqItems(["key"], support=0.001).first()[0]
+    crowded = F.expr(f"{_key()} IN ({', '.join(f'{key}L' for key in fullest)})" if fullest else "false")
     sparse = members.where(~crowded)
-    partnered = F.expr(f"key = other_key AND digest != other_digest AND {_close(match)}")
-    found = sparse.join(_as_other(sparse), partnered, "left_semi").union(members.where(crowded))
-    return variants.join(found.select(*_VARIANT).distinct(), _VARIANT, "left_semi")
+    near = f"{_key('a.')} = {_key('b.')} AND bit_count(a.fingerprint ^ b.fingerprint) BETWEEN 1 AND {match.max_bits}"
+    partnered = sparse.alias("a").join(sparse.alias("b"), F.expr(near), "left_semi").union(members.where(crowded))
+    shared = keep(variants.groupBy("fingerprint").count().where("count > 1"))
+    found = partnered.select("fingerprint").union(shared.select("fingerprint")).distinct()
+    return keep(HotKeys.among(shared, ["fingerprint"], "count").join(variants, found, ["fingerprint"], ["digest"]))
 
 
 def _with_spelling(variants: DataFrame, texts: DataFrame) -> DataFrame:
@@ -188,7 +205,8 @@ def _later_variants(suspects: DataFrame, match: LineMatch, keep: Keep) -> DataFr
     full, busy = HotKeys.among(buckets, ["key"], "members"), HotKeys.among(buckets, ["line"], "members")
     longer = "greatest(size, other_size)"
     allowed = f"int({longer} - ceil({longer} * {match.min_similarity:.9f}BD))"
-    plausible = f"{_close(match)} AND abs(size - other_size) <= {allowed}"
+    close = f"bit_count(fingerprint ^ other_fingerprint) <= {match.max_bits}"
+    plausible = f"{close} AND abs(size - other_size) <= {allowed}"
 
     def verified(pairs: DataFrame) -> DataFrame:
         spellings = suspects.select("line", "size", "spelling")
