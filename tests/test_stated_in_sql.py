@@ -44,6 +44,8 @@ QUERIES = {
     "feed_hit_rate": studies.feed_hit_rate,
     "news_price_impact": studies.news_price_impact,
     "market_overview_daily": studies.market_overview_daily,
+    "sentiment_backtest": studies.sentiment_backtest,
+    "coin_market_beta": studies.coin_market_beta,
     "post_engagement_growth": community.post_engagement_growth,
     "coin_co_mentions": community.coin_co_mentions,
     "story_clusters": community.story_clusters,

@@ -5,7 +5,7 @@ Windows here run over one coin's days. The calendar bounds those, however much i
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
@@ -14,6 +14,7 @@ from tickertone.operators.frames import stack
 from tickertone.operators.timelines import as_of_join
 from tickertone.plans.quality import MAX_PLAUSIBLE_PRICE
 from tickertone.plans.silver import SILVER
+from tickertone.runtime import materialize
 
 _NOISE = 1e-9
 """Differences below this come from floating-point arithmetic, not from the data."""
@@ -248,5 +249,57 @@ def sentiment_as_known(bronze_news: DataFrame, bronze_posts: DataFrame) -> DataF
     )
 
 
+def sentiment_backtest(prices: DataFrame, known: DataFrame, min_sentiment: float = 0.05) -> DataFrame:
+    """Day by day, hold the priced coins whose news, as known by then, is positive, beside holding all of them.
+
+    ``known`` is :func:`sentiment_as_known`. A missing next return counts as 0, so later prices never decide what is
+    held. There are no costs. The running values are taken over one row per day.
+    """
+    held, move = f"known_news_sentiment >= {min_sentiment - _NOISE}D", "coalesce(next_return, 0)"
+    so_far = "OVER (ORDER BY market_date)"
+    return (
+        with_returns(prices)
+        .where("valid_close IS NOT NULL")
+        .join(known.select("coin_id", "market_date", "known_news_sentiment"), ["coin_id", "market_date"], "left")
+        .groupBy("market_date")
+        .agg(
+            *named(
+                priced_coins="count(*)",
+                held_coins=f"count_if({held})",
+                strategy_return=f"coalesce(avg({move}) FILTER (WHERE {held}), 0)",
+                benchmark_return=f"avg({move})",
+            )
+        )
+        .withColumns(
+            {
+                f"{side}_value": F.product(1 + F.col(f"{side}_return")).over(Window.orderBy("market_date"))
+                for side in ("strategy", "benchmark")
+            }
+        )
+        .withColumn("drawdown", F.expr(f"1 - strategy_value / greatest(1, max(strategy_value) {so_far})"))
+    )
+
+
+def market_beta(prices: DataFrame, min_pairs: int = 3) -> DataFrame:
+    """Per coin, the least-squares line of its daily return on the market's, which is weighted by yesterday's caps."""
+    weighted = with_returns(prices).withColumn("weight", F.expr(f"max(market_cap_usd) {_days(-1, -1)}"))
+    moves = materialize(weighted.where("return_1d IS NOT NULL").select("coin_id", "market_date", "return_1d", "weight"))
+    market = moves.where("weight > 0").groupBy("market_date").agg(*named(market="sum(weight * return_1d) / sum(weight)"))
+    defined = f"count(*) >= {min_pairs} AND max(market) - min(market) > {_NOISE}"
+    varies = f"max(return_1d) - min(return_1d) > {_NOISE}"
+    return (
+        moves.join(F.broadcast(market), "market_date")  # One row per day.
+        .groupBy("coin_id")
+        .agg(
+            *named(
+                pairs="count(*)",
+                beta=f"if({defined}, regr_slope(return_1d, market), NULL)",
+                alpha=f"if({defined}, regr_intercept(return_1d, market), NULL)",
+                r_squared=f"if({defined} AND {varies}, least(regr_r2(return_1d, market), 1), NULL)",
+            )
+        )
+    )
+
+
 def _ingest_day() -> Column:
     return utc_day(F.col("ingested_at"))

@@ -53,3 +53,14 @@ def market_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's daily size, breadth, leading coin and news mood."""
     space = Workspace(spark, data_dir)
     return studies.market_overview(gold.daily_prices(space.snapshots), gold.market_sentiment_fact(space.articles))
+
+
+def sentiment_backtest(spark: SparkSession, data_dir: str, min_sentiment: float = 0.05) -> DataFrame:
+    """The growth and losses from holding the coins with positive news each day, beside those from holding all."""
+    prices = gold.daily_prices(Workspace(spark, data_dir).snapshots)
+    return studies.sentiment_backtest(prices, sentiment_as_known(spark, data_dir), min_sentiment)
+
+
+def coin_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each coin's daily move only follows the market."""
+    return studies.market_beta(gold.daily_prices(Workspace(spark, data_dir).snapshots))
