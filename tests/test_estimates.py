@@ -4,11 +4,12 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force as brute
 from tests.odd_tables import LEXICON
-from tests.support import assert_same_rows, frame, rows_of, tuples_of
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, tuples_of
 from tickertone.models import next_move, tone
 from tickertone.models.regression import least_squares
 from tickertone.operators.sentiment import LABELS, Lexicon
@@ -132,17 +133,46 @@ def test_tone_model_with_next_to_nothing_to_learn(spark, tmp_path, only_tone):
     assert sorted(tuples_of(predicted, "headline_id", "predicted_tone")) == expected
 
 
-def test_rescoring_changes_the_sentiment_but_not_the_counts(spark, sample):
-    def by_day(rows):
-        return {(row["coin_id"], row["market_date"]): row for row in rows if row["news_articles"] + row["reddit_posts"]}
-
-    stored = by_day(sample.stated("fct_coin_daily"))
-    rescored = rows_of(learning.model_sentiment_daily(spark, sample.folder))
-    counts = ["coin_id", "market_date", "news_articles", "reddit_posts"]
-    assert_same_rows(*([brute.only(row, counts) for row in rows] for rows in (rescored, stored.values())))
-    pairs = [(row["news_sentiment_avg"], stored[key]["news_sentiment_avg"]) for key, row in by_day(rescored).items()]
-    new, old = np.array([pair for pair in pairs if None not in pair]).T
-    assert np.abs(new).max() <= 1 and 0.2 < np.corrcoef(new, old)[0, 1] < 1
+def test_a_fit_that_does_not_converge_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tone, "MAX_ITERATIONS", 2)
+    rows = frame(spark, LABELLED_HEADLINE, [(1, "good day", None, "positive"), (2, "bad day", None, "negative")])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        tone.ToneModel.train(tone.with_terms(rows, Lexicon(frame(spark, LEXICON_ENTRY, LEXICON))), str(tmp_path / "model"))
+
+
+def test_a_rerun_with_other_held_out_labels_predicts_the_same(spark, open_tables, tmp_path):
+    small = open_tables("sf0.001")
+    first = rows_of(learning.headline_tone_model(spark, small.folder))
+    held_out = {row["headline_id"] for row in first if row["held_out"]}
+    changed = [row | {"tone": "negative"} if row["headline_id"] in held_out else row for row in small["headline_labels"]]
+    pq.write_table(arrow_table(LABELLED_HEADLINE, changed), tmp_path / "headline_labels.parquet")
+    pq.write_table(arrow_table(LEXICON_ENTRY, small["sentiment_lexicon"]), tmp_path / "sentiment_lexicon.parquet")
+    assert held_out
+    assert_same_rows(learning.headline_tone_model(spark, str(tmp_path)), first)
+
+
+def test_rescored_days_are_the_means_of_their_titles_scores(spark, open_tables, tmp_path):
+    small, path = open_tables("sf0.001"), str(tmp_path / "model")
+    lexicon = Lexicon(frame(spark, LEXICON_ENTRY, small["sentiment_lexicon"]))
+    model = tone.ToneModel.train(tone.with_terms(frame(spark, LABELLED_HEADLINE, small["headline_labels"]), lexicon), path)
+    titles = frame(spark, {"title": "string"}, {(row["title"],) for row in small["raw_news"] + small["raw_posts"]})
+    scores = {
+        row["title"]: {"sentiment_compound": row["tone_score"], "sentiment_label": row["predicted_tone"]}
+        for row in rows_of(model.predict(tone.with_terms(titles, lexicon)))
+    }
+    bronze = {name: [row | scores[row["title"]] for row in small[name]] for name in ("raw_news", "raw_posts")}
+    expected = [day for day in small.stated("fct_coin_daily", **bronze) if day["news_articles"] + day["reddit_posts"]]
+    rescored = learning.model_sentiment_daily(spark, small.folder, path)
+    assert_same_rows(rescored, [brute.only(day, rescored.columns) for day in expected])
+
+
+def test_the_roc_area_tells_very_close_scores_apart(spark):
+    chance = np.random.default_rng(0)
+    scores, outcomes = (0.5 + chance.integers(0, 400, 300) * 1e-6).tolist(), (chance.random(300) < 0.5).tolist()
+    days = frame(spark, {"up_probability": "double", "went_up": "boolean"}, zip(scores, outcomes))
+    days = days.selectExpr("*", "true AS held_out", "0D AS news_sentiment_avg", "0D AS reddit_sentiment_avg")
+    areas = dict(tuples_of(next_move.held_out_quality(days), "ranking", "roc_area"))
+    assert areas["model"] == pytest.approx(roc_area(scores, outcomes), abs=1e-12)
 
 
 def test_next_move_model_keeps_up_with_sentiment_on_held_out_days(spark, sample):

@@ -77,7 +77,9 @@ def test_components_join_up_across_tasks(spark):
     assert all(node[:4] == component[:4] for node, component in found)
 
 
-def test_pagerank_meets_its_tolerance_on_a_slowly_mixing_graph(spark):
+@pytest.mark.parametrize("hub_degree", [10, 1000])
+def test_pagerank_meets_its_tolerance_on_a_slowly_mixing_graph(spark, monkeypatch, hub_degree):
+    monkeypatch.setattr("tickertone.operators.pagerank._HUB_DEGREE", hub_degree)
     edges = [(node, node + 1, 1 + node % 3) for node in range(30)] + [(0, node, 500) for node in range(31, 60)]
     edges.append((60, 61, 1))
     weights = np.zeros((62, 62))
