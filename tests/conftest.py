@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 from tickertone.runtime import SESSION_SETTINGS
-from tickertone.sources.files import Folder
 from tickertone.sources.landing import LandingZone
+from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 
 BUILT = "built"
@@ -52,6 +52,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def open_tables(tmp_path_factory):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     built = write_odd_tables(tmp_path_factory.mktemp("odd-tables"))
     return lambda name: Tables(built if name == BUILT else Path(os.environ["TEST_DATA_DIR"], name))
 
@@ -82,15 +84,15 @@ def stop_after(monkeypatch):
 
     @contextmanager
     def stopping(finished_writes):
-        writes, create_text = count(), Folder.create_text
+        writes, publish = count(), Table._publish
 
-        def create_or_stop(folder, name, text):
+        def publish_or_stop(table, staged, target):
             if next(writes) >= finished_writes:
                 raise OSError("made-up stop")
-            create_text(folder, name, text)
+            publish(table, staged, target)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-            patch.setattr(Folder, "create_text", create_or_stop)
+            patch.setattr(Table, "_publish", publish_or_stop)
             yield
 
     return stopping

@@ -90,6 +90,9 @@ class Tables:
                 if table in statement:
                     rows = replaced_tables.get(table)
                     connection.register(table, self._arrow(table) if rows is None else arrow_table(fields, rows))
+            for path in Path(self.folder).glob("*.parquet"):
+                if path.stem not in INPUT_TABLES and f"FROM {path.stem}" in statement:
+                    connection.register(path.stem, self._arrow(path.stem))
             return connection.sql(statement).to_arrow_table().to_pylist()
 
     def _arrow(self, name):

@@ -1,13 +1,16 @@
 """Full builds, merges and streams all arrive at the tables that SQL states for the same bronze rows."""
 
+from datetime import UTC, date, datetime, time
+
 import pytest
 
 from tests import brute_force as brute
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 from tickertone.plans.build import INPUTS
 from tickertone.plans.silver import SILVER
-from tickertone.queries import layers, streams
+from tickertone.queries import layers, streams, workspace
 from tickertone.schemas import RECORD_ID, SOURCES
+from tickertone.sources.warehouse import LAYERS, LAYOUTS
 
 
 def loaded_bronze(tables):
@@ -59,6 +62,27 @@ def test_gold_restatement(spark, odd_tables):
     assert_same_rows(layers.gold_restatement(spark, odd_tables.folder), expected)
 
 
+def test_incremental_update_ends_at_the_full_build_in_all_derived_tables(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "scratch_folder", lambda *_: str(tmp_path))
+    listing, bronze = rows_of(layers.incremental_update(spark, odd_tables.folder)), loaded_bronze(odd_tables)
+    for name in (*LAYERS["silver"], *LAYERS["gold"]):
+        expected, (fields, time_column) = odd_tables.stated(name, **bronze), LAYOUTS[name]
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/warehouse/{name}").select(*fields).drop("_built_at"), expected)
+        times = (row[time_column or "first_seen_at"] for row in expected)
+        times = [{"record_at": datetime.combine(at, time(), UTC) if type(at) is date else at} for at in times]
+        assert_same_rows([brute.only(row, ["record_at"]) for row in listing if row["table_name"] == name], times)
+
+
+def test_warehouse_catalog(spark, odd_tables):
+    bronze, expected = loaded_bronze(odd_tables), []
+    for layer, name in ((layer, name) for layer in LAYERS for name in LAYERS[layer]):
+        rows = bronze[name] if name in bronze else odd_tables.stated(name, **bronze)
+        for column, kind in LAYOUTS[name][0].items():
+            counts = {"table_rows": len(rows), "null_rows": sum(row.get(column, "a clock time") is None for row in rows)}
+            expected.append({"layer": layer, "table_name": name, "column_name": column, "data_type": kind} | counts)
+    assert_same_rows(layers.warehouse_catalog(spark, odd_tables.folder), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [

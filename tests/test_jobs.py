@@ -11,6 +11,7 @@ from tickertone.plans import build, incremental
 from tickertone.plans.extract import StoredResponses, extract
 from tickertone.plans.silver import SILVER
 from tickertone.schemas import MARKET_RESPONSE, RECORDS
+from tickertone.sources.dataset import read_input
 from tickertone.sources.warehouse import ARTICLES, COIN_DAYS, COINS, FEED_DAYS, POSTS, SNAPSHOTS, Warehouse
 
 QUOTES = json.dumps([{"id": "arvo", "name": "Arvo", "symbol": "arv"}])
@@ -70,22 +71,22 @@ def test_a_failed_check_stops_only_what_depends_on_it(spark, warehouse):
     assert tuples_of(warehouse.read(COIN_DAYS), "close_price_usd") == [(10.0,)]
 
 
-def test_a_merge_rewrites_only_the_periods_of_replaced_rows(spark, warehouse):
+def test_a_merge_rewrites_only_the_days_of_replaced_rows(spark, warehouse):
     def merge(*sightings):
         rows = [{"article_id": article_id, "_ingested_at": noon(day)} for article_id, day in sightings]
-        table = warehouse.table(ARTICLES)
-        SILVER["news"].merge(table, bronze_frame(spark, "news", rows))
-        return table.periods_changed_since(table.version - 1)
+        before = set(warehouse.read(ARTICLES).inputFiles())
+        SILVER["news"].merge(warehouse.table(ARTICLES), bronze_frame(spark, "news", rows))
+        return {file.split("day=")[1][:10] for file in before ^ set(warehouse.read(ARTICLES).inputFiles())}
 
     merge(("kept", 6), ("moved", 13))
-    assert merge(("kept", 27), ("new", 27)) == {"2026-01-26"}
-    assert merge(("moved", 1)) == {"2025-12-29", "2026-01-12"}
+    assert merge(("kept", 27), ("new", 27)) == {"2026-01-27"}
+    assert merge(("moved", 1)) == {"2026-01-01", "2026-01-13"}
     merge(("moved", 1))
     stored = sorted((row["article_id"], row["event_at"].day) for row in rows_of(warehouse.read(ARTICLES)))
     assert stored == [("kept", 6), ("moved", 1), ("new", 27)]
 
 
-def test_a_restatement_reaches_beyond_the_changed_periods_even_after_a_stop(zone, warehouse, stop_after):
+def test_a_restatement_reaches_beyond_the_changed_days_even_after_a_stop(zone, warehouse, stop_after):
     history = [quote(day, price) for day, price in {1: 5.0, 2: 10.0, 13: 20.0, 20: 30.0, 21: 60.0}.items()]
     land(zone, "markets", 1, [*history, quote(1, 1.0, "elan", "Old"), quote(2, 2.0, "elan", "Old")])
     land(zone, "posts", 1, [{"post_id": "p", "coin_id": "arvo", "created_utc": noon(14)}])
@@ -113,10 +114,57 @@ def test_a_restatement_reaches_beyond_the_changed_periods_even_after_a_stop(zone
         assert_same_rows(rows, warehouse.read(name).drop("_built_at"))
 
 
+def test_an_update_follows_the_forum_switch_and_otherwise_rewrites_nothing(zone, warehouse):
+    def forum_posts(with_posts):
+        incremental.update_tables(zone, warehouse, with_posts)
+        return tuples_of(warehouse.read(COIN_DAYS), "reddit_posts")
+
+    land(zone, "markets", 1, [quote(1, 5.0)])
+    land(zone, "posts", 1, [{"post_id": "p", "coin_id": "arvo", "created_utc": noon(1)}])
+    assert [forum_posts(switch) for switch in (True, False, True)] == [[(1,)], [(0,)], [(1,)]]
+    files = [warehouse.read(name).inputFiles() for name in build.INPUTS]
+    assert incremental.update_tables(zone, warehouse).isEmpty()
+    assert [warehouse.read(name).inputFiles() for name in build.INPUTS] == files
+
+
+def test_a_refresh_builds_even_if_the_market_table_is_unreadable(spark, zone, warehouse, tmp_path):
+    land(zone, "markets", 1, [quote(1, 5.0)])
+    land(zone, "posts", 1, [{"post_id": "p", "coin_id": "arvo", "created_utc": noon(1)}])
+    (tmp_path / "market_payloads.parquet").write_text("made-up damage")
+    responses = StoredResponses(read_input(spark, str(tmp_path), "market_payloads"))
+    result = build.refresh(responses, None, zone, warehouse, ["news"])
+    assert set(result.runs.errors) == {"news"}
+    summary = [("markets", 0, 0, 0, 1, 1), ("news", 0, 0, 0, 1, 0), ("posts", 0, 0, 0, 1, 1)]
+    assert sorted(tuples_of(result.summary())) == summary
+
+
+def test_each_call_reports_only_its_own_runs(spark, zone):
+    stored = [("20260115T000000Z", 503, None), ("20260115T060000Z", 200, QUOTES), ("20260115T120000Z", 200, "{")]
+
+    def call(runs):
+        extraction = extract(StoredResponses(frame(spark, MARKET_RESPONSE, stored[:runs])), None, zone, ["markets"])
+        new = extraction.report_new_runs(zone.run_log)
+        return new.succeeded, tuples_of(new.outcomes, "outcome", "records")
+
+    expected = [(False, [("aborted", 0)]), (True, [("landed", 1)]), (True, []), (False, [("aborted", 0)])]
+    assert [call(runs) for runs in (1, 2, 2, 3)] == expected
+
+
+def test_published_names_show_each_rebuild_to_other_sessions(spark, zone, warehouse):
+    build.rebuild_tables(zone, warehouse)
+    assert cli.main(["publish", "--warehouse", warehouse.root, "--schemas", "made_up_1", "made_up_2", "made_up_3"]) == 0
+    analyst, closes = spark.newSession(), "SELECT market_date, close_price_usd FROM made_up_3.fct_coin_daily"
+    assert analyst.sql(closes).isEmpty()
+    land(zone, "markets", 1, [quote(1, 5.0)])
+    build.rebuild_tables(zone, warehouse)
+    assert tuples_of(analyst.sql(closes)) == [(date(2026, 1, 1), 5.0)]
+
+
 def test_the_command_line_goes_from_responses_to_answers(spark, odd_tables, tmp_path, capsys):
     landing, warehouse = (["--" + name, str(tmp_path / name)] for name in ("landing", "warehouse"))
     extraction = ["extract", "--inputs", odd_tables.folder, *landing, "--sources", "markets", "news", "--recover-feeds"]
     assert cli.main(extraction) == 1, "some stored runs are unusable"
+    assert cli.main(extraction) == 0, "they have been reported"
     cli.main(["update", *landing, *warehouse, "--without-posts"])
     assert cli.main(["sql", *warehouse, "SELECT concat(count(*), ' checks') FROM quality_report"]) == 0
     assert cli.main(["report", *warehouse]) == 0

@@ -1,18 +1,21 @@
 """Tables, the landing zone and the bronze load: atomic writes, immutability, and recovery from a stop."""
 
 import json
+import re
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, tuples_of
+from tests.support import assert_same_rows, frame, plan_of, tuples_of
 from tickertone.plans.bronze import load_bronze, loaded_files
 from tickertone.runtime import default_setting
 from tickertone.schemas import ARTICLE_RECORD, LANDED, LANDING_LINE
+from tickertone.sources.files import Folder
 from tickertone.sources.landing import RunAlreadyLanded
-from tickertone.sources.table import UNDATED, ConcurrentWriteError, Table
+from tickertone.sources.table import UNDATED, DayTable, Table
 
 NOW = datetime(2026, 9, 27, 10, tzinfo=UTC)
 DAILY = {"day": "date", "value": "int"}
@@ -26,37 +29,58 @@ def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("[!.]*") if path.is_file()}
 
 
-def test_periods_are_replaced_alone(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "odd [name]"), DAILY, "day")
-    table.replace(frame(spark, DAILY, [(date(2026, 1, 4), 1), (date(2026, 1, 5), 2), (None, 3)]))
-    table.write(frame(spark, DAILY, [(date(2026, 1, 11), 4)]), replacing={"2026-01-05", UNDATED})
+@pytest.fixture
+def daily(spark, tmp_path):
+    table = DayTable(Folder(spark, str(tmp_path / "odd [name]")), "daily", DAILY, time_column="day")
+    table.replace(frame(spark, DAILY, [(date(1969, 12, 31), 1), (date(2026, 1, 5), 2), (None, 3)]))
+    return table
 
-    reopened = Table(spark, str(tmp_path / "odd [name]"), DAILY, "day")
-    assert sorted(tuples_of(reopened.read(), "value")) == [(1,), (4,)]
-    assert reopened.periods_changed_since(1) == {"2026-01-05", UNDATED}
-    assert tuples_of(reopened.read_added_since(1), "value") == [(4,)]
-    assert len(reopened.unused_folders()) == 2
 
+def replace_some_days(table):
+    rows = frame(table.spark, DAILY, [(date(2026, 1, 5), 4), (date(2026, 1, 11), 5)])
+    table.replace_days(rows, {"2026-01-05", "2026-01-11", UNDATED})
 
-def test_only_a_full_replacement_changes_the_length_of_periods(spark, tmp_path):
-    rows = frame(spark, DAILY, [(date(1969, 12, 31), 1), (date(1970, 1, 1), 2)])
-    Table(spark, str(tmp_path), DAILY, "day").replace(rows)
-    daily = Table(spark, str(tmp_path), DAILY, "day", period_days=1)
-    assert daily.periods == {"1969-12-29"}
-    with pytest.raises(ValueError, match="periods of 7 days"):
-        daily.append(rows)
-    daily.replace(daily.read())
-    assert daily.periods == {"1969-12-31", "1970-01-01"}
 
+def test_days_are_replaced_alone(daily):
+    untouched = daily.read_days({"1969-12-31"}).inputFiles()
+    replace_some_days(daily)
+    assert sorted(tuples_of(daily.read())) == [(date(1969, 12, 31), 1), (date(2026, 1, 5), 4), (date(2026, 1, 11), 5)]
+    assert daily.days == {"1969-12-31", "2026-01-05", "2026-01-11"}
+    assert daily.read_days({"1969-12-31"}).inputFiles() == untouched
 
-def test_a_failed_or_overtaken_write_changes_nothing(spark, tmp_path):
-    first, second = (Table(spark, str(tmp_path), DAILY) for _ in range(2))
-    first.replace(frame(spark, DAILY, [(None, 1)]))
-    with pytest.raises(ConcurrentWriteError):
-        second.append(frame(spark, DAILY, [(None, 2)]))
+
+@pytest.mark.parametrize("finished_renames", range(6))
+def test_a_stop_at_any_rename_leaves_the_old_days_or_all_the_new(daily, monkeypatch, finished_renames):
+    renames, move = count(), Folder.move
+
+    def move_or_stop(*arguments):
+        if next(renames) >= finished_renames:
+            raise OSError("made-up stop")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(Folder, "move", move_or_stop)
+        replace_some_days(daily)
+    daily.settle()
+    assert sorted(value for _, value in tuples_of(daily.read())) == ([1, 4, 5] if finished_renames else [1, 2, 3])
+
+
+def test_any_reader_sees_exactly_the_current_rows_and_can_prune_days(spark, tmp_path):
+    table = DayTable(Folder(spark, str(tmp_path)), "daily", DAILY, time_column="day")
+    for rows in ([(date(2026, 1, 4), 1)], [], [(date(2026, 1, 5), 2), (date(2026, 1, 6), 3)]):
+        table.replace(frame(spark, DAILY, rows))
+        assert sorted(tuples_of(spark.read.parquet(table.path), *DAILY)) == rows
+    assert re.search(r"PartitionFilters: \[[^\]]*2026-01-05", plan_of(table.read().where("day = '2026-01-05'")))
+    table.replace_days(frame(spark, DAILY, []), table.days)
+    assert spark.read.parquet(table.path).isEmpty()
+
+
+def test_a_failed_write_changes_nothing(spark, tmp_path):
+    table = Table(Folder(spark, str(tmp_path)), "plain", DAILY)
+    table.replace(frame(spark, DAILY, [(None, 1)]))
     with pytest.raises(Exception, match="made-up failure"):
-        first.replace(first.read().withColumn("value", F.raise_error("made-up failure").cast("int")))
-    assert tuples_of(Table(spark, str(tmp_path), DAILY).read()) == [(None, 1)]
+        table.replace(table.read().withColumn("value", F.raise_error("made-up failure").cast("int")))
+    assert tuples_of(table.read()) == [(None, 1)]
 
 
 def test_a_run_lands_stamped_and_survives_the_trip(spark, zone, tmp_path):
@@ -90,7 +114,7 @@ def test_a_large_file_is_restored_in_parts_under_its_own_name(spark, zone, tmp_p
     assert sorted(found) == sorted((str(number), path, NOW) for number in range(2000))
 
 
-def test_archiving_a_restored_zone_gives_the_archive_back(spark, zone):
+def test_archiving_a_restored_zone_gives_the_archive_back(spark, zone, tmp_path):
     files = [
         ("news/2026-09-27/news_20260927T100000Z.json", NOW.replace(microsecond=123_000)),
         ("news/2026-09-27/news_20260927T160000Z.json", NOW.replace(microsecond=123_456)),
@@ -100,6 +124,7 @@ def test_archiving_a_restored_zone_gives_the_archive_back(spark, zone):
     zone.restore(lines)
     with default_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         assert_same_rows(zone.archive(), lines)
+    assert all((tmp_path / "landing zone" / path).is_dir() for path, _ in files)
 
 
 def test_a_source_without_files_is_empty(zone, warehouse):
@@ -113,7 +138,7 @@ def test_a_stopped_load_resumes_without_repair(spark, zone, warehouse, stop_afte
     paths = [zone.write_run("news", articles(spark, "a", None), NOW + timedelta(hours=hours)) for hours in (0, 6)]
     with stop_after(finished_writes):
         load_bronze(zone, warehouse, "news", deliveries_per_write=1)
-    assert len(warehouse.bronze("news").unused_folders()) == 1
+    assert warehouse.bronze("news").read().count() == 2 * finished_writes
 
     assert load_bronze(zone, warehouse, "news")
     assert not load_bronze(zone, warehouse, "news")

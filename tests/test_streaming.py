@@ -4,6 +4,7 @@ import json
 import os
 import random
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -12,6 +13,7 @@ from tests.support import arrow_table, assert_same_rows, frame, tuples_of
 from tickertone.operators.sentiment import Lexicon
 from tickertone.plans.bronze import load_bronze
 from tickertone.schemas import ARTICLE_RECORD, BRONZE, FEED_RESPONSE, LEXICON_ENTRY, MARKET_RESPONSE, SOURCES
+from tickertone.sources.table import Table
 from tickertone.sources.warehouse import COIN_DAYS, COINS, DAILY_POSTS, EXTRACTED_NEWS, Warehouse
 from tickertone.streaming.batches import parquet_stream
 from tickertone.streaming.ingest import stream_bronze, stream_news_rows
@@ -49,7 +51,7 @@ def test_a_newer_sighting_moves_its_post_even_if_the_batch_is_interrupted(spark,
 
 def test_small_batches_in_random_order_end_at_the_full_build(spark, odd_tables, tmp_path):
     """After the bulk, each batch brings a few rows, so that most stored days lie between the changed ones."""
-    warehouse, streams = Warehouse(spark, str(tmp_path / "warehouse"), period_days=1), {}
+    warehouse, streams = Warehouse(spark, str(tmp_path / "warehouse")), {}
     for source in SOURCES:
         streams[source] = parquet_stream(spark, str(tmp_path / source), BRONZE[source], files_per_batch=1)
         rows = odd_tables[f"raw_{source}"]
@@ -58,7 +60,7 @@ def test_small_batches_in_random_order_end_at_the_full_build(spark, odd_tables,
             pq.write_table(arrow_table(BRONZE[source], batch), tmp_path / source / f"{number}.parquet")
             os.utime(tmp_path / source / f"{number}.parquet", (number, number))
     stream_coin_days(streams, warehouse, str(tmp_path / "checkpoint")).awaitTermination()
-    assert warehouse.table(COIN_DAYS).version == 3
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
     for name in (COINS, COIN_DAYS):
         assert_same_rows(warehouse.read(name).drop("_built_at"), odd_tables.stated(name))
 
@@ -88,6 +90,19 @@ def test_each_file_reaches_bronze_once_however_old(spark, zone, warehouse, tmp_p
     assert catch_up("checkpoint") == catch_up("checkpoint") == catch_up("another") == [("1",), ("2",), ("3",)]
 
 
+def test_a_batch_opens_no_unrelated_history_and_leaves_no_checkpoints(spark, zone, warehouse, tmp_path, monkeypatch):
+    for day in ("2025-01-01", "2025-06-01", "2026-01-02", "2026-03-01"):
+        warehouse.bronze("news").append(frame(spark, BRONZE["news"], [{"_source_file": f"news/{day}/earlier.json"}]))
+    zone.write_run("news", frame(spark, ARTICLE_RECORD, [("a",)]), datetime(2026, 1, 2, tzinfo=UTC))
+    opened, scan, shared = [], Table._scan, Path(spark.conf.get("spark.checkpoint.dir"))
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: opened.extend(folders) or scan(table, folders))
+    checkpoints = set(shared.glob("*/rdd-*"))
+    stream_bronze(zone, warehouse, "news", str(tmp_path / "checkpoint")).awaitTermination()
+    assert [folder[:22] for folder in opened] == ["raw_news/load=20260102"]
+    assert set(shared.glob("*/rdd-*")) == checkpoints
+    assert warehouse.bronze("news").read().count() == 5
+
+
 def test_a_response_delivered_again_counts_once(spark, warehouse, tmp_path):
     run_id, inbox = "20260115T000000Z", Inbox(spark, tmp_path / "inbox", FEED_RESPONSE)
     quotes = json.dumps([{"id": "arvo", "name": "Arvo", "symbol": "a"}])

@@ -1,4 +1,4 @@
-"""Run the jobs from a shell or a scheduler. The exit status is 1 if a source or a check failed."""
+"""Run the jobs from a shell or a scheduler. The exit status is 1 if a new run or a check failed."""
 
 import argparse
 import logging
@@ -17,8 +17,7 @@ from tickertone.sources.dataset import has_input, read_input
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.listings import DEFAULT_MAX_PAGES
 from tickertone.sources.starter_lexicon import starter_lexicon
-from tickertone.sources.table import DEFAULT_PERIOD_DAYS
-from tickertone.sources.warehouse import COIN_DAYS, LANDING_FAULTS, Warehouse
+from tickertone.sources.warehouse import COIN_DAYS, LANDING_FAULTS, LAYERS, Warehouse
 from tickertone.streaming.ingest import stream_bronze
 
 _OPTIONS = {
@@ -34,7 +33,7 @@ _OPTIONS = {
     "--without-posts": {"action": "store_false", "dest": "with_posts", "help": "switch the forum off"},
     "--full-refresh": {"action": "store_true", "help": "replay bronze from the whole landing zone"},
     "--incremental": {"action": "store_true", "help": "update the tables instead of rebuilding them"},
-    "--period-days": {"type": int, "help": f"days in each stored period of a table (default: {DEFAULT_PERIOD_DAYS})"},
+    "--schemas": {"nargs": 3, "default": tuple(LAYERS), "help": "names for the bronze, silver and gold schemas"},
     "--every": {"help": "keep running and look for files this often, such as '10 minutes'"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
     "--output": {"help": "write the result to this new folder as plain Parquet, for other tools to read"},
@@ -42,13 +41,13 @@ _OPTIONS = {
 }
 _READING_OPTIONS = ("--forum-site", "--max-pages", "--recover-feeds", "--starter-lexicon")
 _EXTRACT_OPTIONS = ("--inputs", "--landing", "--sources", *_READING_OPTIONS)
-_BUILD_OPTIONS = ("--landing", "--warehouse", "--period-days", "--without-posts")
+_BUILD_OPTIONS = ("--landing", "--warehouse", "--without-posts")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> bool:
     """Turn stored responses into records, and land the runs that haven't landed yet."""
     zone = LandingZone(spark, args.landing)
-    return _sources_succeeded(extract.extract(*_inputs(spark, args), zone, args.sources))
+    return _runs_succeeded(extract.extract(*_inputs(spark, args), zone, args.sources).report_new_runs(zone.run_log))
 
 
 def _build(spark: SparkSession, args: Namespace) -> bool:
@@ -73,8 +72,14 @@ def _update(spark: SparkSession, args: Namespace) -> bool:
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Extract, then build from whatever has landed. This is the job to schedule."""
     build_step = incremental.update if args.incremental else build.build
-    extraction, report = build.refresh(*_inputs(spark, args), *_stores(spark, args), args.sources, build_step)
-    return all([_sources_succeeded(extraction), _checks_passed(report)])
+    result = build.refresh(*_inputs(spark, args), *_stores(spark, args), args.sources, args.with_posts, build_step)
+    return all([_runs_succeeded(result.runs), _checks_passed(result.checks)])
+
+
+def _publish(spark: SparkSession, args: Namespace) -> bool:
+    """Name the built tables in the session's catalog, so that anyone who shares it can query them."""
+    Warehouse(spark, args.warehouse).publish(args.schemas)
+    return True
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> bool:
@@ -117,7 +122,8 @@ _COMMANDS = {
     "build": (_build, (*_BUILD_OPTIONS, "--full-refresh")),
     "gated-build": (_gated_build, _BUILD_OPTIONS),
     "update": (_update, _BUILD_OPTIONS),
-    "refresh": (_refresh, (*_EXTRACT_OPTIONS, "--warehouse", "--period-days", "--incremental")),
+    "refresh": (_refresh, (*_EXTRACT_OPTIONS, "--warehouse", "--without-posts", "--incremental")),
+    "publish": (_publish, ("--warehouse", "--schemas")),
     "ingest": (_ingest, ("--landing", "--warehouse", "--checkpoints", "--sources", "--every")),
     "faults": (_faults, ("--landing", "--warehouse", "--rows")),
     "report": (_report, ("--warehouse", "--rows")),
@@ -130,7 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, period_days=DEFAULT_PERIOD_DAYS)
+        command.set_defaults(job=job)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
@@ -142,7 +148,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _stores(spark: SparkSession, args: Namespace) -> tuple[LandingZone, Warehouse]:
-    return LandingZone(spark, args.landing), Warehouse(spark, args.warehouse, args.period_days)
+    return LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> tuple[extract.StoredResponses, Lexicon | None]:
@@ -152,7 +158,7 @@ def _inputs(spark: SparkSession, args: Namespace) -> tuple[extract.StoredRespons
         return read_input(spark, args.inputs, name) if has_input(spark, args.inputs, name) else None
 
     responses = extract.StoredResponses(
-        read_input(spark, args.inputs, "market_payloads"),
+        if_present("market_payloads"),
         if_present("feed_payloads"),
         if_present("listing_payloads"),
         forum_site=args.forum_site,
@@ -163,9 +169,9 @@ def _inputs(spark: SparkSession, args: Namespace) -> tuple[extract.StoredRespons
     return responses, None if words is None else Lexicon(words)
 
 
-def _sources_succeeded(extraction: extract.Extraction) -> bool:
-    extraction.log_failures()
-    return extraction.succeeded
+def _runs_succeeded(runs: extract.Runs) -> bool:
+    runs.log_failures()
+    return runs.succeeded
 
 
 def _checks_passed(report: DataFrame) -> bool:

@@ -15,7 +15,7 @@ from tickertone.functions.times import clock
 from tickertone.operators.frames import stack, string_frame
 from tickertone.schemas import RECORD_ID, SOURCES
 from tickertone.sources.landing import LandingZone
-from tickertone.sources.table import Table
+from tickertone.sources.table import LoadTable
 from tickertone.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,14 +24,13 @@ DELIVERIES_PER_WRITE = 10_000
 """A long backlog is appended in steps of this many deliveries, so that a stop loses one step at most."""
 
 
-def unseen_deliveries(zone: LandingZone, table: Table, source: str) -> list[str]:
+def unseen_deliveries(zone: LandingZone, table: LoadTable, source: str) -> list[str]:
     """The source's deliveries that the table holds no row of. Only names are compared; no landed file is opened."""
     landed = zone.deliveries(source)
     if not landed or not table.exists:
         return landed
-    # The lower bound lets Parquet skip the history that has already left the landing zone.
-    loaded = table.read().select("_source_file").where(F.col("_source_file") >= landed[0]).distinct()
     listing = string_frame(zone.spark, "_source_file", landed)
+    loaded = table.read_around(listing).select("_source_file").distinct()
     return sorted(path for (path,) in listing.join(loaded, "_source_file", "left_anti").collect())
 
 
@@ -44,14 +43,12 @@ def load_bronze(
 ) -> bool:
     """Append the source's unseen deliveries to its bronze table, however old. Returns whether it gained rows."""
     table = warehouse.bronze(source)
-    unseen, version_before = unseen_deliveries(zone, table, source), table.version
+    unseen, gained = unseen_deliveries(zone, table, source), False
     for start in range(0, len(unseen), deliveries_per_write):
         step = unseen[start : start + deliveries_per_write]
-        rows = zone.read(source, step)
-        if not rows.isEmpty():
-            table.append(rows.withColumn("_loaded_at", clock(now)))
-            log.info("%s: appended %d deliveries to bronze", source, len(step))
-    return table.version > version_before
+        gained |= table.append(zone.read(source, step).withColumn("_loaded_at", clock(now)))
+        log.info("%s: loaded %d deliveries into bronze", source, len(step))
+    return gained
 
 
 def refresh_bronze(zone: LandingZone, warehouse: Warehouse, source: str, now: datetime | None = None) -> None:

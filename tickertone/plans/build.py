@@ -6,16 +6,17 @@ from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickertone.operators.frames import literal_frame
+from tickertone.operators.frames import literal_frame, stack
 from tickertone.operators.sentiment import Lexicon
 from tickertone.plans import gold
 from tickertone.plans.bronze import load_bronze, refresh_bronze
-from tickertone.plans.extract import Extraction, StoredResponses, extract
+from tickertone.plans.extract import FAILED, Runs, StoredResponses, extract
 from tickertone.plans.quality import log_failed_checks, quality_report
 from tickertone.plans.silver import SILVER
 from tickertone.runtime import run_together
-from tickertone.schemas import SOURCES, select_sources
+from tickertone.schemas import SOURCES
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.warehouse import (
     ARTICLES,
@@ -23,6 +24,7 @@ from tickertone.sources.warehouse import (
     COIN_DAYS,
     COINS,
     FEED_DAYS,
+    INPUTS,
     POSTS,
     QUALITY_REPORT,
     SNAPSHOTS,
@@ -31,15 +33,6 @@ from tickertone.sources.warehouse import (
 
 log = logging.getLogger(__name__)
 
-# What each table is built from.
-INPUTS: dict[str, tuple[str, ...]] = {
-    **{name: () for name in BRONZE_TABLES.values()},
-    **{SILVER[source].table_name: (name,) for source, name in BRONZE_TABLES.items()},
-    COINS: (SNAPSHOTS,),
-    FEED_DAYS: (ARTICLES,),
-    COIN_DAYS: (COINS, SNAPSHOTS, ARTICLES, POSTS),
-}
-
 # The tables that depend on a single source, in build order. Sources meet only in the daily coin fact.
 _CHAINS = {
     "markets": (BRONZE_TABLES["markets"], SNAPSHOTS, COINS),
@@ -51,6 +44,8 @@ _RECIPES = {
     COINS: gold.coin_dimension,
     FEED_DAYS: gold.market_sentiment_fact,
 }
+# The column of the daily fact that counts each source's rows.
+_FACT_COUNTS = {"markets": "price_snapshots", "news": "news_articles", "posts": "reddit_posts"}
 
 
 def active_sources(with_posts: bool) -> tuple[str, ...]:
@@ -64,14 +59,15 @@ def inputs_of(name: str, with_posts: bool = True) -> list[str]:
 
 def rebuild_table(warehouse: Warehouse, name: str, with_posts: bool = True, now: datetime | None = None) -> None:
     """Replace one silver or gold table in full, from the stored tables that it depends on."""
-    inputs = {table: warehouse.table(table) for table in inputs_of(name, with_posts)}
-    frames = [table.read() for table in inputs.values()]
+    frames = [warehouse.table(table).read() for table in inputs_of(name, with_posts)]
     if name == COIN_DAYS:
+        warehouse.switch_forum(with_posts)
         coins, *silver = frames
         rows = gold.coin_daily_fact(gold.coin_days(*silver), coins, now)
     else:
         rows = _RECIPES[name](*frames)
-    warehouse.table(name).replace(rows, built_from={key: table.version for key, table in inputs.items()})
+    with warehouse.catching_up(name):
+        warehouse.table(name).replace(rows)
     log.info("rebuilt %s", name)
 
 
@@ -169,18 +165,50 @@ def gated_build(warehouse: Warehouse, with_posts: bool = True, now: datetime | N
     return GatedBuild(warehouse, outcomes)
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """What one call of :func:`refresh` did: the runs that it was the first to report, and the check report."""
+
+    warehouse: Warehouse
+    runs: Runs
+    checks: DataFrame
+
+    @property
+    def exit_status(self) -> int:
+        """1 if one of those runs failed or a source's job broke down, else 0."""
+        return int(not self.runs.succeeded)
+
+    def summary(self) -> DataFrame:
+        """One row per source: the call's runs, failed runs and records, and the source's total in the daily fact."""
+        counts = ", ".join(f"'{source}', sum({column})" for source, column in _FACT_COUNTS.items())
+        totals = self.warehouse.read(COIN_DAYS).selectExpr(f"explode(map({counts})) AS (source_name, fact_total)")
+        return (
+            stack([self.runs.outcomes, totals])
+            .groupBy("source_name")
+            .agg(
+                F.count("run_id").alias("runs"),
+                F.count_if(F.expr(FAILED)).alias("failed_runs"),
+                F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+                F.lit(self.exit_status).alias("exit_status"),
+                F.coalesce(F.sum("fact_total"), F.lit(0)).alias("fact_total"),
+            )
+        )
+
+
 def refresh(
     responses: StoredResponses,
     lexicon: Lexicon | None,
     zone: LandingZone,
     warehouse: Warehouse,
     sources: Iterable[str] = SOURCES,
+    with_posts: bool = True,
     build_step: Callable[[LandingZone, Warehouse, bool], DataFrame] = build,
-) -> tuple[Extraction, DataFrame]:
-    """The job for a scheduler: extract every stored run, then build from whatever has landed.
+) -> Refresh:
+    """The job for a scheduler: extract the chosen ``sources``, then build from whatever has landed.
 
-    The build runs whichever sources failed. Returns what the extraction did, and the check report.
+    The build runs whichever sources failed, and sources that aren't chosen keep their measures. Runs count as
+    reported only after the build, so a stop hides no failure.
     """
-    sources = select_sources(sources)
     extraction = extract(responses, lexicon, zone, sources, warehouse)
-    return extraction, build_step(zone, warehouse, "posts" in sources)
+    checks = build_step(zone, warehouse, with_posts)
+    return Refresh(warehouse, extraction.report_new_runs(zone.run_log), checks)

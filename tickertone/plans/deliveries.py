@@ -1,13 +1,10 @@
 """Which runs a source has delivered. Old ones may have left the landing zone and remain only in bronze."""
 
-from collections.abc import Set
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
 from tickertone.operators.frames import empty_frame, string_frame
-from tickertone.operators.joins import broadcast_if_small
 from tickertone.runtime import materialize
 from tickertone.sources.landing import LandingZone, run_of_delivery
 from tickertone.sources.warehouse import Warehouse
@@ -18,23 +15,19 @@ class Deliveries:
 
     def __init__(self, source: str, zone: LandingZone, warehouse: Warehouse | None = None):
         self._source, self._zone = source, zone
-        self._bronze_rows = self._loaded = empty_frame(zone.spark, {"_source_file": "string"})
+        self._loaded = empty_frame(zone.spark, {"_source_file": "string", "count": "bigint"})
         if warehouse is not None:
-            self._bronze_rows = warehouse.bronze(source).read().select("_source_file")
-            self._loaded = materialize(self._bronze_rows.distinct())
+            self._loaded = materialize(warehouse.bronze(source).read().groupBy("_source_file").count())
 
     def runs(self) -> DataFrame:
         """``run_id``, ``source_name`` and ``landing_path`` of each delivery; twice if it is in both places."""
         in_zone = string_frame(self._zone.spark, "_source_file", self._zone.deliveries(self._source))
         run_id = run_of_delivery(F.col("_source_file")).alias("run_id")
         described = named(source_name=f"'{self._source}'", landing_path="_source_file")
-        return in_zone.unionByName(self._loaded).select(run_id, *described)
+        return in_zone.unionByName(self._loaded.drop("count")).select(run_id, *described)
 
-    def sizes(self, paths: Set[str]) -> DataFrame:
-        """``landing_path`` and number of ``records`` for the given deliveries of this source."""
-        in_zone = paths & set(self._zone.deliveries(self._source))
-        rows = self._zone.lines(self._source, sorted(in_zone)).select("_source_file")
-        if expired := paths - in_zone:
-            wanted = broadcast_if_small(string_frame(self._zone.spark, "_source_file", expired))
-            rows = rows.unionByName(self._bronze_rows.join(wanted, "_source_file", "left_semi"))
-        return rows.groupBy(*named(landing_path="_source_file")).agg(*named(records="count(*)"))
+    def sizes(self, first_run: str) -> DataFrame:
+        """``landing_path`` and number of ``records`` of each delivery. No file of a run before ``first_run`` is read."""
+        lines = self._zone.lines(self._source, self._zone.deliveries(self._source, first_run))
+        counts = lines.groupBy("_source_file").count().unionByName(self._loaded)
+        return counts.groupBy(*named(landing_path="_source_file")).agg(*named(records="max(count)"))

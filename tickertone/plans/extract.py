@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
-from tickertone.operators.frames import stack
+from tickertone.operators.frames import empty_frame, stack
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.operators.sentiment import Lexicon, with_sentiment
 from tickertone.operators.tagging import mentions_among
@@ -21,16 +21,19 @@ from tickertone.plans.articles import article_records, per_coin, scored_text, ta
 from tickertone.plans.deliveries import Deliveries
 from tickertone.plans.posts import post_records
 from tickertone.runtime import materialize, run_together
-from tickertone.schemas import ARTICLE_RECORD, POST_RECORD, SOURCES, select_sources
+from tickertone.schemas import ARTICLE_RECORD, POST_RECORD, RUN_OUTCOME, SOURCES, select_sources
 from tickertone.sources.broken_feeds import entries_with_recovery
 from tickertone.sources.feeds import feed_documents, feed_entries
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.listings import DEFAULT_MAX_PAGES, listing_posts, search_pages
 from tickertone.sources.markets import market_records, market_responses, run_search_terms
+from tickertone.sources.table import LoadTable
 from tickertone.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+FAILED = "outcome IN ('aborted', 'failed')"
+
 
 @dataclass(frozen=True)
 class StoredResponses:
@@ -40,7 +43,7 @@ class StoredResponses:
     permalink, and with ``recover_feeds`` a broken feed document yields the entries that are still readable.
     """
 
-    markets: DataFrame
+    markets: DataFrame | None
     feeds: DataFrame | None = None
     listings: DataFrame | None = None
     forum_site: str = ""
@@ -54,10 +57,9 @@ def usable_runs(market_payloads: DataFrame) -> DataFrame:
     return materialize(market_responses(market_payloads)).where("reason IS NULL").select("run_id", "coins")
 
 
-def news_rows(entries: DataFrame, runs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Feed entries as article records, one per coin of the entry's own run that it mentions."""
-    scored = with_sentiment(article_records(entries), scored_text(), lexicon)
-    with_terms = scored.join(broadcast_if_small(run_search_terms(runs)), "run_id")
+def news_rows(entries: DataFrame, terms: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Feed entries as article records, one per coin that they mention among the ``terms`` of their own run."""
+    with_terms = with_sentiment(article_records(entries), scored_text(), lexicon).join(terms, "run_id")
     tagged = per_coin(with_terms.withColumn("coin_ids", mentions_among(tagged_text(), F.col("terms"))))
     return tagged.selectExpr(*ARTICLE_RECORD, "run_id AS _run_id")
 
@@ -75,7 +77,8 @@ def source_rows(source: str, responses: StoredResponses, runs: DataFrame, lexico
     payloads = responses.feeds if source == "news" else responses.listings
     if payloads is None or lexicon is None:
         raise ValueError(f"extracting {source} needs its responses and a lexicon")
-    payloads = payloads.join(broadcast_if_small(runs.select("run_id")), "run_id", "left_semi")
+    runs = broadcast_if_small(run_search_terms(runs) if source == "news" else runs.select("run_id"))
+    payloads = payloads.join(runs.select("run_id"), "run_id", "left_semi")
     if source == "news":
         read_entries = entries_with_recovery if responses.recover_feeds else feed_entries
         return news_rows(read_entries(feed_documents(payloads)), runs, lexicon)
@@ -98,19 +101,16 @@ def fetch_failures(responses: StoredResponses) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Extraction:
-    """What :func:`extract` did. ``errors`` holds the exception of each source whose job broke down."""
+class Runs:
+    """The ``outcomes`` of runs, one row per run and source, and the exception of each source whose job broke down."""
 
-    responses: StoredResponses
-    runs: DataFrame
-    deliveries: dict[str, Deliveries]
+    outcomes: DataFrame
     errors: dict[str, Exception]
 
     @cached_property
     def failed_runs(self) -> dict[str, int]:
-        """For each source that failed or was aborted in any run, the number of such runs."""
-        failed = self._outcomes().where("outcome IN ('aborted', 'failed')")
-        return dict(failed.groupBy("source_name").count().collect())
+        """For each source that failed or was aborted in any of these runs, the number of such runs."""
+        return dict(self.outcomes.where(FAILED).groupBy("source_name").count().collect())
 
     @property
     def succeeded(self) -> bool:
@@ -125,48 +125,61 @@ class Extraction:
         if self.errors:
             raise ExceptionGroup(f"extraction broke down for {', '.join(self.errors)}", list(self.errors.values()))
 
+
+@dataclass(frozen=True)
+class Extraction(Runs):
+    """What has become of every stored run after :func:`extract`."""
+
+    deliveries: dict[str, Deliveries]
+
     def report(self) -> DataFrame:
-        """One row per run and source: its outcome, and where how many records landed.
+        """One row per stored run and source: its outcome, and where how many records landed.
 
         The outcome is ``landed``, ``empty``, ``failed`` (no article, or a broken job), ``aborted`` (no usable
-        market response) or ``skipped`` (source switched off).
+        market response) or ``skipped`` (source not chosen).
+        """
+        failures = F.expr(f"int(count_if({FAILED}) OVER (PARTITION BY run_id))")
+        return self._with_records(self.outcomes).withColumn("run_failures", failures)
+
+    def report_new_runs(self, run_log: LoadTable) -> Runs:
+        """Add the outcomes that ``run_log`` lacks to it, and return those, so that old failures don't hide new ones.
+
+        A source whose job broke down has no outcomes yet, so a later call reports its runs.
         """
-        outcomes = materialize(self._outcomes())
-        landed = outcomes.where("outcome = 'landed'").select("source_name", "landing_path").collect()
-        sizes = stack(
-            delivered.sizes({path for name, path in landed if name == source})
-            for source, delivered in self.deliveries.items()
-        )
-        return outcomes.join(sizes, "landing_path", "left").selectExpr(
-            "run_id",
-            "source_name",
-            "outcome",
-            "coalesce(records, 0) AS records",
-            "landing_path",
-            "int(count_if(outcome IN ('aborted', 'failed')) OVER (PARTITION BY run_id)) AS run_failures",
-        )
-
-    def _outcomes(self) -> DataFrame:
-        tables = (self.responses.markets, self.responses.feeds, self.responses.listings)
-        stored = [table.selectExpr("run_id", "false AS usable") for table in tables if table is not None]
-        runs = stack([*stored, self.runs.selectExpr("run_id", "true AS usable")])
-        asked = runs.withColumn("source_name", F.explode(F.lit(list(SOURCES))))
-        source = F.col("source_name")
-        outcome = (
-            F.when(~source.isin(list(self.deliveries)), "skipped")
-            .when(F.expr("NOT usable"), "aborted")
-            .when(F.isnotnull("landing_path"), "landed")
-            .when(source.isin("news", *self.errors), "failed")
-            .otherwise("empty")
-        )
-        return (
-            stack([asked, *(delivered.runs() for delivered in self.deliveries.values())])
-            .groupBy("run_id", "source_name")
-            .agg(*named(usable="bool_or(usable)", landing_path="min(landing_path)"))
-            .where("usable IS NOT NULL")
-            .withColumn("outcome", outcome)
-            .withColumn("landing_path", F.expr("if(outcome = 'landed', landing_path, NULL)"))
-        )
+        finished = self.outcomes.where(F.col("source_name").isin(*self.deliveries.keys() - self.errors.keys()))
+        outcomes = materialize(self._with_records(finished.join(run_log.read(), ["run_id", "source_name"], "left_anti")))
+        run_log.append(outcomes)
+        return Runs(outcomes, self.errors)
+
+    def _with_records(self, outcomes: DataFrame) -> DataFrame:
+        outcomes = materialize(outcomes)
+        first_runs = outcomes.where("outcome = 'landed'").groupBy("source_name").agg(F.min("run_id")).collect()
+        no_sizes = empty_frame(outcomes.sparkSession, {"landing_path": "string", "records": "bigint"})
+        sizes = stack([no_sizes, *(self.deliveries[source].sizes(first_run) for source, first_run in first_runs)])
+        return outcomes.join(sizes, "landing_path", "left").fillna(0, "records").select(*RUN_OUTCOME)
+
+
+def _outcomes(stored: list[DataFrame], usable: DataFrame, deliveries: dict[str, Deliveries], broken: set) -> DataFrame:
+    """The outcome of each source in each run of the ``stored`` responses."""
+    seen = [table.selectExpr("run_id", "false AS usable") for table in stored]
+    runs = stack([*seen, usable.selectExpr("run_id", "true AS usable")])
+    asked = runs.withColumn("source_name", F.explode(F.lit(list(SOURCES))))
+    source = F.col("source_name")
+    outcome = (
+        F.when(~source.isin(list(deliveries)), "skipped")
+        .when(F.expr("NOT usable"), "aborted")
+        .when(F.isnotnull("landing_path"), "landed")
+        .when(source.isin("news", *broken), "failed")
+        .otherwise("empty")
+    )
+    return (
+        stack([asked, *(delivered.runs() for delivered in deliveries.values())])
+        .groupBy("run_id", "source_name")
+        .agg(*named(usable="bool_or(usable)", landing_path="min(landing_path)"))
+        .where("usable IS NOT NULL")
+        .withColumn("outcome", outcome)
+        .selectExpr("run_id", "source_name", "outcome", "if(outcome = 'landed', landing_path, NULL) AS landing_path")
+    )
 
 
 def extract(
@@ -179,13 +192,19 @@ def extract(
 ) -> Extraction:
     """Land the given sources for every stored run that hasn't delivered them yet.
 
-    Sources are extracted side by side, and one that breaks down doesn't stop the others. Runs that are in the
-    zone, or loaded into ``warehouse``, are left alone, so the job can simply be repeated after a stop. Records
-    are stamped with ``now``, or else with the start of their run.
+    Sources are extracted side by side, and one that breaks down doesn't stop the others. An unreadable market
+    table is an error of all of them. Runs that are in the zone, or loaded into ``warehouse``, are left alone, so the
+    job can simply be repeated after a stop. Records are stamped with ``now``, or else with the start of their run.
     """
     sources = select_sources(sources)
-    runs, errors = usable_runs(responses.markets), {}
     deliveries = run_together(zone.spark, lambda source: Deliveries(source, zone, warehouse), sources)
+    try:
+        if responses.markets is None:
+            raise ValueError("extraction needs the market responses")
+        runs, errors = usable_runs(responses.markets), {}
+    except Exception as error:
+        log.exception("the market responses could not be read")
+        return Extraction(empty_frame(zone.spark, RUN_OUTCOME).drop("records"), dict.fromkeys(sources, error), deliveries)
 
     def land(source: str) -> None:
         try:
@@ -198,4 +217,6 @@ def extract(
             log.info("%s: %d new run(s) in the landing zone", source, len(landed))
 
     run_together(zone.spark, land, sources)
-    return Extraction(responses, runs, deliveries, errors)
+    tables = zip(SOURCES, (responses.markets, responses.feeds, responses.listings))
+    readable = [table for source, table in tables if table is not None and source not in errors]
+    return Extraction(_outcomes(readable, runs, deliveries, set(errors)), errors, deliveries)

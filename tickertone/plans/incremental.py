@@ -1,10 +1,10 @@
-"""Incremental updates: bring stored tables up to date by recomputing only the periods that new rows touch.
+"""Incremental updates: bring stored tables up to date by recomputing only the days that new rows touch.
 
-Each table records the versions of its inputs. An update works out from those what it hasn't seen, so it is
-right after any number of loads, and after a stop between any two writes.
+The warehouse tells each table what it has yet to take in, so an update is right after any number of loads, and
+after a stop between any two writes.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,14 @@ from tickertone.operators.frames import empty_frame, stack
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.plans import gold
 from tickertone.plans.bronze import load_bronze
-from tickertone.plans.build import active_sources, check_warehouse, inputs_of, rebuild_table
+from tickertone.plans.build import active_sources, check_warehouse, inputs_of
 from tickertone.plans.silver import SILVER
 from tickertone.runtime import materialize, run_together
 from tickertone.schemas import COIN_DAY, COIN_DAY_KEY
 from tickertone.sources.landing import LandingZone
-from tickertone.sources.table import UNDATED, Table
+from tickertone.sources.table import EVERYTHING, UNDATED, DayTable
 from tickertone.sources.warehouse import (
     ARTICLES,
-    BRONZE_TABLES,
     COIN_DAY_CHANGES,
     COIN_DAYS,
     COINS,
@@ -38,72 +37,79 @@ from tickertone.sources.warehouse import (
 _AVERAGE_TOLERANCES = {"news_sentiment_avg": 1e-9, "reddit_sentiment_avg": 1e-9}
 
 
-def update_silver(warehouse: Warehouse, source: str) -> None:
-    """Merge the rows that bronze has gained into the source's silver table. A replaced bronze forces a rebuild."""
-    rule, bronze_name = SILVER[source], BRONZE_TABLES[source]
-    bronze, silver = warehouse.bronze(source), warehouse.table(rule.table_name)
-    seen = silver.built_from.get(bronze_name, 0)
-    if bronze.replaced_since(seen):
-        rebuild_table(warehouse, rule.table_name)
-    elif bronze.version > seen:
-        rule.merge(silver, bronze.read_added_since(seen), built_from={bronze_name: bronze.version})
+def update_silver(warehouse: Warehouse, source: str) -> set[str]:
+    """Merge the loads that bronze has gained into the source's silver table, and return the days that were rewritten.
+
+    A replaced bronze table forces a rebuild.
+    """
+    rule, bronze = SILVER[source], warehouse.bronze(source)
+    with warehouse.catching_up(rule.table_name) as loads:
+        silver = warehouse.table(rule.table_name)
+        if EVERYTHING not in loads:
+            return rule.merge(silver, bronze.read_loads(loads)) if loads else set()
+        earlier_days = silver.days
+        silver.replace(rule.build(bronze.read()))
+        return earlier_days | silver.days
 
 
-def silver_changes(source: str, before: Table, after: Table) -> DataFrame:
-    """All rows of a silver table with their ``change_type`` since an earlier version of it."""
-    periods = after.periods_changed_since(before.version)
-    untouched = after.read(after.periods - periods).withColumn("change_type", F.lit("unchanged"))
-    return compare(before.read(periods), after.read(periods), SILVER[source].keys).unionByName(untouched)
+def merge_with_changes(warehouse: Warehouse, source: str) -> DataFrame:
+    """:func:`update_silver`, then all rows of the silver table with their ``change_type``."""
+    silver = warehouse.table(SILVER[source].table_name)
+    before = materialize(silver.read())
+    days = update_silver(warehouse, source)
+    untouched = silver.read_days(silver.days - days).withColumn("change_type", F.lit("unchanged"))
+    return compare(before.where(silver.day.isin(*days)), silver.read_days(days), SILVER[source].keys).union(untouched)
 
 
 def update_rollup(warehouse: Warehouse, name: str, silver_name: str, roll_up: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute the periods of a per-day table in which its silver table has changed."""
-    table, silver = warehouse.table(name), warehouse.table(silver_name)
-    if periods := _stale_periods(table, {silver_name: silver}):
-        table.write(roll_up(silver.read(periods)), replacing=periods, built_from={silver_name: silver.version})
+    """Recompute the days of a per-day table on which its silver table has changed."""
+    with warehouse.catching_up(name) as days:
+        table, silver = warehouse.table(name), warehouse.table(silver_name)
+        if EVERYTHING in days:
+            table.replace(roll_up(silver.read()))
+        else:
+            table.replace_days(roll_up(silver.read_days(days)), days)
 
 
 def update_coins(warehouse: Warehouse) -> None:
-    """Fold the newly written snapshots into the coin dimension."""
-    coins, snapshots = warehouse.table(COINS), warehouse.table(SNAPSHOTS)
-    seen = coins.built_from.get(SNAPSHOTS, 0)
-    if snapshots.replaced_since(seen):
-        rebuild_table(warehouse, COINS)
-    elif snapshots.version > seen:
-        rows = gold.updated_coin_dimension(coins.read(), snapshots.read_added_since(seen))
-        coins.replace(rows, built_from={SNAPSHOTS: snapshots.version})
+    """Fold the snapshots of the changed days into the coin dimension."""
+    with warehouse.catching_up(COINS) as days:
+        coins, snapshots = warehouse.table(COINS), warehouse.table(SNAPSHOTS)
+        if EVERYTHING in days:
+            coins.replace(gold.coin_dimension(snapshots.read()))
+        elif days:
+            coins.replace(gold.updated_coin_dimension(coins.read(), snapshots.read_days(days)))
 
 
 def restate_coin_days(warehouse: Warehouse, with_posts: bool = True, now: datetime | None = None) -> DataFrame:
     """Bring the daily coin fact up to date, and publish and return exactly the rows that changed.
 
-    Measures are recomputed only for the periods in which silver changed. A day in another period can still take up
-    a new name, or a corrected close in the row before it.
+    Measures are recomputed only for the days on which silver changed. Another day can still take up a new name, or
+    a corrected close in the row before it.
     """
-    fact = warehouse.table(COIN_DAYS)
-    inputs = {name: warehouse.table(name) for name in inputs_of(COIN_DAYS, with_posts)}
-    coins, silver = inputs[COINS].read(), {name: table for name, table in inputs.items() if name != COINS}
-    periods = _stale_periods(fact, silver)
-
-    exposed = _exposed_days(fact, periods, coins)
-    days = stack([gold.coin_days(*(table.read(periods) for table in silver.values())), exposed])
-    old, new = (
-        rows.where("context_only IS NOT TRUE").selectExpr(*COIN_DAY)
-        for rows in (stack([fact.read(periods), exposed]), gold.with_coin_names(gold.with_price_change(days), coins))
-    )
-    compared = compare(old, new, list(COIN_DAY_KEY), _AVERAGE_TOLERANCES)
-    changes = warehouse.store(COIN_DAY_CHANGES, compared.where("change_type != 'unchanged'"))
-    apply_coin_day_changes(fact, changes, now, built_from={name: table.version for name, table in inputs.items()})
-    return changes
-
-
-def apply_coin_day_changes(
-    fact: Table, changes: DataFrame, now: datetime | None = None, built_from: dict[str, int] | None = None
-) -> None:
-    """Apply published changes to a copy of the daily fact, rewriting only their periods. Doing so twice is harmless."""
-    periods = fact.periods_of(changes)
-    rows = apply_changes(fact.read(periods), changes.withColumn("_built_at", clock(now)), list(COIN_DAY_KEY))
-    fact.write(rows, replacing=periods, built_from=built_from)
+    warehouse.switch_forum(with_posts)
+    with warehouse.catching_up(COIN_DAYS) as stale:
+        fact = warehouse.table(COIN_DAYS)
+        dimension, *silver = map(warehouse.table, inputs_of(COIN_DAYS, with_posts))
+        if EVERYTHING in stale:
+            stale = fact.days.union(*(table.days for table in silver))
+
+        coins = dimension.read()
+        exposed = _exposed_days(fact, stale, coins)
+        days = stack([gold.coin_days(*(table.read_days(stale) for table in silver)), exposed])
+        old, new = stack([fact.read_days(stale), exposed]), gold.with_coin_names(gold.with_price_change(days), coins)
+        old, new = (rows.where("context_only IS NOT TRUE").selectExpr(*COIN_DAY) for rows in (old, new))
+        compared = compare(old, new, list(COIN_DAY_KEY), _AVERAGE_TOLERANCES)
+        changes = warehouse.store(COIN_DAY_CHANGES, compared.where("change_type != 'unchanged'"))
+        apply_coin_day_changes(fact, changes, now)
+        return changes
+
+
+def apply_coin_day_changes(fact: DayTable, changes: DataFrame, now: datetime | None = None) -> None:
+    """Apply published changes to a copy of the daily fact, rewriting only their days. Doing so twice is harmless."""
+    days = fact.days_of(changes)
+    stamped = changes.withColumn("_built_at", clock(now))
+    fact.replace_days(apply_changes(fact.read_days(days), stamped, list(COIN_DAY_KEY)), days)
 
 
 def update_tables(
@@ -129,30 +135,23 @@ def update(zone: LandingZone, warehouse: Warehouse, with_posts: bool = True, now
     return check_warehouse(warehouse, with_posts)
 
 
-def _stale_periods(table: Table, silver: Mapping[str, Table]) -> set[str]:
-    """The periods in which the silver tables changed since ``table`` was derived from them; all, if it wasn't."""
-    if table.built_from.keys() - {COINS} != silver.keys():
-        return table.periods.union(*(source.periods for source in silver.values()))
-    return set().union(*(source.periods_changed_since(table.built_from[name]) for name, source in silver.items()))
-
-
-def _exposed_days(fact: Table, stale_periods: set[str], coins: DataFrame) -> DataFrame:
-    """The stored days outside the stale periods that a restatement has to look at. Only these are shuffled.
+def _exposed_days(fact: DayTable, stale_days: set[str], coins: DataFrame) -> DataFrame:
+    """The stored rows outside the stale days that a restatement has to look at. Only these are shuffled.
 
-    They are all days of a renamed coin, and every other coin's first and last day in each run of such periods.
+    They are all days of a renamed coin, and every other coin's first and last day in each run of such days.
     The last one is ``context_only``: it can't change, but holds the previous close of the day after it.
     """
-    quiet_periods = fact.periods - stale_periods
-    if not quiet_periods:
+    quiet_days = fact.days - stale_days
+    if not quiet_days:
         return empty_frame(fact.spark, COIN_DAY | {"context_only": "boolean"})
     names = broadcast_if_small(coins.selectExpr("coin_id", "symbol AS new_symbol", "name AS new_name"))
-    quiet = fact.read(quiet_periods).join(names, "coin_id", "left")
+    quiet = fact.read_days(quiet_days).join(names, "coin_id", "left")
     same_name, day = "symbol <=> new_symbol AND name <=> new_name", f"struct({', '.join(COIN_DAY)})"
-    starts = F.lit(sorted(stale_periods - {UNDATED})).cast("array<date>")
-    stale_periods_before = F.size(F.filter(starts, lambda start: start < F.col("market_date")))
+    starts = F.lit(sorted(stale_days - {UNDATED})).cast("array<date>")
+    stale_days_before = F.size(F.filter(starts, lambda start: start < F.col("market_date")))
     edges = (
         quiet.where(f"{same_name} AND market_date IS NOT NULL")
-        .groupBy("coin_id", stale_periods_before)
+        .groupBy("coin_id", stale_days_before)
         .agg(*named(ends=f"array_distinct(array(min_by({day}, market_date), max_by({day}, market_date)))"))
         .selectExpr("posexplode(ends) AS (place, day)")
         .selectExpr("day.*", "place > 0 AS context_only")

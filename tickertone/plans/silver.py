@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import parse_instant
-from tickertone.operators.joins import broadcast_if_small, join_null_safe
+from tickertone.operators.joins import fits_broadcast, join_null_safe
 from tickertone.operators.ranking import keep_first
 from tickertone.runtime import materialize
 from tickertone.schemas import ARTICLE, POST, SNAPSHOT
-from tickertone.sources.table import Table
+from tickertone.sources.table import DayTable
 from tickertone.sources.warehouse import ARTICLES, POSTS, SNAPSHOTS
 
 _SNAPSHOT_NAMES = {
@@ -82,37 +82,39 @@ class SilverRule:
         """The whole table."""
         return self.deduplicate(self.sightings(bronze))
 
-    def merge(self, table: Table, new_bronze: DataFrame, built_from: dict[str, int] | None = None) -> None:
+    def merge(self, table: DayTable, new_bronze: DataFrame) -> set[str]:
         """Upsert new bronze rows into the stored table. Repeating a merge changes nothing.
 
-        Only the periods in which a stored row may be replaced are rewritten. Other new rows are appended.
+        Only the days that gain a row or may lose one are rewritten. They are returned.
         """
         arrivals = self.sightings(new_bronze)
-        if not table.periods:
-            contested = set()
-        elif table.time_column in self.keys:
-            # The key fixes the period, so a rival can only be stored in the arrival's own.
-            contested = table.periods_of(arrivals)
+        if not table.exists:
+            table.replace(self.deduplicate(arrivals))
+            return table.days
+        if table.time_column in self.keys:
+            # The key fixes the day, so a rival can only be stored in the arrival's own.
+            days = table.days_of(arrivals)
         else:
-            arrivals, contested = self._contenders(table, materialize(self.deduplicate(arrivals)))
-        rows = self.deduplicate(table.read(contested).unionByName(arrivals))
-        table.write(rows, replacing=contested, built_from=built_from)
+            arrivals, days = self._contenders(table, materialize(self.deduplicate(arrivals)))
+        table.replace_days(self.deduplicate(table.read_days(days).unionByName(arrivals)), days)
+        return days
 
-    def _contenders(self, table: Table, arrivals: DataFrame) -> tuple[DataFrame, set[str]]:
-        """The arrivals that are new or may beat their stored rival, and the periods of those rivals.
+    def _contenders(self, table: DayTable, arrivals: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The arrivals that are new or may beat their stored rival, and the days of both.
 
-        Of the stored table, only keys and times are scanned.
+        A correction can move a row to any day, so all stored days are searched, but only their keys and times.
         """
-        arrived_keys = broadcast_if_small(arrivals.select(*self.keys))
+        keys = arrivals.select(*self.keys)
+        arrived_keys = keys.hint("broadcast" if fits_broadcast(keys) else "merge")
         rivals = join_null_safe(table.read(), arrived_keys, self.keys, "left_semi").select(
-            *self.keys, F.expr("ingested_at AS _rival_ingested_at"), table.period.alias("_rival_period")
+            *self.keys, F.expr("ingested_at AS _rival_ingested_at"), table.day.alias("_rival_day")
         )
         # Inside an array, a null time compares as the earliest.
         may_win = f"array(ingested_at) {'>=' if self.latest_wins else '<='} array(_rival_ingested_at)"
         matched = join_null_safe(arrivals, rivals, self.keys, "left")
-        contenders = materialize(matched.where(f"_rival_period IS NULL OR {may_win}"))
-        periods = {period for (period,) in contenders.select("_rival_period").dropna().distinct().collect()}
-        return contenders.selectExpr(*table.fields), periods
+        contenders = materialize(matched.where(f"_rival_day IS NULL OR {may_win}"))
+        days = contenders.select(F.explode(F.array(table.day, "_rival_day"))).dropna().distinct()
+        return contenders.selectExpr(*table.fields), {day for (day,) in days.collect()}
 
 
 SILVER = {

@@ -25,13 +25,13 @@ def bronze_load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the three bronze tables by a replay of the landing zone, and list the files that they then hold."""
-    space = Workspace(spark, data_dir).with_history().with_landed_files()
+    space = Workspace(spark, data_dir).with_history_and_landed_files()
     run_together(spark, lambda source: refresh_bronze(space.zone, space.warehouse, source), SOURCES)
     return loaded_files(space.warehouse)
 
 
 def _load(space: Workspace, source: str) -> DataFrame:
-    space.with_history([source]).with_landed_files([source])
+    space.with_history_and_landed_files([source])
     # Files may land while a load runs, so loading goes on until a load finds nothing to append.
     while load_bronze(space.zone, space.warehouse, source):
         continue

@@ -1,5 +1,7 @@
 """Queries from stored responses to the landing zone."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.columns import named
@@ -67,6 +69,13 @@ def extract_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract_source(Workspace(spark, data_dir), "news")
 
 
+def extract_news_with_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the articles of sound and of damaged feed documents together, read them back, and mark the latter."""
+    space = Workspace(spark, data_dir)
+    articles = _extract_source(space, "news", recover_feeds=True)
+    return broken_feeds.with_recovered_flag(articles, space.read("feed_payloads"))
+
+
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the scored posts of every stored run and searched coin, and read them back."""
     return _extract_source(Workspace(spark, data_dir), "posts")
@@ -96,8 +105,10 @@ def _source_rows(space: Workspace, source: str) -> DataFrame:
     return extract.source_rows(source, responses, extract.usable_runs(responses.markets), space.lexicon)
 
 
-def _extract_source(space: Workspace, source: str) -> DataFrame:
-    extraction = extract.extract(space.responses(), space.lexicon, space.zone, [source])
+def _extract_source(space: Workspace, source: str, recover_feeds: bool = False) -> DataFrame:
+    responses = replace(space.responses(), recover_feeds=recover_feeds)
+    extraction = extract.extract(responses, space.lexicon, space.zone, [source])
     extraction.raise_errors()
-    extraction.log_failures()
+    if source == "news":  # Only for news is a run without rows a failure.
+        extraction.log_failures()
     return space.zone.read(source).selectExpr(*LANDED[source])

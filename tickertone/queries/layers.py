@@ -2,12 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.plans import build, gold, incremental
+from tickertone.operators.frames import stack
+from tickertone.plans import build, catalog, gold, incremental
 from tickertone.plans.bronze import load_bronze
 from tickertone.plans.silver import SILVER
 from tickertone.queries.workspace import Workspace
 from tickertone.sources.warehouse import ARTICLES, COIN_DAYS, COINS, FEED_DAYS, POSTS, SNAPSHOTS
 
+_MIDNIGHT = "timestamp_seconds(86400L * unix_date({}))"
+
+# What stands for a row of each derived table in a joint listing: its coin, a label, a time, a measure and a tally.
+_KEY_FIGURES = {
+    SNAPSHOTS: ("coin_id", "run_id", "last_updated_at", "price_usd", "market_cap_rank"),
+    ARTICLES: ("coin_id", "article_id", "event_at", "sentiment_compound", "NULL"),
+    POSTS: ("coin_id", "post_id", "created_at", "sentiment_compound", "score"),
+    COINS: ("coin_id", "name", "first_seen_at", "latest_price_usd", "market_cap_rank"),
+    COIN_DAYS: (
+        "coin_id",
+        "name",
+        _MIDNIGHT.format("market_date"),
+        "price_change_pct_1d",
+        "price_snapshots + news_articles + reddit_posts",
+    ),
+    FEED_DAYS: ("NULL", "feed", _MIDNIGHT.format("news_date"), "sentiment_avg", "articles"),
+}
+
 
 def market_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed quote that has a coin and a price, in silver's types, before repeats are removed."""
@@ -77,7 +96,7 @@ def fct_market_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files on top of the history, rebuild and check all nine tables, and return the daily fact."""
-    space = Workspace(spark, data_dir).with_history().with_landed_files()
+    space = Workspace(spark, data_dir).with_history_and_landed_files()
     build.build(space.zone, space.warehouse)
     return space.warehouse.read(COIN_DAYS)
 
@@ -96,13 +115,22 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and land every stored run, build from the whole landing zone, and return the daily fact."""
-    space = Workspace(spark, data_dir).with_history().with_landed_files()
-    extraction, _ = build.refresh(space.responses(), space.lexicon, space.zone, space.warehouse)
-    extraction.raise_errors()
-    extraction.log_failures()
+    space = Workspace(spark, data_dir).with_history_and_landed_files()
+    runs = build.refresh(space.responses(), space.lexicon, space.zone, space.warehouse).runs
+    runs.raise_errors()
+    runs.log_failures()
     return space.warehouse.read(COIN_DAYS)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the history, do so again with the landed files, and list what another session then sees."""
+    space = Workspace(spark, data_dir).with_history_and_landed_files()
+    for zone in (None, space.zone):
+        build.rebuild_tables(zone, space.warehouse)
+        space.warehouse.publish()
+    return space.warehouse.store("column_profile", catalog.column_profile(spark.newSession()))
+
+
 def silver_markets_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newly landed quotes into the stored snapshots, and mark what that changed."""
     return _merge_new_files(Workspace(spark, data_dir), "markets")
@@ -120,15 +148,26 @@ def silver_posts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily fact of the history, update it with the newly landed files, and return the changed rows."""
-    space = Workspace(spark, data_dir).with_history().with_landed_files()
+    space = Workspace(spark, data_dir).with_history_and_landed_files()
     build.rebuild_tables(None, space.warehouse)
     return incremental.update_tables(space.zone, space.warehouse)
 
 
+def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables of the history, carry only the newly landed files through them, and list all derived rows."""
+    space = Workspace(spark, data_dir).with_history_and_landed_files()
+    build.rebuild_tables(None, space.warehouse)
+    incremental.update_tables(space.zone, space.warehouse)
+    return stack(
+        space.warehouse.read(name)
+        .selectExpr(f"'{name}'", *figures)
+        .toDF("table_name", "coin_id", "label", "record_at", "measure", "tally")
+        for name, figures in _KEY_FIGURES.items()
+    )
+
+
 def _merge_new_files(space: Workspace, source: str) -> DataFrame:
-    warehouse, name = space.with_history([source]).with_landed_files([source]).warehouse, SILVER[source].table_name
-    build.rebuild_table(warehouse, name)
-    before = warehouse.table(name)
+    warehouse = space.with_history_and_landed_files([source]).warehouse
+    build.rebuild_table(warehouse, SILVER[source].table_name)
     load_bronze(space.zone, warehouse, source)
-    incremental.update_silver(warehouse, source)
-    return incremental.silver_changes(source, before, warehouse.table(name))
+    return incremental.merge_with_changes(warehouse, source)

@@ -97,5 +97,5 @@ def _stream_rollup(space: Workspace, name: str) -> DataFrame:
 
 
 def _replay_bronze(space: Workspace, sources: Iterable[str], start: StreamJob) -> None:
-    history = {source: space.bronze(source) for source in sources}
+    history = {source: space.bronze(source).drop("selftext", "url") for source in sources}
     replay(history, F.col("_loaded_at"), start, f"{space.folder}/replay")

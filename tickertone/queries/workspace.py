@@ -1,6 +1,6 @@
 """What the queries work in: the input tables, the layers derived from them, and places to write."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from tickertone.operators.sentiment import Lexicon
 from tickertone.plans import gold, studies
 from tickertone.plans.extract import StoredResponses
 from tickertone.plans.silver import SILVER
-from tickertone.runtime import scratch_folder
+from tickertone.runtime import run_together, scratch_folder
 from tickertone.schemas import SOURCES
-from tickertone.sources.dataset import input_path, read_input
+from tickertone.sources.dataset import read_input
 from tickertone.sources.landing import LandingZone
 from tickertone.sources.warehouse import BRONZE_TABLES, Warehouse
 
@@ -78,9 +78,8 @@ class Workspace:
         return studies.coin_day_returns(self.coin_days)
 
     def with_history(self, sources: Iterable[str] = SOURCES) -> "Workspace":
-        """Start the warehouse's bronze tables from the raw input tables, without copying them."""
-        for source in sources:
-            self.warehouse.bronze(source).start_from(input_path(self.data_dir, BRONZE_TABLES[source]))
+        """Start the warehouse's bronze tables as the raw input tables."""
+        run_together(self.spark, lambda source: self.warehouse.bronze(source).replace(self.bronze(source)), sources)
         return self
 
     def with_landed_files(self, sources: Iterable[str] = SOURCES) -> "Workspace":
@@ -88,3 +87,7 @@ class Workspace:
         wanted = F.substring_index("file_path", "/", 1).isin(list(sources))
         self.zone.restore(self.read("landing_lines").where(wanted))
         return self
+
+    def with_history_and_landed_files(self, sources: Sequence[str] = SOURCES) -> "Workspace":
+        run_together(self.spark, lambda prepare: prepare(sources), [self.with_history, self.with_landed_files])
+        return self

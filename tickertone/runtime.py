@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,7 @@ SESSION_SETTINGS = {
 
 _session_lock = threading.Lock()
 _defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_own_checkpoints: ContextVar[list[DataFrame] | None] = ContextVar("own_checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +56,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (own := _own_checkpoints.get()) is not None:
+        own.append(stored)
+    return stored
+
+
+@contextmanager
+def releasing_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, the files that :func:`materialize` wrote within it."""
+    own: list[DataFrame] = []
+    outer = _own_checkpoints.set(own)
+    try:
+        yield
+    finally:
+        _own_checkpoints.reset(outer)
+        for stored in own:
+            folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
@@ -63,7 +83,7 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     Every job runs to its end before the first error, if there is one, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        futures = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
 
 

@@ -160,6 +160,13 @@ LINE_FAULT: Fields = {
     "fault": "string",
     "line_text": "string",
 }
+RUN_OUTCOME: Fields = {
+    "run_id": "string",
+    "source_name": "string",
+    "outcome": "string",
+    "records": "bigint",
+    "landing_path": "string",
+}
 CHECK_RESULT: Fields = {
     "table_name": "string",
     "check_name": "string",

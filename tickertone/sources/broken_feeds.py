@@ -13,7 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.sources.feeds import ENTRY_NAMES, entries_of, entry_fields, feed_entries
+from tickertone.operators.joins import broadcast_if_small
+from tickertone.sources.feeds import ENTRY_NAMES, entries_of, entry_fields, feed_documents, feed_entries
 
 # The helpers below run inside tasks. Sending them by value spares executors from installing this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,6 +45,14 @@ def entries_with_recovery(documents: DataFrame) -> DataFrame:
     return feed_entries(documents.withColumn("entries", F.coalesce("entries", salvaged)))
 
 
+def with_recovered_flag(articles: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Landed article rows with ``recovered``: whether the response that they came from is not well-formed."""
+    damaged = feed_documents(payloads).where("reason = 'unreadable'")
+    flags = broadcast_if_small(damaged.selectExpr("run_id AS _run_id", "feed", "true AS recovered"))
+    flagged = articles.join(flags, ["_run_id", "feed"], "left")
+    return flagged.select(*articles.columns, F.isnotnull("recovered").alias("recovered"))
+
+
 def _salvage(document: str) -> list[dict] | None:
     tokens = list(_TOKEN.finditer(re.sub(r"\r\n?", "\n", document)))
     root = next((token["name"] for token in tokens if token["name"] in ENTRY_NAMES), None)

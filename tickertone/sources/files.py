@@ -1,12 +1,28 @@
 """Listing, moving and small control files, on any file system that Spark can reach."""
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from tickertone.runtime import default_setting
+
+SET_ASIDE = "_replaced"
+"""The subfolder that holds what writes have replaced, by time. A retention job may expire anything in it."""
+
+PARALLEL_MOVES = 16
+PATHS_PER_CALL = 10_000
+
+
+def spreading_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Small files cost by the piece more than by the byte. Within the block, they don't pile up in one task."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32KB")
+
 
 def literal_path(path: str) -> str:
     """``path`` with glob characters escaped, so that it names only itself."""
@@ -17,7 +33,7 @@ class Folder:
     """A folder on a Hadoop file system. Methods take and return paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self.spark, self._jvm = spark, spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
@@ -36,11 +52,14 @@ class Folder:
         statuses = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
         if not statuses:
             return []
-        # The paths cross from the JVM as one string, "{first,second}", instead of in several calls each.
+        # The paths cross from the JVM many to a string, "{first,second}", instead of in several calls each.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
-        return sorted(f",{listed[1:-1]}".split(f",{root}/")[1:])
+        root, found = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0], []
+        for first in range(0, len(paths), PATHS_PER_CALL):
+            some = paths[first : first + PATHS_PER_CALL]
+            listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(some)
+            found += f",{listed[1:-1]}".split(f",{root}/")[1:]
+        return sorted(found)
 
     def move(self, name: str, target: str) -> None:
         """Rename a file or folder into an existing folder. Raises ``FileExistsError`` rather than replace anything."""
@@ -50,8 +69,19 @@ class Folder:
         if not self._fs.rename(self._locate(name), destination):
             raise OSError(f"could not move {self / name} to {self / target}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._locate(name), epoch_millis, -1)
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """:meth:`move` each path to its target, several at a time, making the targets' folders first."""
+        for parent in set(map(posixpath.dirname, targets.values())):
+            self.make(parent)
+        moves = list(targets.items())
+        lanes = [moves[lane::PARALLEL_MOVES] for lane in range(min(len(moves), PARALLEL_MOVES))]
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(lambda lane: [self.move(*move) for move in lane], lanes))
+
+    def set_aside(self, names: Collection[str]) -> None:
+        """Move files or folders out of the way, into :data:`SET_ASIDE`."""
+        folder = f"{SET_ASIDE}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+        self.move_all({name: f"{folder}/{name}" for name in names})
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))

@@ -6,9 +6,7 @@ files, so a large run is spread over many tasks. A single ``.json`` file in its
 
 import posixpath
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -22,8 +20,9 @@ from tickertone.functions.times import run_id_at, run_start, run_start_text
 from tickertone.operators.frames import empty_frame
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.runtime import default_setting, materialize
-from tickertone.schemas import FILE_LINEAGE, LANDED, LANDING_LINE, RECORDS, SOURCES
-from tickertone.sources.files import Folder, literal_path
+from tickertone.schemas import FILE_LINEAGE, LANDED, LANDING_LINE, RECORDS, RUN_OUTCOME, SOURCES
+from tickertone.sources.files import Folder, literal_path, spreading_small_files
+from tickertone.sources.table import LoadTable
 
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 """File stream options. By default Spark would skip a file that is a week older than the newest it has seen."""
@@ -73,10 +72,11 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
+        self.run_log = LoadTable(self._folder, "_log/runs", RUN_OUTCOME, dated_by="run_id")
 
-    def deliveries(self, source: str) -> list[str]:
-        """The sorted paths of a source's deliveries, relative to the root."""
-        return self._folder.glob(f"{source}/[^._]*/[^._]*")
+    def deliveries(self, source: str, first_run: str = "") -> list[str]:
+        """The sorted paths of a source's deliveries, relative to the root; if wanted, only from a run on."""
+        return [path for path in self._folder.glob(f"{source}/[^._]*/[^._]*") if _run_of(path) >= first_run]
 
     def read(self, source: str, deliveries: Sequence[str] | None = None) -> DataFrame:
         """The records of all or some deliveries, with ``_source_file`` and ``_file_modified_at``.
@@ -128,22 +128,21 @@ class LandingZone:
         Each run appears whole or not at all. If any of them has landed before, none is written.
         """
         stamped = stamp(records.selectExpr(*RECORDS[source], "_run_id", "_run_id AS run"), now)
-        with self._staged_write() as staging:
+        with spreading_small_files(self.spark), self._folder.staging() as staging:
             writer = stamped.hint("rebalance", "run").write.partitionBy("run")
             writer.json(self._folder / f"{staging}/runs", ignoreNullFields=False, compression="none")
             staged = {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{staging}/runs/run=*")}
             for delivery in self.deliveries(source):
-                if (run := re.search(_RUN_OF_DELIVERY, delivery)) and run[1] in staged:
+                if _run_of(delivery) in staged:
                     raise RunAlreadyLanded(self._folder / delivery)
             moves = {folder: _delivery_path(source, run_id, now) for run_id, folder in staged.items()}
-            self._publish(moves)
+            self._folder.move_all(moves)
         return list(moves.values())
 
     def restore(self, lines: DataFrame) -> None:
         """Lay an archive of landing lines out as the files they came from, with their modification times.
 
-        A file comes back as a folder of parts under its own name if it is too large for one task, or if its time
-        is finer than the milliseconds that a file system reports.
+        Each comes back as a folder of parts under its own name, so that a large one is written by many tasks.
         """
         files = (
             lines.where(F.col("file_path").rlike(_DELIVERY_PATH))
@@ -151,25 +150,15 @@ class LandingZone:
             .hint("rebalance", "file")
             .sortWithinPartitions("file", "line_no")
         )
-        with self._staged_write() as staging:
+        with spreading_small_files(self.spark), self._folder.staging() as staging:
             files.drop("line_no").write.partitionBy("file").text(self._folder / f"{staging}/files", compression="none")
-            parts = defaultdict(list)
+            dated, moves = {}, {}
             for part in self._folder.glob(f"{staging}/files/file=*/part-*"):
-                parts[posixpath.dirname(part)].append(part)
-            moves = {}
-            for folder, held in parts.items():
-                modified, _, delivery = unquote(folder.partition("=")[2]).partition("@")
-                moves[self._dated(folder, held, int(modified))] = delivery
-            self._publish(moves)
-
-    def _dated(self, folder: str, parts: list[str], epoch_micros: int) -> str:
-        """Give a staged file's parts their modification time. Returns what to publish: the one part, or the folder."""
-        if len(parts) == 1 and epoch_micros >= 0 and epoch_micros % 1000 == 0:
-            self._folder.set_modified(parts[0], epoch_micros // 1000)
-            return parts[0]
-        for part in parts:
-            self._folder.move(part, f"{part}@{epoch_micros}")
-        return folder
+                folder = posixpath.dirname(part)
+                modified, _, moves[folder] = unquote(folder.partition("=")[2]).partition("@")
+                dated[part] = f"{part}@{modified}"
+            self._folder.move_all(dated)
+            self._folder.move_all(moves)
 
     def _text(self, deliveries: Sequence[str]) -> DataFrame:
         paths = [literal_path(self._folder / delivery) for delivery in deliveries]
@@ -178,18 +167,10 @@ class LandingZone:
         with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
             return self.spark.read.text(paths, recursiveFileLookup=True)
 
-    @contextmanager
-    def _staged_write(self) -> Iterator[str]:
-        """A delivery costs by the file more than by the byte, so small ones are kept from piling up in one task."""
-        with default_setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32KB"):
-            with self._folder.staging() as staging:
-                yield staging
-
-    def _publish(self, moves: dict[str, str]) -> None:
-        for day_folder in {posixpath.dirname(delivery) for delivery in moves.values()}:
-            self._folder.make(day_folder)
-        for staged, delivery in moves.items():
-            self._folder.move(staged, delivery)
+
+def _run_of(delivery: str) -> str:
+    run = re.search(_RUN_OF_DELIVERY, delivery)
+    return run[1] if run else ""
 
 
 def _delivery_path(source: str, run_id: str, now: datetime | None) -> str:

@@ -1,173 +1,188 @@
-"""A Parquet table whose writes take effect all at once.
+"""Tables as plain Parquet folders, which any reader can open.
 
-Spark's own overwrite deletes before it writes, and its append can stop between two files. Here Spark writes
-each change to a new folder, and a small numbered file then lists the folders that make up the table. A job
-that stops at any point leaves the table as it was, and a job may read the table that it is replacing.
+Spark's own overwrite deletes before it writes, and its append can stop between two files. Here Spark writes to a
+staging folder, which is then renamed into place. So a job may read the table that it is replacing, and no stop
+leaves half-written rows in it. What a write replaces is set aside, never deleted. Run one writer at a time.
 """
 
-import json
 import uuid
-from collections.abc import Collection, Mapping
-from datetime import date
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import utc_day
 from tickertone.operators.frames import empty_frame
+from tickertone.runtime import default_setting
 from tickertone.schemas import Fields, ddl
-from tickertone.sources.files import Folder, literal_path
+from tickertone.sources.files import Folder, literal_path, spreading_small_files
 
-DEFAULT_PERIOD_DAYS = 7
+EVERYTHING = "*"
+"""Stands for all partitions of a table."""
 
-UNDATED = "undated"
-"""The period of rows without a time, and of all rows in a table without a time column."""
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+"""The day of rows without a time, as Spark names it."""
 
-_A_MONDAY = date(1970, 1, 5)
+_FOLDERS_LISTED_WITHOUT_A_JOB = "400"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one opened it. Nothing was changed; run the job again."""
+class Table:
+    """The folder ``name`` under ``root``. Before a write takes effect, ``announce`` is told the partitions it changes."""
 
+    def __init__(self, root: Folder, name: str, fields: Fields, announce: Callable[[set[str]], None] = lambda _: None):
+        self.spark, self.name, self.fields, self.path = root.spark, name, fields, root / name
+        self._root, self._announce = root, announce
 
-class Table:
-    """The table at ``path`` as it was when opened, plus the writes made through this object.
+    @property
+    def exists(self) -> bool:
+        return self._root.exists(self.name)
+
+    def read(self) -> DataFrame:
+        """All rows. A table that was never written has none."""
+        return self._scan([self.name] if self.exists else [])
 
-    With a ``time_column`` the rows are stored in periods of ``period_days`` UTC days, which can be read and
-    replaced one by one. Shorter periods make merges cheaper and files smaller. Only a full replacement can
-    change their length.
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows. Between two renames the table is absent, and a build that stops there makes it anew."""
+        with self._root.staging() as staging:
+            self._write(rows.selectExpr(*self.fields), f"{staging}/rows")
+            self._announce({EVERYTHING})
+            self._publish(f"{staging}/rows", self.name)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(self._root / folder)
+
+    def _publish(self, staged: str, target: str) -> None:
+        if self._root.exists(target):
+            self._root.set_aside([target])
+        self._root.move_all({staged: target})
+
+    def _partitions(self, folder: str) -> set[str]:
+        return {path.rpartition("=")[2] for path in self._root.glob(f"{folder}/*=*")}
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows of one whole table, or of partitions that lie side by side."""
+        if not folders:
+            return empty_frame(self.spark, self.fields)
+        reader = self.spark.read.schema(ddl(self.fields))
+        if folders != [self.name]:
+            reader.option("basePath", self._root / folders[0].rpartition("/")[0])
+        setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+        with default_setting(self.spark, setting, _FOLDERS_LISTED_WITHOUT_A_JOB):
+            return reader.parquet(*(literal_path(self._root / folder) for folder in folders)).selectExpr(*self.fields)
+
+
+class LoadTable(Table):
+    """A table that grows by whole loads, each a partition ``load=<first day>-<last day>-<id>``.
+
+    The days are those spelled in the column ``dated_by``, so a lookup opens only the loads that can hold its value.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        fields: Fields,
-        time_column: str | None = None,
-        period_days: int = DEFAULT_PERIOD_DAYS,
-    ):
-        if period_days < 1:
-            raise ValueError("a period lasts at least one day")
-        self.spark = spark
-        self.fields = fields
-        self.time_column = time_column
-        self.period_days = period_days
-        self._folder = Folder(spark, path)
-        versions = self._folder.glob("_versions/*.json")
-        self.version = int(versions[-1].removeprefix("_versions/").removesuffix(".json")) if versions else 0
-        self._state = self._read_version(self.version)
+    def __init__(self, *table, dated_by: str):
+        super().__init__(*table)
+        self._dated_by = dated_by
 
     @property
-    def exists(self) -> bool:
-        return self.version > 0
+    def loads(self) -> set[str]:
+        return self._partitions(self.name)
+
+    def read_loads(self, loads: Collection[str]) -> DataFrame:
+        return self._scan([f"{self.name}/load={load}" for load in sorted(self.loads.intersection(loads))])
+
+    def read_around(self, values: DataFrame) -> DataFrame:
+        """The rows of the loads that may hold any of ``values``, a single column, in ``dated_by``."""
+        first, last = _day_range(values)
+        spans = {load: load.split("-") for load in self.loads} if first is not None else {}
+        return self.read_loads([load for load, (start, end, _) in spans.items() if start <= last and first <= end])
+
+    def append(self, rows: DataFrame) -> bool:
+        """Add all of ``rows`` with one rename. Returns whether there were any."""
+        with self._root.staging() as staging:
+            load, has_rows = self._write(rows.selectExpr(*self.fields), f"{staging}/rows")
+            if has_rows:
+                self._announce({load})
+                part = f"/load={load}" if self.exists else ""
+                self._publish(f"{staging}/rows{part}", self.name + part)
+        return has_rows
+
+    def _write(self, rows: DataFrame, folder: str) -> tuple[str, bool]:
+        rows.write.parquet(self._root / f"{folder}/load")
+        written = self.spark.read.schema(rows.schema).parquet(literal_path(self._root / f"{folder}/load"))
+        first, last = _day_range(written.select(self._dated_by))
+        load = f"{first or ''}-{last or ''}-{uuid.uuid4().hex}"
+        self._root.move(f"{folder}/load", f"{folder}/load={load}")
+        return load, first is not None
+
+
+class DayTable(Table):
+    """A table partitioned by the UTC day of ``time_column``: by that column if it is a date, or else by ``day``."""
+
+    def __init__(self, *table, time_column: str):
+        super().__init__(*table)
+        self.time_column = time_column
+        self._partition = time_column if self.fields[time_column] == "date" else "day"
+        self._pending = f"_pending_{self.name}"
 
     @property
-    def periods(self) -> set[str]:
-        """The periods that hold rows, each named by its first day."""
-        return set(self._state["periods"])
+    def day(self) -> Column:
+        """The name of the day that a row of this table is stored under."""
+        return F.coalesce(self._date.cast("string"), F.lit(UNDATED))
 
     @property
-    def built_from(self) -> dict[str, int]:
-        """The versions of the tables that the last write was derived from."""
-        return self._state["built_from"]
+    def days(self) -> set[str]:
+        return self._partitions(self.name)
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The days that the given rows belong to. Their number is bounded by the calendar."""
+        return {day for (day,) in rows.select(self.day).distinct().collect()}
+
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        return self._scan(self._folders(self.name, self.days.intersection(days)))
+
+    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+        """Make ``rows``, which all belong to ``days``, the only rows of those days.
+
+        One rename decides the write. The days are then swapped in one by one, by :meth:`settle`.
+        """
+        if not self.exists:
+            self.replace(rows)
+        elif days:
+            with self._root.staging() as staging:
+                staged = f"{staging}/rows"
+                self._write(rows.selectExpr(*self.fields), staged, is_whole=self.days <= set(days))
+                for emptied in self._folders(staged, set(days) - self._partitions(staged)):
+                    self._root.make(emptied)
+                self._announce(set(days))
+                self._publish(staged, self._pending)
+            self.settle()
+
+    def settle(self) -> None:
+        """Finish the write that was decided last, if a stop kept it from swapping in all its days."""
+        if not self._root.exists(self._pending):
+            return
+        self._root.set_aside(self._folders(self.name, self.days & self._partitions(self._pending)))
+        filled = {file.split("/")[1] for file in self._root.glob(f"{self._pending}/*=*/part-*")}
+        self._root.move_all({f"{self._pending}/{day}": f"{self.name}/{day}" for day in filled})
+        self._root.set_aside([self._pending])
 
     @property
-    def period(self) -> Column:
-        """The period that a row of this table is stored under. Periods of seven days begin on Mondays."""
-        time = F.col(self.time_column)
-        day = time if self.fields[self.time_column] == "date" else utc_day(time)
-        days_into_period = F.pmod(F.datediff(day, F.lit(_A_MONDAY)), F.lit(self.period_days))
-        return F.coalesce(F.date_sub(day, days_into_period).cast("string"), F.lit(UNDATED))
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that the given rows belong to. Their number is bounded by the calendar."""
-        return {period for (period,) in rows.select(self.period).distinct().collect()}
-
-    def periods_changed_since(self, version: int) -> set[str]:
-        """The periods that were written to, or emptied, after the given version."""
-        before, now = self._read_version(version)["periods"], self._state["periods"]
-        return {period for period in before.keys() | now.keys() if before.get(period) != now.get(period)}
-
-    def replaced_since(self, version: int) -> bool:
-        """Whether the table was replaced in full after the given version, so that rows may have vanished."""
-        return self._state["replaced_at"] > version
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given periods. A table that was never written has none."""
-        if periods is not None:
-            self._require_same_periods()
-        return self._scan(_folders(self._state, periods))
-
-    def read_added_since(self, version: int) -> DataFrame:
-        """The current rows that were written after the given version."""
-        return self._scan(_folders(self._state) - _folders(self._read_version(version)))
-
-    def append(self, rows: DataFrame) -> None:
-        self.write(rows, replacing=())
-
-    def replace(self, rows: DataFrame, built_from: Mapping[str, int] | None = None) -> None:
-        periods = {period: [folder] for period, folder in self._write_files(rows).items()}
-        self._commit(periods=periods, built_from=dict(built_from or {}), replaced_at=self.version + 1)
-
-    def write(self, rows: DataFrame, replacing: Collection[str], built_from: Mapping[str, int] | None = None) -> None:
-        """In one step, drop the periods in ``replacing`` and add ``rows`` to whichever periods they belong to."""
-        self._require_same_periods()
-        periods = {period: held for period, held in self._state["periods"].items() if period not in replacing}
-        for period, folder in self._write_files(rows).items():
-            periods[period] = [*periods.get(period, []), folder]
-        self._commit(periods=periods, built_from=dict(built_from or self.built_from))
-
-    def start_from(self, parquet_path: str) -> None:
-        """Create the table from existing Parquet data, which stays where it is and is never changed."""
-        if self.exists or self.time_column:
-            raise ValueError("only a new table without a time column can start from existing files")
-        self._commit(periods={UNDATED: [Folder(self.spark, parquet_path).path]}, replaced_at=1)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which a retention job may expire while no job is running."""
-        used = _folders(self._state)
-        written = self._folder.glob("data/*/_period=*" if self.time_column else "data/*")
-        return [self._folder / folder for folder in written if folder not in used]
-
-    def _require_same_periods(self) -> None:
-        stored = self._state.get("period_days", self.period_days)
-        if self.time_column and stored != self.period_days:
-            raise ValueError(f"{self._folder.path} has periods of {stored} days; rebuild it to change them")
-
-    def _scan(self, folders: set[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.fields)
-        paths = [literal_path(folder if ":/" in folder else self._folder / folder) for folder in sorted(folders)]
-        return self.spark.read.schema(ddl(self.fields)).parquet(*paths)
-
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
-        rows, target = rows.selectExpr(*self.fields), f"data/{uuid.uuid4().hex}"
-        if not self.time_column:
-            rows.write.parquet(self._folder / target)
-            return {UNDATED: target}
-        # Rebalancing splits a large period over many tasks and gathers small ones into few files.
-        by_period = rows.withColumn("_period", self.period).hint("rebalance", "_period")
-        by_period.write.partitionBy("_period").parquet(self._folder / target)
-        return {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{target}/_period=*")}
-
-    def _read_version(self, version: int) -> dict:
-        if version == 0:
-            return {"periods": {}, "built_from": {}, "replaced_at": 0}
-        return json.loads(self._folder.read_text(_version_file(version)))
-
-    def _commit(self, **changes) -> None:
-        state = self._state | changes | {"period_days": self.period_days}
-        try:
-            self._folder.create_text(_version_file(self.version + 1), json.dumps(state, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(self._folder.path) from error
-        self.version, self._state = self.version + 1, state
-
-
-def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
-
-
-def _folders(state: dict, periods: Collection[str] | None = None) -> set[str]:
-    wanted = (held for period, held in state["periods"].items() if periods is None or period in periods)
-    return {folder for held in wanted for folder in held}
+    def _date(self) -> Column:
+        return F.col(self._partition) if self._partition == self.time_column else utc_day(F.col(self.time_column))
+
+    def _folders(self, parent: str, days: Collection[str]) -> list[str]:
+        return [f"{parent}/{self._partition}={day}" for day in sorted(days)]
+
+    def _write(self, rows: DataFrame, folder: str, is_whole: bool = True) -> None:
+        # Rebalancing splits a large day over many tasks and writes a small one as one file.
+        by_day = rows.withColumn(self._partition, self._date).hint("rebalance", self._partition)
+        with spreading_small_files(self.spark):
+            by_day.write.partitionBy(self._partition).parquet(self._root / folder)
+        if is_whole and not self._partitions(folder):
+            # Other readers take the columns from a file, so even an empty table has one.
+            no_rows = empty_frame(self.spark, self.fields).drop(self._partition)
+            no_rows.write.parquet(self._root / self._folders(folder, [UNDATED])[0])
+
+
+def _day_range(values: DataFrame) -> tuple[str | None, str | None]:
+    """The first and last day, as eight digits, in a column of paths or run ids. A value without a day counts as ""."""
+    days = values.toDF("value").selectExpr(r"regexp_extract(replace(coalesce(value, ''), '-'), r'\d{8}', 0) AS day")
+    return days.selectExpr("min(day)", "max(day)").first()

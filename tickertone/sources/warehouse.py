@@ -1,9 +1,16 @@
 """The warehouse: one folder with a table for each name below."""
 
+import json
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
-from tickertone.sources.table import DEFAULT_PERIOD_DAYS, Table
+from tickertone.sources.files import Folder, literal_path
+from tickertone.sources.table import EVERYTHING, DayTable, LoadTable, Table
 
 BRONZE_TABLES = {source: f"raw_{source}" for source in schemas.SOURCES}
 
@@ -22,7 +29,25 @@ EXTRACTED_NEWS = "extracted_news"
 LANDING_FAULTS = "landing_faults"
 QUALITY_REPORT = "quality_report"
 
-# Each table's columns, and the time column by whose period it is stored.
+LAYERS = {
+    "bronze": tuple(BRONZE_TABLES.values()),
+    "silver": (SNAPSHOTS, ARTICLES, POSTS),
+    "gold": (COINS, COIN_DAYS, FEED_DAYS),
+}
+
+# What each of those tables is built from.
+INPUTS: dict[str, tuple[str, ...]] = {
+    **dict.fromkeys(LAYERS["bronze"], ()),
+    **{silver: (bronze,) for bronze, silver in zip(LAYERS["bronze"], LAYERS["silver"])},
+    COINS: (SNAPSHOTS,),
+    FEED_DAYS: (ARTICLES,),
+    COIN_DAYS: (COINS, SNAPSHOTS, ARTICLES, POSTS),
+}
+
+# Whose changes each table takes in bit by bit. The daily fact looks at the whole dimension every time.
+_FOLLOWS = INPUTS | {COIN_DAYS: LAYERS["silver"], DAILY_PRICES: (SNAPSHOTS,), DAILY_POSTS: (POSTS,)}
+
+# Each table's columns, and the time column by whose day it is partitioned.
 LAYOUTS: dict[str, tuple[schemas.Fields, str | None]] = {
     **{name: (schemas.BRONZE[source], None) for source, name in BRONZE_TABLES.items()},
     SNAPSHOTS: (schemas.SNAPSHOT, "last_updated_at"),
@@ -39,32 +64,97 @@ LAYOUTS: dict[str, tuple[schemas.Fields, str | None]] = {
     QUALITY_REPORT: (schemas.CHECK_RESULT, None),
 }
 
+# The tables that grow by loads, with the column that dates a load.
+_DATED_BY = dict.fromkeys(LAYERS["bronze"], "_source_file") | {EXTRACTED_NEWS: "_run_id"}
+
+_WITHOUT_POSTS = "_without_posts"
+
 
 class Warehouse:
-    """The tables under ``root``. Those with a time column are stored in periods of ``period_days``."""
+    """The tables under ``root``.
+
+    Before a table changes, a note naming the partitions is left for each table that is built from it. An update reads
+    its notes, does the work and only then sets them aside, so it is right after a stop at any point.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, period_days: int = DEFAULT_PERIOD_DAYS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.period_days = period_days
+        self._folder = Folder(spark, self.root)
 
     def table(self, name: str) -> Table:
-        """Open one of the tables in :data:`LAYOUTS` at its current version."""
-        return Table(self.spark, f"{self.root}/{name}", *LAYOUTS[name], self.period_days)
+        """Open one of the tables in :data:`LAYOUTS` for a job, finishing a write that a stop has left half done."""
+        table = self._open(name)
+        if isinstance(table, DayTable):
+            table.settle()
+        return table
 
-    def bronze(self, source: str) -> Table:
+    def bronze(self, source: str) -> LoadTable:
         return self.table(BRONZE_TABLES[source])
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self._open(name).read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, or a job's result of any other name, with ``rows`` and return the stored rows."""
-        table = self.table(name) if name in LAYOUTS else Table(self.spark, f"{self.root}/{name}", dict(rows.dtypes))
+        table = self.table(name) if name in LAYOUTS else Table(self._folder, name, dict(rows.dtypes))
         table.replace(rows)
         return table.read()
 
+    @contextmanager
+    def catching_up(self, name: str) -> Iterator[set[str]]:
+        """The loads or days that a table has yet to take in, or ``EVERYTHING``. The block must take them in."""
+        notes = self._folder.glob(f"_backlog/{name}/*.json")
+        noted = {partition for note in notes for partition in json.loads(self._folder.read_text(note))}
+        yield noted if self.table(name).exists else {EVERYTHING}
+        self._folder.set_aside(notes)
+
+    def switch_forum(self, with_posts: bool) -> None:
+        """Say whether the daily fact is to hold forum measures. If that changes, all its days are out of date."""
+        if self._folder.exists(_WITHOUT_POSTS) == with_posts:
+            self._leave_note(COIN_DAYS, {EVERYTHING})
+            if with_posts:
+                self._folder.set_aside([_WITHOUT_POSTS])
+            else:
+                self._folder.make(_WITHOUT_POSTS)
+
     def register_views(self) -> None:
-        """Make the tables in :data:`LAYOUTS` available to ``spark.sql`` under their names."""
+        """Make the tables in :data:`LAYOUTS`, as they are now, available to this session's SQL under their names."""
         for name in LAYOUTS:
             self.read(name).createOrReplaceTempView(name)
+
+    def publish(self, schema_names: Sequence[str] = tuple(LAYERS)) -> None:
+        """Name the built tables of the three :data:`LAYERS` in the catalog, in one schema each, for every session.
+
+        A name is a view of the table's folder, so nothing is copied and it shows each rebuild without further steps.
+        """
+        for schema, names in zip(schema_names, LAYERS.values(), strict=True):
+            location = (self._folder / f"_schemas/{schema}").replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION '{location}'")
+            for table in filter(lambda table: table.exists, map(self._open, names)):
+                columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.fields.items())
+                rows = f"SELECT {columns} FROM parquet.{_quoted(literal_path(table.path))}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{table.name} AS {rows}")
+
+    def _open(self, name: str) -> Table:
+        fields, time_column = LAYOUTS[name]
+        kind: Callable[..., Table] = Table
+        if time_column:
+            kind = partial(DayTable, time_column=time_column)
+        elif name in _DATED_BY:
+            kind = partial(LoadTable, dated_by=_DATED_BY[name])
+        return kind(self._folder, name, fields, partial(self._tell_followers, name))
+
+    def _tell_followers(self, name: str, partitions: set[str]) -> None:
+        for follower, followed in _FOLLOWS.items():
+            if name in followed:
+                self._leave_note(follower, partitions)
+
+    def _leave_note(self, name: str, partitions: set[str]) -> None:
+        """A table that isn't there yet needs none, since it will be built in full."""
+        if partitions and self._folder.exists(name):
+            self._folder.create_text(f"_backlog/{name}/{uuid.uuid4().hex}.json", json.dumps(sorted(partitions)))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

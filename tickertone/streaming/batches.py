@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertone.runtime import releasing_checkpoints
 from tickertone.schemas import Fields, ddl
 from tickertone.sources.files import Folder, literal_path
 from tickertone.sources.landing import EVERY_FILE
@@ -30,6 +31,14 @@ def for_each_batch(
     stream: DataFrame, update: Callable[[DataFrame], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start calling ``update`` every ``interval``, such as "6 hours". With none, take what has arrived and stop."""
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        try:
+            with releasing_checkpoints(stream.sparkSession):
+                update(batch.persist())
+        finally:
+            batch.unpersist()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: update(batch))
+    writer = stream.writeStream.foreachBatch(run_batch)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.operators.sentiment import Lexicon
 from tickertone.plans.extract import news_rows, usable_runs
-from tickertone.runtime import materialize
 from tickertone.sources.feeds import feed_documents, feed_entries
 from tickertone.sources.landing import LandingZone, stamp
+from tickertone.sources.markets import run_search_terms
 from tickertone.sources.warehouse import EXTRACTED_NEWS, Warehouse
 from tickertone.streaming.batches import for_each_batch
 
@@ -19,14 +19,15 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append each of the source's deliveries to bronze exactly once, as it lands.
 
-    Deliveries that bronze already holds are passed over, so the stream can take over from batch loads.
+    Deliveries that bronze already holds are passed over, so the stream can take over from batch loads. A batch
+    is checked only against the loads of its own days, however long the history is.
     """
 
     def append_unseen(batch: DataFrame) -> None:
         table = warehouse.bronze(source)
         if table.exists:
-            loaded = broadcast_if_small(materialize(table.read().select("_source_file").distinct()))
-            batch = batch.join(loaded, "_source_file", "left_anti")
+            loaded = table.read_around(batch.select("_source_file")).select("_source_file").distinct()
+            batch = batch.join(broadcast_if_small(loaded), "_source_file", "left_anti")
         table.append(batch.withColumn("_loaded_at", F.current_timestamp()))
 
     return for_each_batch(zone.read_stream(source), append_unseen, checkpoint, interval)
@@ -44,13 +45,13 @@ def stream_news_rows(
 
     A response whose rows are already in the table is passed over, so it may be delivered any number of times.
     """
-    runs = usable_runs(market_payloads)
+    terms = broadcast_if_small(run_search_terms(usable_runs(market_payloads)))
 
     def append_articles(batch: DataFrame) -> None:
         table = warehouse.table(EXTRACTED_NEWS)
         if table.exists:
-            extracted = materialize(table.read().selectExpr("_run_id AS run_id", "feed").distinct())
+            extracted = table.read_around(batch.select("run_id")).selectExpr("_run_id AS run_id", "feed").distinct()
             batch = batch.join(broadcast_if_small(extracted), ["run_id", "feed"], "left_anti")
-        table.append(stamp(news_rows(feed_entries(feed_documents(batch)), runs, lexicon)))
+        table.append(stamp(news_rows(feed_entries(feed_documents(batch)), terms, lexicon)))
 
     return for_each_batch(feed_payloads, append_articles, checkpoint, interval)

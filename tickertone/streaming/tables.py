@@ -62,12 +62,7 @@ def stream_coin_days(
             if source == "markets":
                 update_coins(warehouse)
 
-        batch.persist()
-        try:
-            arrived = [source for (source,) in batch.select("_stream").distinct().collect()]
-            run_together(warehouse.spark, merge, arrived)
-        finally:
-            batch.unpersist()
+        run_together(warehouse.spark, merge, [source for (source,) in batch.select("_stream").distinct().collect()])
         restate_coin_days(warehouse, with_posts="posts" in sources)
 
     together = stack(streams[source].withColumn("_stream", F.lit(source)) for source in sources)
