@@ -29,8 +29,7 @@ def every_window(text, items, window):
 
 
 def test_the_report_equals_its_statement(spark, corpus):
-    views = "".join(f"CREATE VIEW {name} AS FROM '{corpus.folder}/{name}.parquet';" for name in ("documents", "benchmark"))
-    expected = corpus.run(views + BENCHMARK_OVERLAP_SQL)
+    expected = corpus.run(BENCHMARK_OVERLAP_SQL)
     assert 0 < sum(row["contaminated"] for row in expected) < len(expected)
     assert_same_rows(benchmark_overlap(spark, corpus.folder), expected)
 
