@@ -76,10 +76,12 @@ def simhashes(texts: pa.Array, shingle: int) -> list[np.ndarray]:
     owners, firsts = words.windows(lengths)
     shingles = words.phrases(firsts, firsts + lengths[owners])
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(firsts))
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    totals = np.bincount(owners, minlength=len(texts))
-    ones = np.stack([own.sum(axis=0, dtype=np.uint32) for own in np.split(bits, offsets_of(totals)[1:-1])])
-    return [np.packbits(ones > totals[:, None] // 2, bitorder="little").view("<i8")]
+    # Byte by byte: a histogram of each text's values, times the bits of each value.
+    bits_of_byte, ones = (np.arange(256)[:, None] >> np.arange(8)) & 1, []
+    for values in hashes.view(np.uint8).reshape(-1, 8).T:
+        ones.append(np.bincount(owners * 256 + values, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte)
+    majority = 2 * np.hstack(ones) > np.bincount(owners, minlength=len(texts))[:, None]
+    return [np.packbits(majority, bitorder="little").view("<i8")]
 
 
 def _links(distinct: DataFrame, keys: GolayKeys, max_distance: int, keep: Keep) -> DataFrame:
@@ -98,7 +100,8 @@ def _links(distinct: DataFrame, keys: GolayKeys, max_distance: int, keep: Keep)
     homes = homes.groupBy(*TILE).agg(members.alias("homes"))
     probes = probes.join(homes, TILE, "left_semi").groupBy(*TILE).agg(members.alias("probes"))
     tiles = homes.join(probes, TILE).where("size(probes) > 1 OR probes != homes").select("homes", "probes")
-    return tiles.mapInArrow(partial(_spanning_links, max_distance=max_distance), f"a {node_type}, b {node_type}")
+    # Which links stand for a group depends on how tiles are batched. Storing them keeps a retry from mixing two choices.
+    return keep(tiles.mapInArrow(partial(_spanning_links, max_distance=max_distance), f"a {node_type}, b {node_type}"))
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
