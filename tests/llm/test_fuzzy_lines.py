@@ -85,6 +85,13 @@ def test_families_of_variants_in_crowded_buckets(spark, monkeypatch, match):
     assert dict(tuples_of(remove_repeated_lines(documents(spark, texts), match), "doc_id", "text")) == expected
 
 
+def test_very_long_lines_are_compared_whole(spark):
+    words, rotating = made_up_words(120_000, 7), made_up_words(5000, 8)
+    texts = [words, [*words[:50], "inserted", *words[50:-9]], rotating, rotating[2500:] + rotating[:2500]]
+    removed = remove_repeated_lines(documents(spark, map(" ".join, texts)))
+    assert dict(tuples_of(removed, "doc_id", "removed_lines")) == {0: [], 1: [0], 2: [], 3: []}
+
+
 def test_any_three_differing_bits_leave_a_choice_of_blocks_equal():
     masks = LineMatch().masks()
     assert all(any(not sum(bits) & mask for mask in masks) for bits in combinations([1 << bit for bit in range(64)], 3))

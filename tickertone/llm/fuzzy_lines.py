@@ -25,6 +25,8 @@ _VARIANT = ["fingerprint", "digest"]
 # The votes of a shorter line can't overflow 16-bit counters, which are faster and give the same fingerprint.
 _LONG_LINE_BYTES = 2**14
 
+_STRETCH_WORDS = 1024
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -190,6 +192,19 @@ def _with_spelling(variants: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, ["doc_id", "text_hash"]).select(F.inline(found)).withColumn("size", F.length("spelling"))
 
 
+def _within_edits(allowed: str) -> str:
+    """SQL for whether two spellings are at most ``allowed`` edits apart.
+
+    The distance takes quadratic time. The sum of the distances of matching stretches is never smaller and takes linear
+    time, so it settles most pairs of very long lines.
+    """
+    ours, theirs = (f"substr({side}, first, {_STRETCH_WORDS})" for side in ("spelling", "other_spelling"))
+    firsts = f"sequence(1, greatest(size, other_size), {_STRETCH_WORDS})"
+    bound = f"aggregate({firsts}, 0, (edits, first) -> edits + if({ours} = {theirs}, 0, levenshtein({ours}, {theirs})))"
+    exact = f"levenshtein(spelling, other_spelling, {allowed}) >= 0"
+    return f"size > {4 * _STRETCH_WORDS} AND {bound} <= {allowed} OR {exact}"
+
+
 def _later_variants(suspects: DataFrame, match: LineMatch, keep: Keep) -> DataFrame:
     """The suspects that are connected to an earlier one.
 
@@ -212,7 +227,7 @@ def _later_variants(suspects: DataFrame, match: LineMatch, keep: Keep) -> DataFr
         spellings = suspects.select("line", "size", "spelling")
         pairs = busy.join(pairs.distinct(), spellings, ["line"], ["other_line"])
         pairs = busy.join(pairs, _as_other(spellings), ["other_line"], ["line"])
-        return pairs.where(f"levenshtein(spelling, other_spelling, {allowed}) >= 0")
+        return pairs.where(_within_edits(allowed))
 
     with_leader = full.join(members, _as_other(buckets, "key"), ["key"], ["line"])
     first_pairs = with_leader.where(f"line != other_line AND {plausible}").select("line", "other_line")
