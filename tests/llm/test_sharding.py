@@ -4,12 +4,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, tuples_of
-from tickertone.llm.queries import SHARDS, balanced_shards
-from tickertone.llm.sharding import assign_shards, pack_vectors
+from tickertone.llm.queries import SHARDS, balanced_shards, read_table
+from tickertone.llm.sharding import assign_shards, pack_vectors, write_shards
 
 SIZED = {"doc_id": "bigint", "group": "string", "bytes": "bigint", "tokens": "bigint"}
 
@@ -71,6 +72,14 @@ def test_the_report_places_every_document(spark, corpus):
     assert len(loads(report)) == SHARDS
 
 
-def test_a_larger_sample_is_even_in_bytes(spark, open_tables):
-    found = loads(rows_of(balanced_shards(spark, open_tables("sf0.01").folder)), "size", "n_tokens")
+def test_a_larger_sample_is_written_as_even_shards(spark, open_tables, tmp_path):
+    sample, folder = open_tables("sf0.01"), tmp_path / "shards"
+    assigned = balanced_shards(spark, sample.folder)
+    found = loads(rows_of(assigned), "size", "n_tokens")
     assert (np.ptp(found, axis=0)[:2] / found.mean(axis=0)[:2] < [0.05, 0.1]).all()
+
+    write_shards(read_table(spark, sample.folder, "documents"), assigned, str(folder))
+    for shard, (size, _, rows) in enumerate(found):
+        written = pq.read_table(folder / f"shard={shard}").to_pydict()
+        assert written["slot"] == list(range(rows))
+        assert sum(len(text.encode()) + 16 for text in written["text"]) == size

@@ -67,6 +67,18 @@ def assign_shards(
         return store(numbered.select(row.alias("row")).select("row.*"))
 
 
+def write_shards(docs: DataFrame, assigned: DataFrame, folder: str, id_column: str = "doc_id") -> None:
+    """Write ``docs`` to the new ``folder`` as Parquet, partitioned by the shards that were ``assigned`` to their ids.
+
+    Each file is in slot order, and a large shard is written by several tasks. Rows that share an id, or have none,
+    all take the first of that id's places.
+    """
+    places = assigned.groupBy(F.col(id_column).alias("id")).agg(F.min(F.struct("shard", "slot")).alias("place"))
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
+    placed = rows.join(places, F.col("row")[id_column].eqNullSafe(F.col("id"))).select("row.*", "place.*")
+    placed.hint("rebalance", "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def pack_vectors(vectors: np.ndarray, residual: np.ndarray) -> np.ndarray:
     """The bin of each row of ``vectors``, where the rows of ``residual`` are what the bins can still take."""
     residual, bins = residual.astype(float), np.empty(len(vectors), np.int32)
