@@ -43,7 +43,8 @@ def all_pairs(texts, match):
         close = differing.bit_count() <= match.max_bits and any(not differing & mask for mask in masks)
         return close and 1 - edit_distance(a, b) / max(len(a), len(b)) >= match.min_similarity - 1e-12
 
-    heads = smallest_connected(firsts.values(), [(firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if linked(a, b)])
+    links = [(firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if linked(a, b)]
+    heads = smallest_connected(firsts.values(), links)
     staying = {place for place, words in lines.items() if not words or heads[firsts[words]] == place}
     remaining = {
         doc_id: text and "\n".join(line for number, line in enumerate(text.split("\n")) if (doc_id, number) in staying)

@@ -37,7 +37,8 @@ class Counts:
     def estimates(self, token, contexts):
         seen = [context for context in contexts if self.contexts[context]]
         bucket = len(seen), self.contexts[seen[-1]].bit_length() - 1 if len(seen) > 1 else 0
-        return bucket, [1 / (self.types + 1), *(self.grams[context, token] / self.contexts[context] for context in seen)]
+        shares = [self.grams[context, token] / self.contexts[context] for context in seen]
+        return bucket, [1 / (self.types + 1), *shares]
 
     def probability(self, weights, token, contexts):
         bucket, estimates = self.estimates(token, contexts)

@@ -45,7 +45,8 @@ def test_the_report_counts_whole_texts(spark, corpus, count):
     for doc in corpus["documents"]:
         row, text = report[doc["doc_id"]], doc["text"] or ""
         tokens, fitting = count(text), row["chars_within_limit"]
-        assert (row["n_bytes"], row["n_tokens"], row["over_limit"]) == (len(text.encode()), tokens, tokens > TOKEN_LIMIT)
+        assert (row["n_bytes"], row["n_tokens"]) == (len(text.encode()), tokens)
+        assert row["over_limit"] == (tokens > TOKEN_LIMIT)
         assert count(text[:fitting]) <= TOKEN_LIMIT
         assert fitting == len(text) or count(text[: fitting + 1]) > TOKEN_LIMIT
 

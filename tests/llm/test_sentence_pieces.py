@@ -88,7 +88,8 @@ def test_the_report_equals_the_library_on_whole_texts(spark, corpus):
 
 def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
     model = vocabulary_path(PIECE_MODEL)
-    docs = frame(spark, DOCUMENT | {"ids": "string", "decoded": "int"}, [(None, None, "x", 1), *[(1, "a é", "y", 2)] * 2])
+    rows = [(None, None, "x", 1), *[(1, "a é", "y", 2)] * 2]
+    docs = frame(spark, DOCUMENT | {"ids": "string", "decoded": "int"}, rows)
     round_trip = decode_pieces(encode_pieces(docs, model), model)
     found = tuples_of(round_trip, "doc_id", "starts", "ends", "decoded")
     assert found == [(None, [], [], ""), *[(1, [0, 1], [1, 4], "a é")] * 2]
@@ -96,6 +97,6 @@ def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
 
 
 def test_unusable_ids_decode_to_null(spark):
-    lists = spark.sql("SELECT * FROM VALUES (NULL), (array(264)), (array(264, NULL)), (array(-1)), (array(32000)) t(ids)")
+    lists = spark.createDataFrame([(None,), ([264],), ([264, None],), ([-1],), ([32000],)], "ids array<int>")
     decoded = tuples_of(decode_pieces(lists, vocabulary_path(PIECE_MODEL)), "decoded")
     assert decoded == [("",), ("a",), (None,), (None,), (None,)]

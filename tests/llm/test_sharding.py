@@ -21,7 +21,8 @@ def loads(rows, *sizes):
     for row in rows:
         shards[row["shard"]].append(row)
     assert all(sorted(row["slot"] for row in own) == list(range(len(own))) for own in shards.values())
-    return np.array([[*(sum(row[size] for row in own) for size in sizes), len(own)] for _, own in sorted(shards.items())])
+    in_order = [shards[shard] for shard in sorted(shards)]
+    return np.array([[*(sum(row[size] for row in own) for size in sizes), len(own)] for own in in_order])
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_a_group_of_a_third_of_the_rows_stays_whole_and_the_rest_is_even(spark,
 
 
 def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
-    rows = [(1, "a", 5, 5, "x", "y"), (1, "a", 5, 5, "x", "y"), (None, None, None, -3, "x", "y"), (2, None, 9, 9, "x", "y")]
+    rows = [*[(1, "a", 5, 5, "x", "y")] * 2, (None, None, None, -3, "x", "y"), (2, None, 9, 9, "x", "y")]
     rows = frame(spark, SIZED | {"shard": "string", "rows": "string"}, rows)
     placed = tuples_of(assign_shards(rows, 3).orderBy("shard", "slot"), "group", "rows", "shard", "slot")
     assert placed == [("a", "y", 0, 0), ("a", "y", 0, 1), (None, "y", 1, 0), (None, "y", 1, 1)]

@@ -49,7 +49,8 @@ def _contract(edges: DataFrame, step: int, keep: Keep) -> DataFrame:
 def _first_neighbour(step: int) -> Column:
     if step < STEPS_IN_NODE_ORDER:
         return F.min(F.least("node", "other"))
-    ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("end")) for end in ("node", "other")]
+    ends = F.col("node"), F.col("other")
+    ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), end.alias("end")) for end in ends]
     return F.min(F.least(*ranked))["end"]
 
 

@@ -51,8 +51,8 @@ def near_duplicate_groups(
         distinct = keep(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
         hot = HotKeys.among(distinct, ["fingerprint"], "copies")
 
-        shared_ids = named.groupBy("doc_id").agg(F.expr("min(fingerprint) != max(fingerprint) AS shared")).where("shared")
-        sharing = named.join(shared_ids, "doc_id", "left_semi")
+        ids = named.groupBy("doc_id").agg(F.expr("min(fingerprint) != max(fingerprint) AS shared"))
+        sharing = named.join(ids.where("shared"), "doc_id", "left_semi")
         same_id = hot.join(sharing, distinct, ["fingerprint"], ["doc_id"]).select("doc_id", "node")
         components = smallest_reachable(_links(distinct, keys, max_distance, keep).union(same_id), keep)
 
@@ -100,7 +100,7 @@ def _links(distinct: DataFrame, keys: GolayKeys, max_distance: int, keep: Keep)
     homes = homes.groupBy(*TILE).agg(members.alias("homes"))
     probes = probes.join(homes, TILE, "left_semi").groupBy(*TILE).agg(members.alias("probes"))
     tiles = homes.join(probes, TILE).where("size(probes) > 1 OR probes != homes").select("homes", "probes")
-    # Which links stand for a group depends on how tiles are batched. Storing them keeps a retry from mixing two choices.
+    # The choice of links depends on how tiles are batched. Storing them keeps a retry from mixing two choices.
     return keep(tiles.mapInArrow(partial(_spanning_links, max_distance=max_distance), f"a {node_type}, b {node_type}"))
 
 
@@ -119,7 +119,7 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
 
 def _close_pairs(tiles: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
     """The places of close homes and probes, some at a time. Step n compares all probes with their tile's nth home."""
-    homes, probes = (tiles[side].flatten().field("fingerprint").to_numpy().view(np.uint64) for side in tiles.schema.names)
+    homes, probes = (side.flatten().field("fingerprint").to_numpy().view(np.uint64) for side in tiles.columns)
     sizes = tiles["homes"].value_lengths().to_numpy()
     tile = np.repeat(np.arange(len(tiles)), tiles["probes"].value_lengths().to_numpy())
     order = np.argsort(sizes[tile], kind="stable")

@@ -104,7 +104,8 @@ def learn_references(
         classes = classes.agg(F.expr("percentile(share, 0.5, n) AS share"), F.expr("sum(n) AS docs"))
         classes = classes.where(F.col("docs") >= rules.min_reference_docs).groupBy("language")
         words = tallies.where("word IS NOT NULL")
-        common = top_k(words.where("word != ''"), ["language"], [F.desc("n"), F.col("word")], rules.common_words, "rank")
+        commonest_first = [F.desc("n"), F.col("word")]
+        common = top_k(words.where("word != ''"), ["language"], commonest_first, rules.common_words, "rank")
         languages = (
             classes.agg(F.expr("sort_array(collect_list(struct(class, share))).share"))
             .join(words.groupBy("language").agg(F.sum("n")), "language")
@@ -228,8 +229,8 @@ def _reference(medians: list[float], total: int, common: list | None) -> Referen
 def _judge(texts: pa.Array, languages: pa.Array, references: dict[str, Reference], rules: QualityRules) -> list:
     measures = _Measures(texts, rules)
     n_chars = measures.classes.sum(axis=1)
-    limits = np.stack([rules.limit(rules.max_char_distance, len(CHARACTER_CLASSES), n_chars),
-                       rules.limit(rules.max_word_distance, rules.common_words + 1, measures.n_words)])
+    char_limits = rules.limit(rules.max_char_distance, len(CHARACTER_CLASSES), n_chars)
+    limits = np.stack([char_limits, rules.limit(rules.max_word_distance, rules.common_words + 1, measures.n_words)])
     distances = np.full(limits.shape, np.inf)
     for language, reference in sorted(references.items()):
         chosen = pc.equal(languages, language).fill_null(True).to_numpy(zero_copy_only=False)

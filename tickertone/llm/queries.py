@@ -121,7 +121,7 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     loss = F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), "")
     parts = chat.format_conversations(turns).withColumns({"turns": read, "loss": loss})
     whole = parts.groupBy("conv_id").agg(
-        F.expr("sort_array(collect_list(struct(part, turns, loss))) AS parts"), F.expr("sum(length(formatted)) AS chars")
+        F.expr("sort_array(collect_list(struct(part, turns, loss))) AS parts"), F.sum(F.length(text)).alias("chars")
     )
     return whole.selectExpr(
         "conv_id",
