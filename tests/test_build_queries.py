@@ -78,7 +78,7 @@ def test_warehouse_catalog(spark, odd_tables):
     for layer, name in ((layer, name) for layer in LAYERS for name in LAYERS[layer]):
         rows = bronze[name] if name in bronze else odd_tables.stated(name, **bronze)
         for column, kind in LAYOUTS[name][0].items():
-            counts = {"table_rows": len(rows), "null_rows": sum(row.get(column, "a clock time") is None for row in rows)}
+            counts = {"table_rows": len(rows), "null_rows": sum(row.get(column, "the clock") is None for row in rows)}
             expected.append({"layer": layer, "table_name": name, "column_name": column, "data_type": kind} | counts)
     assert_same_rows(layers.warehouse_catalog(spark, odd_tables.folder), expected)
 

@@ -14,7 +14,9 @@ from tickertone.models import next_move, tone
 from tickertone.models.regression import least_squares
 from tickertone.operators.sentiment import LABELS, Lexicon
 from tickertone.queries import community, learning
+from tickertone.runtime import materialize
 from tickertone.schemas import LABELLED_HEADLINE, LEXICON_ENTRY
+from tickertone.sources.dataset import read_input
 
 
 @pytest.fixture
@@ -136,15 +138,17 @@ def test_tone_model_with_next_to_nothing_to_learn(spark, tmp_path, only_tone):
 def test_a_fit_that_does_not_converge_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tone, "MAX_ITERATIONS", 2)
     rows = frame(spark, LABELLED_HEADLINE, [(1, "good day", None, "positive"), (2, "bad day", None, "negative")])
+    headlines = tone.with_terms(rows, Lexicon(frame(spark, LEXICON_ENTRY, LEXICON)))
     with pytest.raises(RuntimeError, match="did not converge"):
-        tone.ToneModel.train(tone.with_terms(rows, Lexicon(frame(spark, LEXICON_ENTRY, LEXICON))), str(tmp_path / "model"))
+        tone.ToneModel.train(headlines, str(tmp_path / "model"))
 
 
 def test_a_rerun_with_other_held_out_labels_predicts_the_same(spark, open_tables, tmp_path):
     small = open_tables("sf0.001")
     first = rows_of(learning.headline_tone_model(spark, small.folder))
     held_out = {row["headline_id"] for row in first if row["held_out"]}
-    changed = [row | {"tone": "negative"} if row["headline_id"] in held_out else row for row in small["headline_labels"]]
+    headlines = small["headline_labels"]
+    changed = [row | {"tone": "negative"} if row["headline_id"] in held_out else row for row in headlines]
     pq.write_table(arrow_table(LABELLED_HEADLINE, changed), tmp_path / "headline_labels.parquet")
     pq.write_table(arrow_table(LEXICON_ENTRY, small["sentiment_lexicon"]), tmp_path / "sentiment_lexicon.parquet")
     assert held_out
@@ -154,7 +158,8 @@ def test_a_rerun_with_other_held_out_labels_predicts_the_same(spark, open_tables
 def test_rescored_days_are_the_means_of_their_titles_scores(spark, open_tables, tmp_path):
     small, path = open_tables("sf0.001"), str(tmp_path / "model")
     lexicon = Lexicon(frame(spark, LEXICON_ENTRY, small["sentiment_lexicon"]))
-    model = tone.ToneModel.train(tone.with_terms(frame(spark, LABELLED_HEADLINE, small["headline_labels"]), lexicon), path)
+    headlines = read_input(spark, small.folder, "headline_labels")
+    model = tone.ToneModel.train(materialize(tone.with_terms(headlines, lexicon)), path)
     titles = frame(spark, {"title": "string"}, {(row["title"],) for row in small["raw_news"] + small["raw_posts"]})
     scores = {
         row["title"]: {"sentiment_compound": row["tone_score"], "sentiment_label": row["predicted_tone"]}

@@ -34,7 +34,8 @@ def test_a_default_namespace_may_start_at_any_level(spark):
         entry='<feed xmlns:m="urn:m"><entry xmlns="urn:made-up"><m:title>No</m:title><title>Yes</title></entry></feed>',
         prefixed='<a:feed xmlns:a="urn:made-up"><a:entry><a:title>Own</a:title></a:entry></a:feed>',
     )
-    assert dict(tuples_of(feed_entries(parsed), "feed", "title")) == {"channel": "First", "entry": "Yes", "prefixed": "Own"}
+    titles = dict(tuples_of(feed_entries(parsed), "feed", "title"))
+    assert titles == {"channel": "First", "entry": "Yes", "prefixed": "Own"}
 
 
 def test_damage_costs_no_more_than_the_element_that_it_is_in(spark):

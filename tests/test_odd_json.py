@@ -23,9 +23,11 @@ def test_landed_lines(spark, zone, warehouse):
     lines = frame(spark, LANDING_LINE, [(*file, *line) for line in enumerate(texts, 1)])
     zone.restore(lines)
     load_bronze(zone, warehouse, "markets")
-    loaded = tuples_of(warehouse.bronze("markets").read().orderBy("coin_id"), "coin_id", "current_price", "last_updated")
+    bronze = warehouse.bronze("markets").read()
+    loaded = tuples_of(bronze.orderBy("coin_id"), "coin_id", "current_price", "last_updated")
     assert loaded == [(None, None, None), (None, None, None), ("1.50", None, "1767607200.5"), ("d", 1.0, None)]
-    assert set(tuples_of(landing_faults(lines).where("fault != 'missing_field'"), "line_no", "field_name", "fault")) == {
+    faults = landing_faults(lines).where("fault != 'missing_field'")
+    assert set(tuples_of(faults, "line_no", "field_name", "fault")) == {
         (1, None, "malformed"),
         (2, None, "malformed"),
         (3, "market_cap_rank", "wrong_type"),
@@ -50,7 +52,7 @@ def test_listing_pages(spark):
         "mixed": '{"data":{"children":[7,{"data":[]},{"data":{"id":1.50,"title":1e3}},"",{"data":{"id":"q"}}]}}',
         "stray": '{"data":{"children":[[{"data":{"id":"p"}}],{"data":{"id":"r"}}]}}',
     }
-    payloads = frame(spark, LISTING_RESPONSE, [(FIRST, coin_id, "board", 1, 200, body) for coin_id, body in pages.items()])
+    payloads = frame(spark, LISTING_RESPONSE, [(FIRST, coin, "board", 1, 200, body) for coin, body in pages.items()])
     posts = sorted(tuples_of(listing_posts(search_pages(payloads)), "coin_id", "child_no", "post_id", "title"))
     assert posts == [("mixed", 3, "1.50", "1e3"), ("mixed", 5, "q", None), ("stray", 2, "r", None)]
     failures = fetch_failures(StoredResponses(frame(spark, MARKET_RESPONSE, []), listings=payloads))

@@ -77,7 +77,8 @@ def read_usual_json(text: Column, shape: list | dict) -> Column:
     for name, start in _usual_starts(shape):
         names.setdefault(start, []).append(name)
     mistyped = "|".join(rf'(?:{"|".join(own)})"\s*+:\s*+(?!null|{start})' for start, own in names.items())
-    unusual = text.rlike(rf'"(?=\w++"\s*+:)(?:{mistyped})') | text.contains("\\u00") & text.rlike(_ESCAPED_NAME_CHARACTER)
+    may_hide_a_name = text.contains("\\u00") & text.rlike(_ESCAPED_NAME_CHARACTER)
+    unusual = text.rlike(rf'"(?=\w++"\s*+:)(?:{mistyped})') | may_hide_a_name
     return F.when(~unusual, let(parsed, unsealed))
 
 

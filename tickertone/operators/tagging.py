@@ -94,7 +94,7 @@ def with_mentions(frame: DataFrame, text: Column, coins: CoinIndex) -> DataFrame
         pairs = zip(*(spellings.to_pylist() for spellings in texts.flatten()))
         return pa.array([None if pair[0] is None else mentioned(*pair) for pair in pairs], pa.list_(pa.string()))
 
-    spellings = let(mark_boundaries(text), lambda exact: F.struct(exact.alias("exact"), fold_case(exact).alias("folded")))
+    spellings = let(mark_boundaries(text), lambda exact: F.struct(exact.alias("exact"), fold_case(exact)))
     # Without this mark, a later filter on the result would be pushed down and search every text twice.
     return frame.withColumn("coin_ids", find_coins.asNondeterministic()(spellings))
 

@@ -27,7 +27,7 @@ class Deliveries:
         return in_zone.unionByName(self._loaded.drop("count")).select(run_id, *described)
 
     def sizes(self, first_run: str) -> DataFrame:
-        """``landing_path`` and number of ``records`` of each delivery. No file of a run before ``first_run`` is read."""
+        """``landing_path`` and number of ``records`` of the deliveries. Runs before ``first_run`` aren't opened."""
         lines = self._zone.lines(self._source, self._zone.deliveries(self._source, first_run))
         counts = lines.groupBy("_source_file").count().unionByName(self._loaded)
         return counts.groupBy(*named(landing_path="_source_file")).agg(*named(records="max(count)"))

@@ -147,7 +147,8 @@ class Extraction(Runs):
         A source whose job broke down has no outcomes yet, so a later call reports its runs.
         """
         finished = self.outcomes.where(F.col("source_name").isin(*self.deliveries.keys() - self.errors.keys()))
-        outcomes = materialize(self._with_records(finished.join(run_log.read(), ["run_id", "source_name"], "left_anti")))
+        unreported = finished.join(run_log.read(), ["run_id", "source_name"], "left_anti")
+        outcomes = materialize(self._with_records(unreported))
         run_log.append(outcomes)
         return Runs(outcomes, self.errors)
 
@@ -204,7 +205,8 @@ def extract(
         runs, errors = usable_runs(responses.markets), {}
     except Exception as error:
         log.exception("the market responses could not be read")
-        return Extraction(empty_frame(zone.spark, RUN_OUTCOME).drop("records"), dict.fromkeys(sources, error), deliveries)
+        no_outcomes = empty_frame(zone.spark, RUN_OUTCOME).drop("records")
+        return Extraction(no_outcomes, dict.fromkeys(sources, error), deliveries)
 
     def land(source: str) -> None:
         try:

@@ -284,7 +284,8 @@ def market_beta(prices: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Per coin, the least-squares line of its daily return on the market's, which is weighted by yesterday's caps."""
     weighted = with_returns(prices).withColumn("weight", F.expr(f"max(market_cap_usd) {_days(-1, -1)}"))
     moves = materialize(weighted.where("return_1d IS NOT NULL").select("coin_id", "market_date", "return_1d", "weight"))
-    market = moves.where("weight > 0").groupBy("market_date").agg(*named(market="sum(weight * return_1d) / sum(weight)"))
+    members = moves.where("weight > 0")
+    market = members.groupBy("market_date").agg(*named(market="sum(weight * return_1d) / sum(weight)"))
     defined = f"count(*) >= {min_pairs} AND max(market) - min(market) > {_NOISE}"
     varies = f"max(return_1d) - min(return_1d) > {_NOISE}"
     return (

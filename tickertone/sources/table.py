@@ -27,7 +27,7 @@ _FOLDERS_LISTED_WITHOUT_A_JOB = "400"
 
 
 class Table:
-    """The folder ``name`` under ``root``. Before a write takes effect, ``announce`` is told the partitions it changes."""
+    """The folder ``name`` under ``root``. Before a write takes effect, ``announce`` gets the partitions it changes."""
 
     def __init__(self, root: Folder, name: str, fields: Fields, announce: Callable[[set[str]], None] = lambda _: None):
         self.spark, self.name, self.fields, self.path = root.spark, name, fields, root / name
