@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tests.llm.support import documents
 from tests.support import rows_of, tuples_of
 from tickertone.llm import queries
 from tickertone.llm.feistel import FeistelPermutation
+from tickertone.llm.token_ids import with_token_ids
 from tickertone.llm.training_order import read_layout, read_sequences, sequence_index, write_training_order
 
 SMALL = {"key": "made-up key", "vocabulary_size": 100, "end_id": 99, "sequence_length": 8, "shards": 5, "waves": 2}
@@ -93,3 +95,9 @@ def test_the_corpus_decodes_back_from_its_shards(spark, corpus, tmp_path, monkey
     assert queries.training_sequences(spark, corpus.folder).count() == read_layout(folder).sequences
     encoded = {row["doc_id"]: tokenizer.encode(row["text"] or "").ids for row in corpus["documents"]}
     assert dict(stored_documents(spark, folder)) == {key: [*ids, queries.END_OF_TEXT] for key, ids in encoded.items()}
+
+
+def test_huge_runs_of_spaces_are_encoded_exactly(spark):
+    text = "a" + " " * 1_100_000 + "b" + "\n" * 101 + "c \n"
+    [(ids,)] = tuples_of(with_token_ids(documents(spark, [text]), queries.vocabulary_path(queries.BYTE_RANKS)), "ids")
+    assert ids == Tokenizer.from_file(queries.vocabulary_path(queries.BYTE_TOKENIZER)).encode(text).ids

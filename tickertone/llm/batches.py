@@ -19,6 +19,9 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 NOT_WHITE_SPACE = rb"[^\x20\x09-\x0D]"
 
+UNICODE_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+"""The characters with Unicode's White_Space property, for use in a character class."""
+
 Kernel = Callable[..., Sequence[pa.Array | np.ndarray]]
 
 

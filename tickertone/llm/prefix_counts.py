@@ -18,16 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickertone.llm.batches import annotate, int_lists, offsets_of, text_of
+from tickertone.llm.batches import UNICODE_SPACES, annotate, int_lists, offsets_of, text_of
 from tickertone.llm.storage import broadcast_vocabulary
 
 CACHED_ENTRIES = 2**19
 
-# The characters with Unicode's White_Space property.
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
 # No token reaches from a word into the white space after it, so these chunks can be counted one by one.
-_CHUNK = re.compile(f"[{_SPACES}]*+[^{_SPACES}]+|[{_SPACES}]+")
+_CHUNK = re.compile(f"[{UNICODE_SPACES}]*+[^{UNICODE_SPACES}]+|[{UNICODE_SPACES}]+")
 
 # How byte-level tokenizers split text before merging, for ASCII. Other characters get an ASCII stand-in first.
 _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)

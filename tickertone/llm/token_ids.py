@@ -1,16 +1,22 @@
 """Plain byte-level BPE ids, as the input of the jobs that write or balance tokens."""
 
 import base64
+import re
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tickertone.llm.batches import annotate, int_lists, text_of
+from tickertone.llm.batches import UNICODE_SPACES, annotate, int_lists, text_of
 from tickertone.llm.storage import broadcast_vocabulary
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-"""How byte-level tokenizers split text before merging."""
+SPLIT_PATTERN = r"""(?:'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+\z)|\s+(?!\S)|\s"""
+"""How byte-level tokenizers split text before merging. The first group is matched without backtracking."""
+
+# Backtracking over a huge run of spaces would overflow. No token crosses this point, so a long text is cut there.
+_BEFORE_LAST_OF_MANY_SPACES = re.compile(f"(?=[{UNICODE_SPACES}][^{UNICODE_SPACES}])(?<=[{UNICODE_SPACES}]{{64}})")
+_LONG_TEXT = 200_000
 
 
 def with_token_ids(docs: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
@@ -21,9 +27,10 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text_column: str = "text")
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.value.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-        def encode(texts: pa.Array) -> list[pa.Array]:
-            return [int_lists([encoding.encode_to_numpy(text) for text in texts.to_pylist()])]
+        def encode(text: str) -> np.ndarray:
+            parts = _BEFORE_LAST_OF_MANY_SPACES.split(text) if len(text) > _LONG_TEXT else [text]
+            return np.concatenate([encoding.encode_to_numpy(part) for part in parts])
 
-        return encode
+        return lambda texts: [int_lists([encode(text) for text in texts.to_pylist()])]
 
     return annotate(docs, [text_of(text_column)], start, {"ids": "array<int>"})

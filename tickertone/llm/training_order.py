@@ -112,13 +112,13 @@ def write_training_order(
         per_shard = max(1, min(-(-tokens // (sequence_length * shards)), fitting))
         layout = Layout(key, tokens, sequence_length, per_shard, dtype, end_id)
 
-        pieces, per_wave = _pieces(stream, layout), max(1, -(-layout.shards // waves))
         write = partial(_write_shards, folder=target.path, layout=layout)
+        per_wave = max(1, -(-layout.shards // waves))
         target.make("sequences")
         for first in range(0, layout.shards, per_wave):
-            place = F.expr(f"int(slot DIV {per_shard} - {first})")
-            wave = pieces.where(place.between(0, per_wave - 1)).repartitionById(per_wave, place)
-            index = wave.sortWithinPartitions("slot", "before").mapInArrow(write, _SEQUENCE_INDEX)
+            pieces = _pieces(stream, layout, range(first * per_shard, (first + per_wave) * per_shard))
+            by_shard = pieces.repartitionById(per_wave, F.expr(f"int(slot DIV {per_shard} - {first})"))
+            index = by_shard.sortWithinPartitions("slot", "before").mapInArrow(write, _SEQUENCE_INDEX)
             index.write.mode("append").parquet(target / "sequences")
     target.create_text(MANIFEST, json.dumps(asdict(layout), indent=2))
     return layout
@@ -159,19 +159,22 @@ def _pack(lists: pa.Array, vocabulary_size: int, end_id: int, dtype: str) -> lis
     return [pa.array([document.tobytes() + end for document in documents], pa.binary()), lengths - invalid + 1, invalid]
 
 
-def _pieces(stream: DataFrame, layout: Layout) -> DataFrame:
-    """Each document cut at the boundaries between sequences, with the slot of each piece."""
+def _pieces(stream: DataFrame, layout: Layout, wanted: range) -> DataFrame:
+    """The pieces of documents that make up the sequences of the ``wanted`` slots."""
     length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
-    touched = f"explode(sequence(before DIV {length}, (before + amount - 1) DIV {length})) AS sequence"
-    start, end = f"greatest(sequence * {length} - before, 0)", f"least((sequence + 1) * {length} - before, amount)"
-    cut = f"substring(data, int({start} * {width} + 1), int(({end} - {start}) * {width})) AS data"
 
-    def with_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("slot", pa.array(layout.permutation.forward(batch["sequence"].to_numpy())))
+    @F.arrow_udf("array<struct<sequence: bigint, slot: bigint>>")
+    def wanted_slots(touched: pa.Array) -> pa.Array:
+        sequences = touched.flatten().to_numpy()
+        slots = layout.permutation.forward(sequences)
+        chosen = (wanted.start <= slots) & (slots < wanted.stop)
+        found = pa.StructArray.from_arrays([sequences[chosen], slots[chosen]], names=["sequence", "slot"])
+        return pa.ListArray.from_arrays(offsets_of(chosen)[offsets_of(touched.value_lengths().to_numpy())], found)
 
-    pieces = stream.selectExpr("*", touched).selectExpr("sequence", "before", cut)
-    return pieces.mapInArrow(with_slots, "sequence bigint, before bigint, data binary, slot bigint")
+    touched = F.expr(f"sequence(before DIV {length}, (before + amount - 1) DIV {length})")
+    start, end = f"greatest(sequence * {length} - before, 0)", f"least((sequence + 1) * {length} - before, amount)"
+    cut = f"substring(data, int({start} * {width} + 1), int(({end} - {start}) * {width})) AS data"
+    return stream.select("*", F.inline(wanted_slots(touched))).selectExpr("slot", "sequence", "before", cut)
 
 
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout) -> Iterator[pa.RecordBatch]:
