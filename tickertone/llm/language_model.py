@@ -11,7 +11,7 @@ identified by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -31,6 +31,9 @@ from tickertone.operators.frames import stack
 MAX_ORDER = 4
 TOKENS_PER_RANGE = 1_000_000
 
+WAVES = 2
+"""Blocks meet their answers in this many jobs, so that only that share of them is in a shuffle at a time."""
+
 FREQUENCY_LEVELS = 64
 """Context counts are bucketed by their binary logarithm."""
 
@@ -39,6 +42,8 @@ GRID_STEPS_PER_OCTAVE = 2
 
 WEIGHT_TOLERANCE = 1e-7
 
+_SCORE_COLUMNS = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
 # No word is empty or holds a space, so these can't be taken for words.
 _END, _START = (np.uint64(xxhash.xxh3_64_intdigest(marker)) for marker in (b"", b" "))
 
@@ -85,20 +90,21 @@ def score_documents(
         sums = sizes.selectExpr("sum(lengths)", "sum(if(training, lengths, 0))", "count_if(training)").first()
         all_tokens, tokens, documents = (value or 0 for value in sums)
         ranges = max(math.ceil(all_tokens / TOKENS_PER_RANGE), shuffle_partitions(docs.sparkSession))
-        answers = [keep(_corpus_counts(blocks, length, ranges)) for length in range(1, order + 1)]
-        totals = _Totals(tokens, documents, answers[0].agg(F.sum("types")).first()[0] or 0)
-
-        answered = blocks.groupBy("block").cogroup(stack(answers).drop("types").groupBy("block"))
-        events = answered.applyInArrow(
-            lambda block, counts: _held_out_events(block, counts, totals), "cell bigint, tokens bigint"
-        )
+        # The longest n-grams have the largest shuffle, so they go first, while the least is stored.
+        answers = [keep(_corpus_counts(blocks, length, ranges)) for length in range(order, 0, -1)]
+        totals = _Totals(tokens, documents, answers[-1].agg(F.sum("types")).first()[0] or 0)
+
+        def per_block(job: Callable[..., pa.Table], schema: str, *arguments) -> Iterator[DataFrame]:
+            """The results of ``job`` on each block and its answers, one wave of blocks at a time."""
+            for wave in range(WAVES):
+                in_wave = F.pmod(F.xxhash64("block"), F.lit(WAVES)) == wave
+                left, right = (side.where(in_wave).groupBy("block") for side in (blocks, stack(answers)))
+                yield left.cogroup(right).applyInArrow(lambda rows, counts: job(rows, counts, *arguments), schema)
+
+        events = stack(map(keep, per_block(_held_out_events, "cell bigint, tokens bigint", totals)))
         weights = _fit_weights(keep(events.groupBy("cell").agg(F.sum("tokens").alias("tokens"))), order, totals)
-        scores = answered.applyInArrow(
-            lambda block, counts: _score(block, counts, totals, weights),
-            f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-            "base_score double, score double",
-        )
-        return Scored(store(scores), weights.reshape(order + 1, FREQUENCY_LEVELS, order + 1))
+        scores = stack(map(store, per_block(_score, f"doc_id {id_type}, {_SCORE_COLUMNS}", totals, weights)))
+        return Scored(scores, weights.reshape(order + 1, FREQUENCY_LEVELS, order + 1))
 
 
 def mixture_weights(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
