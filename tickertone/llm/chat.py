@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.columns import let
-
 START, SEPARATOR, END, LINE_FEED_IN_ROLE = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<|lf|>"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"

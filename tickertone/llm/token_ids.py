@@ -4,7 +4,6 @@ import base64
 import re
 
 import numpy as np
-import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
