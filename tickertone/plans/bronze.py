@@ -8,7 +8,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickertone.functions.columns import named
 from tickertone.functions.times import clock
