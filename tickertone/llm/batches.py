@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.schemas import Fields, ddl
@@ -17,6 +17,8 @@ from tickertone.schemas import Fields, ddl
 SLICE_BYTES = 2 * 1024 * 1024
 """How much text a task works on at once. A longer text is a slice of its own and is never cut."""
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 NOT_WHITE_SPACE = rb"[^\x20\x09-\x0D]"
 
 UNICODE_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -30,12 +32,23 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, have the session send Python two slices at a time.
+
+    Each task holds several copies of a batch outside the JVM's heap, and Spark's own size is 64 MB. The setting is
+    read only when a result is computed, so it has to outlast this call.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
 def annotate(frame: DataFrame, inputs: Sequence[Column], start: Callable[[], Kernel], fields: Fields) -> DataFrame:
     """``frame`` with the columns ``fields``, which replace any of the same name. Needs no shuffle.
 
     Each task calls ``start`` once. The kernel that it returns takes one array for each of ``inputs``, of which the
     first holds texts or lists, and returns one array for each of ``fields``.
     """
+    use_small_batches(frame.sparkSession)
 
     @F.arrow_udf(ddl(fields))
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import Words, mix, offsets_of, renumber, slices, text_of
+from tickertone.llm.batches import Words, mix, offsets_of, renumber, slices, text_of, use_small_batches
 from tickertone.llm.spreading import shuffle_partitions
 from tickertone.llm.storage import store, temporary_tables
 from tickertone.operators.frames import stack
@@ -80,6 +80,7 @@ def score_documents(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(id_column, F.coalesce(training, F.lit(False)), text_of(text_column))
     id_type = texts.schema[0].dataType.simpleString()
     block_schema = f"ids array<{id_type}>, training array<boolean>, lengths array<bigint>, words binary, tokens binary"

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import Words, annotate, bytes_of, renumber, slices, text_of
+from tickertone.llm.batches import Words, annotate, bytes_of, renumber, slices, text_of, use_small_batches
 from tickertone.llm.spreading import HotKeys
 from tickertone.llm.storage import temporary_tables
 from tickertone.operators.ranking import top_k
@@ -96,6 +96,7 @@ def learn_references(
         copied = hot.include(F.xxhash64("text"))
         texts = texts.where(~copied).union(texts.where(copied).distinct())
 
+    use_small_batches(docs.sparkSession)
     schema = "language string, word string, class bigint, share bigint, n bigint"
     tallies = texts.mapInArrow(partial(_tallies, rules=rules), schema).groupBy("language", "word", "class", "share")
     with temporary_tables(docs.sparkSession) as keep:
