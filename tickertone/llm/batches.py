@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertone.schemas import Fields, ddl
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
 """How much text a task works on at once. A longer text is a slice of its own and is never cut."""
 
 NOT_WHITE_SPACE = rb"[^\x20\x09-\x0D]"
@@ -51,11 +51,11 @@ def annotate(frame: DataFrame, inputs: Sequence[Column], start: Callable[[], Ker
     return frame.select(*others, F.inline(F.array(compute(F.struct(*inputs)))))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about :data:`SLICE_BYTES` bytes, or list elements, each."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold about ``size`` bytes, or list elements, each."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
     starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)).tolist()
+    firsts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(values)]))
 
 

@@ -29,6 +29,7 @@ from tickertone.llm.storage import store, temporary_tables
 from tickertone.operators.frames import stack
 
 MAX_ORDER = 4
+BLOCK_BYTES = 2 * 1024 * 1024
 TOKENS_PER_RANGE = 1_000_000
 
 WAVES = 2
@@ -175,7 +176,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES)):
         words = Words.split(pc.ascii_lower(docs["text"]))
         hashes, codes = words.hashed()
         distinct, places = np.unique(np.append(hashes, _END), return_inverse=True)
