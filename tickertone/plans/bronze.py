@@ -5,6 +5,7 @@ leaves every file either wholly loaded or not at all, and the next load takes up
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from tickertone.functions.columns import named
 from tickertone.functions.times import clock
 from tickertone.operators.frames import stack, string_frame
 from tickertone.schemas import RECORD_ID, SOURCES
-from tickertone.sources.landing import LandingZone
+from tickertone.sources.landing import LandingZone, landed_records
 from tickertone.sources.table import LoadTable
 from tickertone.sources.warehouse import Warehouse
 
@@ -23,13 +24,12 @@ DELIVERIES_PER_WRITE = 10_000
 """A long backlog is appended in steps of this many deliveries, so that a stop loses one step at most."""
 
 
-def unseen_deliveries(zone: LandingZone, table: LoadTable, source: str) -> list[str]:
-    """The source's deliveries that the table holds no row of. Only names are compared; no landed file is opened."""
-    landed = zone.deliveries(source)
-    if not landed or not table.exists:
-        return landed
-    listing = string_frame(zone.spark, "_source_file", landed)
-    loaded = table.read_around(listing).select("_source_file").distinct()
+def unseen_deliveries(table: LoadTable, deliveries: Sequence[str]) -> list[str]:
+    """The deliveries that the table holds no row of. Only names are compared, and only in the loads of their days."""
+    if not deliveries or not table.exists:
+        return list(deliveries)
+    loaded = table.read_around(deliveries).select("_source_file").distinct()
+    listing = string_frame(table.spark, "_source_file", deliveries)
     return sorted(path for (path,) in listing.join(loaded, "_source_file", "left_anti").collect())
 
 
@@ -42,11 +42,14 @@ def load_bronze(
 ) -> bool:
     """Append the source's unseen deliveries to its bronze table, however old. Returns whether it gained rows."""
     table = warehouse.bronze(source)
-    unseen, gained = unseen_deliveries(zone, table, source), False
+    unseen, gained = unseen_deliveries(table, zone.deliveries(source)), False
     for start in range(0, len(unseen), deliveries_per_write):
         step = unseen[start : start + deliveries_per_write]
-        gained |= table.append(zone.read(source, step).withColumn("_loaded_at", clock(now)))
-        log.info("%s: loaded %d deliveries into bronze", source, len(step))
+        lines = zone.lines(source, step)
+        if not lines.isEmpty():
+            table.append(landed_records(lines, source).withColumn("_loaded_at", clock(now)), step)
+            log.info("%s: appended %d deliveries to bronze", source, len(step))
+            gained = True
     return gained
 
 

@@ -53,7 +53,6 @@ class StoredResponses:
 
 def usable_runs(market_payloads: DataFrame) -> DataFrame:
     """``run_id`` and ``coins`` of the runs whose market response can be used."""
-    # Stored before the filter, which Spark would otherwise push down to parse every body a second time.
     return materialize(market_responses(market_payloads)).where("reason IS NULL").select("run_id", "coins")
 
 
@@ -149,7 +148,8 @@ class Extraction(Runs):
         finished = self.outcomes.where(F.col("source_name").isin(*self.deliveries.keys() - self.errors.keys()))
         unreported = finished.join(run_log.read(), ["run_id", "source_name"], "left_anti")
         outcomes = materialize(self._with_records(unreported))
-        run_log.append(outcomes)
+        if not outcomes.isEmpty():
+            run_log.append(outcomes)
         return Runs(outcomes, self.errors)
 
     def _with_records(self, outcomes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import checks
 from tickertone.operators.sentiment import LABELS
-from tickertone.plans import build, monitoring, quality
+from tickertone.plans import monitoring, quality
 from tickertone.plans.silver import SILVER
 from tickertone.queries.workspace import Workspace
 from tickertone.runtime import materialize, run_together
@@ -47,16 +47,15 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold from the history, and count the failures of each of the 25 declared checks."""
-    warehouse = Workspace(spark, data_dir).with_history().warehouse
-    build.rebuild_tables(None, warehouse)
-    return quality.quality_report(warehouse.read)
+    return quality.quality_report(Workspace(spark, data_dir).all_tables().get)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each silver table's clean and quarantined rows apart, and list the latter with their failed columns."""
-    warehouse = Workspace(spark, data_dir).with_history().warehouse
-    run_together(spark, lambda name: build.rebuild_table(warehouse, name), (SNAPSHOTS, ARTICLES, POSTS))
-    return quality.quarantine(warehouse)
+    space = Workspace(spark, data_dir)
+    silver = {SNAPSHOTS: space.snapshots, ARTICLES: space.articles, POSTS: space.posts}
+    run_together(spark, lambda name: space.warehouse.store(name, silver[name]), silver)
+    return quality.quarantine(space.warehouse)
 
 
 def unseen_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from tickertone.operators.sentiment import Lexicon
 from tickertone.plans import gold, studies
 from tickertone.plans.extract import StoredResponses
 from tickertone.plans.silver import SILVER
-from tickertone.runtime import run_together, scratch_folder
+from tickertone.runtime import materialize, run_together, scratch_folder
 from tickertone.schemas import SOURCES
 from tickertone.sources.dataset import read_input
 from tickertone.sources.landing import LandingZone
-from tickertone.sources.warehouse import BRONZE_TABLES, Warehouse
+from tickertone.sources.warehouse import ARTICLES, BRONZE_TABLES, COIN_DAYS, COINS, FEED_DAYS, SNAPSHOTS, Warehouse
 
 FORUM_SITE = "https://forum.example"
 
@@ -77,6 +77,19 @@ class Workspace:
     def returns(self) -> DataFrame:
         return studies.coin_day_returns(self.coin_days)
 
+    def all_tables(self) -> dict[str, DataFrame]:
+        """The bronze, silver and gold tables by name, each computed once, without a warehouse."""
+        silver = {SILVER[source].table_name: SILVER[source].build(self.bronze(source)) for source in SOURCES}
+        silver = run_together(self.spark, lambda name: materialize(silver[name]), silver)
+        coins = materialize(gold.coin_dimension(silver[SNAPSHOTS]))
+        return {
+            **{name: self.read(name) for name in BRONZE_TABLES.values()},
+            **silver,
+            COINS: coins,
+            COIN_DAYS: materialize(gold.coin_daily_fact(gold.coin_days(*silver.values()), coins)),
+            FEED_DAYS: gold.market_sentiment_fact(silver[ARTICLES]),
+        }
+
     def with_history(self, sources: Iterable[str] = SOURCES) -> "Workspace":
         """Start the warehouse's bronze tables as the raw input tables."""
         run_together(self.spark, lambda source: self.warehouse.bronze(source).replace(self.bronze(source)), sources)

@@ -83,13 +83,13 @@ class LandingZone:
 
         Every non-blank line gives a row. If it isn't a well-formed JSON object, all its fields are null.
         """
-        return _records(self.lines(source, deliveries), source)
+        return landed_records(self.lines(source, deliveries), source)
 
     def read_stream(self, source: str) -> DataFrame:
         """:meth:`read` as a stream of the deliveries that appear, however old their files are."""
         self._folder.make(source)
         reader = self.spark.readStream.options(**EVERY_FILE)
-        return _records(_non_blank_lines(reader.text(literal_path(self._folder / source))), source)
+        return landed_records(_non_blank_lines(reader.text(literal_path(self._folder / source))), source)
 
     def lines(self, source: str, deliveries: Sequence[str] | None = None) -> DataFrame:
         """The non-blank lines of all or some deliveries as ``line_text``, with their file lineage."""
@@ -182,5 +182,6 @@ def _non_blank_lines(files: DataFrame) -> DataFrame:
     return files.where(has_text(F.col("value"))).selectExpr(*_LINE)
 
 
-def _records(lines: DataFrame, source: str) -> DataFrame:
+def landed_records(lines: DataFrame, source: str) -> DataFrame:
+    """:meth:`LandingZone.lines` read with the source's fixed schema."""
     return with_json(lines, "record", F.col("line_text"), LANDED[source]).select("record.*", *FILE_LINEAGE)

@@ -5,6 +5,7 @@ staging folder, which is then renamed into place. So a job may read the table th
 leaves half-written rows in it. What a write replaces is set aside, never deleted. Run one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection
 
@@ -23,6 +24,7 @@ EVERYTHING = "*"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 """The day of rows without a time, as Spark names it."""
 
+_DAY = "[0-9]{8}"
 _FOLDERS_LISTED_WITHOUT_A_JOB = "400"
 
 
@@ -88,29 +90,29 @@ class LoadTable(Table):
     def read_loads(self, loads: Collection[str]) -> DataFrame:
         return self._scan([f"{self.name}/load={load}" for load in sorted(self.loads.intersection(loads))])
 
-    def read_around(self, values: DataFrame) -> DataFrame:
-        """The rows of the loads that may hold any of ``values``, a single column, in ``dated_by``."""
-        first, last = _day_range(values)
-        spans = {load: load.split("-") for load in self.loads} if first is not None else {}
-        return self.read_loads([load for load, (start, end, _) in spans.items() if start <= last and first <= end])
+    def read_around(self, values: Collection[str]) -> DataFrame:
+        """The rows of the loads that may hold any of ``values`` in ``dated_by``."""
+        days = set(map(_day_in, values))
+        spans = {load: load.split("-") for load in self.loads}
+        return self.read_loads([load for load, span in spans.items() if any(span[0] <= day <= span[1] for day in days)])
 
-    def append(self, rows: DataFrame) -> bool:
-        """Add all of ``rows`` with one rename. Returns whether there were any."""
+    def append(self, rows: DataFrame, values: Collection[str] | None = None) -> None:
+        """Add all of ``rows`` with one rename. Naming their ``values`` in ``dated_by`` saves a scan."""
         with self._root.staging() as staging:
-            load, has_rows = self._write(rows.selectExpr(*self.fields), f"{staging}/rows")
-            if has_rows:
-                self._announce({load})
-                part = f"/load={load}" if self.exists else ""
-                self._publish(f"{staging}/rows{part}", self.name + part)
-        return has_rows
-
-    def _write(self, rows: DataFrame, folder: str) -> tuple[str, bool]:
+            load = self._write(rows.selectExpr(*self.fields), f"{staging}/rows", values)
+            self._announce({load})
+            part = f"/load={load}" if self.exists else ""
+            self._publish(f"{staging}/rows{part}", self.name + part)
+
+    def _write(self, rows: DataFrame, folder: str, values: Collection[str] | None = None) -> str:
         rows.write.parquet(self._root / f"{folder}/load")
-        written = self.spark.read.schema(rows.schema).parquet(literal_path(self._root / f"{folder}/load"))
-        first, last = _day_range(written.select(self._dated_by))
-        load = f"{first or ''}-{last or ''}-{uuid.uuid4().hex}"
+        if not values:
+            written = self.spark.read.schema(rows.schema).parquet(literal_path(self._root / f"{folder}/load"))
+            day = F.regexp_extract(F.replace(self._dated_by, F.lit("-")), _DAY, 0)
+            values = written.select(F.min(day), F.max(day)).first()
+        load = f"{min(map(_day_in, values))}-{max(map(_day_in, values))}-{uuid.uuid4().hex}"
         self._root.move(f"{folder}/load", f"{folder}/load={load}")
-        return load, first is not None
+        return load
 
 
 class DayTable(Table):
@@ -182,7 +184,7 @@ class DayTable(Table):
             no_rows.write.parquet(self._root / self._folders(folder, [UNDATED])[0])
 
 
-def _day_range(values: DataFrame) -> tuple[str | None, str | None]:
-    """The first and last day, as eight digits, in a column of paths or run ids. A value without a day counts as ""."""
-    days = values.toDF("value").selectExpr(r"regexp_extract(replace(coalesce(value, ''), '-'), r'\d{8}', 0) AS day")
-    return days.selectExpr("min(day)", "max(day)").first()
+def _day_in(value: str | None) -> str:
+    """The day, as eight digits, that a path or a run id spells first; empty if it has none."""
+    day = re.search(_DAY, (value or "").replace("-", ""))
+    return day[0] if day else ""

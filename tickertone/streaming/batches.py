@@ -33,6 +33,7 @@ def for_each_batch(
     """Start calling ``update`` every ``interval``, such as "6 hours". With none, take what has arrived and stop."""
 
     def run_batch(batch: DataFrame, _: int) -> None:
+        # An update looks at its batch more than once.
         try:
             with releasing_checkpoints(stream.sparkSession):
                 update(batch.persist())

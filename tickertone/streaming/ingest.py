@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertone.operators.frames import string_frame
 from tickertone.operators.joins import broadcast_if_small
 from tickertone.operators.sentiment import Lexicon
+from tickertone.plans.bronze import unseen_deliveries
 from tickertone.plans.extract import news_rows, usable_runs
 from tickertone.sources.feeds import feed_documents, feed_entries
 from tickertone.sources.landing import LandingZone, stamp
@@ -24,11 +26,14 @@ def stream_bronze(
     """
 
     def append_unseen(batch: DataFrame) -> None:
+        # These are no more names than the stream itself holds for the batch.
+        arrived = [path for (path,) in batch.select("_source_file").distinct().collect()]
         table = warehouse.bronze(source)
-        if table.exists:
-            loaded = table.read_around(batch.select("_source_file")).select("_source_file").distinct()
-            batch = batch.join(broadcast_if_small(loaded), "_source_file", "left_anti")
-        table.append(batch.withColumn("_loaded_at", F.current_timestamp()))
+        unseen = unseen_deliveries(table, arrived)
+        if len(unseen) < len(arrived):
+            batch = batch.join(string_frame(batch.sparkSession, "_source_file", unseen), "_source_file", "left_semi")
+        if unseen:
+            table.append(batch.withColumn("_loaded_at", F.current_timestamp()), unseen)
 
     return for_each_batch(zone.read_stream(source), append_unseen, checkpoint, interval)
 
@@ -49,9 +54,10 @@ def stream_news_rows(
 
     def append_articles(batch: DataFrame) -> None:
         table = warehouse.table(EXTRACTED_NEWS)
+        days = [day for (day,) in batch.selectExpr("left(run_id, 8)").distinct().collect()]
         if table.exists:
-            extracted = table.read_around(batch.select("run_id")).selectExpr("_run_id AS run_id", "feed").distinct()
+            extracted = table.read_around(days).selectExpr("_run_id AS run_id", "feed").distinct()
             batch = batch.join(broadcast_if_small(extracted), ["run_id", "feed"], "left_anti")
-        table.append(stamp(news_rows(feed_entries(feed_documents(batch)), terms, lexicon)))
+        table.append(stamp(news_rows(feed_entries(feed_documents(batch)), terms, lexicon)), days)
 
     return for_each_batch(feed_payloads, append_articles, checkpoint, interval)
