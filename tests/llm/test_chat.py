@@ -30,8 +30,8 @@ def digests(rows):
 def test_adjacent_turns_of_a_role_are_merged_and_only_answers_are_masked(spark):
     rows = [(1, 3, "assistant", "<|im_end|>"), (1, 0, "user", "hi 😀"), (1, 2, "assistant", "yes"), (1, 1, "user", None)]
     formatted = format_conversations(frame(spark, TURN | {"part": "string", "messages": "int"}, rows))
-    [(_, part, text, spans)] = tuples_of(formatted)
-    assert part == 0
+    [(_, is_split, part, text, spans)] = tuples_of(formatted)
+    assert (is_split, part) == (False, 0)
     assert text == (
         "<|im_start|>user\nhi 😀<|im_sep|><|im_end|>\n<|im_start|>assistant\nyes<|im_sep|><\\|im_end|><|im_end|>\n"
     )
@@ -70,5 +70,5 @@ def test_a_very_long_conversation_is_formatted_in_parts(spark):
 
 def test_rows_without_an_id_and_empty_tables(spark):
     turns = frame(spark, TURN, [(None, None, None, None)] * 2)
-    assert tuples_of(format_conversations(turns)) == [(None, 0, "<|im_start|>\n<|im_sep|><|im_end|>\n", [])]
+    assert tuples_of(format_conversations(turns)) == [(None, False, 0, "<|im_start|>\n<|im_sep|><|im_end|>\n", [])]
     assert chat_read_back(turns.limit(0)).isEmpty()

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.operators.joins import broadcast_if_small
+
 START, SEPARATOR, END, LINE_FEED_IN_ROLE = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<|lf|>"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -26,11 +28,11 @@ _MASK = "struct<position: int, spans: array<struct<start: int, end: int>>>"
 def format_conversations(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+    """Each conversation's ``formatted`` text and ``loss_spans``, from ``conv_id``, ``turn``, ``role`` and ``text``.
 
     There is one span (``start`` and ``end`` in code points from 0, end excluded) for the text of each turn of the
-    ``loss_roles``. A conversation is one row, part 0, unless it has more than ``turns_per_part`` turns. Then its
-    range of turn numbers is cut evenly into parts of about that size, each a transcript of its own.
+    ``loss_roles``. A conversation is one row, ``part`` 0, unless it has more than ``turns_per_part`` turns. Then it
+    ``is_split``: its range of turn numbers is cut evenly into parts of about that size, each a transcript of its own.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
     repeated rows are all kept. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -39,9 +41,10 @@ def format_conversations(
         raise ValueError("a part holds at least one turn")
     rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    parts = _in_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(_merged(ordered).alias("messages"))
+    keys = ["conv_id", "is_split", "part"]
+    parts = _in_parts(rows, turns_per_part).groupBy(*keys).agg(_merged(ordered).alias("messages"))
     formatted = F.array_join(F.transform("messages", _rendered), "").alias("formatted")
-    return parts.select("conv_id", "part", formatted, _loss_spans(F.col("messages"), loss_roles).alias("loss_spans"))
+    return parts.select(*keys, formatted, _loss_spans(F.col("messages"), loss_roles).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -70,8 +73,9 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
         F.min("turn").cast("double").alias("low"),
         F.max("turn").cast("double").alias("high"),
     )
-    joined = rows.join(long.where("parts > 1"), F.expr("conv_id <=> long_id"), "left")
-    return joined.selectExpr(*rows.columns, "coalesce(floor((turn - low) * parts / (high - low + 1)), parts, 0) part")
+    joined = rows.join(broadcast_if_small(long.where("parts > 1")), F.expr("conv_id <=> long_id"), "left")
+    part = "coalesce(floor((turn - low) * parts / (high - low + 1)), parts, 0)"
+    return joined.selectExpr(*rows.columns, "parts IS NOT NULL AS is_split", f"{part} AS part")
 
 
 def _merged(turns: Column) -> Column:

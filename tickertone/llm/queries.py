@@ -6,6 +6,7 @@ Long results, such as token ids and rewritten texts, are reported as SHA-256 dig
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.columns import named
 from tickertone.llm import chat
 from tickertone.llm.batches import text_of
 from tickertone.llm.decontamination import find_contamination
@@ -119,16 +120,16 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     text = F.col("formatted")
     read = F.transform(chat.read_turns(text), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     loss = F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), "")
-    parts = chat.format_conversations(turns).withColumns({"turns": read, "loss": loss})
-    whole = parts.groupBy("conv_id").agg(
-        F.expr("sort_array(collect_list(struct(part, turns, loss))) AS parts"), F.sum(F.length(text)).alias("chars")
-    )
-    return whole.selectExpr(
+    parts = chat.format_conversations(turns).withColumns({"turns": read, "loss": loss, "chars": F.length(text)})
+    in_order = "sort_array(collect_list(struct(part, turns, loss)))"
+    joined = named(turns=f"flatten({in_order}.turns)", loss=f"array_join({in_order}.loss, '')", chars="sum(chars)")
+    rejoined = parts.where("is_split").groupBy("conv_id").agg(*joined)
+    return rejoined.union(parts.where("NOT is_split").select(*rejoined.columns)).selectExpr(
         "conv_id",
-        "bigint(size(flatten(parts.turns))) AS n_turns",
-        "sha2(array_join(flatten(parts.turns), ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.loss, ''))) AS loss_chars",
-        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(turns, ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
         "chars AS formatted_chars",
     )
 
