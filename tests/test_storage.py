@@ -127,6 +127,16 @@ def test_archiving_a_restored_zone_gives_the_archive_back(spark, zone, tmp_path)
     assert all((tmp_path / "landing zone" / path).is_dir() for path, _ in files)
 
 
+def test_a_long_history_is_listed_and_loaded_a_few_days_at_a_time(spark, zone, warehouse, monkeypatch):
+    monkeypatch.setattr("tickertone.sources.landing.DAYS_PER_LISTING", 2)
+    monkeypatch.setattr("tickertone.sources.files.PATHS_PER_CALL", 3)
+    paths = [f"news/{day}/{name}.json" for day in ("2026-09-27", "2026-09-28", "made,up {day}") for name in "ab"]
+    zone.restore(frame(spark, LANDING_LINE, [(path, NOW, 1, "{}") for path in paths]))
+    assert list(zone.listings("news")) == [paths[:4], paths[4:]]
+    assert load_bronze(zone, warehouse, "news") and not load_bronze(zone, warehouse, "news")
+    assert sorted(tuples_of(warehouse.bronze("news").read(), "_source_file")) == [(path,) for path in paths]
+
+
 def test_a_source_without_files_is_empty(zone, warehouse):
     assert zone.read("posts").columns[: len(LANDED["posts"])] == list(LANDED["posts"])
     assert not load_bronze(zone, warehouse, "posts")

@@ -41,15 +41,16 @@ def load_bronze(
     deliveries_per_write: int = DELIVERIES_PER_WRITE,
 ) -> bool:
     """Append the source's unseen deliveries to its bronze table, however old. Returns whether it gained rows."""
-    table = warehouse.bronze(source)
-    unseen, gained = unseen_deliveries(table, zone.deliveries(source)), False
-    for start in range(0, len(unseen), deliveries_per_write):
-        step = unseen[start : start + deliveries_per_write]
-        lines = zone.lines(source, step)
-        if not lines.isEmpty():
-            table.append(landed_records(lines, source).withColumn("_loaded_at", clock(now)), step)
-            log.info("%s: appended %d deliveries to bronze", source, len(step))
-            gained = True
+    table, gained = warehouse.bronze(source), False
+    for landed in zone.listings(source):
+        unseen = unseen_deliveries(table, landed)
+        for start in range(0, len(unseen), deliveries_per_write):
+            step = unseen[start : start + deliveries_per_write]
+            lines = zone.lines(source, step)
+            if not lines.isEmpty():
+                table.append(landed_records(lines, source).withColumn("_loaded_at", clock(now)), step)
+                log.info("%s: appended %d deliveries to bronze", source, len(step))
+                gained = True
     return gained
 
 

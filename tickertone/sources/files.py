@@ -26,7 +26,7 @@ def spreading_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 
 def literal_path(path: str) -> str:
     """``path`` with glob characters escaped, so that it names only itself."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
 
 
 class Folder:

@@ -6,8 +6,9 @@ files, so a large run is spread over many tasks. A single ``.json`` file in its
 
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from tickertone.sources.table import LoadTable
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 """File stream options. By default Spark would skip a file that is a week older than the newest it has seen."""
 
+DAYS_PER_LISTING = 64
+
 _RUN_OF_DELIVERY = r"_(\d{8}T\d{6}Z)(?:\.json)?$"
 _DELIVERY_PATH = rf"\A({'|'.join(SOURCES)})/[^/._][^/]*/[^/._][^/]*\z"
 
@@ -76,7 +79,13 @@ class LandingZone:
 
     def deliveries(self, source: str, first_run: str = "") -> list[str]:
         """The sorted paths of a source's deliveries, relative to the root; if wanted, only from a run on."""
-        return [path for path in self._folder.glob(f"{source}/[^._]*/[^._]*") if _run_of(path) >= first_run]
+        return [path for some in self.listings(source) for path in some if _run_of(path) >= first_run]
+
+    def listings(self, source: str) -> Iterator[list[str]]:
+        """:meth:`deliveries`, listed :data:`DAYS_PER_LISTING` date folders at a time."""
+        days = [literal_path(posixpath.basename(folder)) for folder in self._folder.glob(f"{source}/[^._]*")]
+        for first in range(0, len(days), DAYS_PER_LISTING):
+            yield self._folder.glob(f"{source}/{{{','.join(days[first : first + DAYS_PER_LISTING])}}}/[^._]*")
 
     def read(self, source: str, deliveries: Sequence[str] | None = None) -> DataFrame:
         """The records of all or some deliveries, with ``_source_file`` and ``_file_modified_at``.
@@ -132,7 +141,7 @@ class LandingZone:
             writer = stamped.hint("rebalance", "run").write.partitionBy("run")
             writer.json(self._folder / f"{staging}/runs", ignoreNullFields=False, compression="none")
             staged = {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{staging}/runs/run=*")}
-            for delivery in self.deliveries(source):
+            for delivery in chain.from_iterable(self.listings(source)):
                 if _run_of(delivery) in staged:
                     raise RunAlreadyLanded(self._folder / delivery)
             moves = {folder: _delivery_path(source, run_id, now) for run_id, folder in staged.items()}
