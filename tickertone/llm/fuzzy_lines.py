@@ -15,6 +15,7 @@ from tickertone.functions.columns import let
 from tickertone.llm.components import smallest_reachable
 from tickertone.llm.spreading import TILE, HotKeys, tiled
 from tickertone.llm.storage import Keep, store, temporary_tables
+from tickertone.runtime import default_setting
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
 TILE_SIDE = 500
@@ -27,6 +28,9 @@ _LONG_LINE_BYTES = 2**14
 
 _STRETCH_WORDS = 1024
 
+# Lets Spark join by hashing instead of sorting where it has measured every partition of one side to be this small.
+_HASH_JOIN_LIMIT = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64MB")
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -90,7 +94,7 @@ def repeated_lines(
     """
     texts = docs.select(*_identified(id_column, text_column), F.col(text_column).alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
-    with temporary_tables(docs.sparkSession) as keep:
+    with temporary_tables(docs.sparkSession) as keep, default_setting(docs.sparkSession, *_HASH_JOIN_LIMIT):
         occurrences = keep(line_fingerprints(texts))
         variants = keep(occurrences.groupBy(*_VARIANT).agg(F.min("line").alias("line"), F.count("*").alias("copies")))
 
