@@ -12,6 +12,8 @@ from tests.support import frame, plan_of, tuples_of
 from tickertone.llm import fuzzy_lines, spreading, storage
 from tickertone.llm.fuzzy_lines import WORD, LineMatch, remove_repeated_lines
 from tickertone.llm.queries import fuzzy_line_dedup
+from tickertone.operators.joins import BROADCAST_LIMIT_SETTING
+from tickertone.runtime import default_setting
 
 
 def simhash(words):
@@ -117,3 +119,14 @@ def test_nulls_repeats_layout_lines_and_clashing_columns(spark):
         (5, "", "y", []),
     ]
     assert remove_repeated_lines(docs.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1000", "0"])
+def test_a_row_that_repeats_very_often_is_one_document(spark, broadcast_limit):
+    line = " ".join(made_up_words(300, 9))
+    rows = [(1, line), *[(2, f"{line}\n{line} a\nown words")] * 400, (2, "own words\nother words")]
+    with default_setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
+        removed = tuples_of(remove_repeated_lines(frame(spark, DOCUMENT, rows).repartition(3)))
+    once = tuples_of(remove_repeated_lines(frame(spark, DOCUMENT, sorted(set(rows)))))
+    assert len(removed) == len(rows) and set(map(repr, removed)) == set(map(repr, once))
+    assert [doc_id for doc_id, text, _ in removed if line in text] == [1]

@@ -15,6 +15,7 @@ from tickertone.functions.columns import let
 from tickertone.llm.components import smallest_reachable
 from tickertone.llm.spreading import TILE, HotKeys, tiled
 from tickertone.llm.storage import Keep, store, temporary_tables
+from tickertone.operators.joins import fits_broadcast
 from tickertone.runtime import default_setting
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -95,6 +96,7 @@ def repeated_lines(
     texts = docs.select(*_identified(id_column, text_column), F.col(text_column).alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
     with temporary_tables(docs.sparkSession) as keep, default_setting(docs.sparkSession, *_HASH_JOIN_LIMIT):
+        texts = _each_once(texts, keep)
         occurrences = keep(line_fingerprints(texts))
         variants = keep(occurrences.groupBy(*_VARIANT).agg(F.min("line").alias("line"), F.count("*").alias("copies")))
 
@@ -109,7 +111,8 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     """``line`` (``doc_id``, ``text_hash``, ``line_no``), ``fingerprint`` and ``digest`` of every line with a word.
 
     Each distinct word votes on the bits of its XXH64 with its length as weight. Counting repeats, or short words in
-    full, would let the most common words of a language give all long lines the same fingerprint.
+    full, would let the most common words of a language give all long lines the same fingerprint. No row of ``texts``
+    may repeat, since the votes of its copies would add up and overflow the counters.
     """
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     long = F.octet_length("text") >= _LONG_LINE_BYTES
@@ -118,6 +121,17 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     return _simhashed(usual_lines, counter_bits=16).union(_simhashed(long_lines, counter_bits=32))
 
 
+def _each_once(texts: DataFrame, keep: Keep) -> DataFrame:
+    """The distinct rows. Only those that share an id are shuffled, unless such ids are too many to broadcast."""
+    shared = keep(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if shared.isEmpty():
+        return texts
+    if not fits_broadcast(shared):
+        return keep(texts.distinct())
+    alone, sharing = (texts.join(shared.hint("broadcast"), "doc_id", how) for how in ("left_anti", "left_semi"))
+    return alone.union(keep(sharing.distinct()))
+
+
 def _simhashed(lines: DataFrame, counter_bits: int) -> DataFrame:
     """Tally the 64 bits in counters that lie side by side in a few sums, and take all majorities of a sum at once."""
     place = ["doc_id", "text_hash", "line_no"]
