@@ -1,6 +1,7 @@
 """Formatted conversations read back to their turns. All conversations here are made up."""
 
 import random
+import re
 from hashlib import sha256
 from itertools import groupby
 
@@ -64,10 +65,28 @@ def test_a_very_long_conversation_is_formatted_in_parts(spark):
     rows.append((7, None, "assistant", "unnumbered"))
     turns = frame(spark, TURN, rows)
     sizes = format_conversations(turns).select("part", F.size(read_turns(F.col("formatted"))))
-    assert sorted(tuples_of(sizes)) == [(0, 1000), (1, 1000), (2, 1000), (3, 1)]
+    assert sorted(tuples_of(sizes)) == [(0, 1024), (1, 1024), (2, 953)]
     assert_same_rows(chat_read_back(turns).drop("formatted_chars"), digests(rows))
 
 
+def test_no_numbering_of_turns_overfills_a_part(spark):
+    conversations = {
+        1: [(turn, "user", str(turn)) for turn in [-(2**63), *range(40), 2**63 - 1]],
+        2: [(5, "user", f"{number:02}") for number in range(33)],
+        3: [(0, "user", "short")] * 8,
+        None: [(None, "assistant", "again")] * 41,
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    formatted = format_conversations(frame(spark, TURN, rows).repartition(3), turns_per_part=8)
+    parts = tuples_of(formatted.select("conv_id", "part", "is_split", read_turns(F.col("formatted"))["text"]))
+    assert {(conv_id, part): (is_split, texts) for conv_id, part, is_split, texts in parts} == {
+        (conv_id, first // 8): (len(turns) > 8, [text for *_, text in turns[first : first + 8]])
+        for conv_id, turns in conversations.items()
+        for first in range(0, len(turns), 8)
+    }
+    assert not re.search("Python|Arrow", plan_of(formatted))
+
+
 def test_rows_without_an_id_and_empty_tables(spark):
     turns = frame(spark, TURN, [(None, None, None, None)] * 2)
     assert tuples_of(format_conversations(turns)) == [(None, False, 0, "<|im_start|>\n<|im_sep|><|im_end|>\n", [])]

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm.spreading import with_row_numbers
 from tickertone.operators.joins import broadcast_if_small
 
 START, SEPARATOR, END, LINE_FEED_IN_ROLE = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<|lf|>"
@@ -32,7 +33,7 @@ def format_conversations(
 
     There is one span (``start`` and ``end`` in code points from 0, end excluded) for the text of each turn of the
     ``loss_roles``. A conversation is one row, ``part`` 0, unless it has more than ``turns_per_part`` turns. Then it
-    ``is_split``: its range of turn numbers is cut evenly into parts of about that size, each a transcript of its own.
+    ``is_split`` into parts of that many turns, however they are numbered, and each part is a transcript of its own.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
     repeated rows are all kept. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -40,7 +41,7 @@ def format_conversations(
     if turns_per_part < 1:
         raise ValueError("a part holds at least one turn")
     rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct(*_turn_order())))
     keys = ["conv_id", "is_split", "part"]
     parts = _in_parts(rows, turns_per_part).groupBy(*keys).agg(_merged(ordered).alias("messages"))
     formatted = F.array_join(F.transform("messages", _rendered), "").alias("formatted")
@@ -67,15 +68,20 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.isnull("turn"), "turn", "role", "text"]
+
+
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    long = rows.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.ceil(F.count("*") / turns_per_part).alias("parts"),
-        F.min("turn").cast("double").alias("low"),
-        F.max("turn").cast("double").alias("high"),
-    )
-    joined = rows.join(broadcast_if_small(long.where("parts > 1")), F.expr("conv_id <=> long_id"), "left")
-    part = "coalesce(floor((turn - low) * parts / (high - low + 1)), parts, 0)"
-    return joined.selectExpr(*rows.columns, "parts IS NOT NULL AS is_split", f"{part} AS part")
+    """Only the turns of long conversations are numbered; the others stay where they are."""
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = broadcast_if_small(sizes.where(F.col("count") > turns_per_part))
+    whole, split = (rows.join(long, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    whole = whole.selectExpr("*", "false AS is_split", "0L AS part")
+    if long.isEmpty():
+        return whole
+    numbered = with_row_numbers(split, "conv_id", _turn_order())
+    return whole.union(numbered.selectExpr(*rows.columns, "true", f"number DIV {turns_per_part}"))
 
 
 def _merged(turns: Column) -> Column:

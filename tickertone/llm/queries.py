@@ -10,6 +10,7 @@ from tickertone.functions.columns import named
 from tickertone.llm import chat
 from tickertone.llm.batches import text_of
 from tickertone.llm.decontamination import find_contamination
+from tickertone.llm.digests import digest_parts
 from tickertone.llm.fuzzy_lines import remove_repeated_lines
 from tickertone.llm.language_model import score_documents
 from tickertone.llm.near_duplicates import near_duplicate_groups
@@ -115,22 +116,22 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_read_back(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss texts that are read back from the output.
 
-    A digest covers a whole conversation, so this report, unlike the formatting, joins the parts of a long one.
+    A digest covers a whole conversation, so the parts of a long one are hashed one after the other.
     """
     text = F.col("formatted")
     read = F.transform(chat.read_turns(text), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     loss = F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), "")
-    parts = chat.format_conversations(turns).withColumns({"turns": read, "loss": loss, "chars": F.length(text)})
-    in_order = "sort_array(collect_list(struct(part, turns, loss)))"
-    joined = named(turns=f"flatten({in_order}.turns)", loss=f"array_join({in_order}.loss, '')", chars="sum(chars)")
-    rejoined = parts.where("is_split").groupBy("conv_id").agg(*joined)
-    return rejoined.union(parts.where("NOT is_split").select(*rejoined.columns)).selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        "sha2(array_join(turns, ''), 256) AS turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
-        "chars AS formatted_chars",
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("loss"), "formatted_chars": F.length(text)}
+    parts = (
+        chat.format_conversations(turns)
+        .withColumns({"turns": read, "loss": loss})
+        .withColumns({name: count.cast("bigint") for name, count in counts.items()})
+        .withColumn("turns", F.array_join("turns", ""))
+    )
+    split = digest_parts(parts.where("is_split"), "conv_id", "part", ["turns", "loss"], list(counts))
+    whole = parts.where("NOT is_split").select("conv_id", F.sha2("turns", 256), F.sha2("loss", 256), *counts)
+    return split.union(whole).selectExpr(
+        "conv_id", "n_turns", "turns AS turns_sha256", "loss_chars", "loss AS loss_sha256", "formatted_chars"
     )
 
 

@@ -1,4 +1,4 @@
-"""Joins and running totals that never put all rows of one key into one task."""
+"""Joins, row numbers and running totals that never put all rows of one key into one task."""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.storage import Keep
+from tickertone.llm.storage import Keep, store, temporary_tables
+from tickertone.operators.joins import join_null_safe
 
 HOT_ROWS = 500
 """A key with more rows than this is hot."""
@@ -71,6 +72,23 @@ def tiled(left: DataFrame, right: DataFrame, spread_by: str, side: int, keep: Ke
     return deal(left, "tile_row", "tile_column"), deal(right, "tile_column", "tile_row")
 
 
+def with_row_numbers(frame: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """``frame`` with ``number``, which counts the rows of each ``key`` from 0 in the given order. Null is a key too.
+
+    The rows are sorted by range, with a mark of their own that lets even equal rows fall into different ranges. Each
+    task numbers its range, and only the sizes of the ranges go through a window.
+    """
+    with temporary_tables(frame.sparkSession) as keep:
+        ordered = keep(frame.withColumn("_mark", F.monotonically_increasing_id())).orderBy(key, *order, "_mark")
+        places = {"_range": F.spark_partition_id(), "_mark": F.monotonically_increasing_id()}
+        ordered = store(ordered.withColumns(places))
+    ranges = ordered.groupBy(key, "_range").agg(F.count("*").alias("rows"), F.min("_mark").alias("first"))
+    earlier = F.sum("rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("rows")
+    shifts = store(ranges.select(key, "_range", (earlier - F.col("first")).alias("_shift")))
+    shifted = join_null_safe(ordered, shifts, [key, "_range"], "inner")
+    return shifted.select(*frame.columns, (F.col("_mark") + F.col("_shift")).alias("number"))
+
+
 def running_total(frame: DataFrame, series_count: int, ties: Sequence[str], keep: Keep) -> DataFrame:
     """``frame`` with ``before``: the sum of ``amount`` over the earlier rows of the same ``series``.
 
