@@ -14,7 +14,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import Words, mix, offsets_of, renumber, slices, text_of
+from tickertone.llm.batches import Words, binaries, bytes_of, mix, offsets_of, renumber, slices, text_of
 from tickertone.llm.spreading import shuffle_partitions
 from tickertone.llm.storage import store, temporary_tables
+from tickertone.llm.varints import pack_runs, unpack_runs
 from tickertone.operators.frames import stack
 
 MAX_ORDER = 4
@@ -130,7 +130,7 @@ class _Block:
         self.lengths = rows["lengths"][row].values.to_numpy()
         self.starts = offsets_of(self.lengths)[:-1]
         self._words = np.frombuffer(rows["words"][row].as_py(), np.uint64)
-        self._tokens = _unpack(rows["tokens"][row].as_py())
+        self._tokens = np.frombuffer(rows["tokens"][row].as_py(), np.min_scalar_type(len(self._words))).astype(np.int64)
 
     def before(self, values: np.ndarray, at_start) -> np.ndarray:
         """For each token, the value of the token before it in its document."""
@@ -151,9 +151,9 @@ class _Block:
         """For each order: which n-gram ends at each token, and its count in the training set."""
         answers = answers.sort_by("range")
         for length in range(1, pc.max(answers["length"]).as_py() + 1):
-            packed = answers.filter(pc.equal(answers["length"], length))["counts"].to_pylist()
+            packed = answers.filter(pc.equal(answers["length"], length))["counts"].combine_chunks()
             places = self.grams(length)[1]
-            yield places, np.concatenate([_unpack(part) for part in packed])[places]
+            yield places, unpack_runs(packed)[places]
 
     def estimates(self, counts: list[np.ndarray], tokens, documents: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each token's bucket and its estimate by each order, in a training set of this size with these counts."""
@@ -165,25 +165,15 @@ class _Block:
         return buckets, [count / np.maximum(context, 1) for count, context in zip(counts, contexts)]
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Non-negative integers in the narrowest type that holds them, after one byte that gives its width."""
-    kind = np.min_scalar_type(int(values.max()))
-    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
-
-
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES)):
         words = Words.split(pc.ascii_lower(docs["text"]))
         hashes, codes = words.hashed()
         distinct, places = np.unique(np.append(hashes, _END), return_inverse=True)
-        tokens = np.insert(places[codes], words.bounds[1:], places[-1])
+        tokens = np.insert(places[codes], words.bounds[1:], places[-1]).astype(np.min_scalar_type(len(distinct)))
         per_document = {"ids": docs["doc_id"], "training": docs["training"], "lengths": words.counts + 1}
         lists = {name: pa.ListArray.from_arrays([0, len(docs)], values) for name, values in per_document.items()}
-        yield pa.record_batch(lists | {"words": [distinct.tobytes()], "tokens": [_pack(tokens)]})
+        yield pa.record_batch(lists | {"words": [distinct.tobytes()], "tokens": [tokens.tobytes()]})
 
 
 def _corpus_counts(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
@@ -202,24 +192,24 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, ranges: int) -> Iterato
             hashes, places = block.grams(length)
             counts = np.bincount(places[np.repeat(block.training, block.lengths)], minlength=len(hashes))
             owners = (hashes >> np.uint64(32)).astype(np.int64) * ranges >> 32
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+            bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=ranges))
             yield pa.record_batch(
                 {
-                    "block": np.full(len(firsts), number),
-                    "range": owners[firsts],
-                    "hashes": [part.tobytes() for part in np.split(hashes, firsts[1:])],
-                    "counts": [_pack(part) for part in np.split(counts, firsts[1:])],
+                    "block": np.full(len(bounds) - 1, number),
+                    "range": owners[bounds[:-1]],
+                    "hashes": binaries(hashes, bounds),
+                    "counts": pack_runs(counts, bounds),
                 }
             )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Sum one range's counts over all blocks. The first row also tells how many of its n-grams occur in training."""
-    own = [_unpack(part) for part in asked["counts"].to_pylist()]
-    places = renumber(np.frombuffer(b"".join(asked["hashes"].to_pylist()), np.uint64))
-    totals = np.bincount(places, np.concatenate(own)).astype(np.int64)
-    counts = [_pack(totals[places[start:end]]) for start, end in pairwise(offsets_of([len(part) for part in own]))]
-    types = [int(np.count_nonzero(totals))] + [0] * (len(own) - 1)
+    hashes, offsets = bytes_of(asked["hashes"].combine_chunks())
+    places = renumber(hashes.view(np.uint64))
+    totals = np.bincount(places, unpack_runs(asked["counts"].combine_chunks())).astype(np.int64)
+    counts, types = pack_runs(totals[places], offsets // 8), np.zeros(len(asked), np.int64)
+    types[0] = np.count_nonzero(totals)
     return pa.table({"block": asked["block"], "range": asked["range"], "counts": counts, "types": types})
 
 
