@@ -45,6 +45,16 @@ def test_every_stage_takes_a_row_of_nulls_and_an_empty_table(spark, corpus):
     assert all(stage(spark, nulls.limit(0), corpus.folder).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
 
+def test_the_copies_of_a_row_that_fills_most_of_a_table_share_their_fate(spark, corpus):
+    # Made-up documents, each in a language of its own.
+    rows = [(size, " ".join(made_up_words(size, size)), f"x{size}") for size in (200, 201, 202)]
+    docs = frame(spark, FULL_DOCUMENT, [*rows, *[rows[1]] * 599])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, corpus.folder))
+    encoded = docs.where("n_tokens > 200").groupBy("doc_id", "ids").count()
+    assert sorted(tuples_of(encoded, "doc_id", "count")) == [(200, 1), (201, 600), (202, 1)]
+
+
 def test_most_of_a_corpus_comes_through_once(spark, corpus):
     encoded = tuples_of(corpus_pipeline.run(spark, corpus.folder), "doc_id", "ids")
     assert 0.6 * len(corpus["documents"]) < len(encoded) < 0.9 * len(corpus["documents"])
