@@ -69,10 +69,20 @@ def post_rows(posts: DataFrame, site: str, lexicon: Lexicon) -> DataFrame:
     return scored.selectExpr(*POST_RECORD, "run_id AS _run_id")
 
 
-def source_rows(source: str, responses: StoredResponses, runs: DataFrame, lexicon: Lexicon | None) -> DataFrame:
-    """The records, each with its ``_run_id``, that one source yields for the given :func:`usable_runs`."""
+def source_rows(
+    source: str, responses: StoredResponses, runs: DataFrame, lexicon: Lexicon | None, by_run: bool = False
+) -> DataFrame:
+    """The records, each with its ``_run_id``, that one source yields for the given :func:`usable_runs`.
+
+    With ``by_run`` they come partitioned for landing. That shuffle goes before the cleaning, scoring and tagging, so it
+    also evens out their work, and moves an article once instead of once per coin.
+    """
+
+    def arranged(parsed: DataFrame) -> DataFrame:
+        return parsed.hint("rebalance", "run_id") if by_run else parsed
+
     if source == "markets":
-        return market_records(runs)
+        return market_records(arranged(runs))
     payloads = responses.feeds if source == "news" else responses.listings
     if payloads is None or lexicon is None:
         raise ValueError(f"extracting {source} needs its responses and a lexicon")
@@ -80,8 +90,9 @@ def source_rows(source: str, responses: StoredResponses, runs: DataFrame, lexico
     payloads = payloads.join(runs.select("run_id"), "run_id", "left_semi")
     if source == "news":
         read_entries = entries_with_recovery if responses.recover_feeds else feed_entries
-        return news_rows(read_entries(feed_documents(payloads)), runs, lexicon)
-    return post_rows(listing_posts(search_pages(payloads, responses.max_pages)), responses.forum_site, lexicon)
+        return news_rows(arranged(read_entries(feed_documents(payloads))), runs, lexicon)
+    posts = listing_posts(search_pages(payloads, responses.max_pages))
+    return post_rows(arranged(posts), responses.forum_site, lexicon)
 
 
 def fetch_failures(responses: StoredResponses) -> DataFrame:
@@ -211,7 +222,8 @@ def extract(
     def land(source: str) -> None:
         try:
             pending = runs.join(deliveries[source].runs(), "run_id", "left_anti")
-            landed = zone.write_runs(source, source_rows(source, responses, pending, lexicon), now)
+            records = source_rows(source, responses, pending, lexicon, by_run=True)
+            landed = zone.write_runs(source, records, now, is_by_run=True)
         except Exception as error:
             log.exception("%s could not be extracted", source)
             errors[source] = error

@@ -131,14 +131,17 @@ class LandingZone:
         landed = self.write_runs(source, records.withColumn("_run_id", F.lit(run_id_at(now))), now)
         return landed[0] if landed else None
 
-    def write_runs(self, source: str, records: DataFrame, now: datetime | None = None) -> list[str]:
+    def write_runs(
+        self, source: str, records: DataFrame, now: datetime | None = None, is_by_run: bool = False
+    ) -> list[str]:
         """Stamp the records of any number of runs and land them in one Spark job. Returns the new deliveries.
 
-        Each run appears whole or not at all. If any of them has landed before, none is written.
+        Each run appears whole or not at all. If any of them has landed before, none is written. ``is_by_run`` says
+        that the records are already partitioned by run, and so need no shuffle to make few files.
         """
         stamped = stamp(records.selectExpr(*RECORDS[source], "_run_id", "_run_id AS run"), now)
         with spreading_small_files(self.spark), self._folder.staging() as staging:
-            writer = stamped.hint("rebalance", "run").write.partitionBy("run")
+            writer = (stamped if is_by_run else stamped.hint("rebalance", "run")).write.partitionBy("run")
             writer.json(self._folder / f"{staging}/runs", ignoreNullFields=False, compression="none")
             staged = {folder.rpartition("=")[2]: folder for folder in self._folder.glob(f"{staging}/runs/run=*")}
             for delivery in chain.from_iterable(self.listings(source)):
