@@ -5,7 +5,6 @@ from itertools import combinations
 
 import pytest
 import regex
-import xxhash
 
 from tests.llm.support import DOCUMENT, documents, made_up_words, smallest_connected
 from tests.support import frame, plan_of, tuples_of
@@ -16,11 +15,6 @@ from tickertone.operators.joins import BROADCAST_LIMIT_SETTING
 from tickertone.runtime import default_setting
 
 
-def simhash(words):
-    votes = [(xxhash.xxh64_intdigest(word.encode(), 42), len(word.encode())) for word in set(words)]
-    return sum(1 << bit for bit in range(64) if sum(size if value >> bit & 1 else -size for value, size in votes) > 0)
-
-
 def edit_distance(ours, theirs):
     row = list(range(len(theirs) + 1))
     for done, word in enumerate(ours, 1):
@@ -38,14 +32,15 @@ def all_pairs(texts, match):
         for number, line in enumerate((text or "").split("\n"))
     }
     firsts = {words: place for place, words in reversed(lines.items()) if words}
-    prints, masks = {words: simhash(words) for words in firsts}, match.masks()
+    vocabulary = {words: set(words) for words in firsts}
 
-    def linked(a, b):
-        differing = prints[a] ^ prints[b]
-        close = differing.bit_count() <= match.max_bits and any(not differing & mask for mask in masks)
-        return close and 1 - edit_distance(a, b) / max(len(a), len(b)) >= match.min_similarity - 1e-12
+    def linked(a, b, ours, theirs):
+        allowed = (1 - match.min_similarity) * max(len(a), len(b)) + 1e-9
+        # Each surplus word, and each word that the other line lacks, takes an edit.
+        return abs(len(a) - len(b)) <= allowed and len(ours - theirs) <= allowed and edit_distance(a, b) <= allowed
 
-    links = [(firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if linked(a, b)]
+    pairs = combinations(vocabulary.items(), 2)
+    links = [(firsts[a], firsts[b]) for (a, ours), (b, theirs) in pairs if linked(a, b, ours, theirs)]
     heads = smallest_connected(firsts.values(), links)
     staying = {place for place, words in lines.items() if not words or heads[firsts[words]] == place}
     remaining = {
@@ -78,11 +73,12 @@ def test_the_report_equals_comparing_all_pairs_and_runs_no_python(spark, corpus,
     assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, plan_of(report)]))
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(blocks=4, equal_blocks=1, max_bits=12, min_similarity=0.9)])
-def test_families_of_variants_in_crowded_buckets(spark, monkeypatch, match):
+@pytest.mark.parametrize(("similarity", "seed"), [(0.8, 5), (0.9, 4), (0.65, 3), (0.55, 2)])
+def test_families_of_variants_in_crowded_buckets(spark, monkeypatch, similarity, seed):
+    monkeypatch.setattr(fuzzy_lines, "_PROBE_EVERY", 4)
     monkeypatch.setattr(fuzzy_lines, "TILE_SIDE", 5)
     monkeypatch.setattr(spreading, "HOT_ROWS", 8)
-    texts = families_of_lines(match.blocks)
+    texts, match = families_of_lines(seed), LineMatch(min_similarity=similarity)
     expected, near_copies = all_pairs(dict(enumerate(texts)), match)
     assert near_copies > 40
     assert dict(tuples_of(remove_repeated_lines(documents(spark, texts), match), "doc_id", "text")) == expected
@@ -95,9 +91,17 @@ def test_very_long_lines_are_compared_whole(spark):
     assert dict(tuples_of(removed, "doc_id", "removed_lines")) == {0: [], 1: [0], 2: [], 3: []}
 
 
-def test_any_three_differing_bits_leave_a_choice_of_blocks_equal():
-    masks = LineMatch().masks()
-    assert all(any(not sum(bits) & mask for mask in masks) for bits in combinations([1 << bit for bit in range(64)], 3))
+def test_evenly_spread_edits_are_found_up_to_the_limit_and_no_further(spark):
+    texts = []
+    for size in [*range(3, 27), 50, 100]:
+        for kind, edit in {"replaced": "{}x", "dropped": "", "added": "{0} {0}x"}.items():
+            for gap in (4, 5):
+                words = [f"{kind}{size}g{gap}w{place}" for place in range(size)]
+                edited = [edit.format(word) if place % gap == 2 else word for place, word in enumerate(words)]
+                texts += [" ".join(words), " ".join(edited)]
+    expected, near_copies = all_pairs(dict(enumerate(texts)), LineMatch())
+    assert 60 < near_copies < len(texts) // 2
+    assert dict(tuples_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")) == expected
 
 
 def test_nulls_repeats_layout_lines_and_clashing_columns(spark):

@@ -1,14 +1,19 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Runs no Python in tasks.
 
 A line is normalised to its lower-cased words, so case, spacing and punctuation don't tell lines apart. Two lines
-are linked if their SimHashes agree in enough blocks, differ in few bits, and the lines themselves need few word
-edits. Of each connected group, the first occurrence by document id and line number stays.
+are linked if they need few word edits. Of each connected group, the first occurrence by document id and line number
+stays.
+
+No link is missed. An edit breaks at most three of a line's runs of three words, so a line that is ``d`` edits from
+another has at most ``3 * d`` runs that the other lacks. The rarest run that both have is thus among the ``3 * d + 1``
+rarest of each, and only lines that meet on one of those are compared (Chaudhuri, Ganti and Kaushik, "A primitive
+operator for similarity joins in data cleaning", ICDE 2006).
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import let
@@ -21,11 +26,14 @@ from tickertone.runtime import default_setting
 WORD = r"[\p{L}\p{N}\p{M}]+"
 TILE_SIDE = 500
 
-# Normalised lines count as equal if their SimHash and a 64-bit hash of their word sequence both are.
-_VARIANT = ["fingerprint", "digest"]
+# Runs are counted in this many jobs, so that only a part of them is on disk at a time.
+_COUNTING_JOBS = 4
+
+# One line in this many is enough to tell which runs are too common to be counted in one task.
+_PROBE_EVERY = 64
 
-# The votes of a shorter line can't overflow 16-bit counters, which are faster and give the same fingerprint.
-_LONG_LINE_BYTES = 2**14
+# Two different words share a character once in a million, so a link has to hold in two independent spellings.
+_SPELLINGS = {"spelling": 0, "second_spelling": 20}
 
 _STRETCH_WORDS = 1024
 
@@ -37,27 +45,31 @@ _HASH_JOIN_LIMIT = ("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "
 class LineMatch:
     """When two different normalised lines are linked.
 
-    Their 64-bit fingerprints are cut into ``blocks``, of which ``equal_blocks`` must agree. By the pigeonhole
-    principle that holds whenever at most ``blocks - equal_blocks`` bits differ, and it often does up to
-    ``max_bits``. Their edit similarity, one minus the word edits over the words of the longer line, must be at least
-    ``min_similarity``. Beyond about ten billion distinct lines, take 3 of 6 blocks and 6 bits to keep chance
-    meetings rare.
+    Their edit similarity, one minus the word edits over the words of the longer line, must be at least
+    ``min_similarity``.
     """
 
-    blocks: int = 5
-    equal_blocks: int = 2
-    max_bits: int = 8
     min_similarity: float = 0.8
 
     def __post_init__(self):
-        if not (0 < self.equal_blocks <= self.blocks <= 64 and self.max_bits >= 0 and 0 < self.min_similarity <= 1):
+        if not 0 < self.min_similarity <= 1:
             raise ValueError(f"not a usable rule: {self}")
 
-    def masks(self) -> list[int]:
-        """The bits of each choice of ``equal_blocks`` blocks."""
-        cuts = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
-        return [sum(chosen) for chosen in combinations(blocks, self.equal_blocks)]
+    @property
+    def run_words(self) -> int:
+        """The words in a run: three, or fewer where the allowed edits could break most runs of three."""
+        return 3 if self.min_similarity >= 0.75 else 2 if self.min_similarity >= 0.6 else 1
+
+    def allowed_edits(self, size: str) -> str:
+        """SQL for the most edits between linked lines of which the longer has ``size`` words."""
+        return f"int({size} - ceil({size} * {self.min_similarity:.9f}BD))"
+
+    def broken_runs(self, size: str) -> str:
+        """SQL for the most runs of a line of ``size`` words that a linked line can lack.
+
+        That holds for a longer partner too: it may take more edits, but each word it adds breaks one run fewer.
+        """
+        return self.allowed_edits(f"{self.run_words} * {size}")
 
 
 def remove_repeated_lines(
@@ -94,59 +106,15 @@ def repeated_lines(
     their text, and rows without an id take no part.
     """
     texts = docs.select(*_identified(id_column, text_column), F.col(text_column).alias("text"))
-    texts = texts.where("doc_id IS NOT NULL")
+    split = texts.where("doc_id IS NOT NULL").select(
+        "doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    )
+    lines = split.where(F.col("text").rlike(WORD)).selectExpr("struct(doc_id, text_hash, line_no) AS line", "text")
     with temporary_tables(docs.sparkSession) as keep, default_setting(docs.sparkSession, *_HASH_JOIN_LIMIT):
-        texts = _each_once(texts, keep)
-        occurrences = keep(line_fingerprints(texts))
-        variants = keep(occurrences.groupBy(*_VARIANT).agg(F.min("line").alias("line"), F.count("*").alias("copies")))
-
-        firsts = variants.where("copies > 1").select(*_VARIANT, F.col("line").alias("first"))
-        copies = HotKeys.among(variants, _VARIANT, "copies").join(occurrences, firsts, _VARIANT, ["line"])
-        suspects = keep(_with_spelling(_near_another(variants, match, keep), texts))
-        near_copies = _later_variants(suspects, match, keep)
-        return store(copies.where("line != first").select("line").union(near_copies).select("line.*"))
-
-
-def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """``line`` (``doc_id``, ``text_hash``, ``line_no``), ``fingerprint`` and ``digest`` of every line with a word.
-
-    Each distinct word votes on the bits of its XXH64 with its length as weight. Counting repeats, or short words in
-    full, would let the most common words of a language give all long lines the same fingerprint. No row of ``texts``
-    may repeat, since the votes of its copies would add up and overflow the counters.
-    """
-    split = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    long = F.octet_length("text") >= _LONG_LINE_BYTES
-    usual_lines = texts.select("doc_id", "text_hash", split).where(~long)
-    long_lines = texts.where(long).select("doc_id", "text_hash", split).where(long)
-    return _simhashed(usual_lines, counter_bits=16).union(_simhashed(long_lines, counter_bits=32))
-
-
-def _each_once(texts: DataFrame, keep: Keep) -> DataFrame:
-    """The distinct rows. Only those that share an id are shuffled, unless such ids are too many to broadcast."""
-    shared = keep(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if shared.isEmpty():
-        return texts
-    if not fits_broadcast(shared):
-        return keep(texts.distinct())
-    alone, sharing = (texts.join(shared.hint("broadcast"), "doc_id", how) for how in ("left_anti", "left_semi"))
-    return alone.union(keep(sharing.distinct()))
-
-
-def _simhashed(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """Tally the 64 bits in counters that lie side by side in a few sums, and take all majorities of a sum at once."""
-    place = ["doc_id", "text_hash", "line_no"]
-    worded = lines.select(*place, _words(F.col("text")).alias("words")).withColumn("digest", F.xxhash64("words"))
-    features = worded.select(*place, "digest", F.explode(F.array_distinct("words")).alias("word"))
-    votes = features.selectExpr(*place, "digest", "xxhash64(word) AS hash", "coalesce(octet_length(word), 0) AS weight")
-
-    bits, ones = range(counter_bits), sum(1 << first for first in range(0, 64, counter_bits))
-    tallies = [F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {ones}) * weight) AS t{bit}") for bit in bits]
-    # With this bias added, a counter reaches its flag bit exactly if it holds more than half of the weight.
-    flag = counter_bits - 2
-    bias = F.expr(f"({(1 << flag) - 1} - sum(weight) DIV 2) * {ones} AS bias")
-    majority = " | ".join(f"shiftleft(shiftright(t{bit} + bias, {flag}) & {ones}, {bit})" for bit in bits)
-    counted = votes.groupBy(*place, "digest").agg(bias, *tallies)
-    return counted.select(F.struct(*place).alias("line"), F.expr(majority).alias("fingerprint"), "digest")
+        variants = keep(_variants(lines))
+        copies = lines.select("line").distinct().join(variants, "line", "left_anti")
+        near_copies = _later_variants(_suspects(variants, match, keep), match, keep)
+        return store(copies.union(near_copies).select("line.*"))
 
 
 def _identified(id_column: str, text_column: str) -> list[Column]:
@@ -157,95 +125,127 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _with_masks(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """One row per line and choice of blocks, whose bits are in ``mask``."""
-    signed = ", ".join(f"{mask - (mask >> 63 << 64)}L" for mask in match.masks())
-    return lines.selectExpr("*", f"explode(array({signed})) AS mask")
+def _variants(lines: DataFrame) -> DataFrame:
+    """Each distinct normalised line: an ``id``, its first ``line``, and the ``codes`` of its ``size`` words.
 
+    Lines count as equal if two 64-bit hashes of their words both are. A code is a 40-bit hash.
+    """
+    coded = lines.select("line", _words(F.col("text")).alias("words")).selectExpr(
+        "line",
+        "xxhash64(words) AS digest",
+        "xxhash64(1, words) AS second_digest",
+        f"transform(words, word -> xxhash64(word) & {(1 << 40) - 1}) AS codes",
+    )
+    firsts = coded.groupBy("digest", "second_digest").agg(F.min("line").alias("line"), F.first("codes").alias("codes"))
+    return firsts.selectExpr("monotonically_increasing_id() AS id", "line", "codes", "size(codes) AS size")
 
-def _key(side: str = "") -> str:
-    return f"xxhash64({side}mask, {side}fingerprint & {side}mask)"
 
+def _runs(variants: DataFrame, match: LineMatch) -> DataFrame:
+    """``id`` and ``key`` of the ``size + run_words - 1`` runs of each line, some of which reach over its ends."""
+    shifted = ", ".join(f"concat(array_repeat(-1, {shift}), codes)" for shift in range(match.run_words))
+    runs = variants.selectExpr("id", f"explode(arrays_zip({shifted})) AS run")
+    return runs.selectExpr("id", "xxhash64(run) AS key")
 
-def _in_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
-    return _with_masks(lines, match).withColumn("key", F.expr(_key())).drop("mask")
 
+def _shared_runs(variants: DataFrame, match: LineMatch, keep: Keep) -> DataFrame:
+    """The runs whose key occurs more than once, with its ``frequency``.
 
-def _as_other(frame: DataFrame, *shared: str) -> DataFrame:
-    return frame.toDF(*(name if name in shared else f"other_{name}" for name in frame.columns))
+    Any order of keys finds all links, as long as it is the same for every line. So hot keys aren't counted; they all
+    get the highest frequency.
+    """
+    probed = _runs(variants.where(f"id % {_PROBE_EVERY} = 0"), match)
+    hot = HotKeys.among(probed.groupBy("key").count(), ["key"], "count")
+    runs = _runs(variants, match)
+    parts = [runs.where(hot.include("key")).withColumn("frequency", F.lit(2**40))]
+    for job in range(_COUNTING_JOBS):
+        own = runs.where(f"pmod(key, {_COUNTING_JOBS}) = {job}").where(~hot.include("key"))
+        parts.append(own.withColumn("frequency", F.count("*").over(Window.partitionBy("key"))).where("frequency > 1"))
+    return reduce(DataFrame.union, map(keep, parts))
 
 
-def _near_another(variants: DataFrame, match: LineMatch, keep: Keep) -> DataFrame:
-    """The variants that may have a link, so that only their words need to be fetched.
+def _suspects(variants: DataFrame, match: LineMatch, keep: Keep) -> DataFrame:
+    """The variants that may have a link, with the ``keys`` of those of their rarest runs that occur again.
 
-    The semi join stops at a line's first partner. The members of the fullest buckets all go on without that test.
+    Each word flips one bit of the ``fingerprint``, so an edit changes two at most. The commoner a line's runs, the
+    more ``typical`` it is.
     """
-    members = _with_masks(variants.select("fingerprint"), match)
-    fullest = members.selectExpr(f"{_key()} AS key").freqItems(["key"], support=0.001).first()[0]
-    crowded = F.expr(f"{_key()} IN ({', '.join(f'{key}L' for key in fullest)})" if fullest else "false")
-    sparse = members.where(~crowded)
-    near = f"{_key('a.')} = {_key('b.')} AND bit_count(a.fingerprint ^ b.fingerprint) BETWEEN 1 AND {match.max_bits}"
-    partnered = sparse.alias("a").join(sparse.alias("b"), F.expr(near), "left_semi").union(members.where(crowded))
-    shared = keep(variants.groupBy("fingerprint").count().where("count > 1"))
-    found = partnered.select("fingerprint").union(shared.select("fingerprint")).distinct()
-    return keep(HotKeys.among(shared, ["fingerprint"], "count").join(variants, found, ["fingerprint"], ["digest"]))
-
-
-def _with_spelling(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Spell each line with one character per word, so that ``levenshtein`` counts word edits.
-
-    The character is a hash of the word into the 2^20 code points from U+10000. Two different words pass for equal
-    with a chance of one in a million.
+    editable = variants.where(f"{match.allowed_edits('(size + 1)')} > 0")
+    unique = f"size + {match.run_words - 1} - shared"
+    with temporary_tables(variants.sparkSession) as keep_briefly:
+        runs = _shared_runs(editable, match, keep_briefly)
+        counted = runs.groupBy("id").agg(F.count("*").alias("shared"), F.sum(F.log("frequency")).alias("weight"))
+        wanted = counted.join(editable, "id").selectExpr(
+            "id", "weight / size AS typical", f"int({match.broken_runs('size')} + 1 - ({unique})) AS wanted"
+        )
+        wanted = keep_briefly(wanted.where("wanted > 0"))
+        ids = wanted.select("id")
+        if fits_broadcast(ids):
+            ids = ids.hint("broadcast")
+        rarest_first = F.expr("sort_array(collect_list(struct(frequency, key))).key AS keys")
+        keyed = runs.join(ids, "id", "left_semi").groupBy("id").agg(rarest_first).join(wanted, "id")
+        suspects = keyed.join(editable.join(ids, "id", "left_semi"), "id").selectExpr(
+            "line",
+            "size",
+            "typical",
+            "array_distinct(slice(keys, 1, wanted)) AS keys",
+            "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code & 63)) AS fingerprint",
+            *(f"{_spelled(shift)} AS {name}" for name, shift in _SPELLINGS.items()),
+        )
+        return keep(suspects)
+
+
+def _spelled(shift: int) -> str:
+    """SQL for a line with one character per word, so that ``levenshtein`` counts word edits.
+
+    The character is 20 bits of the word's code, counted from U+10000.
     """
-    wanted = variants.groupBy("line.doc_id", "line.text_hash").agg(
-        F.collect_list(F.struct("line", "fingerprint", "copies")).alias("wanted")
-    )
+    characters = f"transform(codes, code -> lpad(hex((shiftright(code, {shift}) & {(1 << 20) - 1}) + 65536), 8, '0'))"
+    return f"decode(unhex(array_join({characters}, '')), 'UTF-32')"
+
+
+def _in_buckets(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("key", F.explode("keys")).drop("keys")
 
-    def spelled(variant: Column, lines: Column) -> Column:
-        words = _words(lines[variant["line"]["line_no"]])
-        codes = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + 0x10000), 8, "0"))
-        return variant.withField("spelling", F.decode(F.unhex(F.array_join(codes, "")), "UTF-32"))
 
-    found = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda variant: spelled(variant, lines)))
-    return texts.join(wanted, ["doc_id", "text_hash"]).select(F.inline(found)).withColumn("size", F.length("spelling"))
+def _as_other(frame: DataFrame, *shared: str) -> DataFrame:
+    return frame.toDF(*(name if name in shared else f"other_{name}" for name in frame.columns))
 
 
-def _within_edits(allowed: str) -> str:
+def _within_edits(spelling: str, allowed: str) -> str:
     """SQL for whether two spellings are at most ``allowed`` edits apart.
 
     The distance takes quadratic time. The sum of the distances of matching stretches is never smaller and takes linear
     time, so it settles most pairs of very long lines.
     """
-    ours, theirs = (f"substr({side}, first, {_STRETCH_WORDS})" for side in ("spelling", "other_spelling"))
+    ours, theirs = (f"substr({side}, first, {_STRETCH_WORDS})" for side in (spelling, f"other_{spelling}"))
     firsts = f"sequence(1, greatest(size, other_size), {_STRETCH_WORDS})"
     bound = f"aggregate({firsts}, 0, (edits, first) -> edits + if({ours} = {theirs}, 0, levenshtein({ours}, {theirs})))"
-    exact = f"levenshtein(spelling, other_spelling, {allowed}) >= 0"
+    exact = f"levenshtein({spelling}, other_{spelling}, {allowed}) >= 0"
     return f"size > {4 * _STRETCH_WORDS} AND {bound} <= {allowed} OR {exact}"
 
 
 def _later_variants(suspects: DataFrame, match: LineMatch, keep: Keep) -> DataFrame:
     """The suspects that are connected to an earlier one.
 
-    Each line is first compared with the leader of each of its buckets, the line with the most copies there. That
+    Each line is first compared with the leader of each of its buckets, the most typical line there. That
     joins most of a family of variants in linear time. Only the lines left outside a leader's group are then compared
     with the rest of its bucket, so no link that could change a group is missed.
     """
-    lines = suspects.drop("spelling")
-    members = _in_buckets(lines, match)
-    leader = F.min(F.struct(-F.col("copies"), "line", "fingerprint", "size")).alias("leader")
+    lines = suspects.drop(*_SPELLINGS)
+    members = _in_buckets(lines)
+    leader = F.min(F.struct(-F.col("typical"), "line", "fingerprint", "size")).alias("leader")
     buckets = members.groupBy("key").agg(F.count("*").alias("members"), leader).where("members > 1")
     buckets = keep(buckets.select("key", "members", "leader.line", "leader.fingerprint", "leader.size"))
     full, busy = HotKeys.among(buckets, ["key"], "members"), HotKeys.among(buckets, ["line"], "members")
-    longer = "greatest(size, other_size)"
-    allowed = f"int({longer} - ceil({longer} * {match.min_similarity:.9f}BD))"
-    close = f"bit_count(fingerprint ^ other_fingerprint) <= {match.max_bits}"
+    allowed = match.allowed_edits("greatest(size, other_size)")
+    close = f"bit_count(fingerprint ^ other_fingerprint) <= 2 * {allowed}"
     plausible = f"{close} AND abs(size - other_size) <= {allowed}"
 
     def verified(pairs: DataFrame) -> DataFrame:
-        spellings = suspects.select("line", "size", "spelling")
+        spellings = suspects.select("line", "size", *_SPELLINGS)
         pairs = busy.join(pairs.distinct(), spellings, ["line"], ["other_line"])
         pairs = busy.join(pairs, _as_other(spellings), ["other_line"], ["line"])
-        return pairs.where(_within_edits(allowed))
+        return pairs.where(" AND ".join(f"({_within_edits(spelling, allowed)})" for spelling in _SPELLINGS))
 
     with_leader = full.join(members, _as_other(buckets, "key"), ["key"], ["line"])
     first_pairs = with_leader.where(f"line != other_line AND {plausible}").select("line", "other_line")
@@ -255,7 +255,7 @@ def _later_variants(suspects: DataFrame, match: LineMatch, keep: Keep) -> DataFr
         return frame.join(groups, "line", "left").withColumn("head", F.coalesce("head", "line"))
 
     led = grouped(buckets.where("members > 2")).select("key", F.col("head").alias("leading_head"))
-    unsettled = keep(full.join(_in_buckets(grouped(lines), match), led, ["key"], ["line"]))
+    unsettled = keep(full.join(_in_buckets(grouped(lines.drop("typical"))), led, ["key"], ["line"]))
     outsiders, everyone = tiled(unsettled.where("head != leading_head"), unsettled, "line", TILE_SIDE, keep)
     once = "(other_head = leading_head OR other_head < head)"
     met = outsiders.join(_as_other(everyone, *TILE), TILE).where(f"{plausible} AND {once}")
