@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.batches import Words, annotate, bytes_of, renumber, slices, text_of
-from tickertone.llm.spreading import HotKeys
-from tickertone.llm.storage import temporary_tables
+from tickertone.llm.storage import Keep, temporary_tables
+from tickertone.operators.joins import fits_broadcast
 from tickertone.operators.ranking import top_k
 
 SYMBOLS = "#*$%&|<>"
@@ -87,19 +87,15 @@ def learn_references(
     """A reference for each language, from all its documents that pass the base rules.
 
     The corpus needn't be clean. The share of a character class is the median over documents, which junk in fewer than
-    half of them can't capture, and the most copied texts count once. Rows without a language are left out.
+    half of them can't capture, and each distinct text counts once. Rows without a language are left out.
     """
     texts = docs.select(F.col(language_column).cast("string").alias("language"), text_of(text_column).alias("text"))
     texts = texts.where("language IS NOT NULL")
-    hot = HotKeys.among(texts.groupBy(F.xxhash64("text").alias("hash")).count(), ["hash"], "count")
-    if hot.hashes:
-        copied = hot.include(F.xxhash64("text"))
-        texts = texts.where(~copied).union(texts.where(copied).distinct())
 
     schema = "language string, word string, class bigint, share bigint, n bigint"
-    tallies = texts.mapInArrow(partial(_tallies, rules=rules), schema).groupBy("language", "word", "class", "share")
     with temporary_tables(docs.sparkSession) as keep:
-        tallies = keep(tallies.agg(F.sum("n").alias("n")))
+        tallies = _each_once(texts, keep).mapInArrow(partial(_tallies, rules=rules), schema)
+        tallies = keep(tallies.groupBy("language", "word", "class", "share").agg(F.sum("n").alias("n")))
         classes = tallies.where("word IS NULL").groupBy("language", "class")
         classes = classes.agg(F.expr("percentile(share, 0.5, n) AS share"), F.expr("sum(n) AS docs"))
         classes = classes.where(F.col("docs") >= rules.min_reference_docs).groupBy("language")
@@ -200,6 +196,16 @@ def _class_counts(texts: pa.Array) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * bins).reshape(-1, bins)
 
 
+def _each_once(texts: DataFrame, keep: Keep) -> DataFrame:
+    """The distinct rows. Only those that share a hash are shuffled, unless such hashes are too many to broadcast."""
+    hashed = texts.withColumn("hash", F.xxhash64(*texts.columns))
+    shared = keep(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    if not fits_broadcast(shared):
+        return texts.distinct()
+    alone, sharing = (hashed.join(shared.hint("broadcast"), "hash", how) for how in ("left_anti", "left_semi"))
+    return alone.union(sharing.distinct()).drop("hash")
+
+
 def _tallies(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
     """By language: how often each term occurs, and in how many documents each character class has each share."""
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
