@@ -83,17 +83,24 @@ class Reference:
 
 def learn_references(
     docs: DataFrame, rules: QualityRules = QualityRules(), language_column: str = "lang", text_column: str = "text"
-) -> dict[str, Reference]:
+) -> dict[str | None, Reference]:
     """A reference for each language, from all its documents that pass the base rules.
 
     The corpus needn't be clean. The share of a character class is the median over documents, which junk in fewer than
     half of them can't capture, and each distinct text counts once. Rows without a language are left out.
+
+    If no language has enough documents, the one reference, under None, holds the character classes of all rows.
     """
     texts = docs.select(F.col(language_column).cast("string").alias("language"), text_of(text_column).alias("text"))
-    texts = texts.where("language IS NOT NULL")
+    if references := _learn(texts.where("language IS NOT NULL"), rules, language_column):
+        return references
+    pooled = _learn(texts.withColumn("language", F.lit("")), rules, language_column)
+    return {None: Reference(pooled[""].class_shares, (), (1.0,))} if pooled else {}
+
 
+def _learn(texts: DataFrame, rules: QualityRules, language_column: str) -> dict[str, Reference]:
     schema = "language string, word string, class bigint, share bigint, n bigint"
-    with temporary_tables(docs.sparkSession) as keep:
+    with temporary_tables(texts.sparkSession) as keep:
         tallies = _each_once(texts, keep).mapInArrow(partial(_tallies, rules=rules), schema)
         tallies = keep(tallies.groupBy("language", "word", "class", "share").agg(F.sum("n").alias("n")))
         classes = tallies.where("word IS NULL").groupBy("language", "class")
@@ -115,7 +122,7 @@ def learn_references(
 
 def judge_quality(
     docs: DataFrame,
-    references: Mapping[str, Reference],
+    references: Mapping[str | None, Reference],
     rules: QualityRules = QualityRules(),
     language_column: str = "lang",
     text_column: str = "text",
@@ -127,7 +134,8 @@ def judge_quality(
     ``char_distance`` and ``word_distance``. A row is ``kept`` unless it is ``base_failed`` or a distance is too large.
 
     A null text has no words and so fails. A row without a language is held against the reference that fits it best.
-    One whose language has no reference has null distances and is judged by the base rules alone.
+    One whose language has no reference is held against the character classes that fit it best, and has no
+    ``word_distance``, since its common words are unknown. Without any references, only the base rules apply.
     """
     inputs = [text_of(text_column), F.col(language_column).cast("string")]
     return annotate(docs, inputs, lambda: partial(_judge, references=dict(references), rules=rules), _VERDICT)
@@ -232,13 +240,13 @@ def _reference(medians: list[float], total: int, common: list | None) -> Referen
     return Reference(tuple(median / (sum(medians) or 1) for median in medians), tuple(counts), word_shares)
 
 
-def _judge(texts: pa.Array, languages: pa.Array, references: dict[str, Reference], rules: QualityRules) -> list:
+def _judge(texts: pa.Array, languages: pa.Array, references: dict[str | None, Reference], rules: QualityRules) -> list:
     measures = _Measures(texts, rules)
     n_chars = measures.classes.sum(axis=1)
     char_limits = rules.limit(rules.max_char_distance, len(CHARACTER_CLASSES), n_chars)
     limits = np.stack([char_limits, rules.limit(rules.max_word_distance, rules.common_words + 1, measures.n_words)])
     distances = np.full(limits.shape, np.inf)
-    for language, reference in sorted(references.items()):
+    for language, reference in sorted(item for item in references.items() if item[0] is not None):
         chosen = pc.equal(languages, language).fill_null(True).to_numpy(zero_copy_only=False)
         if chosen.any():
             found = np.full(limits.shape, np.inf)
@@ -246,13 +254,25 @@ def _judge(texts: pa.Array, languages: pa.Array, references: dict[str, Reference
             word_counts = measures.word_counts(chosen, reference.words)
             found[1, chosen] = jensen_shannon_distance(word_counts, np.array(reference.word_shares))
             distances = np.where((found / limits).max(axis=0) < (distances / limits).max(axis=0), found, distances)
-    unjudged = np.isinf(distances[0])
-    kept = ~measures.base_failed & (unjudged | (distances <= limits).all(axis=0))
+    unknown = np.isinf(distances[0])
+    for reference in references.values():
+        found = jensen_shannon_distance(_any_script(measures.classes[unknown]), _any_script(reference.class_shares))
+        distances[0, unknown] = np.minimum(distances[0, unknown], found)
+    kept = ~measures.base_failed & (np.isinf(distances) | (distances <= limits)).all(axis=0)
 
     raw = texts.cast(pa.large_binary()).to_pylist()
     word_chars = n_chars - _occurrences(raw, string.whitespace)
     base = [measures.n_words, word_chars, _occurrences(raw, SYMBOLS), _duplicate_lines(raw), measures.n_repeat_words]
-    return [*base, measures.base_failed, kept, *(pa.array(distance, mask=unjudged) for distance in distances)]
+    return [*base, measures.base_failed, kept, *(pa.array(distance, mask=np.isinf(distance)) for distance in distances)]
+
+
+def _any_script(classes: np.ndarray | tuple[float, ...]) -> np.ndarray:
+    """Histograms of classes with caseless letters counted as small ones, so that another script alone isn't junk."""
+    small, caseless = map(list(CHARACTER_CLASSES).index, ("small letter", "other letter"))
+    merged = np.array(classes)
+    merged[..., small] += merged[..., caseless]
+    merged[..., caseless] = 0
+    return merged
 
 
 def _occurrences(texts: list[bytes], ascii_characters: str) -> np.ndarray:
