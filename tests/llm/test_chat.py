@@ -5,6 +5,7 @@ import re
 from hashlib import sha256
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, tuples_of
@@ -69,6 +70,26 @@ def test_a_very_long_conversation_is_formatted_in_parts(spark):
     assert_same_rows(chat_read_back(turns).drop("formatted_chars"), digests(rows))
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_parts_join_to_exactly_the_whole_transcript(spark, turns_per_part):
+    roles = [*["user"] * 2, *["assistant"] * 8, "a\nb", "a\nb", "user", None, None, None, "assistant", "assistant"]
+    turns = frame(spark, TURN, [(None, turn, role, f"<|{turn}\n" * (turn % 4)) for turn, role in enumerate(roles)])
+    [(*_, whole, whole_spans)] = tuples_of(format_conversations(turns))
+    joined, spans = "", []
+    for *_, text, own in tuples_of(format_conversations(turns, turns_per_part=turns_per_part).orderBy("part")):
+        spans += [(len(joined) + span["start"], len(joined) + span["end"]) for span in own]
+        joined += text
+    assert joined == whole
+    assert spans == [(span["start"], span["end"]) for span in whole_spans]
+
+
+def test_a_message_that_spans_parts_reads_back_as_one(spark):
+    rows = [(1, turn, "assistant", "x") for turn in range(2050)]
+    length = len("<|im_start|>assistant\n" + "<|im_sep|>".join("x" * 2050) + "<|im_end|>\n")
+    expected = [row | {"formatted_chars": length} for row in digests(rows)]
+    assert_same_rows(chat_read_back(frame(spark, TURN, rows)), expected)
+
+
 def test_no_numbering_of_turns_overfills_a_part(spark):
     conversations = {
         1: [(turn, "user", str(turn)) for turn in [-(2**63), *range(40), 2**63 - 1]],

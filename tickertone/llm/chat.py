@@ -22,7 +22,7 @@ from tickertone.operators.joins import broadcast_if_small
 
 START, SEPARATOR, END, LINE_FEED_IN_ROLE = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<|lf|>"
 
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
+_MESSAGES = "array<struct<role: string, opening: string, texts: array<string>>>"
 _MASK = "struct<position: int, spans: array<struct<start: int, end: int>>>"
 
 
@@ -33,28 +33,51 @@ def format_conversations(
 
     There is one span (``start`` and ``end`` in code points from 0, end excluded) for the text of each turn of the
     ``loss_roles``. A conversation is one row, ``part`` 0, unless it has more than ``turns_per_part`` turns. Then it
-    ``is_split`` into parts of that many turns, however they are numbered, and each part is a transcript of its own.
+    ``is_split`` into parts of that many turns, however they are numbered. Joined in order, the parts are exactly the
+    whole transcript, so a message may go on in the next part. Spans count from the start of their part.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
     repeated rows are all kept. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
+    return format_parts(turns, loss_roles, turns_per_part).drop("continued_role")
+
+
+def format_parts(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024) -> DataFrame:
+    """:func:`format_conversations` with ``continued_role``: the role of the message that a part starts in, or null."""
     if turns_per_part < 1:
         raise ValueError("a part holds at least one turn")
     rows = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    ordered = F.sort_array(F.collect_list(F.struct(*_turn_order())))
+    own = F.col("step") == 0
     keys = ["conv_id", "is_split", "part"]
-    parts = _in_parts(rows, turns_per_part).groupBy(*keys).agg(_merged(ordered).alias("messages"))
-    formatted = F.array_join(F.transform("messages", _rendered), "").alias("formatted")
-    return parts.select(*keys, formatted, _loss_spans(F.col("messages"), loss_roles).alias("loss_spans"))
+    grouped = _in_parts(rows, turns_per_part).groupBy(*keys)
+    parts = grouped.agg(
+        F.sort_array(F.collect_list(F.when(own, F.struct(*_turn_order())))).alias("turns"),
+        F.expr("max(if(step = 1, role, NULL)) AS role_before"),
+        F.expr("max(if(step = -1, role, NULL)) AS role_after"),
+    )
+    parts = parts.where("size(turns) > 0").withColumn("messages", _merged(F.col("turns"), F.col("role_before")))
+    closing = F.when(F.expr("try_element_at(turns, -1).role = role_after"), "").otherwise(END)
+    return parts.select(
+        *keys,
+        F.concat(F.array_join(F.transform("messages", _rendered), END), closing).alias("formatted"),
+        _loss_spans(F.col("messages"), loss_roles).alias("loss_spans"),
+        F.expr("if(get(turns, 0).role = role_before, role_before, NULL) AS continued_role"),
+    )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The turns of a formatted text, as they were before merging and escaping: an array of ``role`` and ``text``."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The turns of a formatted text, as they were before merging and escaping: an array of ``role`` and ``text``.
+
+    If the text is a part that starts within a message, the turns of that message get the ``continued_role``.
+    """
 
     def turns_of(message: Column) -> Column:
+        continued = message.startswith(SEPARATOR)
         header = F.substr(F.substring_index(message, "\n", 1), F.lit(len(START) + 1))
-        role = _unescaped(F.replace(header, F.lit(LINE_FEED_IN_ROLE), F.lit("\n")))
-        texts = F.split(F.split(message, "\n", 2)[1], re.escape(SEPARATOR))
+        named = _unescaped(F.replace(header, F.lit(LINE_FEED_IN_ROLE), F.lit("\n")))
+        role = F.when(continued, continued_role).otherwise(named)
+        body = F.when(continued, F.substr(message, F.lit(len(SEPARATOR) + 1))).otherwise(F.split(message, "\n", 2)[1])
+        texts = F.split(body, re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), _unescaped(text).alias("text")))
 
     messages = F.filter(F.split(formatted, re.escape(END)), lambda message: message != "")
@@ -73,24 +96,31 @@ def _turn_order() -> list[Column | str]:
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Only the turns of long conversations are numbered; the others stay where they are."""
+    """Only the turns of long conversations are numbered; the others stay where they are.
+
+    A turn has ``step`` 0 in its own part. Next to a cut, its role also goes to the part after (1) or before (-1).
+    """
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     long = broadcast_if_small(sizes.where(F.col("count") > turns_per_part))
     whole, split = (rows.join(long, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
-    whole = whole.selectExpr("*", "false AS is_split", "0L AS part")
+    whole = whole.selectExpr("*", "false AS is_split", "0L AS part", "0 AS step")
     if long.isEmpty():
         return whole
     numbered = with_row_numbers(split, "conv_id", _turn_order())
-    return whole.union(numbered.selectExpr(*rows.columns, "true", f"number DIV {turns_per_part}"))
+    part = f"(number + step) DIV {turns_per_part}"
+    stepped = numbered.selectExpr("*", "explode(array(-1, 0, 1)) AS step")
+    placed = stepped.where(f"step = 0 OR {part} != number DIV {turns_per_part}")
+    return whole.union(placed.selectExpr("conv_id", "turn", "role", "if(step = 0, text, '')", "true", part, "step"))
 
 
-def _merged(turns: Column) -> Column:
-    """Sorted turns as messages: a role and the escaped texts of its adjacent turns."""
+def _merged(turns: Column, role_before: Column) -> Column:
+    """Sorted turns as messages: a role, what comes before its first text, and the escaped texts of adjacent turns."""
 
     def add(messages: Column, turn: Column) -> Column:
         last, text = F.try_element_at(messages, F.lit(-1)), _escaped(turn["text"])
         continued = last.withField("texts", F.array_append(last["texts"], text))
-        opened = F.struct(turn["role"].alias("role"), F.array(text).alias("texts"))
+        opening = F.when(last.isNull() & (turn["role"] == role_before), SEPARATOR).otherwise(_header(turn))
+        opened = F.struct(turn["role"].alias("role"), opening.alias("opening"), F.array(text).alias("texts"))
         replaced = F.array_append(F.slice(messages, 1, F.size(messages) - 1), continued)
         return F.when(last["role"] == turn["role"], replaced).otherwise(F.array_append(messages, opened))
 
@@ -103,7 +133,7 @@ def _header(message: Column) -> Column:
 
 
 def _rendered(message: Column) -> Column:
-    return F.concat(_header(message), F.array_join(message["texts"], SEPARATOR), F.lit(END))
+    return F.concat(message["opening"], F.array_join(message["texts"], SEPARATOR))
 
 
 def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
@@ -117,7 +147,7 @@ def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
         def closed(mask: Column) -> Column:
             return mask.withField("position", mask["position"] - len(SEPARATOR) + len(END))
 
-        opened = mask.withField("position", mask["position"] + F.length(_header(message)))
+        opened = mask.withField("position", mask["position"] + F.length(message["opening"]))
         return F.aggregate(message["texts"], opened, past_text, closed)
 
     return F.aggregate(messages, F.struct(F.lit(0), F.array()).cast(_MASK), past_message)["spans"]

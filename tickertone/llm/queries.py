@@ -119,11 +119,12 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     A digest covers a whole conversation, so the parts of a long one are hashed one after the other.
     """
     text = F.col("formatted")
-    read = F.transform(chat.read_turns(text), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    restored = chat.read_turns(text, F.col("continued_role"))
+    read = F.transform(restored, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     loss = F.array_join(chat.read_loss_texts(text, F.col("loss_spans")), "")
     counts = {"n_turns": F.size("turns"), "loss_chars": F.length("loss"), "formatted_chars": F.length(text)}
     parts = (
-        chat.format_conversations(turns)
+        chat.format_parts(turns)
         .withColumns({"turns": read, "loss": loss})
         .withColumns({name: count.cast("bigint") for name, count in counts.items()})
         .withColumn("turns", F.array_join("turns", ""))
