@@ -134,3 +134,23 @@ def test_a_row_that_repeats_very_often_is_one_document(spark, broadcast_limit):
     once = tuples_of(remove_repeated_lines(frame(spark, DOCUMENT, sorted(set(rows)))))
     assert len(removed) == len(rows) and set(map(repr, removed)) == set(map(repr, once))
     assert [doc_id for doc_id, text, _ in removed if line in text] == [1]
+
+
+def compared_in_tiles(spark, monkeypatch, texts):
+    """How many bucket members are left to compare with each other while the texts lose their repeated lines."""
+    members = []
+
+    def counting(outsiders, everyone, *more):
+        members.append(everyone.count())
+        return spreading.tiled(outsiders, everyone, *more)
+
+    monkeypatch.setattr(fuzzy_lines, "tiled", counting)
+    expected, _ = all_pairs(dict(enumerate(texts)), LineMatch())
+    assert dict(tuples_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")) == expected
+    return sum(members)
+
+
+def test_lines_that_share_a_passage_meet_once_and_not_for_each_of_its_runs(spark, monkeypatch):
+    passage = [f"shared{place}" for place in range(40)]
+    texts = [" ".join([*(f"own{line}w{place}" for place in range(2 + line % 25)), *passage]) for line in range(75)]
+    assert 0 < compared_in_tiles(spark, monkeypatch, texts) <= len(texts)
