@@ -154,3 +154,9 @@ def test_lines_that_share_a_passage_meet_once_and_not_for_each_of_its_runs(spark
     passage = [f"shared{place}" for place in range(40)]
     texts = [" ".join([*(f"own{line}w{place}" for place in range(2 + line % 25)), *passage]) for line in range(75)]
     assert 0 < compared_in_tiles(spark, monkeypatch, texts) <= len(texts)
+
+
+def test_lines_that_share_short_runs_by_chance_are_not_compared(spark, monkeypatch):
+    chance, words = random.Random(1), [f"word{number}" for number in range(22)]
+    texts = [" ".join(chance.choices(words, k=50 + 2 * line)) for line in range(75)]
+    assert compared_in_tiles(spark, monkeypatch, texts) == 0
