@@ -6,6 +6,8 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 
 from tests import brute_force as brute
 from tests.odd_tables import LEXICON
@@ -206,3 +208,24 @@ def test_without_falling_days_every_chance_is_even(spark, tmp_path):
     assert tuples_of(predictions, "up_probability") == [(0.5,)] * 5
     quality = sorted(tuples_of(next_move.held_out_quality(predictions)))
     assert quality == [("model", 4, 0.5, 0.25), ("sentiment", 4, 0.875, None)]
+
+
+def fitted_by_spark_ml(spark):
+    """Made-up headlines with repeats and clashing labels, Spark ML's model of them, and its confidence in each."""
+    dice, words = np.random.default_rng(3), ["good", "bad", "day", *(f"word{number}" for number in range(9))]
+    rows = [(number, " ".join(dice.choice(words, 2)), None, LABELS[dice.integers(3)]) for number in range(300)]
+    headlines = tone.with_terms(frame(spark, LABELLED_HEADLINE, rows), Lexicon(frame(spark, LEXICON_ENTRY, LEXICON)))
+    headlines = materialize(headlines)
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=4096, binary=True).transform(headlines)
+    labelled = hashed.selectExpr("*", f"array_position(array{tuple(LABELS)}, tone) - 1 AS label")
+    learner = LogisticRegression(regParam=tone.PRIOR_PRECISION / len(rows), standardization=False, tol=1e-9)
+    fitted = learner.fit(labelled)
+    chances = fitted.transform(labelled).select("headline_id", "probability").collect()
+    return headlines, fitted, {number: max(probability) for number, probability in chances}
+
+
+def test_tone_model_reaches_the_optimum_with_weights_for_used_slots_only(spark, tmp_path):
+    headlines, fitted, expected = fitted_by_spark_ml(spark)
+    model = tone.ToneModel.train(headlines, str(tmp_path / "model"), feature_slots=fitted.numFeatures)
+    assert dict(tuples_of(model.predict(headlines), "headline_id", "confidence")) == pytest.approx(expected, abs=1e-4)
+    assert len(model.classifier.weights) <= 1 + len({term for row in rows_of(headlines) for term in row["terms"]})
