@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF
 
 from tests import brute_force as brute
 from tests.odd_tables import LEXICON
-from tests.support import arrow_table, assert_same_rows, frame, rows_of, tuples_of
+from tests.support import arrow_table, assert_same_rows, frame, plan_of, rows_of, tuples_of
 from tickertone.models import next_move, tone
 from tickertone.models.regression import least_squares
 from tickertone.operators.sentiment import LABELS, Lexicon
@@ -229,3 +229,11 @@ def test_tone_model_reaches_the_optimum_with_weights_for_used_slots_only(spark,
     model = tone.ToneModel.train(headlines, str(tmp_path / "model"), feature_slots=fitted.numFeatures)
     assert dict(tuples_of(model.predict(headlines), "headline_id", "confidence")) == pytest.approx(expected, abs=1e-4)
     assert len(model.classifier.weights) <= 1 + len({term for row in rows_of(headlines) for term in row["terms"]})
+
+
+def test_a_model_in_spark_ml_format_scores_from_a_broadcast(spark, tmp_path):
+    headlines, fitted, expected = fitted_by_spark_ml(spark)
+    fitted.save(str(tmp_path / "model"))
+    predicted = tone.ToneModel.load(str(tmp_path / "model")).predict(headlines)
+    assert plan_of(predicted).count("ArrowEvalPython") == 1
+    assert dict(tuples_of(predicted, "headline_id", "confidence")) == pytest.approx(expected, abs=1e-6)
