@@ -154,3 +154,14 @@ def test_a_stopped_load_resumes_without_repair(spark, zone, warehouse, stop_afte
     assert not load_bronze(zone, warehouse, "news")
     counts = tuples_of(loaded_files(warehouse), "_source_file", "bronze_rows", "keyed_rows")
     assert sorted(counts) == [(path, 2, 1) for path in paths]
+
+
+def test_many_small_deliveries_become_few_bronze_files(spark, zone, warehouse, tmp_path):
+    day = tmp_path / "landing zone/news/2026-01-05"
+    day.mkdir(parents=True)
+    for number in range(400):
+        (day / f"news_{number}.json").write_text(json.dumps({"article_id": str(number)}))
+    load_bronze(zone, warehouse, "news")
+    loaded = warehouse.bronze("news").read()
+    assert sorted(int(number) for (number,) in tuples_of(loaded, "article_id")) == list(range(400))
+    assert len(loaded.inputFiles()) <= spark.sparkContext.defaultParallelism
