@@ -165,3 +165,10 @@ def test_many_small_deliveries_become_few_bronze_files(spark, zone, warehouse, t
     loaded = warehouse.bronze("news").read()
     assert sorted(int(number) for (number,) in tuples_of(loaded, "article_id")) == list(range(400))
     assert len(loaded.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_read_of_some_fields_gives_their_values_in_every_record(spark, zone):
+    zone.write_run("news", articles(spark, "a", "a", None), NOW)
+    stamps = zone.read("news", fields=["_run_id", "_ingested_at"])
+    assert "article_id" not in plan_of(stamps)
+    assert tuples_of(stamps) == tuples_of(zone.read("news"), *stamps.columns) and stamps.count() == 3
