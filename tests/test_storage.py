@@ -172,3 +172,15 @@ def test_a_read_of_some_fields_gives_their_values_in_every_record(spark, zone):
     stamps = zone.read("news", fields=["_run_id", "_ingested_at"])
     assert "article_id" not in plan_of(stamps)
     assert tuples_of(stamps) == tuples_of(zone.read("news"), *stamps.columns) and stamps.count() == 3
+
+
+def test_moves_on_a_mounted_folder_keep_checksums_and_stay_out_of_the_jvm(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path / "odd %20 [name]"))
+    folder.create_text("run/part", "line")
+    folder.make("taken")
+    monkeypatch.setattr(folder, "_fs", None)
+    folder.move("run/part", "run/dated")
+    folder.move("run", "landed")
+    with pytest.raises(FileExistsError):
+        folder.move("landed", "taken")
+    assert {path.name for path in (tmp_path / "odd %20 [name]/landed").iterdir()} == {"dated", ".dated.crc"}
