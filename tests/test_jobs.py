@@ -7,9 +7,11 @@ import pytest
 
 from tests.support import assert_same_rows, bronze_frame, frame, rows_of, tuples_of
 from tickertone import cli
+from tickertone.operators.joins import BROADCAST_LIMIT_SETTING
 from tickertone.plans import build, incremental
 from tickertone.plans.extract import StoredResponses, extract
-from tickertone.plans.silver import SILVER
+from tickertone.plans.silver import SILVER, SilverRule
+from tickertone.runtime import default_setting
 from tickertone.schemas import MARKET_RESPONSE, RECORDS
 from tickertone.sources.dataset import read_input
 from tickertone.sources.warehouse import ARTICLES, COIN_DAYS, COINS, FEED_DAYS, POSTS, SNAPSHOTS, Warehouse
@@ -187,3 +189,19 @@ def test_the_exit_status_tells_whether_all_is_sound(zone, warehouse, tmp_path, c
     assert cli.main(["sql", *stores[2:], "--output", str(tmp_path / "export"), "SELECT * FROM raw_markets"]) == 0
     assert zone.spark.read.parquet(str(tmp_path / "export")).count() == 2
     assert "malformed" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("broadcast_limit", "ranked_rows"), [("1000", 2), ("0", 51)])
+def test_a_merge_ranks_only_the_stored_rows_with_a_rival(spark, warehouse, monkeypatch, broadcast_limit, ranked_rows):
+    def quotes(coins, price, day):
+        values = {"current_price": price, "last_updated": noon(5), "_ingested_at": noon(day)}
+        return bronze_frame(spark, "markets", [values | {"coin_id": f"coin{coin}"} for coin in coins])
+
+    rule, table, ranked, deduplicate = SILVER["markets"], warehouse.table(SNAPSHOTS), [], SilverRule.deduplicate
+    rule.merge(table, quotes(range(50), 1.0, 5))
+    monkeypatch.setattr(SilverRule, "deduplicate", lambda *call: ranked.append(call[1].count()) or deduplicate(*call))
+    with default_setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
+        rule.merge(table, quotes([7], 2.0, 6))
+    assert ranked == [ranked_rows]
+    expected = [(f"coin{coin}", 2.0 if coin == 7 else 1.0) for coin in range(50)]
+    assert sorted(tuples_of(table.read(), "coin_id", "price_usd")) == sorted(expected)
