@@ -6,10 +6,11 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of, tuples_of
+from tests.support import assert_same_rows, bronze_frame, frame, plan_of, tuples_of
 from tickertone.plans.bronze import load_bronze, loaded_files
 from tickertone.runtime import default_setting
 from tickertone.schemas import ARTICLE_RECORD, LANDED, LANDING_LINE
@@ -184,3 +185,10 @@ def test_moves_on_a_mounted_folder_keep_checksums_and_stay_out_of_the_jvm(spark,
     with pytest.raises(FileExistsError):
         folder.move("landed", "taken")
     assert {path.name for path in (tmp_path / "odd %20 [name]/landed").iterdir()} == {"dated", ".dated.crc"}
+
+
+def test_every_kind_of_table_is_stored_compactly(spark, daily, warehouse, tmp_path):
+    warehouse.store("plain", daily.read())
+    warehouse.bronze("news").append(bronze_frame(spark, "news", [{"article_id": "a"}]))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
