@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, bronze_frame, frame, rows_of, tuples
 from tickertone import cli
 from tickertone.operators.joins import BROADCAST_LIMIT_SETTING
 from tickertone.plans import build, incremental
+from tickertone.plans.bronze import load_bronze
 from tickertone.plans.extract import StoredResponses, extract
 from tickertone.plans.silver import SILVER, SilverRule
 from tickertone.runtime import default_setting
@@ -205,3 +206,26 @@ def test_a_merge_ranks_only_the_stored_rows_with_a_rival(spark, warehouse, monke
     assert ranked == [ranked_rows]
     expected = [(f"coin{coin}", 2.0 if coin == 7 else 1.0) for coin in range(50)]
     assert sorted(tuples_of(table.read(), "coin_id", "price_usd")) == sorted(expected)
+
+
+def test_a_later_refresh_leaves_settled_silver_days_alone_and_ends_at_a_full_build(spark, zone, warehouse):
+    def refresh(day, quotes):
+        land(zone, "markets", day, quotes)
+        build.refresh(StoredResponses(frame(spark, MARKET_RESPONSE, [])), None, zone, warehouse, ["markets"], False)
+        return warehouse.table(SNAPSHOTS).read_days({"2026-01-01"}).inputFiles()
+
+    settled = refresh(1, [quote(1, 5.0), quote(2, 10.0)])
+    assert settled and refresh(2, [quote(2, 15.0), quote(3, 30.0, name="New")]) == settled
+    refreshed = {name: rows_of(warehouse.read(name).drop("_built_at")) for name in (SNAPSHOTS, COINS, COIN_DAYS)}
+    build.rebuild_tables(zone, warehouse, with_posts=False)
+    for name, rows in refreshed.items():
+        assert_same_rows(rows, warehouse.read(name).drop("_built_at"))
+
+
+def test_runs_that_were_just_loaded_are_counted_without_opening_them_again(spark, zone, warehouse, monkeypatch):
+    stored = [("20260115T000000Z", 200, "[{}, {}]"), ("20260115T060000Z", 200, QUOTES)]
+    extraction = extract(StoredResponses(frame(spark, MARKET_RESPONSE, stored)), None, zone, ["markets"], warehouse)
+    load_bronze(zone, warehouse, "markets")
+    monkeypatch.setattr(zone, "_text", None)
+    reported = extraction.report_new_runs(zone.run_log).outcomes
+    assert sorted(tuples_of(reported, "run_id", "records")) == [(stored[0][0], 2), (stored[1][0], 1)]

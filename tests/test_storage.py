@@ -15,7 +15,7 @@ from tickertone.plans.bronze import load_bronze, loaded_files
 from tickertone.runtime import default_setting
 from tickertone.schemas import ARTICLE_RECORD, LANDED, LANDING_LINE
 from tickertone.sources.files import Folder
-from tickertone.sources.landing import RunAlreadyLanded
+from tickertone.sources.landing import LandingZone, RunAlreadyLanded
 from tickertone.sources.table import UNDATED, DayTable, Table
 
 NOW = datetime(2026, 9, 27, 10, tzinfo=UTC)
@@ -192,3 +192,33 @@ def test_every_kind_of_table_is_stored_compactly(spark, daily, warehouse, tmp_pa
     warehouse.bronze("news").append(bronze_frame(spark, "news", [{"article_id": "a"}]))
     files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_runs_land_on_a_mounted_folder_as_one_plain_file_each_and_as_they_do_elsewhere(spark, tmp_path):
+    run_ids = [f"20260927T10{minute:02}00Z" for minute in range(5)]
+    rows = [{"article_id": f'é"\n{no}', "sentiment_compound": no / 7, "_run_id": run_ids[no % 5]} for no in range(60)]
+    landed = {}
+    for name in ("mounted", "remote"):
+        zone = LandingZone(spark, str(tmp_path / name))
+        if name == "remote":
+            zone._folder._mount = None
+        with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+            paths = zone.write_runs("news", frame(spark, LANDED["news"], rows))
+        assert paths == [f"news/2026-09-27/news_{run_id}" for run_id in run_ids]
+        files = files_under(tmp_path / name).items()
+        landed[name] = sorted((file.parent.name, file.suffix, sorted(text.split(b"\n"))) for file, text in files)
+    assert landed["mounted"] == landed["remote"]
+    assert sum(path.is_file() for path in (tmp_path / "mounted").rglob("*")) == len(run_ids)
+
+
+def test_a_run_from_several_tasks_lands_whole_or_not_at_all(spark, zone, tmp_path):
+    def records(article_id):
+        numbers = spark.range(0, 40, 1, 4).selectExpr(f"{article_id} AS article_id", "'20260927T100000Z' AS _run_id")
+        return numbers.withColumns({name: F.lit(None).cast(ARTICLE_RECORD[name]) for name in [*ARTICLE_RECORD][1:]})
+
+    with pytest.raises(Exception, match="made-up failure"):
+        zone.write_runs("news", records("if(id = 39, raise_error('made-up failure'), string(id))"), is_by_run=True)
+    assert zone.deliveries("news") == []
+    (path,) = zone.write_runs("news", records("string(id)"), is_by_run=True)
+    assert len(files_under(tmp_path / "landing zone" / path)) == 4
+    assert sorted(int(number) for (number,) in tuples_of(zone.read("news"), "article_id")) == list(range(40))

@@ -32,7 +32,7 @@ _OPTIONS = {
     "--starter-lexicon": {"action": "store_true", "help": "score with the built-in word list, not a lexicon table"},
     "--without-posts": {"action": "store_false", "dest": "with_posts", "help": "switch the forum off"},
     "--full-refresh": {"action": "store_true", "help": "replay bronze from the whole landing zone"},
-    "--incremental": {"action": "store_true", "help": "update the tables instead of rebuilding them"},
+    "--incremental": {"action": "store_true", "help": "update the gold tables instead of rebuilding them"},
     "--schemas": {"nargs": 3, "default": tuple(LAYERS), "help": "names for the bronze, silver and gold schemas"},
     "--every": {"help": "keep running and look for files this often, such as '10 minutes'"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
@@ -71,7 +71,7 @@ def _update(spark: SparkSession, args: Namespace) -> bool:
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Extract, then build from whatever has landed. This is the job to schedule."""
-    build_step = incremental.update if args.incremental else build.build
+    build_step = incremental.update if args.incremental else build.merging_build
     result = build.refresh(*_inputs(spark, args), *_stores(spark, args), args.sources, args.with_posts, build_step)
     return all([_runs_succeeded(result.runs), _checks_passed(result.checks)])
 

@@ -14,7 +14,7 @@ from tickertone.plans import gold
 from tickertone.plans.bronze import load_bronze, refresh_bronze
 from tickertone.plans.extract import FAILED, Runs, StoredResponses, extract
 from tickertone.plans.quality import log_failed_checks, quality_report
-from tickertone.plans.silver import SILVER
+from tickertone.plans.silver import SILVER, update_silver
 from tickertone.runtime import run_together
 from tickertone.schemas import SOURCES
 from tickertone.sources.landing import LandingZone
@@ -83,17 +83,22 @@ def rebuild_tables(
     with_posts: bool = True,
     full_refresh: bool = False,
     now: datetime | None = None,
+    merge_silver: bool = False,
 ) -> None:
     """Load new deliveries into bronze, then replace every silver and gold table. Sources proceed side by side.
 
-    Without a ``zone``, bronze is taken as it stands. With ``full_refresh``, it is replayed from the zone.
+    Without a ``zone``, bronze is taken as it stands. With ``full_refresh``, it is replayed from the zone. With
+    ``merge_silver``, a stored silver table takes in the loads that it lacks, which gives the rows of a replaced one.
     """
 
     def build_source(source: str) -> None:
         if zone is not None:
             (refresh_bronze if full_refresh else load_bronze)(zone, warehouse, source, now)
         for name in _CHAINS[source][1:]:
-            rebuild_table(warehouse, name)
+            if merge_silver and name == SILVER[source].table_name:
+                update_silver(warehouse, source)
+            else:
+                rebuild_table(warehouse, name)
 
     run_together(warehouse.spark, build_source, active_sources(with_posts))
     rebuild_table(warehouse, COIN_DAYS, with_posts, now)
@@ -114,6 +119,12 @@ def build(
     return check_warehouse(warehouse, with_posts)
 
 
+def merging_build(zone: LandingZone, warehouse: Warehouse, with_posts: bool = True) -> DataFrame:
+    """:func:`build`, with the same tables and report, but the history in silver isn't typed and ranked again."""
+    rebuild_tables(zone, warehouse, with_posts, merge_silver=True)
+    return check_warehouse(warehouse, with_posts)
+
+
 @dataclass(frozen=True)
 class GateOutcome:
     """What became of one table: ``passed``, ``failed``, or ``skipped`` and then without numbers."""
@@ -202,7 +213,7 @@ def refresh(
     warehouse: Warehouse,
     sources: Iterable[str] = SOURCES,
     with_posts: bool = True,
-    build_step: Callable[[LandingZone, Warehouse, bool], DataFrame] = build,
+    build_step: Callable[[LandingZone, Warehouse, bool], DataFrame] = merging_build,
 ) -> Refresh:
     """The job for a scheduler: extract the chosen ``sources``, then build from whatever has landed.
 

@@ -18,7 +18,7 @@ from tickertone.operators.joins import broadcast_if_small
 from tickertone.plans import gold
 from tickertone.plans.bronze import load_bronze
 from tickertone.plans.build import active_sources, check_warehouse, inputs_of
-from tickertone.plans.silver import SILVER
+from tickertone.plans.silver import SILVER, update_silver
 from tickertone.runtime import materialize, run_together
 from tickertone.schemas import COIN_DAY, COIN_DAY_KEY
 from tickertone.sources.landing import LandingZone
@@ -37,21 +37,6 @@ from tickertone.sources.warehouse import (
 _AVERAGE_TOLERANCES = {"news_sentiment_avg": 1e-9, "reddit_sentiment_avg": 1e-9}
 
 
-def update_silver(warehouse: Warehouse, source: str) -> set[str]:
-    """Merge the loads that bronze has gained into the source's silver table, and return the days that were rewritten.
-
-    A replaced bronze table forces a rebuild.
-    """
-    rule, bronze = SILVER[source], warehouse.bronze(source)
-    with warehouse.catching_up(rule.table_name) as loads:
-        silver = warehouse.table(rule.table_name)
-        if EVERYTHING not in loads:
-            return rule.merge(silver, bronze.read_loads(loads)) if loads else set()
-        earlier_days = silver.days
-        silver.replace(rule.build(bronze.read()))
-        return earlier_days | silver.days
-
-
 def merge_with_changes(warehouse: Warehouse, source: str) -> DataFrame:
     """:func:`update_silver`, then all rows of the silver table with their ``change_type``."""
     silver = warehouse.table(SILVER[source].table_name)
