@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bronze_frame, frame, plan_of, tuples_of
 from tickertone.plans.bronze import load_bronze, loaded_files
+from tickertone.plans.silver import SILVER
 from tickertone.runtime import default_setting
 from tickertone.schemas import ARTICLE_RECORD, LANDED, LANDING_LINE
 from tickertone.sources.files import Folder
 from tickertone.sources.landing import LandingZone, RunAlreadyLanded
 from tickertone.sources.table import UNDATED, DayTable, Table
+from tickertone.sources.warehouse import SNAPSHOTS
 
 NOW = datetime(2026, 9, 27, 10, tzinfo=UTC)
 DAILY = {"day": "date", "value": "int"}
@@ -222,3 +224,14 @@ def test_a_run_from_several_tasks_lands_whole_or_not_at_all(spark, zone, tmp_pat
     (path,) = zone.write_runs("news", records("string(id)"), is_by_run=True)
     assert len(files_under(tmp_path / "landing zone" / path)) == 4
     assert sorted(int(number) for (number,) in tuples_of(zone.read("news"), "article_id")) == list(range(40))
+
+
+def test_tables_store_times_as_integers_and_measures_without_a_dictionary(spark, warehouse, tmp_path):
+    quotes = [{"coin_id": f"coin{no}", "current_price": 1.5, "last_updated": NOW.isoformat()} for no in range(400)]
+    warehouse.bronze("markets").append(bronze_frame(spark, "markets", quotes))
+    snapshots = warehouse.store(SNAPSHOTS, SILVER["markets"].build(warehouse.bronze("markets").read()))
+    assert set(tuples_of(warehouse.store("plain", snapshots), "price_usd", "last_updated_at")) == {(1.5, NOW)}
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    columns = [file.row_group(0).column(no) for file in files if file.num_rows for no in range(file.num_columns)]
+    assert "INT96" not in {column.physical_type for column in columns}
+    assert {column.has_dictionary_page for column in columns if column.physical_type == "DOUBLE"} == {False}
