@@ -160,3 +160,38 @@ def test_lines_that_share_short_runs_by_chance_are_not_compared(spark, monkeypat
     chance, words = random.Random(1), [f"word{number}" for number in range(22)]
     texts = [" ".join(chance.choices(words, k=50 + 2 * line)) for line in range(75)]
     assert compared_in_tiles(spark, monkeypatch, texts) == 0
+
+
+def edit_distances_taken(spark, monkeypatch, texts):
+    """How many pairs reach the exact edit distance while the texts lose their repeated lines."""
+    pairs, join = [], spreading.HotKeys.join
+
+    def counting(hot, rows, table, *more):
+        if "other_spelling" in table.columns:
+            pairs.append(rows.count())
+        return join(hot, rows, table, *more)
+
+    monkeypatch.setattr(spreading.HotKeys, "join", counting)
+    expected, _ = all_pairs(dict(enumerate(texts)), LineMatch())
+    assert dict(tuples_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")) == expected
+    return sum(pairs)
+
+
+def test_repetitive_lines_are_told_apart_without_an_edit_distance(spark, monkeypatch):
+    # Made-up junk: every word comes an even number of times, so all fingerprints are zero.
+    lines = [["the"] * 20 + [f"own{line}w{place // 10}" for place in range(30)] for line in range(30)]
+    lines.append([*lines[0][:40], *["replaced"] * 10])
+    assert 0 < edit_distances_taken(spark, monkeypatch, [" ".join(words) for words in lines]) < 10
+
+
+def test_two_groups_are_compared_until_one_link_holds(spark, keep):
+    rows = [(0, group, 10 + line, line, 100 * group + line) for group in (1, 2, 3) for line in range(20)]
+    met = frame(spark, dict.fromkeys(["head", "other_head", "size", "line", "other_line"], "bigint"), rows)
+    tried = []
+
+    def verified(pairs):
+        tried.extend(other_line for (other_line,) in tuples_of(pairs, "other_line"))
+        return pairs.where("other_line < 200 OR other_line = 219")
+
+    assert sorted(tuples_of(fuzzy_lines._bridges(met, verified, keep))) == [(0, 1), (0, 2)]
+    assert sorted(tried) == [100, *range(200, 220), *range(300, 320)]
