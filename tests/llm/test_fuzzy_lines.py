@@ -9,7 +9,7 @@ import regex
 from tests.llm.support import DOCUMENT, documents, made_up_words, smallest_connected
 from tests.support import frame, plan_of, tuples_of
 from tickertone.llm import fuzzy_lines, spreading, storage
-from tickertone.llm.fuzzy_lines import WORD, LineMatch, remove_repeated_lines
+from tickertone.llm.fuzzy_lines import WORD, LineMatch, remove_repeated_lines, repeated_lines
 from tickertone.llm.queries import fuzzy_line_dedup
 from tickertone.operators.joins import BROADCAST_LIMIT_SETTING
 from tickertone.runtime import default_setting
@@ -195,3 +195,63 @@ def test_two_groups_are_compared_until_one_link_holds(spark, keep):
 
     assert sorted(tuples_of(fuzzy_lines._bridges(met, verified, keep))) == [(0, 1), (0, 2)]
     assert sorted(tried) == [100, *range(200, 220), *range(300, 320)]
+
+
+def stored_tables(spark, monkeypatch, texts):
+    """The plan and the row count of each table that is stored while the texts lose their lines, by its columns."""
+    tables, write = {}, storage._write
+
+    def recording(rows, path):
+        stored = write(rows, path)
+        tables[tuple(rows.columns)] = plan_of(rows), stored.count()
+        return stored
+
+    monkeypatch.setattr(storage, "_write", recording)
+    expected, _ = all_pairs(dict(enumerate(texts)), LineMatch())
+    assert dict(tuples_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")) == expected
+    return tables
+
+
+def test_runs_are_shuffled_in_lists_and_those_of_the_same_lines_make_one_bucket(spark, monkeypatch):
+    words = [f"word{place}" for place in range(300)]
+    first, second, third = words[:100], words[100:200], words[200:]
+    lines = [first + second, second + third, third + first]
+    tables = stored_tables(spark, monkeypatch, [" ".join(line) for line in lines])
+    assert regex.findall(r"Exchange hashpartitioning\((\w+)", tables["id", "rank"][0]) == ["list"]
+    assert 0 < tables["key", "members"][1] <= 3
+
+
+def test_junk_of_many_repeated_words_is_told_apart_without_an_edit_distance(spark, monkeypatch):
+    # Made-up junk: the lines share two thirds of their words, and all fingerprints are zero.
+    lines = [["the"] * 400 + [f"own{line}w{place // 6}" for place in range(200)] for line in range(12)]
+    assert edit_distances_taken(spark, monkeypatch, [" ".join(words) for words in lines]) == 0
+
+
+def test_runs_that_do_not_fit_in_memory_are_sorted_and_give_the_same_lines(spark, monkeypatch):
+    limits, shared_runs = [], fuzzy_lines._shared_runs
+
+    def recording(*arguments):
+        limits.append(spark.conf.get(fuzzy_lines._LISTS_IN_MEMORY))
+        return shared_runs(*arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "_shared_runs", recording)
+    monkeypatch.setattr(fuzzy_lines, "_TASK_RUNS", 10)
+    texts = families_of_lines(6)
+    expected, _ = all_pairs(dict(enumerate(texts)), LineMatch())
+    assert dict(tuples_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")) == expected
+    assert limits == ["1"]
+
+
+def test_repeats_are_listed_once_whatever_stands_between_their_words(spark):
+    # Made-up variants of one line, and two lines that differ from it only in where their words end.
+    copies = ["  ÉTÉ - мир ,  x²\t中文 ", "été÷мир×x²\xa0中文", "(été)_мир    x²...中文!"]
+    others = [" ÷ ", "étéмир x² 中文", "été мир x ² 中文"]
+    rows = [(1, "été мир x² 中文"), *[(2, "\n".join(copies + others))] * 2]
+    repeats = repeated_lines(frame(spark, DOCUMENT, rows))
+    assert sorted(tuples_of(repeats, "doc_id", "line_no")) == [(2, 0), (2, 1), (2, 2)]
+
+
+def test_a_family_is_joined_by_few_links_even_if_a_much_longer_line_is_more_typical(spark, monkeypatch):
+    passage = [f"shared{place}" for place in range(40)]
+    lines = [passage * 30, passage * 31, *([f"own{line}", *passage] for line in range(80))]
+    assert 0 < edit_distances_taken(spark, monkeypatch, [" ".join(words) for words in lines]) <= 3 * len(lines)
